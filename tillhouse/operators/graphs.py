@@ -1,0 +1,87 @@
+"""Algorithms on undirected graphs, given as one row per link between two different nodes ``a`` and ``b``."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.sources.scratch import materialize
+
+_STEPS_PER_CHECK = 6
+
+
+def both_ways(links: DataFrame) -> DataFrame:
+    """Each link as two rows, from ``node`` to ``neighbour``, with its other columns."""
+    ends = F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba")))
+    return links.select(F.inline(ends), *(name for name in links.columns if name not in ("a", "b")))
+
+
+def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """The ``degree`` and PageRank ``rank`` of every ``node``, following links by their ``weight``.
+
+    Power iteration runs until the errors of all ranks together are provably below ``tolerance``. Nodes without
+    links receive only random jumps and always jump, so their rank has a closed form and they sit out.
+    """
+    arcs = both_ways(materialize(links))
+    totals = arcs.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+    nodes = materialize(nodes.join(totals, "node", "left"))
+    count, linked = nodes.agg(F.count("*"), F.count("degree")).first()
+    jump = (1 - damping) / (count - damping * (count - linked)) if count else 0.0
+
+    moves = materialize(
+        arcs.join(nodes, "node").select("node", "neighbour", (F.col("weight") / F.col("strength")).alias("share"))
+    )
+
+    def step(ranks: DataFrame) -> DataFrame:
+        arriving = moves.join(ranks, "node").groupBy(F.col("neighbour").alias("node"))
+        return arriving.agg((jump + damping * F.sum(F.col("share") * F.col("rank"))).alias("rank"))
+
+    # An even start gives each connected part its final total at once, which removes the slowest error.
+    ranks = nodes.where(F.col("degree").isNotNull()).select("node", F.lit(jump / (1 - damping)).alias("rank"))
+    contraction = damping**_STEPS_PER_CHECK
+    while linked:
+        before = ranks.withColumnRenamed("rank", "before")
+        for _ in range(_STEPS_PER_CHECK):
+            ranks = step(ranks)
+        ranks = materialize(ranks)
+        (change,) = ranks.join(before, "node").agg(F.sum(F.abs(F.col("rank") - F.col("before")))).first()
+        if change * contraction / (1 - contraction) < tolerance:
+            break
+    return nodes.join(ranks, "node", "left").select(
+        "node", F.coalesce("degree", F.lit(0)).alias("degree"), F.coalesce("rank", F.lit(jump)).alias("rank")
+    )
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``component`` of every ``node``, named after its least node.
+
+    Links are rewired until each component is a star around that node (Kiveris et al., "Connected Components
+    in MapReduce and Beyond", 2014). Long chains take a logarithmic number of passes, not one per link.
+    """
+    edges = materialize(links.select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent")))
+    while not _only_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    parents = edges.withColumnRenamed("child", "node")
+    return nodes.join(parents, "node", "left").select("node", F.coalesce("parent", "node").alias("component"))
+
+
+def _least_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("child").agg(F.min("parent").alias("least"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's children to its own least parent, if it has one."""
+    grandparents = _least_parents(edges).withColumnRenamed("child", "parent")
+    return edges.join(grandparents, "parent", "left").select("child", F.coalesce("least", "parent").alias("parent"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Leave each node only its least parent, which also adopts the others."""
+    adopted = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))
+    rewired = edges.join(_least_parents(edges), "child")
+    return rewired.select(adopted.alias("child"), F.col("least").alias("parent")).distinct()
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a parent has no other link."""
+    arcs = both_ways(edges.toDF("a", "b"))
+    roles = arcs.groupBy("node").agg(F.count("*").alias("links"), F.bool_or(F.col("neighbour") < F.col("node")).alias("has_parent"))
+    return roles.where(F.col("has_parent") & (F.col("links") > 1)).isEmpty()

@@ -1,0 +1,88 @@
+"""How well the live feed is carried: lost offsets in the topic, and delays between till and server."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillhouse.functions.clock import micros, micros_between
+from tillhouse.operators.frames import null_safe_join
+from tillhouse.operators.quantiles import exact_percentiles
+from tillhouse.registry import job
+from tillhouse.sources.datasets import TILL_EVENTS, TOPIC_MESSAGES
+from tillhouse.streaming.windows import LATENESS_LIMIT
+
+
+def audit_partitions(messages: DataFrame, block_bits: int = 16) -> DataFrame:
+    """Per topic partition: its load, the offsets that it skips and the stamps that step back.
+
+    A topic has few partitions, so none is sorted whole. Messages are merged within blocks of
+    ``2^block_bits`` offsets, and then the blocks are merged in the same way.
+    """
+    stretches = messages.select(
+        "particion",
+        F.shiftright("posicion", block_bits).alias("bloque"),
+        F.lit(1).alias("mensajes"),
+        F.col("posicion").alias("primera_posicion"),
+        F.col("posicion").alias("ultima_posicion"),
+        F.col("kafka_ts").alias("primer_sello"),
+        F.col("kafka_ts").alias("ultimo_sello"),
+        F.lit(0).alias("huecos"),
+        F.lit(0).alias("retrocesos"),
+        F.coalesce(F.octet_length("valor"), F.lit(0)).alias("bytes"),
+    )
+    partitions = _merge_stretches(_merge_stretches(stretches, ["particion", "bloque"]), ["particion"])
+    missing = F.col("ultima_posicion") - F.col("primera_posicion") + 1 - F.col("mensajes")
+    return partitions.withColumn("faltantes", missing).select(
+        "particion", "mensajes", "primera_posicion", "ultima_posicion", "huecos", "faltantes", "retrocesos", "bytes"
+    )
+
+
+def _merge_stretches(stretches: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the consecutive stretches of each group into one, counting the faults at their seams."""
+    in_order = Window.partitionBy(*keys).orderBy("primera_posicion")
+    previous_end = F.lag("ultima_posicion").over(in_order)
+    seams = stretches.withColumns(
+        {
+            "salta": F.col("primera_posicion") > previous_end + 1,
+            "retrocede": F.col("primer_sello") < F.lag("ultimo_sello").over(in_order),
+        }
+    )
+    return seams.groupBy(*keys).agg(
+        F.sum("mensajes").alias("mensajes"),
+        F.min("primera_posicion").alias("primera_posicion"),
+        F.max("ultima_posicion").alias("ultima_posicion"),
+        F.min_by("primer_sello", "primera_posicion").alias("primer_sello"),
+        F.max_by("ultimo_sello", "ultima_posicion").alias("ultimo_sello"),
+        (F.sum("huecos") + F.count_if("salta")).alias("huecos"),
+        (F.sum("retrocesos") + F.count_if("retrocede")).alias("retrocesos"),
+        F.sum("bytes").alias("bytes"),
+    )
+
+
+@job
+def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each partition of the sales topic for lost offsets, disordered stamps and uneven load."""
+    return audit_partitions(TOPIC_MESSAGES.read(spark, data_dir))
+
+
+def profile_delays(sendings: DataFrame, limit: timedelta = LATENESS_LIMIT) -> DataFrame:
+    """Per store: exact percentiles of the delay in microseconds, and the sendings that were late or early."""
+    delays = sendings.where(F.col("evento_ts").isNotNull()).select(
+        F.trim("sucursal").alias("sucursal"), micros_between("evento_ts", "recibido_ts").alias("retraso")
+    )
+    percents = {"p50_us": 50, "p95_us": 95, "p99_us": 99}
+    counts = delays.groupBy("sucursal").agg(
+        F.count("*").alias("envios"),
+        F.max("retraso").alias("max_us"),
+        F.count_if(F.col("retraso") > micros(limit)).alias("tardios"),
+        F.count_if(F.col("retraso") < 0).alias("adelantados"),
+    )
+    profile = null_safe_join(counts, exact_percentiles(delays, ["sucursal"], "retraso", percents), ["sucursal"])
+    return profile.select("sucursal", "envios", *percents, "max_us", "tardios", "adelantados")
+
+
+@job
+def event_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how late each store's events arrive, to judge whether the lateness limit suits it."""
+    return profile_delays(TILL_EVENTS.read(spark, data_dir))

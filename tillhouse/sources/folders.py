@@ -1,0 +1,71 @@
+"""Folders on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on HDFS, an object store or a local disk, with the few operations that jobs need."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def __repr__(self) -> str:
+        return f"Folder({self.path!r})"
+
+    @cached_property
+    def hadoop_path(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @cached_property
+    def file_system(self):
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self.file_system.exists(self.hadoop_path)
+
+    def create(self) -> Folder:
+        """Make the folder and its parents if they are missing."""
+        self.file_system.mkdirs(self.hadoop_path)
+        return self
+
+    def names(self) -> list[str]:
+        """What the folder holds, in sorted order; nothing if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
+
+    def holds_data(self) -> bool:
+        """Whether the folder holds anything but the hidden entries that Spark's readers skip."""
+        return bool(self.file_system.globStatus((self / "[^_.]*").hadoop_path))
+
+    def move_to(self, target: Folder) -> None:
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def read_note(self, name: str) -> str | None:
+        """The text of a small file in this folder, or ``None`` if there is no such file."""
+        note = self / name
+        if not note.exists():
+            return None
+        stream = note.file_system.open(note.hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def write_note(self, name: str, text: str) -> None:
+        """Write a small text file into this folder."""
+        note = self / name
+        stream = note.file_system.create(note.hadoop_path, True)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()

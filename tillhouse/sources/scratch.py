@@ -1,0 +1,61 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.sources.folders import Folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("scratch_folders", default=None)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a local session may do without one."""
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return f"file:{tempfile.gettempdir()}"
+
+
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new, empty folder. It is removed when the enclosing ``scratch_scope`` or the application ends."""
+    folder = (Folder(spark, shared_root(spark)) / f"tillhouse-{uuid.uuid4().hex}").create()
+    scope = _made_in_scope.get()
+    if scope is None:
+        folder.file_system.deleteOnExit(folder.hadoop_path)
+    else:
+        scope.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as a job that never stops must."""
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.file_system.delete(folder.hadoop_path, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table and read them back.
+
+    This cuts lineage, and it shows the planner the result's true size: joined to a large table, the result is
+    broadcast if it is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffled if it is not.
+    """
+    spark = rows.sparkSession
+    path = (scratch_folder(spark) / "rows").path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
