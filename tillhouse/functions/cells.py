@@ -8,18 +8,17 @@ _CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def split_cells(line: str) -> Column:
-    """The cells of a line as written, quotes included. A comma inside double quotes separates nothing."""
+    """The text of each cell. Inside double quotes a comma separates nothing, and two quotes stand for one."""
     text = F.col(line)
-    with_quotes = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_CELL), 1)
-    return F.when(text.contains('"'), with_quotes).otherwise(F.split(text, ","))
-
-
-def unquote(cell: Column) -> Column:
-    """The text that a cell stands for."""
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"') & cell.endswith('"') & (cell != '"'), inner).otherwise(cell)
+    as_written = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_CELL), 1)
+    return F.when(text.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(text, ","))
 
 
 def cell_value(cell: Column) -> Column:
     """The text of a data cell; null if it is empty."""
-    return F.when(~cell.isin("", '""'), unquote(cell))
+    return F.nullif(cell, F.lit(""))
+
+
+def _unquote(cell: Column) -> Column:
+    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"') & cell.endswith('"') & (cell != '"'), inner).otherwise(cell)

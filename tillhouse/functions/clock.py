@@ -38,7 +38,7 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
-def period_number(instant: str, length: timedelta) -> Column:
+def period_number(instant: Column | str, length: timedelta) -> Column:
     """Which period of the given length an instant lies in, counted from the epoch."""
     elapsed, size = F.unix_micros(instant), F.lit(micros(length))
     return F.call_function("div", elapsed - F.pmod(elapsed, size), size)

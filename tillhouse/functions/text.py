@@ -11,7 +11,7 @@ INTEGER = r"\A[+-]?[0-9]+\z"
 DECIMAL = r"\A[+-]?[0-9]+\.[0-9]+\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _QUANTITY = r"\A\+?[0-9]++(\.[0-9]*+)?\z"
-_NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+_UNSIGNED = r"\A\+?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 
 def title_case(column: str) -> Column:
@@ -37,5 +37,6 @@ def parse_units(text: Column) -> Column:
 
 def parse_price(text: Column) -> Column:
     """A finite number above zero."""
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when((number > 0) & (number < float("inf")), number)
+    # ``nullif`` evaluates its argument once, where a ``when`` over the number would parse it three times.
+    number = F.when(text.rlike(_UNSIGNED), text.try_cast("double"))
+    return F.nullif(F.nullif(number, F.lit(0.0)), F.lit(float("inf")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import union_all
 
 _WORD_BITS = 6
-# Each level compares neighbours within blocks of 2^bits integers. The last level has only four blocks to compare.
+# Each level compares neighbours within blocks of 2^bits integers. After the last, four blocks remain.
 _LEVEL_BITS = (22, 42, 62)
 
 
@@ -17,34 +17,34 @@ def missing_runs(rows: DataFrame, column: str) -> DataFrame:
     neighbours are compared within a block, then the blocks' own ends within larger blocks, so that no window
     holds more than about two million rows however the values are spread.
     """
-    value = F.col(column).cast("long")
-    words = (
-        rows.where(value.isNotNull())
-        .groupBy(F.shiftright(value, _WORD_BITS).alias("word"))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(value, 64).cast("int"))).alias("bits"))
-    )
-    bits = F.col("bits")
-    starts = _members(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))))
-    ends = _members(bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1))))
-    spans = words.select(F.inline(F.arrays_zip(starts, ends)).alias("low", "high"))
-
-    gaps = []
+    spans, gaps = _present_runs(rows, column), []
     for level in _LEVEL_BITS:
         block = F.shiftright("low", level)
         gaps.append(_gaps_between(spans, block))
         spans = spans.groupBy(block).agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    gaps.append(_gaps_between(spans, F.col("low").isNull()))
-    return union_all(gaps)
+    return union_all([*gaps, _gaps_between(spans)])
 
 
-def _members(bitmap: Column) -> Column:
-    """The integers that a word's bitmap stands for, in ascending order."""
-    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(bitmap, place) == 1)
-    return F.transform(places, lambda place: F.shiftleft("word", _WORD_BITS) + place)
+def _present_runs(rows: DataFrame, column: str) -> DataFrame:
+    """The ``low`` and ``high`` end of each run of consecutive values within a 64-bit word."""
+    value = F.col(column).cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(value, 64).cast("int"))
+    words = rows.where(value.isNotNull()).groupBy(F.shiftright(value, _WORD_BITS).alias("word")).agg(F.bit_or(bit).alias("bits"))
+
+    run_starts = F.col("bits").bitwiseAND(F.bitwise_not(F.shiftleft("bits", 1)))
+    onwards = F.call_function("shiftrightunsigned", F.col("bits"), F.col("place"))
+    # Adding 1 clears exactly the ones at the low end, which are the run.
+    length = F.bit_count(onwards.bitwiseAND(F.bitwise_not(F.coalesce(F.try_add(onwards, F.lit(1)), F.lit(0)))))
+    low = F.shiftleft("word", _WORD_BITS) + F.col("place")
+    return (
+        words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit(run_starts, "place") == 1)
+        .select(low.alias("low"), (low + (length - 1)).alias("high"))
+    )
 
 
-def _gaps_between(spans: DataFrame, block: Column) -> DataFrame:
-    previous = F.lag("high").over(Window.partitionBy(block).orderBy("low"))
+def _gaps_between(spans: DataFrame, *block: Column) -> DataFrame:
+    previous = F.lag("high").over(Window.partitionBy(*block).orderBy("low"))
     return (
         spans.withColumn("first", previous + 1)
         .where(F.col("first") < F.col("low"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_and_measure
 
 _STEPS_PER_CHECK = 6
 
@@ -14,38 +14,50 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(ends), *(name for name in links.columns if name not in ("a", "b")))
 
 
-def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(
+    nodes: DataFrame,
+    links: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    broadcast_limit: int = 1_000_000,
+) -> DataFrame:
     """The ``degree`` and PageRank ``rank`` of every ``node``, following links by their ``weight``.
 
     Power iteration runs until the errors of all ranks together are provably below ``tolerance``. Nodes without
     links receive only random jumps and always jump, so their rank has a closed form and they sit out.
+    Up to ``broadcast_limit`` ranks are broadcast, so that the links are never shuffled; more are joined.
     """
     arcs = both_ways(materialize(links))
     totals = arcs.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
-    nodes = materialize(nodes.join(totals, "node", "left"))
-    count, linked = nodes.agg(F.count("*"), F.count("degree")).first()
+    nodes, (count, linked) = materialize_and_measure(
+        nodes.join(totals, "node", "left").withColumn("id", F.monotonically_increasing_id()),
+        F.count("*"),
+        F.count("degree"),
+    )
     jump = (1 - damping) / (count - damping * (count - linked)) if count else 0.0
 
+    # The iteration works on integer ids. A move from each node to itself that carries nothing lets a step
+    # see the node's previous rank without another join.
+    walkers = nodes.where(F.col("degree").isNotNull())
     moves = materialize(
-        arcs.join(nodes, "node").select("node", "neighbour", (F.col("weight") / F.col("strength")).alias("share"))
+        arcs.join(nodes, "node")
+        .join(nodes.select(F.col("node").alias("neighbour"), F.col("id").alias("target")), "neighbour")
+        .select("id", "target", (F.col("weight") / F.col("strength")).alias("share"))
+        .union(walkers.select("id", "id", F.lit(0.0)))
     )
-
-    def step(ranks: DataFrame) -> DataFrame:
-        arriving = moves.join(ranks, "node").groupBy(F.col("neighbour").alias("node"))
-        return arriving.agg((jump + damping * F.sum(F.col("share") * F.col("rank"))).alias("rank"))
+    strategy = "broadcast" if linked <= broadcast_limit else "shuffle_hash"
+    arriving = (jump + damping * F.sum(F.col("share") * F.col("rank"))).alias("rank")
+    previous = F.max(F.when(F.col("id") == F.col("target"), F.col("rank"))).alias("previous")
 
     # An even start gives each connected part its final total at once, which removes the slowest error.
-    ranks = nodes.where(F.col("degree").isNotNull()).select("node", F.lit(jump / (1 - damping)).alias("rank"))
-    contraction = damping**_STEPS_PER_CHECK
-    while linked:
-        before = ranks.withColumnRenamed("rank", "before")
+    ranks, error = walkers.select("id", F.lit(jump / (1 - damping)).alias("rank")), float(linked)
+    while error >= tolerance:
         for _ in range(_STEPS_PER_CHECK):
-            ranks = step(ranks)
-        ranks = materialize(ranks)
-        (change,) = ranks.join(before, "node").agg(F.sum(F.abs(F.col("rank") - F.col("before")))).first()
-        if change * contraction / (1 - contraction) < tolerance:
-            break
-    return nodes.join(ranks, "node", "left").select(
+            flows = moves.join(ranks.select("id", "rank").hint(strategy), "id")
+            ranks = flows.groupBy("target").agg(arriving, previous).withColumnRenamed("target", "id")
+        ranks, (change,) = materialize_and_measure(ranks, F.sum(F.abs(F.col("rank") - F.col("previous"))))
+        error = change * damping / (1 - damping)
+    return nodes.join(ranks, "id", "left").select(
         "node", F.coalesce("degree", F.lit(0)).alias("degree"), F.coalesce("rank", F.lit(jump)).alias("rank")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import null_safe_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize_and_measure
 
 _BUCKETS_PER_E_FOLD = 64
 _REFINEMENT_BITS = 12
@@ -41,10 +41,10 @@ def exact_percentiles(
     width_bits = F.ceil(F.log2(F.col("_high").cast("double") - F.col("_low") + 1)).cast("int")
     coarseness = F.when(crowded, F.greatest(width_bits - _REFINEMENT_BITS, F.lit(0))).otherwise(0)
     while True:
-        found = materialize(_bucket_with_rank(buckets, search))
+        found, (unfinished,) = materialize_and_measure(_bucket_with_rank(buckets, search), F.bool_or(crowded))
         inside = null_safe_join(values, found, keys).where(F.col("_value").between(F.col("_low"), F.col("_high")))
         buckets = _histogram(inside, [*search, "_rank"], F.call_function("shiftright", F.col("_value"), coarseness))
-        if found.where(crowded).isEmpty():
+        if not unfinished:
             break
 
     picks = [F.max(F.when(F.col("_percent") == p, F.col("_low"))).alias(name) for name, p in percents.items()]

@@ -34,15 +34,20 @@ def tidy_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns(trimmed | {name: title_case(name) for name in ("pais", "categoria")})
 
 
-def parsed_values() -> dict[str, Column]:
-    """The typed date, units and price of a raw row; each is null where it breaks its rule."""
-    return {name: parse(F.trim(F.col(name).cast("string"))) for name, parse, _ in _RULES}
+def _with_parsed(raw: DataFrame, prefix: str = "") -> DataFrame:
+    """Add the typed date, units and price of each row; each is null where it breaks its rule."""
+    return evaluate_once(raw, {prefix + name: parse(F.trim(F.col(name).cast("string"))) for name, parse, _ in _RULES})
 
 
-def first_fault(values: dict[str, Column] | None = None) -> Column:
-    """The first rule that a normalised row, or the given ``parsed_values``, breaks; null for a valid row."""
-    values = values or {name: F.col(name) for name, _, _ in _RULES}
-    return F.coalesce(*(F.when(values[name].isNull(), fault) for name, _, fault in _RULES))
+def first_fault(prefix: str = "") -> Column:
+    """The first rule that a normalised row breaks; null for a valid row."""
+    return F.coalesce(*(F.when(F.col(prefix + name).isNull(), fault) for name, _, fault in _RULES))
+
+
+def rejected_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows that break a quality rule, untouched, with the first such rule as ``motivo``."""
+    judged = _with_parsed(raw, "leido_").select(*raw.columns, first_fault("leido_").alias("motivo"))
+    return judged.where(F.col("motivo").isNotNull())
 
 
 def normalise(raw: DataFrame) -> DataFrame:
@@ -51,7 +56,7 @@ def normalise(raw: DataFrame) -> DataFrame:
         name: parse_id(F.trim(name)) if raw.schema[name].dataType == StringType() else F.col(name).cast("long")
         for name in ("id_transaccion", "id_cliente")
     }
-    return tidy_text(evaluate_once(raw, parsed_values())).withColumns(ids).select(*SALE_COLUMNS)
+    return tidy_text(_with_parsed(raw)).withColumns(ids).select(*SALE_COLUMNS)
 
 
 def with_total_and_calendar(sales: DataFrame) -> DataFrame:

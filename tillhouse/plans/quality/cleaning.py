@@ -8,7 +8,7 @@ from tillhouse.operators.frames import null_safe_join
 from tillhouse.plans.lakehouse.silver import (
     first_fault,
     normalise,
-    parsed_values,
+    rejected_rows,
     silver_table,
     warehouse_with_silver,
 )
@@ -20,11 +20,6 @@ from tillhouse.sources.tables import Warehouse
 _FAULT_COUNTS = {"fecha_mala": "bad_date", "unidades_malas": "bad_units", "precio_malo": "bad_price"}
 
 
-def rejected_rows(raw: DataFrame) -> DataFrame:
-    """The raw rows that break a quality rule, untouched, with the first such rule as ``motivo``."""
-    return raw.withColumn("motivo", first_fault(parsed_values())).where(F.col("motivo").isNotNull())
-
-
 @job
 def silver_rejected_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the lines of the raw export that silver refuses, each with its reason."""

@@ -1,9 +1,8 @@
 """Checks on delivered CSV files, before anything is loaded from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cells import cell_value
 from tillhouse.functions.text import DECIMAL, INTEGER, parse_date
 from tillhouse.operators.frames import evaluate_once
 from tillhouse.registry import job
@@ -16,9 +15,10 @@ _SHAPES = {"vacias": "empty", "cortas": "short", "largas": "long", "correctas":
 
 def line_shapes(files: CsvFiles) -> DataFrame:
     """Every line after a header, with its ``forma``: empty, short, long or correct."""
-    surplus = F.size("celdas") - F.size("nombres")
-    shape = F.when(F.col("texto") == "", "empty").otherwise(F.lit(["short", "correct", "long"])[F.signum(surplus).cast("int") + 1])
-    return evaluate_once(files.body(), {"forma": shape}).select("archivo", "linea", "texto", "forma")
+    measured = evaluate_once(files.body(), {"sobran": F.size("celdas") - F.size("nombres")})
+    surplus = F.col("sobran")
+    shape = F.when(F.col("texto") == "", "empty").when(surplus < 0, "short").when(surplus > 0, "long")
+    return measured.select("archivo", "linea", "texto", shape.otherwise("correct").alias("forma"))
 
 
 def misshapen_lines(files: CsvFiles) -> DataFrame:
@@ -55,24 +55,26 @@ def infer_column_types(files: CsvFiles) -> DataFrame:
         .when(value.try_cast("long").isNotNull(), "bigint")
         .otherwise("huge")
     )
+    # Numbers and dates begin with a sign or a digit; most text is recognised by that alone.
     kind = (
-        F.when(value.rlike(INTEGER), integer_kind)
+        F.when(value == "", None)
+        .when((value < "+") | (value >= ":"), "text")
+        .when(value.rlike(INTEGER), integer_kind)
         .when(value.rlike(DECIMAL), "decimal")
         .when(parse_date(value).isNotNull(), "date")
-        .when(value.isNotNull(), "text")
+        .otherwise("text")
     )
     tallies = (
         files.body()
-        .select("archivo", F.posexplode_outer("celdas").alias("lugar", "celda"))
-        .withColumn("valor", cell_value(F.col("celda")))
+        .select("archivo", F.posexplode_outer("celdas").alias("lugar", "valor"))
         .groupBy("archivo", "lugar", kind.alias("clase"))
         .count()
     )
 
-    def cells(*kinds: str):
+    def cells(*kinds: str) -> Column:
         return F.sum(F.when(F.col("clase").isin(*kinds), F.col("count")).otherwise(0))
 
-    def only(*kinds: str):
+    def only(*kinds: str) -> Column:
         return F.bool_and(F.col("clase").isin(*kinds))
 
     column_type = (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.functions.cells import cell_value, split_cells, unquote
+from tillhouse.functions.cells import cell_value, split_cells
 from tillhouse.sources.scratch import materialize
 
 # Commas between cells, doubled quotes inside quoted cells, and no trimming.
@@ -25,13 +25,13 @@ class CsvFiles:
 
     def __init__(self, lines: DataFrame) -> None:
         self.lines = lines
-        # Asking each task for its own first line of a file avoids sorting or shuffling the text.
+        # Finding the first line numbers before fetching their text avoids sorting or shuffling any text.
         starts = materialize(lines.groupBy("archivo").agg(F.min("linea").alias("linea")))
         self.headers = materialize(
             lines.join(starts, ["archivo", "linea"], "left_semi").select(
                 "archivo",
                 F.col("linea").alias("linea_cabecera"),
-                F.transform(split_cells("texto"), unquote).alias("nombres"),
+                split_cells("texto").alias("nombres"),
             )
         )
 

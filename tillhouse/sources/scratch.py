@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillhouse.sources.folders import Folder
 
@@ -59,3 +59,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = (scratch_folder(spark) / "rows").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple]:
+    """``materialize``, and the values of some global aggregates, taken while writing rather than by another job."""
+    observation = Observation()
+    named = [aggregate.alias(f"measure_{place}") for place, aggregate in enumerate(aggregates)]
+    stored = materialize(rows.observe(observation, *named))
+    return stored, tuple(observation.get[f"measure_{place}"] for place in range(len(named)))

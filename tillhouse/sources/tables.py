@@ -34,6 +34,11 @@ def by_id_range(key: str, ids_per_range: int = 1 << 24, partitions: int = 4096)
     return {"tramo": F.pmod(F.call_function("div", F.col(key), F.lit(ids_per_range)), F.lit(partitions))}
 
 
+def in_one_piece() -> Partitioning:
+    """A single partition, for a small table that is refreshed with ``Table.rewrite``."""
+    return {"parte": F.lit(0)}
+
+
 class Table:
     """A table in a folder of Parquet files, or of any other file format that Spark writes.
 
@@ -105,6 +110,10 @@ class Table:
             self._empty_partition(version, name)
         return sorted(written)
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace a table that is ``in_one_piece`` without starting a new version, as befits every trigger."""
+        self.replace_partitions(rows, ["parte=0"])
+
     def upsert(self, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> list[str]:
         """Insert rows, one per key, in place of stored rows with that key; return the partitions rewritten.
 

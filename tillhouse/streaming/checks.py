@@ -16,6 +16,8 @@ from tillhouse.streaming.runner import StreamRunner
 from tillhouse.streaming.windows import LATENESS_LIMIT
 
 _PURCHASE = ("id_cliente", "sucursal", "producto", "total_gtq")
+# Periods are this many times as long as the matching interval, so few charges reach into a second one.
+_PERIOD_FACTOR = 5
 
 
 def wrong_totals(sendings: DataFrame) -> DataFrame:
@@ -71,13 +73,15 @@ def double_charges(
     """Equal purchases by one customer in one store that were charged under two ids at most ``within`` apart.
 
     Retries are removed before the self-join, and the period of time is part of its key. A busy card is thus
-    spread over many tasks, and a charge meets only the equal charges of its own period and the next. The
+    spread over many tasks, and a charge meets only the equal charges of the periods within its reach. The
     time bound lets Spark forget charges that nothing can match any more.
     """
     complete = where_present(events, "id_transaccion", *_PURCHASE).where(F.col("total_gtq") > 0)
     charges = without_retries(complete.select("id_transaccion", "evento_ts", *_PURCHASE), lateness)
-    period = period_number("evento_ts", within)
-    earlier = charges.withColumn("periodo", F.explode(F.array(period, period + 1))).withColumnsRenamed(
+    reach = F.expr(f"INTERVAL {interval(within)}")
+    period = period_number("evento_ts", within * _PERIOD_FACTOR)
+    periods_in_reach = F.sequence(period, period_number(F.col("evento_ts") + reach, within * _PERIOD_FACTOR))
+    earlier = charges.withColumn("periodo", F.explode(periods_in_reach)).withColumnsRenamed(
         {"id_transaccion": "id_primera", "evento_ts": "ts_primera"}
     )
     later = charges.withColumn("periodo", period).withColumnsRenamed(
@@ -87,7 +91,7 @@ def double_charges(
     conditions = [
         *(F.col(key) == F.col(f"otro_{key}") for key in (*_PURCHASE, "periodo")),
         second_at >= first_at,
-        second_at <= first_at + F.expr(f"INTERVAL {interval(within)}"),
+        second_at <= first_at + reach,
         F.col("id_primera") != F.col("id_segunda"),
         (first_at < second_at) | (F.col("id_primera") < F.col("id_segunda")),
     ]

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import micros, micros_between
@@ -14,7 +14,7 @@ from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.registry import job
 from tillhouse.sources.datasets import TILL_EVENTS
 from tillhouse.sources.tables import by_day, by_id_range
-from tillhouse.streaming.runner import LiveTable, StreamRunner
+from tillhouse.streaming.runner import LiveTable, StreamRunner, batch_tag
 from tillhouse.streaming.windows import Windowing
 
 SESSION_GAP = timedelta(minutes=5)
@@ -87,55 +87,62 @@ def stream_unique_customers(spark: SparkSession, data_dir: str, out_dir: str | N
 def announce_milestones(sendings: DataFrame, runner: StreamRunner, step_cents: int = 50_000) -> LiveTable:
     """Start recording each sending that lifts a customer's running spend to a multiple never reached before.
 
-    Micro-batches must come in order of arrival. Balances are kept in a table rather than in per-key state,
-    so that the running sums of one card can be shared by many tasks. Each balance also remembers what it was
-    before the batch that last changed it, which lets a batch that is replayed start from the same point.
+    Micro-batches must come in order of arrival. Each customer's spend and its highest point so far are kept in
+    a table rather than in per-key state, so that the running sum of one card can be shared by many tasks. A
+    balance also remembers what it was before the batch that last changed it, so a replayed batch starts alike.
     """
     spending = where_present(sendings, "id_cliente", "total_gtq").select(
         "id_envio", "id_cliente", "recibido_ts", cents("total_gtq").alias("centavos")
     )
-    standing = "struct<centavos: long, nivel: long>"
-    balances = runner.table("saldos", by_id_range("id_cliente")).create_if_missing(
-        f"id_cliente long, lote long, antes {standing}, ahora {standing}"
-    )
+    standing = "struct<gastado: long, pico: long>"
+    balances = runner.table("saldos", by_id_range("id_cliente"))
+    balances.create_if_missing(f"id_cliente long, antes {standing}, ahora {standing}, lote long")
     milestones = runner.table("hitos", ["lote"]).create_if_missing(
         "id_envio long, id_cliente long, recibido_ts timestamp, nivel long, acumulado_gtq double, lote long"
     )
 
+    def level(spent: Column | str) -> Column:
+        return F.call_function("div", F.greatest(spent, F.lit(0)), F.lit(step_cents))
+
     def take_in(batch: DataFrame, number: int) -> None:
-        batch_number, zero = F.lit(number).cast("long").alias("lote"), F.lit(0).cast("long")
-        opening = balances.read().select(
-            "id_cliente", F.when(F.col("lote") == number, F.col("antes")).otherwise(F.col("ahora")).alias("antes")
-        )
-        carried = F.coalesce("antes.centavos", zero)
-        level = F.floor((carried + F.col("gastado")) / step_cents)
-        record = F.greatest(zero, "antes.nivel", F.floor((carried + F.col("pico")) / step_cents))
-        steps = (
-            OrderedGroups.of(batch, ["id_cliente"], ["recibido_ts", "id_envio"])
-            .running_sum("gastado", F.col("centavos"))
-            .max_before("pico", F.col("gastado"))
-            .rows()
-            .join(opening, "id_cliente", "left")
+        opening = (
+            balances.read()
+            .join(batch.select("id_cliente").distinct(), "id_cliente", "left_semi")
+            .select("id_cliente", F.when(F.col("lote") == number, F.col("antes")).otherwise(F.col("ahora")).alias("antes"))
         )
-        with cached(steps):
+        with cached(_running_spend(batch, opening)) as steps:
+            reached = where_present(steps, "id_envio").where(level("gastado") > level("pico"))
             milestones.replace_partitions(
-                steps.where(level > record).select(
+                reached.select(
                     "id_envio",
                     "id_cliente",
                     "recibido_ts",
-                    level.alias("nivel"),
-                    from_cents(carried + F.col("gastado")).alias("acumulado_gtq"),
-                    batch_number,
+                    level("gastado").alias("nivel"),
+                    from_cents("gastado").alias("acumulado_gtq"),
+                    batch_tag(number),
                 )
             )
-            closing = F.struct(
-                (carried + F.sum("centavos")).alias("centavos"), F.max(F.greatest(level, record)).alias("nivel")
-            )
-            balances.upsert(steps.groupBy("id_cliente", "antes").agg(closing.alias("ahora"), batch_number), ["id_cliente"])
+            closing = F.struct(F.sum("centavos").alias("gastado"), F.max(F.greatest("gastado", "pico")).alias("pico"))
+            closed = steps.groupBy("id_cliente").agg(F.max("antes").alias("antes"), closing.alias("ahora"), batch_tag(number))
+            balances.upsert(closed, ["id_cliente"])
 
     return LiveTable(runner.each_batch("hitos", spending, take_in), milestones)
 
 
+def _running_spend(spending: DataFrame, opening: DataFrame) -> DataFrame:
+    """Add what was ``gastado`` up to each sending, and the ``pico`` that it had reached before.
+
+    A customer's opening balance enters as one more row, which has no time and so comes first.
+    """
+    entries = spending.unionByName(opening.withColumn("centavos", F.col("antes.gastado")), allowMissingColumns=True)
+    return (
+        OrderedGroups.of(entries, ["id_cliente"], ["recibido_ts", "id_envio"])
+        .running_sum("gastado", F.col("centavos"))
+        .max_before("pico", F.greatest("gastado", "antes.pico"))
+        .rows()
+    )
+
+
 @job
 def stream_spend_milestones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Announce each time that a customer's running spend reaches a new multiple of 500."""

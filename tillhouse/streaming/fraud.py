@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import where_present
+from tillhouse.operators.frames import evaluate_once, where_present
 from tillhouse.registry import job
 from tillhouse.sources.datasets import ARCHIVE, STORE_LIST, TILL_EVENTS
 from tillhouse.sources.scratch import materialize
@@ -91,13 +91,14 @@ class SaleNorms:
             .drop("pais", "sucursal")
             .join(stores.withColumnRenamed("nombre", "sucursal"), "codigo", "left")
             .select("*", _product_key())
+            .transform(evaluate_once, {f"habito_{kind}": habit for kind, habit in _habits().items()})
             .join(self.products.read(), "articulo", "left")
             .join(self.customers.read(), "id_cliente", "left")
         )
         surprises = (
             {"producto": F.when(F.col("cuartiles_precio").isNull() & F.col("producto").isNotNull(), _NEVER_SOLD)}
             | {name: _off_the_norm(name) for name in _MEASURES}
-            | {kind: _out_of_habit(habit) for kind, habit in _habits().items()}
+            | {kind: _out_of_habit(F.col(f"habito_{kind}")) for kind in _habits()}
         )
         parts = {f"rareza_{name}": F.greatest(surprise, F.lit(0.0)) for name, surprise in surprises.items()}
         total = sum(map(F.col, parts))

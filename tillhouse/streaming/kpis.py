@@ -16,7 +16,7 @@ from tillhouse.operators.ranking import keep_first, leaderboard
 from tillhouse.registry import job
 from tillhouse.sources.datasets import TILL_EVENTS, TOPIC_MESSAGES
 from tillhouse.sources.replay import Replay
-from tillhouse.sources.tables import Table, by_day
+from tillhouse.sources.tables import Table, by_day, in_one_piece
 from tillhouse.streaming.messages import halfway_stamp, parse_events, publish, sales_topic
 from tillhouse.streaming.runner import LiveTable, StreamRunner
 from tillhouse.streaming.windows import SLIDING, Windowing, window_kpis
@@ -153,12 +153,13 @@ def maintain_latest_windows(
     A window that has left the board never returns, so the old board and the changed windows are all it takes.
     """
     kpis = KPI_GLOBAL.compute(kpi_events(messages), windowing).drop("ticket_promedio_gtq")
-    board = runner.table("ultimas_ventanas").create_if_missing(kpis.select(F.lit(0).alias("puesto"), "*"))
+    board = runner.table("ultimas_ventanas", in_one_piece())
+    board.create_if_missing(kpis.select(F.lit(0).alias("puesto"), "*"))
 
     def refresh(changed: DataFrame, _: int) -> None:
         # Changed rows have no place yet, and nulls sort first, so they displace their own stale copies.
         current = keep_first(board.read().unionByName(changed, allowMissingColumns=True), [WINDOW], ["puesto"])
-        board.replace(leaderboard(current.drop("puesto"), [F.desc(WINDOW)], count, "puesto"))
+        board.rewrite(leaderboard(current.drop("puesto"), [F.desc(WINDOW)], count, "puesto"))
 
     return LiveTable(runner.each_batch("ultimas_ventanas", kpis, refresh), board)
 

@@ -1,6 +1,6 @@
 """Streams that feed the lakehouse: landing files into bronze, events into silver, corrections into a table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import utc_date
@@ -14,12 +14,7 @@ from tillhouse.sources.csv_files import CsvFiles, number_lines, with_origin
 from tillhouse.sources.datasets import CHANGES, TILL_EVENTS
 from tillhouse.sources.replay import Replay
 from tillhouse.sources.tables import by_id_range
-from tillhouse.streaming.runner import LiveTable, StreamRunner
-
-
-def _batch_tag(number: int) -> Column:
-    """The partition ``lote`` of a micro-batch. Writing the batch again replaces it, so nothing is doubled."""
-    return F.lit(number).cast("long")
+from tillhouse.streaming.runner import LiveTable, StreamRunner, batch_tag
 
 
 def ingest_landing_folder(folder: str, runner: StreamRunner, run: int) -> LiveTable:
@@ -31,7 +26,7 @@ def ingest_landing_folder(folder: str, runner: StreamRunner, run: int) -> LiveTa
 
     def load(batch: DataFrame, number: int) -> None:
         rows = sale_lines(CsvFiles(number_lines(batch)))
-        bronze.replace_partitions(rows.withColumns({"ejecucion": F.lit(run), "lote": _batch_tag(number)}))
+        bronze.replace_partitions(rows.select("*", F.lit(run).alias("ejecucion"), batch_tag(number)))
 
     return LiveTable(runner.each_batch("ventas_entrantes", text, load), bronze)
 
@@ -61,7 +56,7 @@ def feed_silver(sendings: DataFrame, runner: StreamRunner) -> LiveTable:
     valid = (identified & (F.col("unidades") > 0) & (F.col("precio_unitario_gtq") > 0)).eqNullSafe(True)
 
     def load(batch: DataFrame, number: int) -> None:
-        quarantine.replace_partitions(batch.where(~valid).withColumn("lote", _batch_tag(number)))
+        quarantine.replace_partitions(batch.where(~valid).select("*", batch_tag(number)))
         silver.insert_missing(events_as_sales(batch.where(valid)), ["id_transaccion"])
 
     return LiveTable(runner.each_batch("ventas_en_vivo", sendings, load), silver)

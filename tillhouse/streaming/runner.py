@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.clock import interval
@@ -98,6 +99,11 @@ class StreamRunner:
         return writer.queryName(name).option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
 
 
+def batch_tag(number: int) -> Column:
+    """The column ``lote`` of a micro-batch. As a partition, it makes writing the batch again harmless."""
+    return F.lit(number).cast("long").alias("lote")
+
+
 def supervise(queries: Sequence[StreamingQuery]) -> None:
     """Wait until any query ends or fails or the user interrupts, then stop them all. A failure is raised."""
     try:

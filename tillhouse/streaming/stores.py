@@ -9,8 +9,8 @@ from tillhouse.functions.clock import micros, micros_between, period_number
 from tillhouse.functions.money import cents, from_cents
 from tillhouse.registry import job
 from tillhouse.sources.datasets import STORE_LIST, TILL_EVENTS
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import Table, by_day
+from tillhouse.sources.scratch import materialize_and_measure
+from tillhouse.sources.tables import Table, by_day, in_one_piece
 from tillhouse.streaming.runner import LiveTable, StreamRunner
 from tillhouse.streaming.windows import Windowing, window_kpis
 
@@ -65,10 +65,10 @@ def watch_spikes(events: DataFrame, stores: DataFrame, runner: StreamRunner, lat
         .aggregate(located, ["pais"], F.sum(cents("total_gtq")).alias("centavos"))
         .select("pais", F.col("ventana_inicio").alias("minuto"), "centavos")
     )
-    alerts = runner.table("alertas_pico").create_if_missing(revenue_spikes(minutes))
+    alerts = runner.table("alertas_pico", in_one_piece()).create_if_missing(revenue_spikes(minutes))
 
     def review(stored: Table, _: list[str]) -> None:
-        alerts.replace(revenue_spikes(stored.read()))
+        alerts.rewrite(revenue_spikes(stored.read()))
 
     return LiveTable(runner.upsert("minutos_por_pais", minutes, ["pais", "minuto"], by_day("minuto"), review).query, alerts)
 
@@ -90,19 +90,21 @@ def watch_silences(
     alert is ``en_curso``; it grows with the clock until the store's next sending closes it.
     """
     code, instant = F.col("sucursal").alias("codigo"), F.col("recibido_ts")
-    last_heard = runner.table("ultima_senal").create_if_missing(sendings.select(code, instant.alias("ultima")))
+    last_heard = runner.table("ultima_senal", in_one_piece())
+    last_heard.create_if_missing(sendings.select(code, instant.alias("ultima")))
     alerts = runner.table("alertas_silencio", by_day("desde")).create_if_missing(
         sendings.select(code, instant.alias("desde"), instant.alias("hasta"), F.lit(True).alias("en_curso"))
     )
 
     def review(batch: DataFrame, _: int) -> None:
         # No silence fits inside a period as long as the limit, so its first and last arrival stand for all.
-        spells = materialize(
+        spells, (began, now) = materialize_and_measure(
             batch.groupBy(F.trim("sucursal").alias("codigo"), period_number("recibido_ts", limit))
             .agg(F.min(instant).alias("primera"), F.max(instant).alias("ultima"))
-            .select("codigo", "primera", "ultima")
+            .select("codigo", "primera", "ultima"),
+            F.min(F.unix_micros("primera")),
+            F.max(F.unix_micros("ultima")),
         )
-        began, now = spells.agg(F.unix_micros(F.min("primera")), F.unix_micros(F.max("ultima"))).first()
         if now is None:
             return
         since = F.coalesce("ultima", F.timestamp_micros(F.lit(began)))
@@ -119,7 +121,7 @@ def watch_silences(
             resumed.isNull().alias("en_curso"),
         )
         alerts.upsert(pauses.where(micros_between("desde", "hasta") > micros(limit)), ["codigo", "desde"])
-        last_heard.replace(timeline.groupBy("codigo").agg(F.max("ultima").alias("ultima")))
+        last_heard.rewrite(timeline.groupBy("codigo").agg(F.max("ultima").alias("ultima")))
 
     return LiveTable(runner.each_batch("alertas_silencio", sendings.select("sucursal", "recibido_ts"), review), alerts)
 
