@@ -12,7 +12,7 @@ from tillhouse.registry import job
 from tillhouse.sources.datasets import TOPIC_MESSAGES
 from tillhouse.sources.tables import Table, by_day
 from tillhouse.streaming.kpis import KPI_VIEWS, WINDOW, KpiView, kpi_events
-from tillhouse.streaming.runner import StreamRunner, supervise
+from tillhouse.streaming.runner import StreamRunner
 from tillhouse.streaming.windows import SLIDING, Windowing, window_kpis
 
 
@@ -69,7 +69,7 @@ class KpiConsumer:
 
     def run(self, messages: DataFrame, monitor: bool = False) -> None:
         """Consume until the query ends or fails or the user interrupts; ``monitor`` prints after each trigger."""
-        supervise([self.start(messages, self.show if monitor else None)])
+        self.runner.supervise([self.start(messages, self.show if monitor else None)])
 
     def stacked(self) -> DataFrame:
         """Transactions and revenue of all three tables in one frame."""

@@ -1,6 +1,7 @@
 """Starting named, checkpointed streaming queries into tables or the console, and supervising them."""
 
 import logging
+import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -93,10 +94,27 @@ class StreamRunner:
         writer = rows.writeStream.outputMode(mode).format("console").options(truncate=False, numRows=limit)
         return self._start(name, writer)
 
+    def supervise(self, queries: Sequence[StreamingQuery]) -> None:
+        """Wait for queries, raise the first failure, and stop them all on the way out, also after Ctrl-C.
+
+        Continuous queries stand or fall together, so the end of any one ends the wait.
+        """
+        finished = any if self.every else all
+        try:
+            while not finished([query.awaitTermination(1) for query in queries]):
+                continue
+        except KeyboardInterrupt:
+            log.info("interrupted; stopping %d queries", len(queries))
+        finally:
+            for query in queries:
+                query.stop()
+
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}
-        checkpoint = self.warehouse.root / "checkpoints" / name
-        return writer.queryName(name).option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
+        checkpoint = (self.warehouse.root / "checkpoints" / name).path
+        # Names are unique within a session, which may run the same job for several warehouses.
+        named = writer.queryName(f"{name}_{zlib.crc32(checkpoint.encode()):08x}")
+        return named.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def batch_tag(number: int) -> Column:
@@ -104,18 +122,6 @@ def batch_tag(number: int) -> Column:
     return F.lit(number).cast("long").alias("lote")
 
 
-def supervise(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until any query ends or fails or the user interrupts, then stop them all. A failure is raised."""
-    try:
-        while not any(query.awaitTermination(1) for query in queries):
-            continue
-    except KeyboardInterrupt:
-        log.info("interrupted; stopping %d queries", len(queries))
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def dropped_as_late(query: StreamingQuery) -> int:
     """How many rows the query's stateful operators refused in its recent batches for being too late.
 
