@@ -1,7 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.session import build_session
 from tillhouse.sources import datasets
 
@@ -35,6 +38,19 @@ def local_session(home: Path) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 def at(seconds: float) -> datetime:
     """An instant so many seconds after noon."""
     return NOON + timedelta(seconds=seconds)
@@ -100,6 +116,35 @@ def add_rows(data_dir: Path, dataset: datasets.Dataset, rows: Iterable[Mapping |
     return str(data_dir)
 
 
+def write_sales_csv(path: Path, rows: Iterable[Mapping]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", encoding="utf-8", newline="") as file:
+        writer = csv.DictWriter(file, SALE_COLUMNS)
+        writer.writeheader()
+        writer.writerows(rows)
+
+
+def files_in(folder: Path) -> set[tuple[Path, int]]:
+    """The Parquet files under a folder, and when each was written."""
+    return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*.parquet")}
+
+
+def grouped(rows: Iterable[dict], key: Callable[[dict], Hashable]) -> dict[Hashable, list[dict]]:
+    groups: dict[Hashable, list[dict]] = {}
+    for row in rows:
+        groups.setdefault(key(row), []).append(row)
+    return groups
+
+
+def edit_distance(left: str, right: str) -> int:
+    costs = list(range(len(right) + 1))
+    for row, one in enumerate(left, start=1):
+        above, costs = costs, [row]
+        for column, other in enumerate(right):
+            costs.append(min(costs[-1] + 1, above[column + 1] + 1, above[column] + (one != other)))
+    return costs[-1]
+
+
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries, with instants in UTC."""
     return rows.toArrow().to_pylist()

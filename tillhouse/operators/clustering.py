@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_and_measure
 
 _ROWS_PER_TASK = 250_000
 _MIN_TASKS = 8
@@ -30,36 +30,32 @@ def cluster_profiles(
     The result does not depend on row order or cluster size: rows are dealt to tasks by their content, and
     shares are snapped to a binary grid on which their sums are exact in any order.
     """
-    leading = (
-        profiles.select(F.inline("profile"))
-        .groupBy("feature")
-        .agg(F.sum(_on_grid(F.col("share"))).alias("mass"))
-        .orderBy(F.desc("mass"), "feature")
-        .take(axes)
-    )
+    masses = profiles.select(F.inline("profile")).groupBy("feature").agg(F.sum(_on_grid(F.col("share"))).alias("mass"))
+    leading = [row.feature for row in masses.orderBy(F.desc("mass"), "feature").take(axes)]
     if not leading:
         return profiles.withColumn("cluster", F.lit(0))
 
-    by_feature = F.map_from_entries("profile")
-    own_axes = F.array(*(_on_grid(F.coalesce(F.try_element_at(by_feature, F.lit(row.feature)), F.lit(0.0))) for row in leading))
-    rest = F.aggregate("point", F.lit(1.0), lambda left, share: left - share)
-    points = profiles.withColumns({"point": own_axes, "weight": F.lit(1) if weight is None else weight})
-    as_vector = {"features": array_to_vector(F.array_append("point", rest))}
-
-    # Shares add up to 1 in each row, so their total tells the number of rows.
-    tasks = max(_MIN_TASKS, int(sum(row.mass for row in leading)) // _ROWS_PER_TASK)
-    training = (
-        points.groupBy("point").agg(F.sum("weight").alias("weight")).repartition(tasks, F.xxhash64("point")).sortWithinPartitions("point")
-    )
-    model = KMeans(k=count, seed=seed, maxIter=15, weightCol="weight", predictionCol="cluster").fit(training.withColumns(as_vector))
-    clustered = materialize(model.transform(points.withColumns(as_vector)).drop("point", "weight", "features"))
-
-    sizes = model.summary.clusterSizes
-    for vacant in (number for number in range(count) if number >= len(sizes) or not sizes[number]):
+    point = F.array(*(_on_grid(F.coalesce(F.try_element_at("shares", F.lit(name)), F.lit(0.0))) for name in leading))
+    points = profiles.withColumn("shares", F.map_from_entries("profile")).withColumn("point", point)
+    assigned = _k_means(points.withColumn("weight", F.lit(1) if weight is None else weight), count, seed)
+    clustered, (used,) = materialize_and_measure(assigned.select(*profiles.columns, "cluster"), F.collect_set("cluster"))
+    for vacant in sorted(set(range(count)) - set(used)):
         clustered = _split_off(clustered, vacant)
     return clustered
 
 
+def _k_means(points: DataFrame, count: int, seed: int) -> DataFrame:
+    """Add the ``cluster`` of each weighted ``point``."""
+    distinct, (size,) = materialize_and_measure(points.groupBy("point").agg(F.sum("weight").alias("weight")), F.count("*"))
+    if size < 2:
+        return points.withColumn("cluster", F.lit(0))
+    rest = F.aggregate("point", F.lit(1.0), lambda left, share: left - share)
+    features = array_to_vector(F.array_append("point", rest))
+    dealt = distinct.repartition(max(_MIN_TASKS, size // _ROWS_PER_TASK), "point").sortWithinPartitions("point")
+    learner = KMeans(k=count, seed=seed, maxIter=15, weightCol="weight", predictionCol="cluster")
+    return learner.fit(dealt.withColumn("features", features)).transform(points.withColumn("features", features))
+
+
 def _on_grid(share: Column) -> Column:
     return F.rint(share * _GRID) / _GRID
 
