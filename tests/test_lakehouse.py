@@ -3,6 +3,7 @@
 import csv
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, raw_sale, records, tuples, write_sales_csv
 from tillhouse.plans.lakehouse import gold
-from tillhouse.plans.lakehouse.bronze import append_widening, bronze_table
+from tillhouse.plans.lakehouse.bronze import append_widening, bronze_table, read_deliveries
 from tillhouse.plans.lakehouse.chain import Lakehouse, StageFailed
 from tillhouse.plans.lakehouse.publishing import GoldLayer
 from tillhouse.plans.lakehouse.silver import clean_sales, load_silver, rejected_rows
 from tillhouse.schemas import RAW_SALES
-from tillhouse.sources.csv_files import CsvFiles
+from tillhouse.sources.csv_files import CsvFiles, read_uniform_csv
 from tillhouse.sources.datasets import RAW_EXPORT
 
 
@@ -55,6 +56,12 @@ def test_top_products_break_ties_by_name_and_take_any_size(spark):
     assert [row["producto"] for row in records(replace(gold.TOP_PRODUCTS, top=3)(sales))] == ["a", None, "B"]
 
 
+def test_distinct_counts_can_be_estimated(spark, tables):
+    sales = clean_sales(RAW_EXPORT.read(spark, tables["sf0.01"]))
+    (exact,), (rough,) = (records(replace(gold.GLOBAL_KPIS, approximate=flag)(sales)) for flag in (False, True))
+    assert rough == pytest.approx(exact, rel=0.06)
+
+
 def test_published_tables_and_csv_copies_equal_direct_aggregation(spark, tables, warehouse):
     sales = clean_sales(RAW_EXPORT.read(spark, tables["awkward"]))
     load_silver(sales, warehouse)
@@ -69,12 +76,16 @@ def test_published_tables_and_csv_copies_equal_direct_aggregation(spark, tables,
                 assert {name: None if value is None else type(value)(written[name]) for name, value in row.items()} == row
 
 
-@pytest.mark.parametrize("infer_types", [False, True])
-def test_the_chain_runs_from_real_files_to_the_report(warehouse, tmp_path, capsys, infer_types):
+@pytest.mark.parametrize(
+    ("read", "units_type"),
+    [(read_deliveries, "string"), (partial(read_uniform_csv, infer_types=True), "int")],
+    ids=["by header", "inferred"],
+)
+def test_the_chain_runs_from_real_files_to_the_report(warehouse, tmp_path, capsys, read, units_type):
     write_sales_csv(tmp_path / "in" / "mayo.csv", [raw_sale(1), raw_sale(1), raw_sale(2, unidades="0"), raw_sale(3)])
-    lakehouse = Lakehouse(str(tmp_path / "in"), warehouse, infer_types)
+    lakehouse = Lakehouse(str(tmp_path / "in"), warehouse, read)
     lakehouse.run()
-    assert dict(bronze_table(warehouse).read().dtypes)["unidades"] == ("int" if infer_types else "string")
+    assert dict(bronze_table(warehouse).read().dtypes)["unidades"] == units_type
     assert tuples(lakehouse.control_totals()) == sorted(
         [("ventas_raw", 4, None), ("ventas_limpias", 2, 40.0), *((spec.name, 1, 40.0) for spec in gold.GOLD_TABLES)]
     )

@@ -113,7 +113,7 @@ def test_csv_cells_are_matched_by_each_files_own_header(spark, tmp_path):
 
 def test_uniform_csv_can_have_its_types_inferred(spark, tmp_path):
     (tmp_path / "uno.csv").write_text("n,dia,precio\n1,2024-01-31,2.5\n")
-    assert tuples(read_uniform_csv(spark, str(tmp_path))) == [(1, date(2024, 1, 31), 2.5)]
+    assert tuples(read_uniform_csv(spark, str(tmp_path), infer_types=True)) == [(1, date(2024, 1, 31), 2.5)]
 
 
 def test_kafka_records_and_start_positions_are_translated(spark):

@@ -23,23 +23,24 @@ from tests.support import (
 from tillhouse.registry import all_jobs, expected_sql
 from tillhouse.schemas import EVENT_COLUMNS, EVENT_JSON, MESSAGES, SENDINGS
 from tillhouse.sources.datasets import STORE_LIST, TILL_EVENTS, TOPIC_MESSAGES
-from tillhouse.streaming.checks import stream_double_charges
 from tillhouse.streaming.consumer import KpiConsumer
+from tillhouse.streaming.double_charges import stream_double_charges
 from tillhouse.streaming.kpis import KPI_COUNTRY, KPI_GLOBAL
-from tillhouse.streaming.lateness import first_of_each_id, record_closed_windows, without_retries
+from tillhouse.streaming.lateness import first_of_each_id, record_closed_windows, remove_retries
 from tillhouse.streaming.loading import ingest_landing_folder, ingest_summary
-from tillhouse.streaming.messages import dead_letters, encode_events, parse_events, publish, publish_events, sales_topic
+from tillhouse.streaming.messages import dead_letters, encode_events, parse_events, publish, publish_events, relay, sales_topic
 from tillhouse.streaming.runner import StreamRunner, dropped_as_late
 
 ARRIVAL_ORDER = {TILL_EVENTS.name: ["recibido_ts", "id_envio"], TOPIC_MESSAGES.name: ["posicion"]}
 
 
-def forget_last_commit(out_dir: Path) -> None:
-    """Leave a checkpoint as if the job had died after writing its last batch but before recording that."""
-    (commits,) = out_dir.glob("checkpoints/*/commits")
-    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
+def forget_commits_from(batch: int, out_dir: Path) -> None:
+    """Leave a checkpoint as if the job had died after writing a batch but before recording that."""
+    (checkpoint,) = (out_dir / "checkpoints").iterdir()
+    for log, first_lost in (("commits", batch), ("offsets", batch + 1)):
+        for entry in (checkpoint / log).iterdir():
+            if int(entry.name.removesuffix(".crc").lstrip(".")) >= first_lost:
+                entry.unlink()
 
 
 @pytest.mark.parametrize(
@@ -65,7 +66,7 @@ def test_cuts_restarts_and_replayed_batches_do_not_change_the_result(spark, tabl
         add_rows(tmp_path / "in", feed, delivery)
         result = all_jobs()[name](spark, data_dir, str(tmp_path / "out"))
         if number == 1:
-            forget_last_commit(tmp_path / "out")
+            forget_commits_from(1, tmp_path / "out")
     assert_matches_sql(result, expected_sql(name), tables["awkward"])
 
 
@@ -128,20 +129,43 @@ def test_a_late_event_counts_only_in_its_windows_that_are_still_open(spark, runn
     assert live.query.lastProgress.stateOperators[0].numRowsTotal == 3
 
 
-@pytest.mark.parametrize(("deduplicate", "kept"), [(without_retries, [0, 1, 500]), (first_of_each_id, [0, 500])])
-def test_deduplication_spans_batches_and_then_forgets(spark, runner, tmp_path, deduplicate, kept):
-    for delivery in ([sending(1)], [sending(1), sending(1, 1), sending(2, 500)]):
+def test_retries_are_removed_across_batches_and_replays_and_then_forgotten(spark, runner, tmp_path):
+    for number, delivery in enumerate([[sending(1)] * 50, [sending(1), sending(1, 1)], [sending(1, 1), sending(2, 500)]]):
         events = TILL_EVENTS.stream(spark, add_rows(tmp_path, TILL_EVENTS, delivery)).select(*EVENT_COLUMNS)
-        live = runner.append("unicos", deduplicate(events))
+        live = remove_retries(events, runner)
         times = tuples(live.result(), "evento_ts")
-    assert times == [(at(second),) for second in kept]
+        if number == 1:
+            forget_commits_from(2, Path(runner.warehouse.root.path))
+    assert times == [(at(0),), (at(1),), (at(500),)]
     assert live.query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
-def test_double_charges_are_found_across_batches_and_periods(spark, tmp_path):
-    for delivery in ([sending(1, 290)], [sending(1, 290), sending(2, 350), sending(3, 350.000001)]):
-        pairs = stream_double_charges(spark, add_rows(tmp_path, TILL_EVENTS, delivery), str(tmp_path / "out"))
-    assert tuples(pairs, "id_primera", "id_segunda") == [(1, 2), (2, 3)]
+def test_restamped_retries_can_be_removed_by_id(spark, runner, tmp_path):
+    for delivery in ([sending(1)], [sending(1, 1), sending(2, 2)]):
+        events = TILL_EVENTS.stream(spark, add_rows(tmp_path, TILL_EVENTS, delivery))
+        times = tuples(runner.append("unicos", first_of_each_id(events)).result(), "evento_ts")
+    assert times == [(at(0),), (at(2),)]
+
+
+def test_double_charges_are_found_once_across_batches_and_old_charges_are_forgotten(spark, warehouse, tmp_path):
+    deliveries = [
+        [sending(1, 290), sending(2, 290)],
+        [sending(2, 290), sending(3, 350), sending(4, 350.000001)],
+        [sending(1, 290), sending(3, 350), sending(5, 410), sending(6, 9000)],
+    ]
+    for number, delivery in enumerate(deliveries):
+        pairs = stream_double_charges(spark, add_rows(tmp_path, TILL_EVENTS, delivery), warehouse.root.path)
+        if number == 1:
+            forget_commits_from(1, Path(warehouse.root.path))
+    assert tuples(pairs, "id_primera", "id_segunda") == [(1, 2), (1, 3), (2, 3), (3, 4), (3, 5), (4, 5)]
+    assert tuples(warehouse.table("live/cobros_recientes_0").read(), "id_transaccion") == [(6,)]
+
+
+def test_a_relay_publishes_only_what_is_new(spark, runner, tmp_path):
+    topic = sales_topic(runner.warehouse)
+    for delivery in ([sending(1)], [sending(2)]):
+        runner.supervise([relay(TILL_EVENTS.stream(spark, add_rows(tmp_path, TILL_EVENTS, delivery)), topic, runner)])
+    assert tuples(topic.read(spark), "posicion") == [(1,), (2,)]
 
 
 def test_landing_files_are_loaded_once_across_restarts(runner, tmp_path):

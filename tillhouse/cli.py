@@ -3,15 +3,20 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tillhouse.plans.lakehouse.bronze import read_deliveries
 from tillhouse.plans.lakehouse.chain import STAGES, Lakehouse, StageFailed
+from tillhouse.plans.lakehouse.gold import GOLD_TABLES, TOP_PRODUCTS
 from tillhouse.registry import all_jobs
 from tillhouse.schemas import SENDINGS
 from tillhouse.session import DELTA_SETTINGS, build_session
+from tillhouse.sources.csv_files import read_uniform_csv
 from tillhouse.sources.tables import Warehouse
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, Start, Topic
 from tillhouse.streaming.consumer import KpiConsumer, watch
@@ -22,6 +27,12 @@ from tillhouse.streaming.windows import SLIDING, Windowing
 
 log = logging.getLogger(__name__)
 
+_CSV_READERS = {
+    "by-header": read_deliveries,
+    "uniform": read_uniform_csv,
+    "infer-types": partial(read_uniform_csv, infer_types=True),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -56,7 +67,9 @@ def _run_job(options: argparse.Namespace) -> None:
 
 def _run_lakehouse(options: argparse.Namespace) -> None:
     """Take CSV files through bronze, silver and gold, and print the gold tables."""
-    Lakehouse(options.input, _warehouse(options), options.infer_types).run(options.stages)
+    tables = [replace(spec, top=spec.top and options.top, approximate=options.approximate) for spec in GOLD_TABLES]
+    lakehouse = Lakehouse(options.input, _warehouse(options), _CSV_READERS[options.reader], gold_tables=tables)
+    lakehouse.run(options.stages)
 
 
 def _publish(options: argparse.Namespace) -> None:
@@ -130,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.set_defaults(warehouse=None, format="parquet", lateness=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(command=action)
         return subparser
@@ -138,7 +151,9 @@ def _parser() -> argparse.ArgumentParser:
     lakehouse = command("lakehouse", _run_lakehouse, storage)
     lakehouse.add_argument("--input", required=True, help="CSV file, folder or pattern")
     lakehouse.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
-    lakehouse.add_argument("--infer-types", action="store_true", help="type the bronze columns instead of keeping text")
+    lakehouse.add_argument("--reader", choices=_CSV_READERS, default="by-header", help="the last two need files with equal headers")
+    lakehouse.add_argument("--top", type=int, default=TOP_PRODUCTS.top, help="how many best sellers to keep")
+    lakehouse.add_argument("--approximate", action="store_true", help="estimate the distinct counts")
 
     publisher = command("publish", _publish, topic)
     publisher.add_argument("--events", required=True, help="Parquet file or folder of till sendings")

@@ -28,6 +28,11 @@ def sale_lines(files: CsvFiles) -> DataFrame:
     return files.rows({name: name for name in SALE_COLUMNS})
 
 
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The ``sale_lines`` of the CSV files at a path."""
+    return sale_lines(CsvFiles.open(spark, path))
+
+
 def load_bronze(raw: DataFrame, warehouse: Warehouse) -> int:
     """Replace the bronze table with the sale columns of raw rows, and report how many were ingested."""
     table = bronze_table(warehouse)
@@ -40,7 +45,7 @@ def load_bronze(raw: DataFrame, warehouse: Warehouse) -> int:
 def bronze_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the delivered CSV files into bronze. Nothing is trimmed, typed, filtered or deduplicated."""
     warehouse = Warehouse(spark, out_dir)
-    load_bronze(sale_lines(CsvFiles(CSV_DELIVERIES.read(spark, data_dir))), warehouse)
+    load_bronze(read_deliveries(spark, CSV_DELIVERIES.path(data_dir)), warehouse)
     return bronze_table(warehouse).read()
 
 
@@ -74,11 +79,11 @@ def append_widening(files: CsvFiles, table: Table) -> None:
         for name in names:
             if name not in columns.values():
                 columns[_free_column_name(name, ["archivo", *columns])] = name
-        headers = files.headers.where(F.col("archivo") >= first_file)
+        wave = files.where(F.col("archivo") >= first_file)
         if number + 1 < len(arrivals):
-            headers = headers.where(F.col("archivo") < arrivals[number + 1].primer_archivo)
+            wave = wave.where(F.col("archivo") < arrivals[number + 1].primer_archivo)
         labelled = [F.col(column).alias(column, metadata={_HEADER_NAME: name}) for column, name in columns.items()]
-        table.append(files.rows(columns, headers).select(*labelled))
+        table.append(wave.rows(columns).select(*labelled))
 
 
 def _free_column_name(header: str, taken: list[str]) -> str:
@@ -107,7 +112,7 @@ def column_fill(table: Table) -> DataFrame:
 @job
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load files whose headers gain columns into one table, and tell when each column came and how full it is."""
-    files = CsvFiles(CSV_DELIVERIES.read(spark, data_dir))
+    files = CsvFiles.from_lines(CSV_DELIVERIES.read(spark, data_dir))
     table = Warehouse(spark).table("bronze/ventas_completas")
     append_widening(files, table)
     return header_names(files).join(column_fill(table), "columna")

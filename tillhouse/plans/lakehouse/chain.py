@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import union_all
-from tillhouse.plans.lakehouse.bronze import BRONZE, bronze_table, load_bronze, sale_lines
+from tillhouse.plans.lakehouse.bronze import BRONZE, bronze_table, load_bronze, read_deliveries
+from tillhouse.plans.lakehouse.gold import GOLD_TABLES, GoldTable
 from tillhouse.plans.lakehouse.publishing import GoldLayer, control_total
 from tillhouse.plans.lakehouse.silver import SILVER, clean_sales, load_silver, silver_table
 from tillhouse.registry import job
-from tillhouse.sources.csv_files import CsvFiles, read_uniform_csv
 from tillhouse.sources.datasets import CSV_DELIVERIES
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import Warehouse
@@ -32,24 +32,23 @@ class StageFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """CSV files in, published tables out.
+    """CSV files under ``source`` in, published tables in ``warehouse`` out.
 
-    ``source`` is a path as ``CsvFiles.open`` takes it, or a frame of file lines. With ``infer_types``, the
-    files at the path must share one header, and bronze gets the types that Spark infers rather than text.
-    ``clean`` holds the silver rules and may be swapped for stricter ones.
+    How files are ``read``, the rules that ``clean`` them and the ``gold_tables`` can each be swapped.
     """
 
-    source: str | DataFrame
+    source: str
     warehouse: Warehouse
-    infer_types: bool = False
+    read: Callable[[SparkSession, str], DataFrame] = read_deliveries
     clean: Callable[[DataFrame], DataFrame] = clean_sales
+    gold_tables: Sequence[GoldTable] = GOLD_TABLES
 
     def run(self, stages: Sequence[str] = STAGES) -> None:
         """Run stages in order, raising ``StageFailed`` at the first that fails.
 
         A table is replaced only by a write that succeeds, so running again repairs everything.
         """
-        gold = GoldLayer(self.warehouse)
+        gold = GoldLayer(self.warehouse, self.gold_tables)
         actions = {"bronze": self._ingest, "silver": self._refine, "gold": gold.publish, "report": gold.show}
         for place, (stage, action) in enumerate([(stage, actions[stage]) for stage in stages]):
             log.info("starting stage %s", stage)
@@ -67,18 +66,12 @@ class Lakehouse:
             [
                 control_total(BRONZE, bronze_table(self.warehouse).read(), None),
                 control_total(SILVER, silver_table(self.warehouse).read(), "total_gtq"),
-                GoldLayer(self.warehouse).control_totals(),
+                GoldLayer(self.warehouse, self.gold_tables).control_totals(),
             ]
         )
 
     def _ingest(self) -> None:
-        if isinstance(self.source, DataFrame):
-            raw = sale_lines(CsvFiles(self.source))
-        elif self.infer_types:
-            raw = read_uniform_csv(self.warehouse.spark, self.source)
-        else:
-            raw = sale_lines(CsvFiles.open(self.warehouse.spark, self.source))
-        load_bronze(raw, self.warehouse)
+        load_bronze(self.read(self.warehouse.spark, self.source), self.warehouse)
 
     def _refine(self) -> None:
         load_silver(self.clean(bronze_table(self.warehouse).read()), self.warehouse)

@@ -6,6 +6,7 @@ and any coarser summary that keeps a table's dimensions gives the same table, so
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +54,10 @@ def _mean_units() -> Column:
 
 @dataclass(frozen=True)
 class GoldTable:
-    """What one analytical table groups by, measures and is ordered by."""
+    """What one analytical table groups by, measures and is ordered by.
+
+    With ``approximate``, distinct counts are estimated to about 2%, and no customer id is shuffled.
+    """
 
     name: str
     title: str
@@ -62,6 +66,7 @@ class GoldTable:
     distinct_counts: tuple[tuple[str, str], ...] = ()
     chronological: bool = False
     top: int | None = None
+    approximate: bool = False
 
     @property
     def revenue_column(self) -> str:
@@ -74,9 +79,10 @@ class GoldTable:
 
     def from_facts(self, facts: DataFrame) -> DataFrame:
         """The table's rows, in no particular order."""
+        distinct = partial(F.approx_count_distinct, rsd=0.02) if self.approximate else F.count_distinct
         rows = facts.groupBy(*self.keys).agg(
             *(measure().alias(name) for name, measure in self.measures.items()),
-            *(F.count_distinct(column).alias(name) for name, column in self.distinct_counts),
+            *(distinct(column).alias(name) for name, column in self.distinct_counts),
         )
         return rows if self.top is None else rows.orderBy(*self.order()).limit(self.top)
 

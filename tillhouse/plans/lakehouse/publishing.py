@@ -36,8 +36,8 @@ class GoldLayer:
         return (self.warehouse.root / "exports" / spec.name).path
 
     def read(self, spec: GoldTable) -> DataFrame:
-        """A stored table in its order. Files keep no order, so sorting is the reader's business."""
-        return self.table(spec).read().orderBy(*spec.order())
+        """A stored table in its order, which files do not keep. It has one row per group, so one task sorts it."""
+        return self.table(spec).read().coalesce(1).sortWithinPartitions(*spec.order())
 
     def publish(self) -> None:
         """Replace every table and its CSV copy.
@@ -59,7 +59,7 @@ class GoldLayer:
     def _publish(self, spec: GoldTable, facts: DataFrame) -> None:
         table = self.table(spec)
         count = table.replace(spec.from_facts(facts))
-        stored = table.read().coalesce(1).sortWithinPartitions(*spec.order())
+        stored = self.read(spec)
         # Spreadsheets should see 12500000.50, not 1.25000005E7.
         plain = {name: F.col(name).cast("decimal(38,2)") for name, kind in stored.dtypes if kind == "double"}
         write_report(stored.withColumns(plain), self.csv_folder(spec))

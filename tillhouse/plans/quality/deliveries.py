@@ -39,7 +39,7 @@ def audit_files(files: CsvFiles) -> DataFrame:
 @job
 def csv_file_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each file's lines by shape, and quarantine the short and long ones with their file and line."""
-    files = CsvFiles(CSV_DELIVERIES.read(spark, data_dir))
+    files = CsvFiles.from_lines(CSV_DELIVERIES.read(spark, data_dir))
     Warehouse(spark, out_dir).table("quarantine/lineas_csv").replace(misshapen_lines(files))
     return audit_files(files)
 
@@ -101,4 +101,4 @@ def infer_column_types(files: CsvFiles) -> DataFrame:
 @job
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each column of each file, showing how many cells of each kind decided it."""
-    return infer_column_types(CsvFiles(CSV_DELIVERIES.read(spark, data_dir)))
+    return infer_column_types(CsvFiles.from_lines(CSV_DELIVERIES.read(spark, data_dir)))

@@ -6,56 +6,83 @@ instead: ``archivo`` (file), ``linea`` (line number) and ``texto``. Lines are pa
 a file of any size is spread over many tasks.
 """
 
+from __future__ import annotations
+
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.functions.cells import cell_value, split_cells
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_and_measure
 
 # Commas between cells, doubled quotes inside quoted cells, and no trimming.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+@dataclass(frozen=True)
 class CsvFiles:
-    """A set of UTF-8 CSV files, each with its own header. No cell spans lines."""
-
-    def __init__(self, lines: DataFrame) -> None:
-        self.lines = lines
-        # Finding the first line numbers before fetching their text avoids sorting or shuffling any text.
-        starts = materialize(lines.groupBy("archivo").agg(F.min("linea").alias("linea")))
-        self.headers = materialize(
-            lines.join(starts, ["archivo", "linea"], "left_semi").select(
-                "archivo",
-                F.col("linea").alias("linea_cabecera"),
-                split_cells("texto").alias("nombres"),
-            )
-        )
+    """A set of UTF-8 CSV files, each with its own header. No cell spans lines.
+
+    ``headers`` has one stored row per file: ``archivo``, ``linea_cabecera`` and the header's ``nombres``.
+    """
+
+    lines: DataFrame
+    headers: DataFrame
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "CsvFiles":
+    def open(cls, spark: SparkSession, path: str) -> CsvFiles:
         """The files at a path (one file, a folder or a pattern), or those in a ``.parquet`` table of lines."""
-        if str(path).endswith(".parquet"):
-            return cls(spark.read.schema(schemas.FILE_LINES).parquet(str(path)))
-        return cls(number_lines(with_origin(spark.read.text(str(path), recursiveFileLookup=True))))
+        if path.endswith(".parquet"):
+            return cls.from_lines(spark.read.schema(schemas.FILE_LINES).parquet(path))
+        return cls.from_text(with_origin(spark.read.text(path, recursiveFileLookup=True)))
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame) -> CsvFiles:
+        """Files from a table of lines, whose numbers may start anywhere and have gaps.
+
+        The first line numbers are found before any text is read, so the search for their text can skip most
+        of the table.
+        """
+        starts, (latest_start,) = materialize_and_measure(
+            lines.groupBy("archivo").agg(F.min("linea").alias("linea")), F.max("linea")
+        )
+        early = lines.where(F.col("linea") <= latest_start)
+        return cls(lines, _as_headers(early.join(starts, ["archivo", "linea"], "left_semi")))
+
+    @classmethod
+    def from_text(cls, text: DataFrame) -> CsvFiles:
+        """Files from the rows of ``with_origin``, their lines numbered without bringing a file together.
+
+        A task reads a block in order, so its lines get consecutive serial numbers, and the sizes of the blocks
+        before it give the offset. Serial numbers hold for one scan only, so the lines are stored first.
+        """
+        scanned = materialize(text.withColumn("serie", F.monotonically_increasing_id()))
+        blocks = scanned.groupBy("archivo", "bloque").agg(F.count("*").alias("lineas"), F.max("serie").alias("ultima"))
+        lines_so_far = F.sum("lineas").over(Window.partitionBy("archivo").orderBy("bloque"))
+        offsets = materialize(blocks.withColumn("ajuste", lines_so_far - F.col("ultima")))
+        lines = scanned.join(offsets, ["archivo", "bloque"]).withColumn("linea", F.col("serie") + F.col("ajuste"))
+        first_lines = lines.where((F.col("bloque") == 0) & (F.col("linea") == 1))
+        return cls(lines.select(*schemas.FILE_LINES.names), _as_headers(first_lines))
+
+    def where(self, condition: Column) -> CsvFiles:
+        """The files whose ``archivo`` meets a condition."""
+        return CsvFiles(self.lines.where(condition), self.headers.where(condition))
 
     def body(self) -> DataFrame:
         """Every line after a header, with its ``celdas`` and the header's ``nombres``."""
         return self._after(self.headers)
 
-    def rows(self, columns: Mapping[str, str], headers: DataFrame | None = None) -> DataFrame:
+    def rows(self, columns: Mapping[str, str]) -> DataFrame:
         """One row of text per non-empty line after a header; empty and missing cells are null.
 
         ``columns`` maps each column to return to its header name, and ``archivo`` follows them.
-        ``headers`` narrows the files to a filtered ``self.headers``.
         """
         places = F.array(*(F.array_position("nombres", name).cast("int") - 1 for name in columns.values()))
-        layouts = (self.headers if headers is None else headers).select(
-            "archivo", "linea_cabecera", places.alias("lugares")
-        )
+        layouts = self.headers.select("archivo", "linea_cabecera", places.alias("lugares"))
         values = [
             cell_value(F.get("celdas", F.col("lugares")[number])).alias(name)
             for number, name in enumerate(columns)
@@ -76,25 +103,17 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines from ``with_origin`` within each file, without bringing a file together.
+def _as_headers(first_lines: DataFrame) -> DataFrame:
+    names = split_cells("texto").alias("nombres")
+    return materialize(first_lines.select("archivo", F.col("linea").alias("linea_cabecera"), names))
 
-    A task reads a block in order, so its lines get consecutive serial numbers; the sizes of the blocks before
-    it give the offset. Serial numbers hold for one scan only, which is why the lines are stored first.
-    """
-    scanned = materialize(text.withColumn("serie", F.monotonically_increasing_id()))
-    blocks = scanned.groupBy("archivo", "bloque").agg(F.count("*").alias("lineas"), F.max("serie").alias("ultima"))
-    lines_so_far = F.sum("lineas").over(Window.partitionBy("archivo").orderBy("bloque"))
-    offsets = materialize(blocks.select("archivo", "bloque", (lines_so_far - F.col("ultima")).alias("ajuste")))
-    return scanned.join(offsets, ["archivo", "bloque"]).select(
-        "archivo", (F.col("serie") + F.col("ajuste")).alias("linea"), "texto"
-    )
 
+def read_uniform_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+    """Files that all have the same header, through Spark's own reader; a different header is an error.
 
-def read_uniform_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Files that share one header, through Spark's own reader. Without a schema, a second pass infers types."""
-    reader = spark.read.options(**_DIALECT, enforceSchema=False)
-    return reader.csv(str(path), schema=schema, inferSchema=schema is None)
+    This takes a single pass, or two with ``infer_types``.
+    """
+    return spark.read.options(**_DIALECT, enforceSchema=False).csv(path, inferSchema=infer_types)
 
 
 def write_report(rows: DataFrame, path: str) -> None:

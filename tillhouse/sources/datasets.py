@@ -29,11 +29,12 @@ class Dataset:
 
 def stream_parquet(source: Folder, schema: StructType) -> DataFrame:
     """A stream over a Parquet folder or a single Parquet file."""
-    # Spark streams from a single file only through a pattern, and waits in silence if that matches nothing.
     if not source.exists():
         raise FileNotFoundError(source.path)
+    # Spark streams from a single file only if its name is given as a pattern.
     parent, slash, name = source.path.rpartition("/")
-    return source.spark.readStream.schema(schema).parquet(f"{parent}{slash}{{{name}}}")
+    path = f"{parent}{slash}{{{name}}}" if source.is_file() else source.path
+    return source.spark.readStream.schema(schema).parquet(path)
 
 
 RAW_EXPORT = Dataset("ventas_crudas", schemas.RAW_SALES)

@@ -31,6 +31,9 @@ class Folder:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def is_file(self) -> bool:
+        return self.file_system.getFileStatus(self.hadoop_path).isFile()
+
     def create(self) -> Folder:
         """Make the folder and its parents if they are missing."""
         self.file_system.mkdirs(self.hadoop_path)

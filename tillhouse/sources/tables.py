@@ -58,6 +58,11 @@ class Table:
     def exists(self) -> bool:
         return self._newest() is not None
 
+    def never_filled(self) -> bool:
+        """Whether the table is missing or has only been created. No data is read to find out."""
+        newest = self._newest()
+        return newest is None or not newest[0].holds_data()
+
     def location(self) -> str:
         """The folder with the current rows, for tools that read the files directly."""
         return self._current()[0].path
@@ -120,7 +125,7 @@ class Table:
         With ``newest_by``, a stored row stays if it is greater in those columns. The table must be
         partitioned by its keys. Repeating an upsert changes nothing.
         """
-        if self._never_filled():
+        if self.never_filled():
             return self.replace_partitions(rows)
         with cached(rows):
             touched = self.partitions_of(rows)
@@ -133,7 +138,7 @@ class Table:
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those rows, one per key, whose key is not stored yet. The table must be partitioned by its keys."""
-        if self._never_filled():
+        if self.never_filled():
             self.append(rows)
             return
         with cached(rows):
@@ -165,10 +170,6 @@ class Table:
         last = max((int(version.path[-9:]) for version in self._versions()), default=0)
         return self.folder / f"v{last + 1:09d}"
 
-    def _never_filled(self) -> bool:
-        newest = self._newest()
-        return newest is None or not newest[0].holds_data()
-
     def _scan(self, version: Folder, schema: StructType) -> DataFrame:
         return self.spark.read.format(self.file_format).schema(schema).load(version.path)
 

@@ -4,13 +4,13 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.sources.datasets import stream_parquet
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.tables import Table, Warehouse
 
 # Where a new consumer begins: at the oldest message, at the present end, or where the end was at an instant.
 Start = Literal["earliest", "latest"] | datetime
@@ -76,20 +76,24 @@ class FolderTopic:
         records = messages.select(F.pmod("id_envio", F.lit(self.partitions)), "id_envio", "recibido_ts", "valor")
         records.toDF(*schemas.MESSAGES.names).write.mode("append").parquet(self.path)
 
-    def read(self, warehouse: Warehouse) -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
         """The messages stored so far."""
-        return warehouse.spark.read.schema(schemas.MESSAGES).parquet(self.path)
+        return spark.read.schema(schemas.MESSAGES).parquet(self.path)
 
     def subscribe(self, warehouse: Warehouse, start: Start = "earliest") -> DataFrame:
         folder = Folder(warehouse.spark, self.path)
         messages = stream_parquet(folder if folder.exists() else folder.create(), schemas.MESSAGES)
-        backlog = warehouse.table("checkpoints/backlog")
-        if not backlog.exists():
-            if start == "earliest":
-                return messages
-            waiting = self.read(warehouse)
-            if start != "latest":
-                waiting = waiting.where(F.col("kafka_ts") < start)
-            backlog.replace(waiting.groupBy("particion").agg(F.max("posicion").alias("omitida")))
+        backlog = self._backlog(warehouse, start)
+        if backlog.never_filled():
+            return messages
         fresh = F.col("omitida").isNull() | (F.col("posicion") > F.col("omitida"))
         return messages.join(backlog.read(), "particion", "left").where(fresh).drop("omitida")
+
+    def _backlog(self, warehouse: Warehouse, start: Start) -> Table:
+        """The last position to skip in each partition, settled when the warehouse first subscribes."""
+        backlog = warehouse.table("checkpoints/backlog")
+        if start != "earliest" and not backlog.exists():
+            stored = self.read(warehouse.spark)
+            waiting = stored if start == "latest" else stored.where(F.col("kafka_ts") < start)
+            backlog.replace(waiting.groupBy("particion").agg(F.max("posicion").alias("omitida")))
+        return backlog.create_if_missing("particion long, omitida long")

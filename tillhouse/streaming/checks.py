@@ -1,23 +1,14 @@
 """Live checks on what the tills charge. Each function takes a stream or stored events."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import interval, period_number
 from tillhouse.functions.money import cents, from_cents, line_cents
 from tillhouse.operators.frames import where_present
 from tillhouse.plans.quality.master_data import price_verdict
 from tillhouse.registry import job
 from tillhouse.sources.datasets import CATALOGUE, TILL_EVENTS
-from tillhouse.streaming.lateness import without_retries
 from tillhouse.streaming.runner import StreamRunner
-from tillhouse.streaming.windows import LATENESS_LIMIT
-
-_PURCHASE = ("id_cliente", "sucursal", "producto", "total_gtq")
-# Periods are this many times as long as the matching interval, so few charges reach into a second one.
-_PERIOD_FACTOR = 5
 
 
 def wrong_totals(sendings: DataFrame) -> DataFrame:
@@ -65,41 +56,3 @@ def stream_price_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     """Check live events against the catalogue, flagging unknown products and prices more than 12% off."""
     alerts = price_alerts(TILL_EVENTS.stream(spark, data_dir), CATALOGUE.read(spark, data_dir))
     return StreamRunner.once(spark, out_dir).append("alertas_precio", alerts).result()
-
-
-def double_charges(
-    events: DataFrame, within: timedelta = timedelta(minutes=1), lateness: timedelta = LATENESS_LIMIT
-) -> DataFrame:
-    """Equal purchases by one customer in one store that were charged under two ids at most ``within`` apart.
-
-    Retries are removed before the self-join, and the period of time is part of its key. A busy card is thus
-    spread over many tasks, and a charge meets only the equal charges of the periods within its reach. The
-    time bound lets Spark forget charges that nothing can match any more.
-    """
-    complete = where_present(events, "id_transaccion", *_PURCHASE).where(F.col("total_gtq") > 0)
-    charges = without_retries(complete.select("id_transaccion", "evento_ts", *_PURCHASE), lateness)
-    reach = F.expr(f"INTERVAL {interval(within)}")
-    period = period_number("evento_ts", within * _PERIOD_FACTOR)
-    periods_in_reach = F.sequence(period, period_number(F.col("evento_ts") + reach, within * _PERIOD_FACTOR))
-    earlier = charges.withColumn("periodo", F.explode(periods_in_reach)).withColumnsRenamed(
-        {"id_transaccion": "id_primera", "evento_ts": "ts_primera"}
-    )
-    later = charges.withColumn("periodo", period).withColumnsRenamed(
-        {"id_transaccion": "id_segunda", "evento_ts": "ts_segunda"} | {key: f"otro_{key}" for key in (*_PURCHASE, "periodo")}
-    )
-    first_at, second_at = F.col("ts_primera"), F.col("ts_segunda")
-    conditions = [
-        *(F.col(key) == F.col(f"otro_{key}") for key in (*_PURCHASE, "periodo")),
-        second_at >= first_at,
-        second_at <= first_at + reach,
-        F.col("id_primera") != F.col("id_segunda"),
-        (first_at < second_at) | (F.col("id_primera") < F.col("id_segunda")),
-    ]
-    return earlier.join(later, conditions).select("id_primera", "ts_primera", "id_segunda", "ts_segunda", *_PURCHASE)
-
-
-@job
-def stream_double_charges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Detect the same purchase charged twice within a minute under different transaction ids."""
-    pairs = double_charges(TILL_EVENTS.stream(spark, data_dir))
-    return StreamRunner.once(spark, out_dir).append("cobros_dobles", pairs).result()

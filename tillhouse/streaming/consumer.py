@@ -10,9 +10,9 @@ from tillhouse.operators.frames import cached, side_by_side, union_all
 from tillhouse.operators.ranking import leaderboard
 from tillhouse.registry import job
 from tillhouse.sources.datasets import TOPIC_MESSAGES
-from tillhouse.sources.tables import Table, by_day
+from tillhouse.sources.tables import Table, Warehouse, by_day
 from tillhouse.streaming.kpis import KPI_VIEWS, WINDOW, KpiView, kpi_events
-from tillhouse.streaming.runner import StreamRunner
+from tillhouse.streaming.runner import REFRESH_INTERVAL, StreamRunner
 from tillhouse.streaming.windows import SLIDING, Windowing, window_kpis
 
 
@@ -97,20 +97,31 @@ def watch(view: KpiView, messages: DataFrame, runner: StreamRunner, windowing: W
     return runner.console(f"{view.name}_consola", newest, view.console_rows)
 
 
+def _consumer(spark: SparkSession, out_dir: str | None, continuous: bool) -> KpiConsumer:
+    return KpiConsumer(StreamRunner(Warehouse(spark, out_dir), REFRESH_INTERVAL if continuous else None))
+
+
 @job
-def stream_kpi_consumer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Catch up the global, country and category KPIs in one pass over the topic, and return them stacked."""
-    consumer = KpiConsumer(StreamRunner.once(spark, out_dir))
+def stream_kpi_consumer(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, continuous: bool = False
+) -> DataFrame:
+    """Keep the global, country and category KPIs in one pass over the topic, and return them stacked.
+
+    The job ends when it has caught up, or if ``continuous`` refreshes every ten seconds until interrupted.
+    """
+    consumer = _consumer(spark, out_dir, continuous)
     consumer.run(TOPIC_MESSAGES.stream(spark, data_dir))
     return consumer.stacked()
 
 
 @job
-def stream_console_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Catch up the three KPI tables while printing them, and return the rows last shown.
+def stream_console_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, continuous: bool = False
+) -> DataFrame:
+    """Print the newest rows of the three live KPI tables at each refresh, and return those last shown.
 
-    The command ``consume --monitor`` does the same every ten seconds until it is interrupted.
+    The job ends when it has caught up, or if ``continuous`` refreshes every ten seconds until interrupted.
     """
-    consumer = KpiConsumer(StreamRunner.once(spark, out_dir))
+    consumer = _consumer(spark, out_dir, continuous)
     consumer.run(TOPIC_MESSAGES.stream(spark, data_dir), monitor=True)
     return union_all(consumer.board(view).select(F.lit(view.name).alias("tabla"), "*") for view in KPI_VIEWS)

@@ -4,6 +4,7 @@ import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import interval
 from tillhouse.operators.frames import where_present
@@ -11,7 +12,7 @@ from tillhouse.registry import job
 from tillhouse.schemas import EVENT_COLUMNS
 from tillhouse.sources.datasets import TILL_EVENTS
 from tillhouse.sources.replay import Replay
-from tillhouse.streaming.runner import LiveTable, StreamRunner, dropped_as_late
+from tillhouse.streaming.runner import LiveTable, StreamRunner, batch_tag, dropped_as_late
 from tillhouse.streaming.windows import LATENESS_LIMIT, Windowing, window_kpis
 
 log = logging.getLogger(__name__)
@@ -19,9 +20,27 @@ log = logging.getLogger(__name__)
 CLOSING = Windowing(lateness=LATENESS_LIMIT)
 
 
-def without_retries(events: DataFrame, lateness: timedelta = LATENESS_LIMIT) -> DataFrame:
-    """Each timed event once. Only rows that are equal in every column are retries, since ids do get reused."""
-    return where_present(events, "evento_ts").withWatermark("evento_ts", interval(lateness)).dropDuplicates()
+def remove_retries(events: DataFrame, runner: StreamRunner, lateness: timedelta = LATENESS_LIMIT) -> LiveTable:
+    """Start storing each timed event once. Only rows equal in every column are retries, since ids get reused.
+
+    On a stream, ``dropDuplicates`` sends every copy to one task, which a till stuck in a retry loop would
+    swamp. An aggregate merges copies before the shuffle. It remembers when each event was first seen, and as
+    ``current_timestamp`` is fixed for a micro-batch, also on replay, that tells which events are new.
+    """
+    table = runner.table("eventos_unicos", ["lote"]).create_if_missing(events.select("*", batch_tag(0)))
+    new_events = (
+        where_present(events, "evento_ts")
+        .withWatermark("evento_ts", interval(lateness))
+        .withColumn("visto", F.current_timestamp())
+        .groupBy(*events.columns)
+        .agg(F.min("visto").alias("visto"))
+        .where(F.col("visto") == F.current_timestamp())
+    )
+
+    def store(batch: DataFrame, number: int) -> None:
+        table.replace_partitions(batch.select(*events.columns, batch_tag(number)))
+
+    return LiveTable(runner.each_batch("eventos_unicos", new_events, store), table)
 
 
 def first_of_each_id(events: DataFrame, lateness: timedelta = LATENESS_LIMIT) -> DataFrame:
@@ -33,8 +52,8 @@ def first_of_each_id(events: DataFrame, lateness: timedelta = LATENESS_LIMIT) ->
 @job
 def stream_dedup_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove retried sendings from the live feed, keeping different sales that happen to share an id."""
-    events = without_retries(TILL_EVENTS.stream(spark, data_dir).select(*EVENT_COLUMNS))
-    return StreamRunner.once(spark, out_dir).append("eventos_unicos", events).result()
+    events = TILL_EVENTS.stream(spark, data_dir).select(*EVENT_COLUMNS)
+    return remove_retries(events, StreamRunner.once(spark, out_dir)).result().drop("lote")
 
 
 def record_closed_windows(

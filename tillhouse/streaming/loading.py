@@ -10,7 +10,7 @@ from tillhouse.plans.lakehouse.bronze import sale_lines
 from tillhouse.plans.lakehouse.silver import tidy_text, with_total_and_calendar
 from tillhouse.registry import job
 from tillhouse.schemas import SALE_COLUMNS
-from tillhouse.sources.csv_files import CsvFiles, number_lines, with_origin
+from tillhouse.sources.csv_files import CsvFiles, with_origin
 from tillhouse.sources.datasets import CHANGES, TILL_EVENTS
 from tillhouse.sources.replay import Replay
 from tillhouse.sources.tables import by_id_range
@@ -25,7 +25,7 @@ def ingest_landing_folder(folder: str, runner: StreamRunner, run: int) -> LiveTa
     bronze.create_if_missing(f"{columns}, ejecucion int, lote long")
 
     def load(batch: DataFrame, number: int) -> None:
-        rows = sale_lines(CsvFiles(number_lines(batch)))
+        rows = sale_lines(CsvFiles.from_text(batch))
         bronze.replace_partitions(rows.select("*", F.lit(run).alias("ejecucion"), batch_tag(number)))
 
     return LiveTable(runner.each_batch("ventas_entrantes", text, load), bronze)

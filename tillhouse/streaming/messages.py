@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from tillhouse.functions.clock import midpoint, parse_instant
@@ -38,6 +39,11 @@ def publish(sendings: DataFrame, topic: Topic) -> int:
     return sent.get["messages"]
 
 
+def relay(sendings: DataFrame, topic: Topic, runner: StreamRunner) -> StreamingQuery:
+    """Start publishing a stream of sendings. Delivery is at least once: a batch that fails is sent again."""
+    return runner.each_batch("publicador", sendings, lambda batch, _: publish(batch, topic))
+
+
 def _decode(messages: DataFrame, fields: Collection[str]) -> DataFrame:
     """Add ``evento_ts`` and the struct ``evento``, which is null unless ``valor`` is one complete JSON object.
 
@@ -91,7 +97,7 @@ def publish_events(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     warehouse = Warehouse(spark, out_dir)
     topic = sales_topic(warehouse)
     publish(TILL_EVENTS.read(spark, data_dir), topic)
-    stored = topic.read(warehouse).withColumn("texto", F.col("valor").cast("string"))
+    stored = topic.read(spark).withColumn("texto", F.col("valor").cast("string"))
     return parse_events(stored, ["id_transaccion", "producto", "total_gtq"]).select(
         F.col("posicion").alias("id_envio"),
         F.col("texto").alias("valor"),
@@ -139,5 +145,5 @@ def stream_start_at_latest(
     """Skip the backlog and report what is consumed after it. By default the consumer joins at half time."""
     runner = StreamRunner.once(spark, out_dir)
     topic = FolderTopic(TOPIC_MESSAGES.path(data_dir))
-    messages = topic.subscribe(runner.warehouse, start or halfway_stamp(topic.read(runner.warehouse)))
+    messages = topic.subscribe(runner.warehouse, start or halfway_stamp(topic.read(spark)))
     return runner.upsert("consumo", consumption_by_partition(messages), ["particion"], by_id_range("particion")).result()

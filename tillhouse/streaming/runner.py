@@ -77,7 +77,7 @@ class StreamRunner:
 
         return LiveTable(self.each_batch(name, totals, take_in), table)
 
-    def each_batch(self, name: str, rows: DataFrame, take_in: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def each_batch(self, name: str, rows: DataFrame, take_in: Callable[[DataFrame, int], object]) -> StreamingQuery:
         """Hand the new or changed rows of each micro-batch, and its number, to a function.
 
         After a failure the same batch is handed over again, so the function must be idempotent.
