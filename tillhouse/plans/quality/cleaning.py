@@ -1,11 +1,12 @@
-"""What cleaning leaves out of silver, and why."""
+"""What cleaning leaves out of silver and why, and what it cannot put right."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import line_total
-from tillhouse.operators.frames import null_safe_join
+from tillhouse.functions.money import exact, line_total, to_amount
+from tillhouse.operators.frames import null_safe_join, where_present
 from tillhouse.plans.lakehouse.silver import (
+    clean_sales,
     first_fault,
     normalise,
     rejected_rows,
@@ -18,6 +19,7 @@ from tillhouse.sources.datasets import RAW_EXPORT
 from tillhouse.sources.tables import Warehouse
 
 _FAULT_COUNTS = {"fecha_mala": "bad_date", "unidades_malas": "bad_units", "precio_malo": "bad_price"}
+_DIMENSIONS = ("pais", "categoria", "canal_venta", "metodo_pago")
 
 
 @job
@@ -70,3 +72,26 @@ def conflicting_copies(raw: DataFrame) -> DataFrame:
 def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the transaction ids for which deduplication has to throw information away."""
     return conflicting_copies(RAW_EXPORT.read(spark, data_dir))
+
+
+def spelling_variants(sales: DataFrame) -> DataFrame:
+    """Dimension values of clean sales that differ from a commoner one only in case, accents or white space."""
+    values = (
+        sales.withColumn("importe", exact("total_gtq"))
+        .unpivot("importe", list(_DIMENSIONS), "columna", "valor")
+        .groupBy("columna", "valor")
+        .agg(F.count("*").alias("ventas"), to_amount(F.sum("importe")).alias("ingresos_gtq"))
+    )
+    letters = F.collate(F.regexp_replace("valor", r"[\s\p{Z}]", ""), "UNICODE_CI_AI")
+    usual = F.first("valor").over(Window.partitionBy("columna", letters).orderBy(F.desc("ventas"), "valor"))
+    return (
+        where_present(values, "valor")
+        .select("columna", "valor", usual.alias("habitual"), "ventas", "ingresos_gtq")
+        .where(F.col("valor") != F.col("habitual"))
+    )
+
+
+@job
+def dimension_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the spellings that still split a row of the gold tables in two, and the revenue that they divert."""
+    return spelling_variants(clean_sales(RAW_EXPORT.read(spark, data_dir)))

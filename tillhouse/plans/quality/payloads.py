@@ -1,0 +1,49 @@
+"""What the tills really put into their messages. The event parser turns surprises into nulls without a word."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
+
+from tillhouse.registry import job
+from tillhouse.schemas import EVENT_JSON
+from tillhouse.sources.datasets import TOPIC_MESSAGES
+from tillhouse.streaming.messages import json_objects
+
+# Spark's names for the types of JSON values, where they are not simply the JSON names in capitals.
+_KINDS = {"bigint": "integer", "double": "decimal", "void": "null"}
+_ACCEPTED_KINDS = {
+    LongType(): ("integer",),
+    IntegerType(): ("integer",),
+    DoubleType(): ("integer", "decimal"),
+    StringType(): ("string",),
+}
+
+
+def audit_fields(messages: DataFrame) -> DataFrame:
+    """Each top-level key and kind of value in the messages: how often and when it came, and a verdict.
+
+    ``estado`` is ``unknown_key``, ``wrong_type`` or ``expected``; a JSON null is expected under any known key.
+    """
+    entries = F.explode(F.from_json(F.col("valor").cast("string"), "map<string, variant>")).alias("clave", "dato")
+    spark_type = F.substring_index(F.substring_index(F.schema_of_variant("dato"), "<", 1), "(", 1)
+    accepted = [f"{field.name}:{kind}" for field in EVENT_JSON for kind in (*_ACCEPTED_KINDS[field.dataType], "null")]
+    verdict = (
+        F.when(~F.col("clave").isin(EVENT_JSON.names), "unknown_key")
+        .when(F.concat_ws(":", "clave", "tipo").isin(accepted), "expected")
+        .otherwise("wrong_type")
+    )
+    return (
+        json_objects(messages)
+        .select("kafka_ts", entries)
+        .withColumn("tipo", F.lower(spark_type))
+        .replace(_KINDS, subset="tipo")
+        .groupBy("clave", "tipo")
+        .agg(F.count("*").alias("veces"), F.min("kafka_ts").alias("desde"), F.max("kafka_ts").alias("hasta"))
+        .withColumn("estado", verdict)
+    )
+
+
+@job
+def message_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spot new keys and changed types in the topic's messages before they quietly distort the live KPIs."""
+    return audit_fields(TOPIC_MESSAGES.read(spark, data_dir))

@@ -1,16 +1,21 @@
 """How well the live feed is carried: lost offsets in the topic, and delays between till and server."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import micros, micros_between
-from tillhouse.operators.frames import null_safe_join
+from tillhouse.functions.clock import micros, micros_between, period_number, period_start
+from tillhouse.functions.money import cents, from_cents
+from tillhouse.operators.frames import null_safe_join, where_present
+from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.operators.quantiles import exact_percentiles
 from tillhouse.registry import job
 from tillhouse.sources.datasets import TILL_EVENTS, TOPIC_MESSAGES
-from tillhouse.streaming.windows import LATENESS_LIMIT
+from tillhouse.sources.scratch import materialize
+from tillhouse.streaming.runner import REFRESH_INTERVAL
+from tillhouse.streaming.windows import LATENESS_LIMIT, SLIDING
 
 
 def audit_partitions(messages: DataFrame, block_bits: int = 16) -> DataFrame:
@@ -68,7 +73,7 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_delays(sendings: DataFrame, limit: timedelta = LATENESS_LIMIT) -> DataFrame:
     """Per store: exact percentiles of the delay in microseconds, and the sendings that were late or early."""
-    delays = sendings.where(F.col("evento_ts").isNotNull()).select(
+    delays = where_present(sendings, "evento_ts").select(
         F.trim("sucursal").alias("sucursal"), micros_between("evento_ts", "recibido_ts").alias("retraso")
     )
     percents = {"p50_us": 50, "p95_us": 95, "p99_us": 99}
@@ -86,3 +91,40 @@ def profile_delays(sendings: DataFrame, limit: timedelta = LATENESS_LIMIT) -> Da
 def event_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late each store's events arrive, to judge whether the lateness limit suits it."""
     return profile_delays(TILL_EVENTS.read(spark, data_dir))
+
+
+def cost_of_limits(sendings: DataFrame, seconds: Sequence[int] = (0, 10, 20, 60, 300, 900, 3600)) -> DataFrame:
+    """For each candidate lateness limit, the events that would miss some or all of their sliding windows.
+
+    The job is taken to refresh every ten seconds, and to judge each event against the latest event time that
+    earlier refreshes have seen. Events are first reduced to one row per refresh and window slide.
+    """
+    panes = materialize(
+        where_present(sendings, "evento_ts")
+        .groupBy(period_number("recibido_ts", REFRESH_INTERVAL).alias("lote"), period_start("evento_ts", SLIDING.slide).alias("inicio"))
+        .agg(F.count("*").alias("eventos"), F.sum(cents("total_gtq")).alias("centavos"), F.max("evento_ts").alias("ultimo"))
+    )
+    refreshes = panes.groupBy("lote").agg(F.max("ultimo").alias("ultimo"))
+    clocks = OrderedGroups.of(refreshes, [], ["lote"]).max_before("visto", F.col("ultimo")).rows()
+    overdue = micros_between("inicio", "visto") - F.col("limite_s").cast("long") * 1_000_000
+
+    def missing(measure: str, window_end: timedelta) -> Column:
+        return F.coalesce(F.sum(F.when(overdue >= micros(window_end), F.col(measure))), F.lit(0))
+
+    return (
+        panes.join(clocks, "lote")
+        .withColumn("limite_s", F.explode(F.lit(list(seconds))))
+        .groupBy("limite_s")
+        .agg(
+            F.sum("eventos").alias("eventos"),
+            missing("eventos", SLIDING.slide).alias("afectados"),
+            missing("eventos", SLIDING.size).alias("perdidos"),
+            from_cents(missing("centavos", SLIDING.size)).alias("ingresos_perdidos_gtq"),
+        )
+    )
+
+
+@job
+def lateness_limit_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many events and how much revenue each choice of lateness limit would cost the live KPIs."""
+    return cost_of_limits(TILL_EVENTS.read(spark, data_dir))

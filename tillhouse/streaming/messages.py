@@ -70,6 +70,11 @@ def parse_events(messages: DataFrame, fields: Collection[str] = tuple(EVENT_JSON
     return _decode(messages, fields).select(*carried, "evento.*", "evento_ts")
 
 
+def json_objects(messages: DataFrame) -> DataFrame:
+    """The messages whose ``valor`` is one complete JSON object."""
+    return _decode(messages, ()).where(F.col("evento").isNotNull()).select(*messages.columns)
+
+
 def dead_letters(messages: DataFrame) -> DataFrame:
     """The messages that yield no event time, and so would vanish from every window, with the reason."""
     reason = (
