@@ -22,7 +22,12 @@ PRODUCTS = [
     ("Ｚumo", "Jugos", 12.25),
     ("Nunca vendido", "Jugos", 1.0),
 ]
-STORES = [("N1", "Norte", "Centro"), ("N2", "Norte", "Puerto"), ("S1", "Sur", "Centro"), ("X1", "Sur", "Cerrada")]
+STORES = [
+    ("N1", "Norte", "Centro"),
+    ("N2", "Norte", "Puerto"),
+    ("S1", "Sur", "Centro"),
+    ("X1", "Sur", "Cerrada"),
+]
 
 _DATES = ["2024-02-29", " 2025-04-01 ", "2025-04-01", "2025-03-31", "2025-04-02", "1999-12-31"]
 _BAD_DATES = ["2023-02-29", "2024-1-5", "2024", "0000-01-01", "2024-01-01\t", "2024-01-01 10:00", "", None]
@@ -30,7 +35,19 @@ _UNITS = ["1", "2", "02", " 2 ", "2.9", "+3", "4.", "2147483647"]
 _BAD_UNITS = ["0", "0.99999999999999999", "-1", "1,5", "2147483648", "2d", "\t2", "NaN", "٣", "", None]
 _PRICES = ["10", "10.0", "1.005", "12.345", "0.001", ".5", "2.675", " 7.1 ", "7401234567.89"]
 _BAD_PRICES = ["0", "0.00", "-3", "NaN", "Infinity", "12,5", "Q5", "5f", "0x1p3", "5 ", "1e999", "", None]
-_SPELLINGS = ["Norte", " norte ", "NORTE", "río  sur", "RÍO SUR", "río sur", "a-b c'd", "Norte\t", "", "  ", None]
+_SPELLINGS = [
+    "Norte",
+    " norte ",
+    "NORTE",
+    "río  sur",
+    "RÍO SUR",
+    "río sur",
+    "a-b c'd",
+    "Norte\t",
+    "",
+    "  ",
+    None,
+]
 _BROKEN_MESSAGES = [
     None,
     "",
@@ -95,7 +112,9 @@ def _details(random: Random) -> dict:
 def _raw_sales(random: Random) -> list[dict]:
     rows = [
         raw_sale(
-            random.choice([None, 700, 700, -64, 63, 64, 2**22, 2**42 + 5, *random.sample(range(600, 900), 12)]),
+            random.choice(
+                [None, 700, 700, -64, 63, 64, 2**22, 2**42 + 5, *random.sample(range(600, 900), 12)]
+            ),
             **_details(random)
             | {
                 "fecha_compra": random.choice(_DATES * 6 + _BAD_DATES),
@@ -108,18 +127,35 @@ def _raw_sales(random: Random) -> list[dict]:
         )
         for _ in range(500)
     ]
-    return [*rows, *rows[:40], raw_sale(5000, unidades=_UNITS[-1]), raw_sale(5001), raw_sale(5001, unidades="02")]
+    return [
+        *rows,
+        *rows[:40],
+        raw_sale(5000, unidades=_UNITS[-1]),
+        raw_sale(5001),
+        raw_sale(5001, unidades="02"),
+    ]
 
 
 def _deliveries(random: Random) -> list[dict]:
     def cell(value: object) -> str:
         text = "" if value is None else str(value).replace("\n", " ")
-        return '"{}"'.format(text.replace('"', '""')) if set(text) & set('",') or random.random() < 0.1 else text
+        return (
+            '"{}"'.format(text.replace('"', '""')) if set(text) & set('",') or random.random() < 0.1 else text
+        )
 
     def csv_file(*header: str) -> list[str]:
         rows = [row | {"cupon": "C1", "Cupon": "C2", "no. de, caja": 7} for row in _raw_sales(random)[:40]]
         lines = [",".join(cell(row.get(name)) for name in header) for row in rows]
-        return [",".join(map(cell, header)), *lines, "", " ", "#1,\\", lines[0] + ",", lines[1], ",".join(header[:2])]
+        return [
+            ",".join(map(cell, header)),
+            *lines,
+            "",
+            " ",
+            "#1,\\",
+            lines[0] + ",",
+            lines[1],
+            ",".join(header[:2]),
+        ]
 
     files = {
         "a.csv": csv_file(*SALE_COLUMNS),
@@ -127,27 +163,50 @@ def _deliveries(random: Random) -> list[dict]:
         "b é/1.csv": csv_file("cupon", *reversed(SALE_COLUMNS)),
         "c.csv": csv_file(*SALE_COLUMNS, "no. de, caja", "Cupon", "cupon", "archivo"),
         "solo_cabecera.csv": ["id_transaccion,nunca"],
-        "tipos.csv": ["i,l,h,d,f,v", "+1,2147483648,9223372036854775808,1.5,2024-02-29,", "-2147483648,1,1,2,,"],
+        "tipos.csv": [
+            "i,l,h,d,f,v",
+            "+1,2147483648,9223372036854775808,1.5,2024-02-29,",
+            "-2147483648,1,1,2,,",
+        ],
         "z.csv": csv_file(*SALE_COLUMNS),
     }
     return [line | {"linea": line["linea"] * 3 - 5} for line in file_lines(files)]
 
 
 def _day(random: Random) -> date:
-    return date(2022, 11, 20) + timedelta(days=random.choice([3, 3, 420, 420, random.randrange(75), random.randrange(420)]))
+    return date(2022, 11, 20) + timedelta(
+        days=random.choice([3, 3, 420, 420, random.randrange(75), random.randrange(420)])
+    )
 
 
 def _archive(random: Random) -> list[dict]:
-    steady = [sale(2000 + day, fecha_compra=date(2022, 11, 20) + timedelta(days=day), pais="Este") for day in range(80)]
+    steady = [
+        sale(2000 + day, fecha_compra=date(2022, 11, 20) + timedelta(days=day), pais="Este")
+        for day in range(80)
+    ]
     return steady + [sale(number, fecha_compra=_day(random), **_details(random)) for number in range(-5, 650)]
 
 
 def _changes(random: Random) -> list[dict]:
-    faults = [{"fecha_compra": None}, {"unidades": 0}, {"unidades": None}, {"precio_unitario_gtq": -1.0}, *[{}] * 12]
+    faults = [
+        {"fecha_compra": None},
+        {"unidades": 0},
+        {"unidades": None},
+        {"precio_unitario_gtq": -1.0},
+        *[{}] * 12,
+    ]
     rows = [
-        change(number, random.choice([None, 9, 9, 2**33, *random.sample(range(630, 670), 3)]), random.randrange(4))
+        change(
+            number,
+            random.choice([None, 9, 9, 2**33, *random.sample(range(630, 670), 3)]),
+            random.randrange(4),
+        )
         | _details(random)
-        | {"fecha_compra": _day(random), "anulada": random.random() < 0.25, "motivo": random.choice(["error", None])}
+        | {
+            "fecha_compra": _day(random),
+            "anulada": random.random() < 0.25,
+            "motivo": random.choice(["error", None]),
+        }
         | random.choice(faults)
         for number in range(150)
     ]
@@ -157,29 +216,53 @@ def _changes(random: Random) -> list[dict]:
 def _sendings(random: Random) -> list[dict]:
     rows = []
     for _ in range(400):
-        second = random.choice([-43210, -60, 0, 300, 900, 3590]) + random.choice([0, 0, 10, 20, 60, 29.999999, 60.000001])
+        second = random.choice([-43210, -60, 0, 300, 900, 3590]) + random.choice(
+            [0, 0, 10, 20, 60, 29.999999, 60.000001]
+        )
         details = _details(random)
-        row = sending(0, second) | details | {
-            "recibido_ts": at(second + random.choice([0, 0, 0, -2, 20, 21, 3600])),
-            "id_transaccion": random.randrange(640, 940),
-            "pais": random.choice(_SPELLINGS),
-            "sucursal": random.choice(["N1", "N1", "N1", " N1", "n1", "N2", "S1", None]),
-            "total_gtq": random.choice([round(details["unidades"] * details["precio_unitario_gtq"], 2), 250.0, -200.01, 0.0]),
-        }
-        blank = random.choice(["id_transaccion", "evento_ts", "total_gtq", "unidades", "precio_unitario_gtq", *[None] * 15])
+        row = (
+            sending(0, second)
+            | details
+            | {
+                "recibido_ts": at(second + random.choice([0, 0, 0, -2, 20, 21, 3600])),
+                "id_transaccion": random.randrange(640, 940),
+                "pais": random.choice(_SPELLINGS),
+                "sucursal": random.choice(["N1", "N1", "N1", " N1", "n1", "N2", "S1", None]),
+                "total_gtq": random.choice(
+                    [round(details["unidades"] * details["precio_unitario_gtq"], 2), 250.0, -200.01, 0.0]
+                ),
+            }
+        )
+        blank = random.choice(
+            ["id_transaccion", "evento_ts", "total_gtq", "unidades", "precio_unitario_gtq", *[None] * 15]
+        )
         rows.append(row | {blank: None} if blank else row)
     return [row | {"id_envio": number} for number, row in enumerate(rows + rows[:30])]
 
 
 def _messages(random: Random) -> list[dict]:
-    events = [row | {"timestamp": row["evento_ts"] and row["evento_ts"].isoformat()} for row in _sendings(random)[:150]]
+    events = [
+        row | {"timestamp": row["evento_ts"] and row["evento_ts"].isoformat()}
+        for row in _sendings(random)[:150]
+    ]
     events += [random.choice(events) | odd for odd in _ODD_FIELDS]
-    texts = [
-        json.dumps({key: event[key] for key in random.sample(EVENT_JSON.names, 12)}, ensure_ascii=random.random() < 0.5)
-        for event in events
-    ] + _BROKEN_MESSAGES
+    texts = (
+        [
+            json.dumps(
+                {key: event[key] for key in random.sample(EVENT_JSON.names, 12)},
+                ensure_ascii=random.random() < 0.5,
+            )
+            for event in events
+        ]
+        + _BROKEN_MESSAGES
+    )
     positions = random.sample(range(65_400, 65_700), len(texts))
     return [
-        {"particion": random.choice([0, 0, 0, 1]), "posicion": position, "kafka_ts": at(position + random.randrange(9)), "valor": text if text is None else text.encode()}
+        {
+            "particion": random.choice([0, 0, 0, 1]),
+            "posicion": position,
+            "kafka_ts": at(position + random.randrange(9)),
+            "valor": text if text is None else text.encode(),
+        }
         for position, text in zip(positions, texts, strict=True)
     ] + [{"particion": 9, "posicion": 0, "kafka_ts": at(65_699), "valor": b"{}"}]

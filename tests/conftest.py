@@ -24,7 +24,10 @@ def tables(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     empty = tmp_path_factory.mktemp("empty")
     for dataset in DATASETS:
         add_rows(empty, dataset, [])
-    return supplied | {"awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")), "empty": str(empty)}
+    return supplied | {
+        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        "empty": str(empty),
+    }
 
 
 @pytest.fixture

@@ -26,7 +26,7 @@ def local_session(home: Path) -> SparkSession:
     spark = build_session(
         "tillhouse-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -80,14 +80,24 @@ def raw_sale(id_transaccion: int | None, **changes) -> dict:
 
 def sending(id_envio: int, seconds: float = 0, **changes) -> dict:
     """The same sale as a till sends it, made and received so many seconds after noon."""
-    event = sale(id_envio, sucursal="N1", id_envio=id_envio, evento_ts=at(seconds), recibido_ts=at(seconds), total_gtq=20.0)
+    event = sale(
+        id_envio,
+        sucursal="N1",
+        id_envio=id_envio,
+        evento_ts=at(seconds),
+        recibido_ts=at(seconds),
+        total_gtq=20.0,
+    )
     del event["fecha_compra"]
     return event | changes
 
 
 def change(id_cambio: int, id_transaccion: int | None, hour: int = 0, **changes) -> dict:
     """A correction that restates a sale."""
-    return sale(id_transaccion, id_cambio=id_cambio, cambio_ts=at(3600 * hour), anulada=False, motivo="precio") | changes
+    return (
+        sale(id_transaccion, id_cambio=id_cambio, cambio_ts=at(3600 * hour), anulada=False, motivo="precio")
+        | changes
+    )
 
 
 def file_lines(files: Mapping[str, Sequence[str]]) -> list[dict]:
@@ -163,7 +173,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     for dataset in DATASETS:
         path = Path(dataset.path(data_dir))
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(dataset.name)
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(
+                dataset.name
+            )
     return connection
 
 
@@ -178,7 +190,10 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def _sort_key(row: tuple) -> list[tuple]:
-    return [(False,) if value is None else (True, round(value, 7) if isinstance(value, float) else value) for value in row]
+    return [
+        (False,) if value is None else (True, round(value, 7) if isinstance(value, float) else value)
+        for value in row
+    ]
 
 
 def _same(left: object, right: object) -> bool:

@@ -15,12 +15,24 @@ def test_jobs_lists_every_job_with_its_purpose(capsys):
 
 
 def test_run_stores_the_result(tables, warehouse):
-    assert main(["run", "raw_column_profile", "--data", tables["sf0.001"], "--warehouse", warehouse.root.path]) == 0
+    assert (
+        main(["run", "raw_column_profile", "--data", tables["sf0.001"], "--warehouse", warehouse.root.path])
+        == 0
+    )
     assert warehouse.table("results/raw_column_profile").read().count() == 11
 
 
 def test_lakehouse_fails_without_input_and_succeeds_with_it(warehouse, tmp_path):
-    command = ["lakehouse", "--input", str(tmp_path / "in"), "--warehouse", warehouse.root.path, "--stages", "bronze", "silver"]
+    command = [
+        "lakehouse",
+        "--input",
+        str(tmp_path / "in"),
+        "--warehouse",
+        warehouse.root.path,
+        "--stages",
+        "bronze",
+        "silver",
+    ]
     assert main(command) == 1
     write_sales_csv(tmp_path / "in" / "mayo.csv", [raw_sale(1)])
     assert main(command) == 0

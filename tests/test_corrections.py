@@ -25,10 +25,18 @@ def test_a_merge_can_empty_quarters_and_spares_the_others(spark, warehouse):
     table = store_sales(frame(spark, SALES, ONE_PER_QUARTER), warehouse)
     last_quarter = Path(table.location(), "anio=2024/trimestre=4")
     untouched = files_in(last_quarter)
-    changes = [change(1, 1, anulada=True), change(2, 2, fecha_compra=date(2024, 8, 8), pais=None), change(3, 99, anulada=True)]
+    changes = [
+        change(1, 1, anulada=True),
+        change(2, 2, fecha_compra=date(2024, 8, 8), pais=None),
+        change(3, 99, anulada=True),
+    ]
     for _ in range(2):
         merge_changes(table, frame(spark, SALE_CHANGES, changes))
-        assert tuples(table.read(), "id_transaccion", "pais", "motivo") == [(2, None, "precio"), (3, "Norte", None), (4, "Norte", None)]
+        assert tuples(table.read(), "id_transaccion", "pais", "motivo") == [
+            (2, None, "precio"),
+            (3, "Norte", None),
+            (4, "Norte", None),
+        ]
     assert files_in(last_quarter) == untouched
 
 
@@ -37,7 +45,12 @@ def test_reprocessing_replaces_one_quarter_only(spark, warehouse):
     before = files_in(Path(table.location()))
     for _ in range(2):
         recategorise_quarter(table, frame(spark, PRODUCTS, [("Arroz", "Granos", 10.0)]), 2024, 2)
-    assert [category for _, category in tuples(table.read(), "id_transaccion", "categoria")] == ["Despensa", "Granos", "Despensa", "Despensa"]
+    assert [category for _, category in tuples(table.read(), "id_transaccion", "categoria")] == [
+        "Despensa",
+        "Granos",
+        "Despensa",
+        "Despensa",
+    ]
     assert {path.parent.name for path, _ in before ^ files_in(Path(table.location()))} == {"trimestre=2"}
 
 

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from tests.support import duck, edit_distance, grouped, records, tuples
 from tillhouse.plans.quality.master_data import product_name_matching
 from tillhouse.plans.reports.baskets import BASKET, product_centrality
-from tillhouse.plans.reports.estimates import approx_ticket_quantiles, approx_unique_customers, customer_reach_rollup
+from tillhouse.plans.reports.estimates import (
+    approx_ticket_quantiles,
+    approx_unique_customers,
+    customer_reach_rollup,
+)
 from tillhouse.plans.reports.sampling import draw_sample, stratified_audit_sample
 from tillhouse.sources.datasets import ARCHIVE, CATALOGUE, RAW_EXPORT, TILL_EVENTS
 from tillhouse.streaming.customers import stream_unique_customers
@@ -47,13 +51,19 @@ def test_unique_customers_at_three_levels(spark, data_dir, sales):
 
 
 def test_reach_over_trailing_calendar_days(spark, data_dir, sales):
-    days = grouped((row for row in sales if row["pais"] is not None), lambda row: (row["pais"], row["fecha_compra"].toordinal()))
+    days = grouped(
+        (row for row in sales if row["pais"] is not None),
+        lambda row: (row["pais"], row["fecha_compra"].toordinal()),
+    )
     reach = tuples(customer_reach_rollup(spark, data_dir))
     assert len(reach) == len(days)
     for country, day, count, *estimates in reach:
         assert count == len(days[country, day.toordinal()])
         for length, estimate in zip((1, 7, 30), estimates, strict=True):
-            assert_close_count(estimate, [row for back in range(length) for row in days.get((country, day.toordinal() - back), [])])
+            assert_close_count(
+                estimate,
+                [row for back in range(length) for row in days.get((country, day.toordinal() - back), [])],
+            )
 
 
 def test_live_unique_customers(spark, data_dir):
@@ -72,11 +82,15 @@ def test_live_unique_customers(spark, data_dir):
 
 def test_ticket_quantiles_are_real_amounts_near_their_rank(spark, data_dir, sales):
     groups = grouped(sales, lambda row: (row["pais"], row["categoria"]))
-    for country, category, count, least, *quantiles, greatest in tuples(approx_ticket_quantiles(spark, data_dir)):
+    for country, category, count, least, *quantiles, greatest in tuples(
+        approx_ticket_quantiles(spark, data_dir)
+    ):
         amounts = sorted(row["importe"] for row in groups.pop((country, category)))
         assert (count, least, greatest) == (len(amounts), amounts[0], amounts[-1])
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            first, last, slack = bisect_left(amounts, value) + 1, bisect_right(amounts, value), 0.002 * count + 1
+            first, last, slack = (
+                bisect_left(amounts, value) + 1, bisect_right(amounts, value), 0.002 * count + 1
+            )
             assert first <= last and first - slack <= share * count <= last + slack
     assert not groups
 
@@ -85,14 +99,19 @@ def test_the_sample_takes_one_in_a_hundred_of_every_stratum(spark, data_dir, sal
     def stratum(row):
         return row["pais"], row["categoria"]
 
-    strata, drawn = grouped(sales, stratum), grouped(records(stratified_audit_sample(spark, data_dir)), stratum)
+    strata, drawn = grouped(sales, stratum), grouped(
+        records(stratified_audit_sample(spark, data_dir)), stratum
+    )
     assert drawn.keys() == strata.keys()
     for key, rows in drawn.items():
         amounts = {row["id_transaccion"]: row["importe"] for row in strata[key]}
         by_id = sorted({row["id_transaccion"]: row["puesto"] for row in rows}.items())
         assert [place for _, place in by_id] == list(range(1, math.ceil(len(amounts) / 100) + 1))
         for row in rows:
-            assert (row["importe_gtq"], row["filas_estrato"]) == (amounts[row["id_transaccion"]], len(amounts))
+            assert (row["importe_gtq"], row["filas_estrato"]) == (
+                amounts[row["id_transaccion"]],
+                len(amounts),
+            )
             assert row["peso"] == len(amounts) / len(rows)
 
 
@@ -101,8 +120,11 @@ def test_the_sample_is_repeatable_and_unbiased(spark, tables):
     drawn = tuples(draw_sample(archive), "id_transaccion")
     assert tuples(draw_sample(archive.orderBy(F.desc("unidades"))), "id_transaccion") == drawn
     for order in ("id_transaccion", "unidades * precio_unitario_gtq, id_transaccion"):
-        first_halves = duck(tables["sf0.1"]).sql(
-            f"SELECT id_transaccion FROM ventas_historial QUALIFY ntile(2) OVER (PARTITION BY pais, categoria ORDER BY {order}) = 1"
+        first_halves = (
+            duck(tables["sf0.1"]).sql(
+                "SELECT id_transaccion FROM ventas_historial "
+            f"QUALIFY ntile(2) OVER (PARTITION BY pais, categoria ORDER BY {order}) = 1"
+            )
         )
         assert 0.45 < len(set(first_halves.fetchall()) & set(drawn)) / len(drawn) < 0.55
 
@@ -128,7 +150,13 @@ def test_suggestions_are_the_nearest_catalogue_names(spark, data_dir):
     expected = []
     for name in sorted(names.keys() - listed - {""}):
         # Two edits can bring in at most two new characters, which spares most of the comparisons.
-        close = [entry for entry in listed if len(set(name.lower()) - set(entry.lower())) <= 2 and len(name) <= len(entry) + 2]
-        distance, nearest = min(((edit_distance(name.lower(), entry.lower()), entry) for entry in close), default=(3, None))
+        close = [
+            entry
+            for entry in listed
+            if len(set(name.lower()) - set(entry.lower())) <= 2 and len(name) <= len(entry) + 2
+        ]
+        distance, nearest = min(
+            ((edit_distance(name.lower(), entry.lower()), entry) for entry in close), default=(3, None)
+        )
         expected.append((name, len(names[name]), *((nearest, distance) if distance <= 2 else (None, None))))
     assert tuples(product_name_matching(spark, data_dir)) == expected

@@ -18,7 +18,9 @@ def evaluate(spark, schema, rows, expression):
 
 
 def parsed(spark, parser, texts):
-    return dict(zip(texts, evaluate(spark, "t string", [(t,) for t in texts], parser(F.col("t"))), strict=True))
+    return dict(
+        zip(texts, evaluate(spark, "t string", [(t,) for t in texts], parser(F.col("t"))), strict=True)
+    )
 
 
 def half_up(value: Decimal) -> float:
@@ -27,14 +29,18 @@ def half_up(value: Decimal) -> float:
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
 def any_session(request, spark):
-    with settings(spark, {"spark.sql.ansi.enabled": request.param, "spark.sql.session.timeZone": "Asia/Kathmandu"}):
+    with settings(
+        spark, {"spark.sql.ansi.enabled": request.param, "spark.sql.session.timeZone": "Asia/Kathmandu"}
+    ):
         yield spark
 
 
 def test_line_total_rounds_the_decimal_product_half_up(spark):
     random = Random(1)
     rows = [(1, 1.005), (3, 12.345), (2**31 - 1, 1e-11), (1, 12.3449999999999), (2**31 - 1, 99.99)]
-    rows += [(random.randint(1, 500), round(random.uniform(0.001, 900), random.randint(1, 5))) for _ in range(500)]
+    rows += [
+        (random.randint(1, 500), round(random.uniform(0.001, 900), random.randint(1, 5))) for _ in range(500)
+    ]
     expected = [half_up(units * Decimal(str(price))) for units, price in rows]
     assert evaluate(spark, "u int, p double", rows, money.line_total("u", "p")) == expected
 
@@ -53,16 +59,33 @@ def test_exact_is_the_decimal_that_a_double_prints_as(any_session):
 
 def test_rounded_mean_takes_halves_away_from_zero(any_session):
     random = Random(2)
-    rows = [(Decimal("0.03"), 2), (Decimal("-0.03"), 2), (Decimal("49999999999.99"), 10**13), (Decimal("5e10"), 10**13)]
+    rows = [
+        (Decimal("0.03"), 2),
+        (Decimal("-0.03"), 2),
+        (Decimal("49999999999.99"), 10**13),
+        (Decimal("5e10"), 10**13),
+    ]
     rows += [(Decimal(random.randint(-9000, 9000)) / 1000, random.randint(1, 8)) for _ in range(500)]
     with localcontext(prec=60):
         expected = [half_up(total / count) for total, count in rows]
     mean = money.rounded_mean(F.col("t"), F.col("n"))
-    assert evaluate(any_session, "t decimal(38,12), n long", [*rows, (Decimal(0), 0)], mean) == [*expected, None]
+    assert evaluate(any_session, "t decimal(38,12), n long", [*rows, (Decimal(0), 0)], mean) == [
+        *expected,
+        None,
+    ]
 
 
 def test_dates_must_be_real_and_spelt_in_full(any_session):
-    bad = ["2023-02-29", "2024-2-9", "2024", "2024-02-29T00:00", "29/02/2024", "0000-01-01", "2024-02-29\n", ""]
+    bad = [
+        "2023-02-29",
+        "2024-2-9",
+        "2024",
+        "2024-02-29T00:00",
+        "29/02/2024",
+        "0000-01-01",
+        "2024-02-29\n",
+        "",
+    ]
     expected = {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(bad)
     assert parsed(any_session, text.parse_date, expected) == expected
 
@@ -86,7 +109,15 @@ def test_title_case_splits_on_spaces_only(spark):
 
 def test_instants_honour_offsets_and_default_to_utc(any_session):
     noon = datetime(2025, 4, 1, 12, tzinfo=UTC)
-    same = ["T12:00:00Z", "T12:00:00", "T12:00", "T12:00Z", "T06:00:00-06:00", "T17:45:00.0+0545", "T13:00+01"]
+    same = [
+        "T12:00:00Z",
+        "T12:00:00",
+        "T12:00",
+        "T12:00Z",
+        "T06:00:00-06:00",
+        "T17:45:00.0+0545",
+        "T13:00+01",
+    ]
     bad = ["", " 12:00:00", "T25:00:00Z", "T12:00:00 UTC", "T12:00:00Z\n"]
     expected = (
         {f"2025-04-01{time}": noon for time in same}

@@ -30,7 +30,10 @@ def test_a_sale_is_tidied_typed_and_totalled(spark):
 
 def test_the_least_valid_copy_of_an_id_survives(spark):
     raw = [raw_sale(key, unidades=units) for key in (1, None) for units in ("0", "10", "9")]
-    assert tuples(clean_sales(frame(spark, RAW_SALES, raw)), "id_transaccion", "unidades") == [(None, 9), (1, 9)]
+    assert tuples(clean_sales(frame(spark, RAW_SALES, raw)), "id_transaccion", "unidades") == [
+        (None, 9),
+        (1, 9),
+    ]
 
 
 def test_a_rejected_row_names_its_first_fault_and_is_untouched(spark):
@@ -52,13 +55,17 @@ def test_cleaning_is_idempotent_and_ignores_order_and_repeats(spark, tables):
 
 
 def test_top_products_break_ties_by_name_and_take_any_size(spark):
-    sales = clean_sales(frame(spark, RAW_SALES, [raw_sale(n, producto=name) for n, name in enumerate([*"bBaa", None])]))
+    sales = clean_sales(
+        frame(spark, RAW_SALES, [raw_sale(n, producto=name) for n, name in enumerate([*"bBaa", None])])
+    )
     assert [row["producto"] for row in records(replace(gold.TOP_PRODUCTS, top=3)(sales))] == ["a", None, "B"]
 
 
 def test_distinct_counts_can_be_estimated(spark, tables):
     sales = clean_sales(RAW_EXPORT.read(spark, tables["sf0.01"]))
-    (exact,), (rough,) = (records(replace(gold.GLOBAL_KPIS, approximate=flag)(sales)) for flag in (False, True))
+    (exact,), (rough,) = (
+        records(replace(gold.GLOBAL_KPIS, approximate=flag)(sales)) for flag in (False, True)
+    )
     assert rough == pytest.approx(exact, rel=0.06)
 
 
@@ -73,7 +80,13 @@ def test_published_tables_and_csv_copies_equal_direct_aggregation(spark, tables,
         (export,) = Path(layer.csv_folder(spec)).glob("*.csv")
         with export.open(encoding="utf-8", newline="") as lines:
             for written, row in zip(csv.DictReader(lines), expected, strict=True):
-                assert {name: None if value is None else type(value)(written[name]) for name, value in row.items()} == row
+                assert (
+                    {
+                        name: None if value is None else type(value)(written[name])
+                        for name, value in row.items()
+                    }
+                    == row
+                )
 
 
 @pytest.mark.parametrize(
@@ -82,12 +95,18 @@ def test_published_tables_and_csv_copies_equal_direct_aggregation(spark, tables,
     ids=["by header", "inferred"],
 )
 def test_the_chain_runs_from_real_files_to_the_report(warehouse, tmp_path, capsys, read, units_type):
-    write_sales_csv(tmp_path / "in" / "mayo.csv", [raw_sale(1), raw_sale(1), raw_sale(2, unidades="0"), raw_sale(3)])
+    write_sales_csv(
+        tmp_path / "in" / "mayo.csv", [raw_sale(1), raw_sale(1), raw_sale(2, unidades="0"), raw_sale(3)]
+    )
     lakehouse = Lakehouse(str(tmp_path / "in"), warehouse, read)
     lakehouse.run()
     assert dict(bronze_table(warehouse).read().dtypes)["unidades"] == units_type
     assert tuples(lakehouse.control_totals()) == sorted(
-        [("ventas_raw", 4, None), ("ventas_limpias", 2, 40.0), *((spec.name, 1, 40.0) for spec in gold.GOLD_TABLES)]
+        [
+            ("ventas_raw", 4, None),
+            ("ventas_limpias", 2, 40.0),
+            *((spec.name, 1, 40.0) for spec in gold.GOLD_TABLES),
+        ]
     )
     printed = capsys.readouterr().out
     assert all(spec.title in printed and spec.name in printed for spec in gold.GOLD_TABLES)
@@ -103,7 +122,9 @@ def test_a_failed_stage_stops_the_chain_and_a_rerun_repairs_it(warehouse, tmp_pa
     lakehouse.run()
     write_sales_csv(tmp_path / "in" / "junio.csv", [raw_sale(2, unidades="500")])
 
-    strict = replace(lakehouse, clean=lambda raw: clean_sales(raw).where(F.assert_true(F.col("total_gtq") < 100).isNull()))
+    strict = replace(
+        lakehouse, clean=lambda raw: clean_sales(raw).where(F.assert_true(F.col("total_gtq") < 100).isNull())
+    )
     with pytest.raises(StageFailed) as failure:
         strict.run()
     assert (failure.value.stage, failure.value.skipped) == ("silver", ("gold", "report"))

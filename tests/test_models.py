@@ -17,20 +17,32 @@ from tillhouse.schemas import PRODUCTS, SALES
 from tillhouse.sources.datasets import ARCHIVE, CATALOGUE, STORE_LIST, TILL_EVENTS
 from tillhouse.streaming.fraud import unusual_sale_scores
 
-MODEL_JOBS = [category_imputation, customer_segments, demand_forecast, product_recommendations, repurchase_prediction, unusual_sale_scores]
+MODEL_JOBS = [
+    category_imputation,
+    customer_segments,
+    demand_forecast,
+    product_recommendations,
+    repurchase_prediction,
+    unusual_sale_scores,
+]
 
 
 @pytest.fixture(scope="module")
 def archive(spark, tables) -> pd.DataFrame:
     rows = ARCHIVE.read(spark, tables["sf0.1"]).toArrow().to_pandas(date_as_object=False)
-    return rows.assign(edad=(rows.fecha_compra.max() - rows.fecha_compra).dt.days, importe=rows.unidades * rows.precio_unitario_gtq)
+    return rows.assign(
+        edad=(rows.fecha_compra.max() - rows.fecha_compra).dt.days,
+        importe=rows.unidades * rows.precio_unitario_gtq,
+    )
 
 
 @pytest.mark.parametrize("model_job", MODEL_JOBS)
 def test_odd_and_empty_tables_give_finite_results(spark, tables, model_job):
     assert model_job(spark, tables["empty"]).count() == 0
     rows = records(model_job(spark, tables["awkward"]).drop("total_gtq"))
-    assert rows and np.isfinite(pd.DataFrame(rows).filter(regex="^(?!id_)").select_dtypes("number")).all(axis=None)
+    assert rows and np.isfinite(pd.DataFrame(rows).filter(regex="^(?!id_)").select_dtypes("number")).all(
+        axis=None
+    )
 
 
 def test_segments_explain_the_spread_of_profiles(spark, tables, archive):
@@ -59,7 +71,10 @@ def test_nearly_equal_profiles_still_fill_the_segments(spark, profiles, segments
         for twin in (0, 1)
         for category, price in (("A", 1e7), ("B", (n + 1) / 100))
     ]
-    labels = [label for _, label in tuples(segment_customers(frame(spark, SALES, rows), 3), "id_cliente", "segmento")]
+    labels = [
+        label
+        for _, label in tuples(segment_customers(frame(spark, SALES, rows), 3), "id_cliente", "segmento")
+    ]
     assert labels[::2] == labels[1::2]
     assert len(set(labels)) == segments
 
@@ -70,7 +85,9 @@ def test_the_forecast_beats_the_recent_mean(spark, tables, archive):
     assert len(result) == 28 * known[known.edad >= 28].groupby(["pais", "categoria"]).ngroups
     assert result.unidades_reales.sum() == known[known.edad < 28].unidades.sum()
     assert result.referencia.sum() == pytest.approx(known[known.edad.between(28, 55)].unidades.sum())
-    errors = {name: ((result[name] - result.unidades_reales) ** 2).sum() for name in ("pronostico", "referencia")}
+    errors = {
+        name: ((result[name] - result.unidades_reales) ** 2).sum() for name in ("pronostico", "referencia")
+    }
     assert errors["pronostico"] < 0.95 * errors["referencia"]
     assert result.pronostico.min() >= 0
 
@@ -79,7 +96,10 @@ def test_the_forecast_does_not_see_the_test_days(spark, tables):
     sales = ARCHIVE.read(spark, tables["sf0.001"])
     recent = F.col("fecha_compra") > F.date_sub(sales.agg(F.max("fecha_compra")).scalar(), 28)
     inflated = sales.withColumn("unidades", F.when(recent, 999).otherwise(F.col("unidades")))
-    before, after = (tuples(backtest_forecast(rows), "pais", "categoria", "fecha", "pronostico") for rows in (sales, inflated))
+    before, after = (
+        tuples(backtest_forecast(rows), "pais", "categoria", "fecha", "pronostico")
+        for rows in (sales, inflated)
+    )
     assert [row[-1] for row in after] == pytest.approx([row[-1] for row in before])
 
 
@@ -87,8 +107,13 @@ def test_recommendations_are_new_products_and_beat_the_best_sellers(spark, table
     result = product_recommendations(spark, tables["sf0.1"]).toPandas().sort_values(["id_cliente", "puesto"])
     catalogue = set(CATALOGUE.read(spark, tables["sf0.1"]).toPandas().producto)
     listed = archive[archive.producto.isin(catalogue)]
-    earlier, later = (rows.groupby("id_cliente").producto.agg(set) for rows in (listed[listed.edad >= 90], listed[listed.edad < 90]))
-    chart = list(earlier.explode().value_counts().sort_index().sort_values(ascending=False, kind="stable").index)
+    earlier, later = (
+        rows.groupby("id_cliente").producto.agg(set)
+        for rows in (listed[listed.edad >= 90], listed[listed.edad < 90])
+    )
+    chart = list(
+        earlier.explode().value_counts().sort_index().sort_values(ascending=False, kind="stable").index
+    )
 
     baseline_hits = 0
     assert set(result.id_cliente) == set(earlier.index)
@@ -104,17 +129,25 @@ def test_recommendations_are_new_products_and_beat_the_best_sellers(spark, table
 
 def test_a_customer_is_offered_whatever_remains_of_the_catalogue(spark):
     catalogue = frame(spark, PRODUCTS, [(name, "Despensa", 1.0) for name in "abc"])
-    rows = [sale(0, id_cliente=customer, producto=name) for customer, names in ((1, "abc"), (2, "a?")) for name in names]
+    rows = [
+        sale(0, id_cliente=customer, producto=name)
+        for customer, names in ((1, "abc"), (2, "a?"))
+        for name in names
+    ]
     offers = recommend(frame(spark, SALES, rows), catalogue, groups=2)
     assert tuples(offers, "id_cliente", "puesto", "producto") == [(2, 1, "b"), (2, 2, "c")]
 
 
 def test_repurchase_probabilities_rank_and_add_up(spark, tables, archive):
     result = repurchase_prediction(spark, tables["sf0.1"]).toPandas().set_index("id_cliente").sort_index()
-    assert list(result.recencia_dias) == list(archive[archive.edad >= 90].groupby("id_cliente").edad.min() - 90)
+    assert list(result.recencia_dias) == list(
+        archive[archive.edad >= 90].groupby("id_cliente").edad.min() - 90
+    )
     assert list(result.volvio) == list(result.index.isin(archive[archive.edad < 90].id_cliente))
     returned, ranks = result.volvio.sum(), result.probabilidad.rank()
-    area_under_curve = (ranks[result.volvio].sum() - returned * (returned + 1) / 2) / (returned * (len(result) - returned))
+    area_under_curve = (ranks[result.volvio].sum() - returned * (returned + 1) / 2) / (
+        returned * (len(result) - returned)
+    )
     assert area_under_curve >= 0.8
     assert abs(result.probabilidad.mean() - result.volvio.mean()) < 0.1
 
@@ -123,19 +156,36 @@ def test_repurchase_does_not_see_who_came_back(spark, tables):
     sales = ARCHIVE.read(spark, tables["sf0.001"])
     recent = F.col("fecha_compra") > F.date_sub(sales.agg(F.max("fecha_compra")).scalar(), 90)
     anonymous = sales.withColumn("id_cliente", F.when(~recent, F.col("id_cliente")))
-    before, after = (dict(tuples(backtest_repurchase(rows), "id_cliente", "probabilidad")) for rows in (sales, anonymous))
+    before, after = (
+        dict(tuples(backtest_repurchase(rows), "id_cliente", "probabilidad")) for rows in (sales, anonymous)
+    )
     assert after == pytest.approx(before)
 
 
 def test_a_short_history_gives_an_even_chance(spark):
-    rows = [sale(1, fecha_compra=date(2024, 1, 1)), sale(2, fecha_compra=date(2024, 1, 1) + timedelta(days=90))]
+    rows = [
+        sale(1, fecha_compra=date(2024, 1, 1)),
+        sale(2, fecha_compra=date(2024, 1, 1) + timedelta(days=90)),
+    ]
     assert tuples(backtest_repurchase(frame(spark, SALES, rows))) == [(7, 0, True, 0.5)]
 
 
 def test_imputed_categories_agree_with_the_catalogue(spark, tables):
     rows = records(category_imputation(spark, tables["sf0.01"]))
-    assert len(rows) == ARCHIVE.read(spark, tables["sf0.01"]).where("categoria IS NULL AND producto IS NOT NULL").count()
-    assert np.mean([row["categoria_predicha"] == row["categoria_catalogo"] for row in rows if row["categoria_catalogo"]]) >= 0.95
+    assert (
+        len(rows)
+        == ARCHIVE.read(spark, tables["sf0.01"]).where("categoria IS NULL AND producto IS NOT NULL").count()
+    )
+    assert (
+        np.mean(
+            [
+                row["categoria_predicha"] == row["categoria_catalogo"]
+                for row in rows
+                if row["categoria_catalogo"]
+            ]
+        )
+        >= 0.95
+    )
 
 
 def test_categories_of_unseen_and_misspelt_products_come_from_their_spelling(spark, tables):
@@ -143,14 +193,19 @@ def test_categories_of_unseen_and_misspelt_products_come_from_their_spelling(spa
     training = ARCHIVE.read(spark, tables["sf0.01"]).where(~F.col("producto").isin(list(held_out)))
     # Made up for the test: each held-out name loses its last letter, and one name resembles nothing.
     answers = {name[:-1]: category for name, category in held_out.items()}
-    predicted = dict(tuples(predict_categories(frame(spark, "producto string", [(n,) for n in [*answers, "§"]]), training)))
+    predicted = dict(
+        tuples(predict_categories(frame(spark, "producto string", [(n,) for n in [*answers, "§"]]), training))
+    )
     assert np.mean([predicted[name] == category for name, category in answers.items()]) >= 0.9
     assert predicted["§"] in answers.values()
 
 
 def test_each_kind_of_oddity_raises_the_score_and_is_named(spark, tmp_path):
     regular = [sale(n, precio_unitario_gtq=10 + n % 3 / 10) for n in range(200)]
-    elsewhere = [sale(1000 + n, id_cliente=8, sucursal="Puerto", canal_venta="Web", metodo_pago="Vale") for n in range(200)]
+    elsewhere = [
+        sale(1000 + n, id_cliente=8, sucursal="Puerto", canal_venta="Web", metodo_pago="Vale")
+        for n in range(200)
+    ]
     oddities = {
         "precio": {"precio_unitario_gtq": 1.0},
         "unidades": {"unidades": 90},
@@ -161,7 +216,9 @@ def test_each_kind_of_oddity_raises_the_score_and_is_named(spark, tmp_path):
     }
     add_rows(tmp_path, ARCHIVE, regular + elsewhere)
     add_rows(tmp_path, STORE_LIST, [("N1", "Norte", "Centro"), ("N2", "Norte", "Puerto")])
-    data_dir = add_rows(tmp_path, TILL_EVENTS, [sending(n, **odd) for n, odd in enumerate([{}, *oddities.values()])])
+    data_dir = add_rows(
+        tmp_path, TILL_EVENTS, [sending(n, **odd) for n, odd in enumerate([{}, *oddities.values()])]
+    )
     (_, ordinary, _), *odd = tuples(unusual_sale_scores(spark, data_dir), "id_envio", "puntuacion", "motivo")
     assert [reason for *_, reason in odd] == list(oddities)
     assert min(score for _, score, _ in odd) > ordinary + 2

@@ -29,7 +29,10 @@ def test_keep_first_picks_the_least_row_with_nulls_first(spark):
 
 def test_ordered_groups_carry_results_across_the_slices_of_a_hot_group(spark):
     random = Random(1)
-    rows = [(random.choice([None, "hot", "hot", "hot", f"k{n % 40}"]), n, random.randint(-9, 9)) for n in range(900)]
+    rows = [
+        (random.choice([None, "hot", "hot", "hot", f"k{n % 40}"]), n, random.randint(-9, 9))
+        for n in range(900)
+    ]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         groups = OrderedGroups.of(frame(spark, "key string, place long, v long", rows), ["key"], ["place"])
     assert groups.sliced.where("key = 'hot'").select("_slice").distinct().count() > 3
@@ -39,8 +42,15 @@ def test_ordered_groups_carry_results_across_the_slices_of_a_hot_group(spark):
         own = [row for row in rows if row[0] == key]
         sums = list(accumulate(row[2] for row in own))
         for n, row in enumerate(own):
-            expected.add((*row, n + 1, sums[n], max(sums[:n], default=None), own[n + 1][2] if own[n + 1 :] else None))
-    result = groups.row_number("n").running_sum("s", F.col("v")).max_before("m", F.col("s")).next_value("x", F.col("v"))
+            expected.add(
+                (*row, n + 1, sums[n], max(sums[:n], default=None), own[n + 1][2] if own[n + 1 :] else None)
+            )
+    result = (
+        groups.row_number("n")
+        .running_sum("s", F.col("v"))
+        .max_before("m", F.col("s"))
+        .next_value("x", F.col("v"))
+    )
     assert set(tuples(result.rows())) == expected
 
 
@@ -74,12 +84,20 @@ def test_missing_runs_across_word_and_block_edges(spark):
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
 def test_nearest_names_miss_nothing(spark, max_distance):
     random = Random(4)
-    entries, names = ({"".join(random.choices("abÁá🥑", k=random.randint(1, 9))) for _ in range(n)} for n in (60, 400))
+    entries, names = (
+        {"".join(random.choices("abÁá🥑", k=random.randint(1, 9))) for _ in range(n)} for n in (60, 400)
+    )
     found = nearest_names(
-        frame(spark, "name string", [(n,) for n in names]), frame(spark, "entry string", [(e,) for e in entries]), max_distance
+        frame(spark, "name string", [(n,) for n in names]),
+        frame(spark, "entry string", [(e,) for e in entries]),
+        max_distance,
+    )
+    nearest = {
+        name: min((edit_distance(name.lower(), entry.lower()), entry) for entry in entries) for name in names
+    }
+    assert tuples(found) == sorted(
+        (name, entry, d) for name, (d, entry) in nearest.items() if d <= max_distance
     )
-    nearest = {name: min((edit_distance(name.lower(), entry.lower()), entry) for entry in entries) for name in names}
-    assert tuples(found) == sorted((name, entry, d) for name, (d, entry) in nearest.items() if d <= max_distance)
 
 
 @pytest.mark.parametrize("at_least", [1, 3])
@@ -113,7 +131,9 @@ def test_components_follow_long_chains_and_hubs(spark):
     nodes = random.sample(range(1000), 260)
     chain, star, ring, alone = nodes[:200], nodes[200:240], nodes[240:257], nodes[257:]
     links = [*pairwise(chain), *((star[0], leaf) for leaf in star[1:]), *pairwise([*ring, ring[0]])]
-    found = connected_components(frame(spark, "node long", [(n,) for n in nodes]), frame(spark, "a long, b long", links))
+    found = connected_components(
+        frame(spark, "node long", [(n,) for n in nodes]), frame(spark, "a long, b long", links)
+    )
     members = defaultdict(set)
     for row in records(found):
         members[row["component"]].add(row["node"])

@@ -27,7 +27,8 @@ def test_cleaning_shuffles_once_and_thins_out_hot_ids_before(spark, tables):
 def test_gold_reads_only_its_columns_and_silver_prunes_by_quarter(spark, tables, warehouse):
     load_silver(clean_sales(RAW_EXPORT.read(spark, tables["sf0.001"])), warehouse)
     silver = silver_table(warehouse).read()
-    assert "ReadSchema: struct<id_transaccion:bigint,unidades:int,canal_venta:string,total_gtq:double>" in plan_of(BY_CHANNEL(silver))
+    columns = "id_transaccion:bigint,unidades:int,canal_venta:string,total_gtq:double"
+    assert f"ReadSchema: struct<{columns}>" in plan_of(BY_CHANNEL(silver))
     assert "TakeOrderedAndProject" in plan_of(TOP_PRODUCTS(silver))
     assert re.search(r"PartitionFilters: \[[^\]]*trimestre", plan_of(silver.where("trimestre = 2")))
 
@@ -45,12 +46,21 @@ def test_the_cube_multiplies_rows_only_after_customers_have_been_shuffled(spark,
 
 
 def test_reconciliation_shuffles_each_side_by_id_once(spark, tables):
-    assert plan_of(batch_stream_reconciliation(spark, tables["sf0.001"])).count("hashpartitioning(id_transaccion") == 2
+    assert (
+        plan_of(batch_stream_reconciliation(spark, tables["sf0.001"])).count(
+            "hashpartitioning(id_transaccion"
+        )
+        == 2
+    )
 
 
 def test_null_filters_reach_the_scan(spark, tables):
-    assert "PushedFilters: [IsNotNull(id_cliente), IsNotNull(canal_venta)]" in plan_of(channel_transitions(spark, tables["sf0.001"]))
+    assert "PushedFilters: [IsNotNull(id_cliente), IsNotNull(canal_venta)]" in plan_of(
+        channel_transitions(spark, tables["sf0.001"])
+    )
 
 
 def test_name_matching_is_an_equi_join(spark, tables):
-    assert not re.search("CartesianProduct|NestedLoop", plan_of(product_name_matching(spark, tables["sf0.001"])))
+    assert not re.search(
+        "CartesianProduct|NestedLoop", plan_of(product_name_matching(spark, tables["sf0.001"]))
+    )

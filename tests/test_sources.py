@@ -5,13 +5,21 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import at, files_in, frame, settings, tuples
 from tillhouse.schemas import MESSAGES
 from tillhouse.sources.csv_files import CsvFiles, read_uniform_csv
 from tillhouse.sources.datasets import TILL_EVENTS
-from tillhouse.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope, shared_root
+from tillhouse.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    shared_root,
+)
 from tillhouse.sources.tables import Warehouse, by_id_range, in_one_piece
 from tillhouse.sources.topics import KafkaTopic
 
@@ -33,12 +41,32 @@ def test_replace_swaps_every_partition_and_keeps_the_column_order(spark, tmp_pat
 def test_a_failed_write_leaves_the_table_whole(spark, warehouse, write):
     table = warehouse.table("t", ["k"])
     table.replace(frame(spark, KEYED, [(1, "a"), (2, "b")]))
-    broken = spark.range(4).select(F.col("id").alias("k"), F.when(F.col("id") < 3, "x").otherwise(F.raise_error("boom")).alias("v"))
+    broken = spark.range(4).select(
+        F.col("id").alias("k"), F.when(F.col("id") < 3, "x").otherwise(F.raise_error("boom")).alias("v")
+    )
     with pytest.raises(Exception, match="boom"):
         getattr(table, write)(broken)
     assert tuples(table.read()) == [(1, "a"), (2, "b")]
 
 
+def test_tasks_that_die_halfway_and_are_retried_leave_no_trace(spark, warehouse):
+    @F.udf("string", useArrow=False)
+    def fragile(key: int) -> str:
+        if key % 5000 == 4999 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("made up for the test: this task's machine is gone")
+        return "v"
+
+    def rows(start: int) -> DataFrame:
+        return spark.range(start, start + 10_000, numPartitions=2).select(
+            F.col("id").alias("k"), fragile("id").alias("v")
+        )
+
+    table = warehouse.table("t", by_id_range("k", ids_per_range=4000))
+    assert table.replace(rows(0)) == 10_000
+    table.upsert(rows(5000), ["k"])
+    assert tuples(table.read()) == [(key, "v") for key in range(15_000)]
+
+
 def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     table = warehouse.table("t", by_id_range("k", ids_per_range=10))
     table.upsert(frame(spark, KEYED, [(1, "a"), (2, "b"), (11, "c")]), ["k"])
@@ -79,11 +107,15 @@ def test_missing_inputs_are_errors(spark, warehouse, tmp_path):
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in materialize(spark.range(3)).inputFiles())
+    assert all(
+        spark.conf.get(CHECKPOINT_SETTING) in path for path in materialize(spark.range(3)).inputFiles()
+    )
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_root(cluster)
 

@@ -28,7 +28,15 @@ from tillhouse.streaming.double_charges import stream_double_charges
 from tillhouse.streaming.kpis import KPI_COUNTRY, KPI_GLOBAL
 from tillhouse.streaming.lateness import first_of_each_id, record_closed_windows, remove_retries
 from tillhouse.streaming.loading import ingest_landing_folder, ingest_summary
-from tillhouse.streaming.messages import dead_letters, encode_events, parse_events, publish, publish_events, relay, sales_topic
+from tillhouse.streaming.messages import (
+    dead_letters,
+    encode_events,
+    parse_events,
+    publish,
+    publish_events,
+    relay,
+    sales_topic,
+)
 from tillhouse.streaming.runner import StreamRunner, dropped_as_late
 
 ARRIVAL_ORDER = {TILL_EVENTS.name: ["recibido_ts", "id_envio"], TOPIC_MESSAGES.name: ["posicion"]}
@@ -96,18 +104,27 @@ def test_hostile_messages_stop_nothing(spark):
     values = [b"\xff\xfe\x00", b"[" * 5000, b'{"a":' * 5000, event + event, event + b"," + event, event]
     messages = frame(spark, MESSAGES, [(0, n, at(0), value) for n, value in enumerate(values)])
     assert tuples(dead_letters(messages), "posicion", "motivo") == [(n, "malformed") for n in range(5)]
-    assert tuples(KPI_GLOBAL.compute(parse_events(messages)), "ventana_inicio", "transacciones") == [(at(s), 1) for s in (-20, -10, 0)]
+    assert tuples(KPI_GLOBAL.compute(parse_events(messages)), "ventana_inicio", "transacciones") == [
+        (at(s), 1) for s in (-20, -10, 0)
+    ]
 
 
 def test_a_consumer_may_start_before_the_publisher(spark, warehouse):
     topic = sales_topic(warehouse)
-    live = KPI_GLOBAL.maintain(topic.subscribe(warehouse), StreamRunner(warehouse, timedelta(milliseconds=100)))
+    live = KPI_GLOBAL.maintain(
+        topic.subscribe(warehouse), StreamRunner(warehouse, timedelta(milliseconds=100))
+    )
     try:
         assert publish(frame(spark, SENDINGS, [sending(1, 5), sending(2, 10)]), topic) == 2
         live.query.processAllAvailable()
     finally:
         live.query.stop()
-    assert tuples(live.table.read(), "ventana_inicio", "transacciones") == [(at(-20), 1), (at(-10), 2), (at(0), 2), (at(10), 1)]
+    assert tuples(live.table.read(), "ventana_inicio", "transacciones") == [
+        (at(-20), 1),
+        (at(-10), 2),
+        (at(0), 2),
+        (at(10), 1),
+    ]
 
 
 def test_starting_at_latest_skips_the_backlog_once_and_not_again(spark, runner):
@@ -121,7 +138,9 @@ def test_starting_at_latest_skips_the_backlog_once_and_not_again(spark, runner):
 def test_a_late_event_counts_only_in_its_windows_that_are_still_open(spark, runner, tmp_path):
     dropped = 0
     for delivery in ([sending(1, 5), sending(2, 40)], [sending(3, 6)], [sending(4, 1000)]):
-        live = record_closed_windows("w", TILL_EVENTS.stream(spark, add_rows(tmp_path, TILL_EVENTS, delivery)), runner)
+        live = record_closed_windows(
+            "w", TILL_EVENTS.stream(spark, add_rows(tmp_path, TILL_EVENTS, delivery)), runner
+        )
         closed = tuples(live.result(), "ventana_inicio", "transacciones")
         dropped += dropped_as_late(live.query)
     assert closed == [(at(-20), 1), (at(-10), 1), (at(0), 2), (at(20), 1), (at(30), 1), (at(40), 1)]
@@ -130,7 +149,9 @@ def test_a_late_event_counts_only_in_its_windows_that_are_still_open(spark, runn
 
 
 def test_retries_are_removed_across_batches_and_replays_and_then_forgotten(spark, runner, tmp_path):
-    for number, delivery in enumerate([[sending(1)] * 50, [sending(1), sending(1, 1)], [sending(1, 1), sending(2, 500)]]):
+    for number, delivery in enumerate(
+        [[sending(1)] * 50, [sending(1), sending(1, 1)], [sending(1, 1), sending(2, 500)]]
+    ):
         events = TILL_EVENTS.stream(spark, add_rows(tmp_path, TILL_EVENTS, delivery)).select(*EVENT_COLUMNS)
         live = remove_retries(events, runner)
         times = tuples(live.result(), "evento_ts")
@@ -147,7 +168,9 @@ def test_restamped_retries_can_be_removed_by_id(spark, runner, tmp_path):
     assert times == [(at(0),), (at(2),)]
 
 
-def test_double_charges_are_found_once_across_batches_and_old_charges_are_forgotten(spark, warehouse, tmp_path):
+def test_double_charges_are_found_once_across_batches_and_old_charges_are_forgotten(
+    spark, warehouse, tmp_path
+):
     deliveries = [
         [sending(1, 290), sending(2, 290)],
         [sending(2, 290), sending(3, 350), sending(4, 350.000001)],
@@ -164,7 +187,9 @@ def test_double_charges_are_found_once_across_batches_and_old_charges_are_forgot
 def test_a_relay_publishes_only_what_is_new(spark, runner, tmp_path):
     topic = sales_topic(runner.warehouse)
     for delivery in ([sending(1)], [sending(2)]):
-        runner.supervise([relay(TILL_EVENTS.stream(spark, add_rows(tmp_path, TILL_EVENTS, delivery)), topic, runner)])
+        runner.supervise(
+            [relay(TILL_EVENTS.stream(spark, add_rows(tmp_path, TILL_EVENTS, delivery)), topic, runner)]
+        )
     assert tuples(topic.read(spark), "posicion") == [(1,), (2,)]
 
 
@@ -189,7 +214,9 @@ def test_the_failure_of_one_output_ends_the_consumer(spark, tables, warehouse):
 
 
 def test_continuous_queries_stand_or_fall_together(spark, tables, warehouse):
-    runner, events = StreamRunner(warehouse, timedelta(seconds=10)), TILL_EVENTS.stream(spark, tables["awkward"])
+    runner, events = StreamRunner(warehouse, timedelta(seconds=10)), TILL_EVENTS.stream(
+        spark, tables["awkward"]
+    )
     broken = events.where(F.assert_true(F.col("id_envio") < 0).isNull())
     with pytest.raises(StreamingQueryException):
         runner.supervise([runner.append("sana", events).query, runner.append("rota", broken).query])

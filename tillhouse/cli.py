@@ -67,15 +67,22 @@ def _run_job(options: argparse.Namespace) -> None:
 
 def _run_lakehouse(options: argparse.Namespace) -> None:
     """Take CSV files through bronze, silver and gold, and print the gold tables."""
-    tables = [replace(spec, top=spec.top and options.top, approximate=options.approximate) for spec in GOLD_TABLES]
-    lakehouse = Lakehouse(options.input, _warehouse(options), _CSV_READERS[options.reader], gold_tables=tables)
+    tables = [
+        replace(spec, top=spec.top and options.top, approximate=options.approximate) for spec in GOLD_TABLES
+    ]
+    lakehouse = Lakehouse(
+        options.input, _warehouse(options), _CSV_READERS[options.reader], gold_tables=tables
+    )
     lakehouse.run(options.stages)
 
 
 def _publish(options: argparse.Namespace) -> None:
     """Publish stored till events to a topic as JSON messages."""
     sendings = _session(options).read.schema(SENDINGS).parquet(options.events)
-    publish(sendings if options.limit is None else sendings.orderBy("id_envio").limit(options.limit), _topic(options))
+    publish(
+        sendings if options.limit is None else sendings.orderBy("id_envio").limit(options.limit),
+        _topic(options),
+    )
 
 
 def _consume(options: argparse.Namespace) -> None:
@@ -133,7 +140,9 @@ def _parser() -> argparse.ArgumentParser:
     topic.add_argument("--brokers", help="Kafka bootstrap servers")
 
     live = argparse.ArgumentParser(add_help=False, parents=[topic])
-    live.add_argument("--start", type=_start_position, default="earliest", help="earliest, latest or an ISO instant")
+    live.add_argument(
+        "--start", type=_start_position, default="earliest", help="earliest, latest or an ISO instant"
+    )
     live.add_argument("--every", type=_seconds, default=REFRESH_INTERVAL, help="seconds between refreshes")
     live.add_argument("--once", action="store_true", help="take in what is waiting, then end")
     live.add_argument("--window", type=_seconds, default=SLIDING.size, help="length of a window in seconds")
@@ -144,14 +153,21 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
+        subparser = commands.add_parser(
+            name, parents=parents, help=action.__doc__, description=action.__doc__
+        )
         subparser.set_defaults(command=action)
         return subparser
 
     lakehouse = command("lakehouse", _run_lakehouse, storage)
     lakehouse.add_argument("--input", required=True, help="CSV file, folder or pattern")
     lakehouse.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
-    lakehouse.add_argument("--reader", choices=_CSV_READERS, default="by-header", help="the last two need files with equal headers")
+    lakehouse.add_argument(
+        "--reader",
+        choices=_CSV_READERS,
+        default="by-header",
+        help="the last two need files with equal headers",
+    )
     lakehouse.add_argument("--top", type=int, default=TOP_PRODUCTS.top, help="how many best sellers to keep")
     lakehouse.add_argument("--approximate", action="store_true", help="estimate the distinct counts")
 
@@ -160,7 +176,9 @@ def _parser() -> argparse.ArgumentParser:
     publisher.add_argument("--limit", type=int, help="publish only the first so many sendings")
 
     consumer = command("consume", _consume, storage, live)
-    consumer.add_argument("--lateness", type=_seconds, help="close windows after so many seconds; by default never")
+    consumer.add_argument(
+        "--lateness", type=_seconds, help="close windows after so many seconds; by default never"
+    )
     consumer.add_argument("--monitor", action="store_true", help="print the newest rows after each refresh")
 
     command("watch", _watch, live)

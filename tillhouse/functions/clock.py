@@ -56,7 +56,9 @@ def utc_date(instant: str) -> Column:
 
 def midpoint(instant: str) -> Column:
     """Aggregate: the instant halfway from the earliest to the latest, rounded up to a microsecond."""
-    return F.timestamp_micros(F.shiftright(F.unix_micros(F.min(instant)) + F.unix_micros(F.max(instant)) + 1, 1))
+    return F.timestamp_micros(
+        F.shiftright(F.unix_micros(F.min(instant)) + F.unix_micros(F.max(instant)) + 1, 1)
+    )
 
 
 def quarter_columns(day: str = "fecha_compra") -> dict[str, Column]:

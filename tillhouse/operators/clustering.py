@@ -13,32 +13,44 @@ _GRID = 1 << 16
 
 
 def share_profile(feature: str, amount: str) -> Column:
-    """Aggregate over one row per feature: a sorted array of each ``feature`` and its ``share`` of the amounts."""
-    parts = F.sort_array(F.collect_list(F.struct(F.col(feature).alias("feature"), F.col(amount).alias("amount"))))
+    """Aggregate over one row per feature: a sorted array of each ``feature`` and its ``share``."""
+    parts = F.sort_array(
+        F.collect_list(F.struct(F.col(feature).alias("feature"), F.col(amount).alias("amount")))
+    )
     total = F.sum(amount)
-    return F.transform(parts, lambda part: F.struct(part.feature.alias("feature"), (part.amount / total).alias("share")))
+    return F.transform(
+        parts, lambda part: F.struct(part.feature.alias("feature"), (part.amount / total).alias("share"))
+    )
 
 
 def cluster_profiles(
     profiles: DataFrame, count: int, weight: Column | None = None, seed: int = 0, axes: int = 128
 ) -> DataFrame:
-    """Add a ``cluster`` from 0 to ``count - 1`` to stored rows that have a ``profile`` from ``share_profile``.
+    """Add a ``cluster`` from 0 to ``count - 1`` to stored rows whose ``profile`` is a ``share_profile``.
 
     Equal profiles share a cluster, and none is empty unless there are fewer distinct profiles than clusters.
     The ``axes`` weightiest features each get a dimension and all others share one, which bounds the vectors.
 
-    The result does not depend on row order or cluster size: rows are dealt to tasks by their content, and
+    The result does not depend on row order or on the machines: rows are dealt to tasks by their content, and
     shares are snapped to a binary grid on which their sums are exact in any order.
     """
-    masses = profiles.select(F.inline("profile")).groupBy("feature").agg(F.sum(_on_grid(F.col("share"))).alias("mass"))
+    masses = (
+        profiles.select(F.inline("profile"))
+        .groupBy("feature")
+        .agg(F.sum(_on_grid(F.col("share"))).alias("mass"))
+    )
     leading = [row.feature for row in masses.orderBy(F.desc("mass"), "feature").take(axes)]
     if not leading:
         return profiles.withColumn("cluster", F.lit(0))
 
-    point = F.array(*(_on_grid(F.coalesce(F.try_element_at("shares", F.lit(name)), F.lit(0.0))) for name in leading))
+    point = F.array(
+        *(_on_grid(F.coalesce(F.try_element_at("shares", F.lit(name)), F.lit(0.0))) for name in leading)
+    )
     points = profiles.withColumn("shares", F.map_from_entries("profile")).withColumn("point", point)
     assigned = _k_means(points.withColumn("weight", F.lit(1) if weight is None else weight), count, seed)
-    clustered, (used,) = materialize_and_measure(assigned.select(*profiles.columns, "cluster"), F.collect_set("cluster"))
+    clustered, (used,) = materialize_and_measure(
+        assigned.select(*profiles.columns, "cluster"), F.collect_set("cluster")
+    )
     for vacant in sorted(set(range(count)) - set(used)):
         clustered = _split_off(clustered, vacant)
     return clustered
@@ -46,14 +58,18 @@ def cluster_profiles(
 
 def _k_means(points: DataFrame, count: int, seed: int) -> DataFrame:
     """Add the ``cluster`` of each weighted ``point``."""
-    distinct, (size,) = materialize_and_measure(points.groupBy("point").agg(F.sum("weight").alias("weight")), F.count("*"))
+    distinct, (size,) = materialize_and_measure(
+        points.groupBy("point").agg(F.sum("weight").alias("weight")), F.count("*")
+    )
     if size < 2:
         return points.withColumn("cluster", F.lit(0))
     rest = F.aggregate("point", F.lit(1.0), lambda left, share: left - share)
     features = array_to_vector(F.array_append("point", rest))
-    dealt = distinct.repartition(max(_MIN_TASKS, size // _ROWS_PER_TASK), "point").sortWithinPartitions("point")
+    tasks = max(_MIN_TASKS, size // _ROWS_PER_TASK)
+    training = distinct.repartition(tasks, "point").sortWithinPartitions("point")
     learner = KMeans(k=count, seed=seed, maxIter=15, weightCol="weight", predictionCol="cluster")
-    return learner.fit(dealt.withColumn("features", features)).transform(points.withColumn("features", features))
+    model = learner.fit(training.withColumn("features", features))
+    return model.transform(points.withColumn("features", features))
 
 
 def _on_grid(share: Column) -> Column:

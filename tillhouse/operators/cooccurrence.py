@@ -15,12 +15,14 @@ def shared_counts(sets: DataFrame, at_least: int = 1, tile: int = 64) -> DataFra
     ``sets`` has one sorted array of distinct ``items`` per row, and other columns that identify the row.
 
     This is the product of the sparse set-by-item matrix with itself, computed in tiles. A set of up to
-    ``tile`` items is one tile and is counted where it is read. A larger set first loses the items that are too
-    rare to reach ``at_least``, and its tiles are spread over the cluster. Tiles are summed as they are
+    ``tile`` items is one tile and is counted where it is read. A larger set first loses the items that are
+    too rare to reach ``at_least``, and its tiles are spread over the cluster. Tiles are summed as they are
     unfolded, so only counts are shuffled, and no set is cut short.
     """
     items, size = F.col("items"), F.size("items")
-    small = sets.where(size.between(2, tile)).select(items.alias("left"), items.alias("right"), F.lit(1).alias("times"))
+    small = sets.where(size.between(2, tile)).select(
+        items.alias("left"), items.alias("right"), F.lit(1).alias("times")
+    )
     large = sets.where(size > tile)
     if at_least > 1:
         large = _keep_items(large, item_counts(sets).where(F.col("sets") >= at_least))

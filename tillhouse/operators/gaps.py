@@ -29,12 +29,18 @@ def _present_runs(rows: DataFrame, column: str) -> DataFrame:
     """The ``low`` and ``high`` end of each run of consecutive values within a 64-bit word."""
     value = F.col(column).cast("long")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(value, 64).cast("int"))
-    words = rows.where(value.isNotNull()).groupBy(F.shiftright(value, _WORD_BITS).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    words = (
+        rows.where(value.isNotNull())
+        .groupBy(F.shiftright(value, _WORD_BITS).alias("word"))
+        .agg(F.bit_or(bit).alias("bits"))
+    )
 
     run_starts = F.col("bits").bitwiseAND(F.bitwise_not(F.shiftleft("bits", 1)))
     onwards = F.call_function("shiftrightunsigned", F.col("bits"), F.col("place"))
     # Adding 1 clears exactly the ones at the low end, which are the run.
-    length = F.bit_count(onwards.bitwiseAND(F.bitwise_not(F.coalesce(F.try_add(onwards, F.lit(1)), F.lit(0)))))
+    length = F.bit_count(
+        onwards.bitwiseAND(F.bitwise_not(F.coalesce(F.try_add(onwards, F.lit(1)), F.lit(0))))
+    )
     low = F.shiftleft("word", _WORD_BITS) + F.col("place")
     return (
         words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))

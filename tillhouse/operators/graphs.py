@@ -23,8 +23,8 @@ def pagerank(
 ) -> DataFrame:
     """The ``degree`` and PageRank ``rank`` of every ``node``, following links by their ``weight``.
 
-    Power iteration runs until the errors of all ranks together are provably below ``tolerance``. Nodes without
-    links receive only random jumps and always jump, so their rank has a closed form and they sit out.
+    Power iteration runs until the errors of all ranks together are provably below ``tolerance``. Nodes
+    without links receive only random jumps and always jump, so their rank has a closed form and they sit out.
     Up to ``broadcast_limit`` ranks are broadcast, so that the links are never shuffled; more are joined.
     """
     arcs = both_ways(materialize(links))
@@ -82,7 +82,9 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's children to its own least parent, if it has one."""
     grandparents = _least_parents(edges).withColumnRenamed("child", "parent")
-    return edges.join(grandparents, "parent", "left").select("child", F.coalesce("least", "parent").alias("parent"))
+    return edges.join(grandparents, "parent", "left").select(
+        "child", F.coalesce("least", "parent").alias("parent")
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -95,5 +97,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has no other link."""
     arcs = both_ways(edges.toDF("a", "b"))
-    roles = arcs.groupBy("node").agg(F.count("*").alias("links"), F.bool_or(F.col("neighbour") < F.col("node")).alias("has_parent"))
+    roles = arcs.groupBy("node").agg(
+        F.count("*").alias("links"), F.bool_or(F.col("neighbour") < F.col("node")).alias("has_parent")
+    )
     return roles.where(F.col("has_parent") & (F.col("links") > 1)).isEmpty()

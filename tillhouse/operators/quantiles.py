@@ -24,7 +24,8 @@ def exact_percentiles(
 
     A first scan builds a logarithmic histogram of each group and finds the bucket that holds each wanted
     rank. Further scans look only inside those buckets, splitting them 4,096 ways until they hold at most
-    ``sort_limit`` rows, whose distinct values are then put in order. Two scans are the rule. Nulls are skipped.
+    ``sort_limit`` rows, whose distinct values are then put in order. Two scans are the rule. Nulls are
+    skipped.
     """
     values = rows.select(*keys, F.col(value).cast("long").alias("_value")).where(F.col("_value").isNotNull())
     number = F.col("_value").cast("double")
@@ -42,8 +43,12 @@ def exact_percentiles(
     coarseness = F.when(crowded, F.greatest(width_bits - _REFINEMENT_BITS, F.lit(0))).otherwise(0)
     while True:
         found, (unfinished,) = materialize_and_measure(_bucket_with_rank(buckets, search), F.bool_or(crowded))
-        inside = null_safe_join(values, found, keys).where(F.col("_value").between(F.col("_low"), F.col("_high")))
-        buckets = _histogram(inside, [*search, "_rank"], F.call_function("shiftright", F.col("_value"), coarseness))
+        inside = null_safe_join(values, found, keys).where(
+            F.col("_value").between(F.col("_low"), F.col("_high"))
+        )
+        buckets = _histogram(
+            inside, [*search, "_rank"], F.call_function("shiftright", F.col("_value"), coarseness)
+        )
         if not unfinished:
             break
 

@@ -29,4 +29,6 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Ordering | None = No
 
 def leaderboard(rows: DataFrame, order: Ordering, count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of all, numbered from 1. Only those rows meet in one task."""
-    return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
+    return (
+        rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
+    )

@@ -10,7 +10,9 @@ CHANGE_ORDER = ("cambio_ts", "id_cambio")
 
 
 def _usable() -> Column:
-    restates = F.col("fecha_compra").isNotNull() & (F.col("unidades") > 0) & (F.col("precio_unitario_gtq") > 0)
+    restates = (
+        F.col("fecha_compra").isNotNull() & (F.col("unidades") > 0) & (F.col("precio_unitario_gtq") > 0)
+    )
     return F.col("id_transaccion").isNotNull() & (F.col("anulada") | restates)
 
 

@@ -14,7 +14,9 @@ def sale_versions(archive: DataFrame, changes: DataFrame) -> DataFrame:
 
     The archived sale, if there is one, is version 0; its usable changes follow, redeliveries counting once.
     """
-    restatements = usable_changes(changes).select("id_transaccion", *CHANGE_ORDER, "anulada", *restated_values())
+    restatements = usable_changes(changes).select(
+        "id_transaccion", *CHANGE_ORDER, "anulada", *restated_values()
+    )
     timeline = OrderedGroups.of(restatements.distinct(), ["id_transaccion"], CHANGE_ORDER)
     corrected = timeline.row_number("version").next_value("valido_hasta", F.col("cambio_ts")).rows()
 

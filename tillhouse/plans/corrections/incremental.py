@@ -42,7 +42,9 @@ class QuarterlySummary:
         totals = self.archive.withColumns(quarter_columns()).groupBy(*_GROUP).agg(
             F.count("*").alias("ventas_antes"), F.sum(line_cents()).alias("centavos_antes")
         )
-        self.table.replace(totals.withColumns({"ventas": F.col("ventas_antes"), "centavos": F.col("centavos_antes")}))
+        self.table.replace(
+            totals.withColumns({"ventas": F.col("ventas_antes"), "centavos": F.col("centavos_antes")})
+        )
 
     def refresh(self, changes: DataFrame) -> None:
         """Take in a further batch of changes. Only the changed sales are looked up in the archive."""
@@ -56,8 +58,12 @@ class QuarterlySummary:
         )
         self.ledger.upsert(winners.join(archived, "id_transaccion", "left"), ["id_transaccion"], CHANGE_ORDER)
 
-        entries = self.ledger.read().select(F.inline(F.array("baja", "alta"))).where(F.col("ventas").isNotNull())
-        baseline = self.table.read().withColumns({"ventas": F.col("ventas_antes"), "centavos": F.col("centavos_antes")})
+        entries = (
+            self.ledger.read().select(F.inline(F.array("baja", "alta"))).where(F.col("ventas").isNotNull())
+        )
+        baseline = self.table.read().withColumns(
+            {"ventas": F.col("ventas_antes"), "centavos": F.col("centavos_antes")}
+        )
         figures = [name for name in baseline.columns if name not in _GROUP]
         self.table.replace(
             baseline.unionByName(entries, allowMissingColumns=True)
@@ -78,7 +84,7 @@ class QuarterlySummary:
 
 @job
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring the stored quarterly category summary up to date from corrections, building it on the first run."""
+    """Update the stored quarterly category summary from corrections, building it on the first run."""
     summary = QuarterlySummary(ARCHIVE.read(spark, data_dir), Warehouse(spark, out_dir))
     if not summary.table.exists():
         summary.build()

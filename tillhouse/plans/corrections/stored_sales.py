@@ -34,7 +34,7 @@ def merge_changes(table: Table, changes: DataFrame) -> None:
 
 @job
 def sales_upsert_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the archive, merge corrections, voids and missing sales into it, and set unusable changes aside."""
+    """Store the archive, merge corrections, voids and missing sales into it, and set bad changes aside."""
     warehouse, changes = Warehouse(spark, out_dir), CHANGES.read(spark, data_dir)
     table = store_sales(ARCHIVE.read(spark, data_dir), warehouse)
     warehouse.table("quarantine/cambios").replace(unusable_changes(changes))
@@ -43,7 +43,7 @@ def sales_upsert_changes(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def recategorise_quarter(table: Table, catalogue: DataFrame, year: int, quarter: int) -> None:
-    """Give one quarter's sales of listed products the catalogue's category. Other quarters are not even read."""
+    """Give one quarter's sales of listed products the catalogue's category. No other quarter is read."""
     listed = catalogue.select("producto", F.col("categoria").alias("categoria_listada"))
     table.replace_partitions(
         table.read([f"anio={year}/trimestre={quarter}"])
@@ -57,7 +57,7 @@ def recategorise_quarter(table: Table, catalogue: DataFrame, year: int, quarter:
 def silver_reprocess_quarter(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, quarter: tuple[int, int] | None = None
 ) -> DataFrame:
-    """Store the archive, repair the categories of one ``(year, quarter)``, by default the latest, and sum up."""
+    """Store the archive, repair the categories of a ``(year, quarter)`` or else the latest, and sum up."""
     sales = ARCHIVE.read(spark, data_dir)
     table = store_sales(sales, Warehouse(spark, out_dir))
     latest = sales.agg(F.max("fecha_compra").alias("fecha_compra")).select(*quarter_columns().values())

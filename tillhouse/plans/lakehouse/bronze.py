@@ -82,7 +82,9 @@ def append_widening(files: CsvFiles, table: Table) -> None:
         wave = files.where(F.col("archivo") >= first_file)
         if number + 1 < len(arrivals):
             wave = wave.where(F.col("archivo") < arrivals[number + 1].primer_archivo)
-        labelled = [F.col(column).alias(column, metadata={_HEADER_NAME: name}) for column, name in columns.items()]
+        labelled = [
+            F.col(column).alias(column, metadata={_HEADER_NAME: name}) for column, name in columns.items()
+        ]
         table.append(wave.rows(columns).select(*labelled))
 
 
@@ -111,7 +113,7 @@ def column_fill(table: Table) -> DataFrame:
 
 @job
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load files whose headers gain columns into one table, and tell when each column came and how full it is."""
+    """Load files whose headers gain columns into one table; tell when each column came and how full it is."""
     files = CsvFiles.from_lines(CSV_DELIVERIES.read(spark, data_dir))
     table = Warehouse(spark).table("bronze/ventas_completas")
     append_widening(files, table)

@@ -36,7 +36,7 @@ class GoldLayer:
         return (self.warehouse.root / "exports" / spec.name).path
 
     def read(self, spec: GoldTable) -> DataFrame:
-        """A stored table in its order, which files do not keep. It has one row per group, so one task sorts it."""
+        """A stored table in its order, which files do not keep. Gold is small enough for one task to sort."""
         return self.table(spec).read().coalesce(1).sortWithinPartitions(*spec.order())
 
     def publish(self) -> None:
@@ -78,7 +78,9 @@ class GoldLayer:
                 F.lit(spec.name).alias("tabla"),
                 "puesto",
                 *(
-                    (F.col(spec.keys[place]) if place < len(spec.keys) else F.lit(None)).cast("string").alias(name)
+                    (F.col(spec.keys[place]) if place < len(spec.keys) else F.lit(None))
+                    .cast("string")
+                    .alias(name)
                     for place, name in enumerate(("clave", "subclave"))
                 ),
                 F.col(spec.revenue_column).alias("ingresos_gtq"),
@@ -153,7 +155,7 @@ def gold_by_channel(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 @job
 def gold_publish_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish all six gold tables, print the global KPIs and return control totals of tables and CSV copies."""
+    """Publish all six gold tables and their CSV copies, print the global KPIs and return control totals."""
     layer = _published(spark, data_dir, out_dir, *GOLD_TABLES)
     GoldLayer(layer.warehouse, [gold.GLOBAL_KPIS]).show()
     totals = layer.control_totals().join(layer.csv_row_counts(), "tabla")

@@ -36,7 +36,9 @@ def tidy_text(rows: DataFrame) -> DataFrame:
 
 def _with_parsed(raw: DataFrame, prefix: str = "") -> DataFrame:
     """Add the typed date, units and price of each row; each is null where it breaks its rule."""
-    return evaluate_once(raw, {prefix + name: parse(F.trim(F.col(name).cast("string"))) for name, parse, _ in _RULES})
+    return evaluate_once(
+        raw, {prefix + name: parse(F.trim(F.col(name).cast("string"))) for name, parse, _ in _RULES}
+    )
 
 
 def first_fault(prefix: str = "") -> Column:
@@ -53,7 +55,9 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 def normalise(raw: DataFrame) -> DataFrame:
     """Every raw row, valid or not, tidied and typed. Columns may come as text or already typed."""
     ids = {
-        name: parse_id(F.trim(name)) if raw.schema[name].dataType == StringType() else F.col(name).cast("long")
+        name: parse_id(F.trim(name))
+        if raw.schema[name].dataType == StringType()
+        else F.col(name).cast("long")
         for name in ("id_transaccion", "id_cliente")
     }
     return tidy_text(_with_parsed(raw)).withColumns(ids).select(*SALE_COLUMNS)

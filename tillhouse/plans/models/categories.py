@@ -39,7 +39,9 @@ def predict_categories(names: DataFrame, labelled: DataFrame) -> DataFrame:
     nothing gets the commonest category.
     """
     labels = materialize(
-        where_present(labelled, "producto", "categoria").groupBy("producto", "categoria").agg(F.count("*").alias("votos"))
+        where_present(labelled, "producto", "categoria")
+        .groupBy("producto", "categoria")
+        .agg(F.count("*").alias("votos"))
     )
     hints = (
         labels.withColumn("votos", _confidence("producto"))
@@ -50,9 +52,12 @@ def predict_categories(names: DataFrame, labelled: DataFrame) -> DataFrame:
     )
     by_spelling = _elect(names.select("producto", _features("producto")).join(hints, "rasgo"))
     elected = _elect(labels.unionByName(by_spelling.withColumn("votos", F.lit(_SPELLING_VOTES))))
-    commonest = labels.groupBy("categoria").agg(F.sum("votos").alias("votos")).orderBy(F.desc("votos"), "categoria")
+    commonest = (
+        labels.groupBy("categoria").agg(F.sum("votos").alias("votos")).orderBy(F.desc("votos"), "categoria")
+    )
     return names.join(elected, "producto", "left").select(
-        "producto", F.coalesce("categoria", commonest.limit(1).select("categoria").scalar()).alias("categoria_predicha")
+        "producto",
+        F.coalesce("categoria", commonest.limit(1).select("categoria").scalar()).alias("categoria_predicha"),
     )
 
 

@@ -28,7 +28,9 @@ def _fading(half_life: int) -> Column:
 
 def _chain_forecast(history: DataFrame, today: Column, horizon: int) -> DataFrame:
     """The whole chain's expected units on each of the last ``horizon`` days. It handles one row per day."""
-    totals = history.groupBy(F.lit("cadena").alias("serie"), "fecha_compra").agg(F.sum("unidades").alias("unidades"))
+    totals = history.groupBy(F.lit("cadena").alias("serie"), "fecha_compra").agg(
+        F.sum("unidades").alias("unidades")
+    )
     days = with_age(fill_days(totals, ["serie"], "fecha_compra", (F.col("fecha_compra"), today)), today)
     known, all_days = F.col("edad") >= horizon, Window.partitionBy("serie")
     days = days.withColumn("esperado", F.avg(F.when(known, F.col("unidades"))).over(all_days))
@@ -37,11 +39,15 @@ def _chain_forecast(history: DataFrame, today: Column, horizon: int) -> DataFram
     for kind_of_day in (F.weekday("fecha_compra"), F.dayofmonth("fecha_compra")):
         alike = Window.partitionBy("serie", kind_of_day)
         ratio = F.when(known, F.col("unidades") / F.col("esperado"))
-        effect = (F.coalesce(F.sum(ratio).over(alike), F.lit(0)) + _PRIOR_DAYS) / (F.count(ratio).over(alike) + _PRIOR_DAYS)
+        effect = (F.coalesce(F.sum(ratio).over(alike), F.lit(0)) + _PRIOR_DAYS) / (
+            F.count(ratio).over(alike) + _PRIOR_DAYS
+        )
         days = days.withColumn("esperado", F.col("esperado") * effect)
 
     recent = F.when(known, _fading(_LEVEL_HALF_LIFE_DAYS))
-    level = F.try_divide(F.sum(recent * F.col("unidades")).over(all_days), F.sum(recent * F.col("esperado")).over(all_days))
+    level = F.try_divide(
+        F.sum(recent * F.col("unidades")).over(all_days), F.sum(recent * F.col("esperado")).over(all_days)
+    )
     return days.withColumn("total", F.col("esperado") * level).where(~known).select("edad", "total")
 
 
@@ -52,12 +58,19 @@ def backtest_forecast(sales: DataFrame, horizon: int = 28) -> DataFrame:
     """
     today = last_day(sales)
     daily = materialize(
-        with_age(where_present(sales, *SERIES).groupBy(*SERIES, "fecha_compra").agg(F.sum("unidades").alias("unidades")), today)
+        with_age(
+            where_present(sales, *SERIES)
+            .groupBy(*SERIES, "fecha_compra")
+            .agg(F.sum("unidades").alias("unidades")),
+            today,
+        )
     )
     history = daily.where(F.col("edad") >= horizon)
     weight = F.sum(F.col("unidades") * _fading(_SHARE_HALF_LIFE_DAYS))
     series = history.groupBy(*SERIES).agg(
-        (F.sum(F.when(F.col("edad") < 2 * horizon, F.col("unidades")).otherwise(0)) / horizon).alias("referencia"),
+        (F.sum(F.when(F.col("edad") < 2 * horizon, F.col("unidades")).otherwise(0)) / horizon).alias(
+            "referencia"
+        ),
         weight.alias("peso"),
     )
     share = F.try_divide("peso", history.agg(weight).scalar())

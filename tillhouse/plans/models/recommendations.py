@@ -27,13 +27,18 @@ def recommend(sales: DataFrame, catalogue: DataFrame, count: int = 5, groups: in
         .agg(F.collect_set("producto").alias("comprados"))
         .withColumn("productos", F.size("comprados"))
         .groupBy("id_cliente")
-        .agg(F.flatten(F.collect_list("comprados")).alias("comprados"), share_profile("categoria", "productos").alias("profile"))
+        .agg(
+            F.flatten(F.collect_list("comprados")).alias("comprados"),
+            share_profile("categoria", "productos").alias("profile"),
+        )
     )
     members = cluster_profiles(customers, groups, weight=F.size("comprados"))
     scores = materialize(_purchase_rates(members, catalogue, groups))
     charts = materialize(
         scores.groupBy("cluster").agg(
-            F.sort_array(F.collect_list(F.struct(-F.col("puntuacion"), "producto")))["producto"].alias("lista")
+            F.sort_array(F.collect_list(F.struct(-F.col("puntuacion"), "producto")))["producto"].alias(
+                "lista"
+            )
         )
     )
     unbought = F.array_except(F.slice("lista", 1, F.size("comprados") + count), "comprados")
@@ -47,7 +52,11 @@ def recommend(sales: DataFrame, catalogue: DataFrame, count: int = 5, groups: in
 
 def _purchase_rates(members: DataFrame, catalogue: DataFrame, groups: int) -> DataFrame:
     """The smoothed share of each group's members who have bought each listed product."""
-    buyers = members.select("cluster", F.explode("comprados").alias("producto")).groupBy("cluster", "producto").count()
+    buyers = (
+        members.select("cluster", F.explode("comprados").alias("producto"))
+        .groupBy("cluster", "producto")
+        .count()
+    )
     sizes = members.groupBy("cluster").agg(F.count("*").alias("miembros"))
     all_groups = Window.partitionBy("producto")
     overall = F.sum("count").over(all_groups) / F.sum("miembros").over(all_groups)
@@ -68,7 +77,9 @@ def backtest_recommendations(sales: DataFrame, catalogue: DataFrame, test_days:
     return (
         recommend(aged.where(~held_out), catalogue)
         .join(bought, ["id_cliente", "producto"], "left")
-        .select("id_cliente", "puesto", "producto", "puntuacion", F.col("acierto").isNotNull().alias("acierto"))
+        .select(
+            "id_cliente", "puesto", "producto", "puntuacion", F.col("acierto").isNotNull().alias("acierto")
+        )
     )
 
 

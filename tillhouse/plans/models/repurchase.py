@@ -16,7 +16,7 @@ _PRIOR_SPAN_DAYS = 30
 
 
 def _snapshot(days_ago: int, horizon: int) -> Column:
-    """Aggregate over a customer's visits: what was known ``days_ago``, and whether a visit followed in time."""
+    """Aggregate over a customer's visits: what was known ``days_ago``, and whether they then came back."""
     age = F.when(F.col("edad") >= days_ago, F.col("edad") - days_ago)
     recency = F.min(age)
     visits_per_day = F.count(age) / (F.max(age) - recency + _PRIOR_SPAN_DAYS)
@@ -32,13 +32,17 @@ def _snapshot(days_ago: int, horizon: int) -> Column:
 
 
 def backtest_repurchase(sales: DataFrame, horizon: int = 90) -> DataFrame:
-    """Each customer's probability, ``horizon`` days before the archive ends, of buying again, and the outcome.
+    """Each customer's chance of buying again, ``horizon`` days before the archive ends, and the outcome.
 
     The model is trained one horizon earlier still, where both features and outcomes precede that cut.
     """
-    visits = with_age(where_present(sales, "id_cliente"), last_day(sales)).select("id_cliente", "edad").distinct()
+    visits = (
+        with_age(where_present(sales, "id_cliente"), last_day(sales)).select("id_cliente", "edad").distinct()
+    )
     snapshots = materialize(
-        visits.groupBy("id_cliente").agg(_snapshot(2 * horizon, horizon).alias("antes"), _snapshot(horizon, horizon).alias("corte"))
+        visits.groupBy("id_cliente").agg(
+            _snapshot(2 * horizon, horizon).alias("antes"), _snapshot(horizon, horizon).alias("corte")
+        )
     )
     training, current = (
         where_present(snapshots.select("id_cliente", f"{moment}.*"), "recencia_dias")
@@ -47,7 +51,9 @@ def backtest_repurchase(sales: DataFrame, horizon: int = 90) -> DataFrame:
 
     examples, returns = training.agg(F.count("*"), F.count_if("volvio")).first()
     if 0 < returns < examples:
-        labelled = training.select(array_to_vector(F.col("rasgos")).alias("features"), F.col("volvio").cast("double").alias("label"))
+        labelled = training.select(
+            array_to_vector(F.col("rasgos")).alias("features"), F.col("volvio").cast("double").alias("label")
+        )
         model = LogisticRegression(regParam=1e-3, maxIter=25).fit(labelled)
         terms = (F.col("rasgos")[place] * float(weight) for place, weight in enumerate(model.coefficients))
         probability = 1 / (1 + F.exp(-model.intercept - sum(terms)))

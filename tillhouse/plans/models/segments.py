@@ -16,7 +16,8 @@ def segment_customers(sales: DataFrame, segments: int = 6) -> DataFrame:
     """Each customer's spend, segment, and squared distance from the segment's mean profile."""
     spend = totals_by(where_present(sales, "id_cliente", "categoria"), "id_cliente", "categoria")
     profiles = spend.groupBy("id_cliente").agg(
-        from_cents(F.sum("centavos")).alias("gasto_gtq"), share_profile("categoria", "centavos").alias("profile")
+        from_cents(F.sum("centavos")).alias("gasto_gtq"),
+        share_profile("categoria", "centavos").alias("profile"),
     )
     members = cluster_profiles(materialize(profiles), segments)
 
@@ -40,7 +41,10 @@ def segment_customers(sales: DataFrame, segments: int = 6) -> DataFrame:
         lambda total, part: total + part.share * (part.share - 2 * F.col("centre")[part.feature]),
     )
     return members.join(centres, "cluster").select(
-        "id_cliente", "gasto_gtq", F.col("cluster").alias("segmento"), F.greatest(distance, F.lit(0.0)).alias("distancia")
+        "id_cliente",
+        "gasto_gtq",
+        F.col("cluster").alias("segmento"),
+        F.greatest(distance, F.lit(0.0)).alias("distancia"),
     )
 
 

@@ -31,7 +31,7 @@ def silver_rejected_rows(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def account_for_load(raw: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per country, how many raw rows were rejected for each fault, dropped as duplicates or kept in silver."""
+    """Per country, the raw rows that were rejected for each fault, dropped as duplicates or kept."""
     read = normalise(raw).groupBy("pais").agg(
         F.count("*").alias("leidas"),
         F.count_if(first_fault().isNull()).alias("validas"),
@@ -39,7 +39,11 @@ def account_for_load(raw: DataFrame, silver: DataFrame) -> DataFrame:
     )
     kept = F.coalesce("count", F.lit(0))
     return null_safe_join(read, silver.groupBy("pais").count(), ["pais"], "left").select(
-        "pais", "leidas", *_FAULT_COUNTS, (F.col("validas") - kept).alias("duplicadas"), kept.alias("conservadas")
+        "pais",
+        "leidas",
+        *_FAULT_COUNTS,
+        (F.col("validas") - kept).alias("duplicadas"),
+        kept.alias("conservadas"),
     )
 
 
@@ -75,7 +79,7 @@ def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spelling_variants(sales: DataFrame) -> DataFrame:
-    """Dimension values of clean sales that differ from a commoner one only in case, accents or white space."""
+    """Dimension values that differ from a commoner one only in case, accents or white space."""
     values = (
         sales.withColumn("importe", exact("total_gtq"))
         .unpivot("importe", list(_DIMENSIONS), "columna", "valor")
@@ -93,5 +97,5 @@ def spelling_variants(sales: DataFrame) -> DataFrame:
 
 @job
 def dimension_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the spellings that still split a row of the gold tables in two, and the revenue that they divert."""
+    """Find the spellings that still split a row of the gold tables, and the revenue that they divert."""
     return spelling_variants(clean_sales(RAW_EXPORT.read(spark, data_dir)))

@@ -31,11 +31,13 @@ def master_data_faults(sales: DataFrame, catalogue: DataFrame, stores: DataFrame
 @job
 def reference_data_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find archived sales with an unlisted product, the wrong category or an unlisted store."""
-    return master_data_faults(*(dataset.read(spark, data_dir) for dataset in (ARCHIVE, CATALOGUE, STORE_LIST)))
+    return master_data_faults(
+        *(dataset.read(spark, data_dir) for dataset in (ARCHIVE, CATALOGUE, STORE_LIST))
+    )
 
 
 def price_verdict(tolerance_percent: int) -> Column:
-    """``too_low`` or ``too_high`` for a price outside the band around the list price; null inside or on it."""
+    """``too_low`` or ``too_high`` for a price outside the band around the list price; otherwise null."""
     price, base = cents("precio_unitario_gtq"), cents("precio_base_gtq")
     floor, ceiling = percent_of(base, 100 - tolerance_percent), percent_of(base, 100 + tolerance_percent)
     return F.when(price < floor, "too_low").when(price > ceiling, "too_high")

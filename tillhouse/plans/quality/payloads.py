@@ -1,4 +1,4 @@
-"""What the tills really put into their messages. The event parser turns surprises into nulls without a word."""
+"""What the tills really put into their messages. The event parser silently turns surprises into nulls."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +22,16 @@ _ACCEPTED_KINDS = {
 def audit_fields(messages: DataFrame) -> DataFrame:
     """Each top-level key and kind of value in the messages: how often and when it came, and a verdict.
 
-    ``estado`` is ``unknown_key``, ``wrong_type`` or ``expected``; a JSON null is expected under any known key.
+    ``estado`` is ``unknown_key``, ``wrong_type`` or ``expected``; a JSON null is expected under any known
+    key.
     """
-    entries = F.explode(F.from_json(F.col("valor").cast("string"), "map<string, variant>")).alias("clave", "dato")
+    entries = F.explode(F.from_json(F.col("valor").cast("string"), "map<string, variant>")).alias(
+        "clave", "dato"
+    )
     spark_type = F.substring_index(F.substring_index(F.schema_of_variant("dato"), "<", 1), "(", 1)
-    accepted = [f"{field.name}:{kind}" for field in EVENT_JSON for kind in (*_ACCEPTED_KINDS[field.dataType], "null")]
+    accepted = [
+        f"{field.name}:{kind}" for field in EVENT_JSON for kind in (*_ACCEPTED_KINDS[field.dataType], "null")
+    ]
     verdict = (
         F.when(~F.col("clave").isin(EVENT_JSON.names), "unknown_key")
         .when(F.concat_ws(":", "clave", "tipo").isin(accepted), "expected")

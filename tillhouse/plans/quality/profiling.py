@@ -13,7 +13,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     One scan counts every column's values; all figures come from those counts.
     """
-    cells = rows.select(*(F.col(name).cast("string") for name in rows.columns)).unpivot([], None, "columna", "valor")
+    cells = rows.select(*(F.col(name).cast("string") for name in rows.columns)).unpivot(
+        [], None, "columna", "valor"
+    )
     # A count of 0 for each column keeps it in the profile of an empty table.
     placeholders = rows.sparkSession.range(1).select(
         F.explode(F.lit(rows.columns)).alias("columna"), F.lit(0).alias("count")

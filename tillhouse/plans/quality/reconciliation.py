@@ -31,7 +31,9 @@ def reconcile(sales: DataFrame, sendings: DataFrame) -> DataFrame:
         batch.join(live, "id_transaccion", "full")
         .withColumn("fecha", F.explode(days))
         .where(F.col("fecha").isNotNull())
-        .withColumns({side: F.when(F.col(f"dia_{side}") == F.col("fecha"), F.col(side)) for side in ("lote", "flujo")})
+        .withColumns(
+            {side: F.when(F.col(f"dia_{side}") == F.col("fecha"), F.col(side)) for side in ("lote", "flujo")}
+        )
     )
     status = (
         F.when(F.col("flujo").isNull(), "batch_only")
@@ -41,7 +43,10 @@ def reconcile(sales: DataFrame, sendings: DataFrame) -> DataFrame:
     )
     summary = pairs.groupBy("fecha", status.alias("estado")).agg(
         F.count("*").alias("ventas"),
-        *(F.coalesce(to_amount(F.sum(exact(side))), F.lit(0.0)).alias(f"total_{side}_gtq") for side in ("lote", "flujo")),
+        *(
+            F.coalesce(to_amount(F.sum(exact(side))), F.lit(0.0)).alias(f"total_{side}_gtq")
+            for side in ("lote", "flujo")
+        ),
     )
     same_day = Window.partitionBy("fecha")
     covered_by_both = F.col("estado").isin("match", "amount_differs") | (F.count("*").over(same_day) > 1)

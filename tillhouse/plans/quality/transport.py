@@ -39,7 +39,14 @@ def audit_partitions(messages: DataFrame, block_bits: int = 16) -> DataFrame:
     partitions = _merge_stretches(_merge_stretches(stretches, ["particion", "bloque"]), ["particion"])
     missing = F.col("ultima_posicion") - F.col("primera_posicion") + 1 - F.col("mensajes")
     return partitions.withColumn("faltantes", missing).select(
-        "particion", "mensajes", "primera_posicion", "ultima_posicion", "huecos", "faltantes", "retrocesos", "bytes"
+        "particion",
+        "mensajes",
+        "primera_posicion",
+        "ultima_posicion",
+        "huecos",
+        "faltantes",
+        "retrocesos",
+        "bytes",
     )
 
 
@@ -83,7 +90,9 @@ def profile_delays(sendings: DataFrame, limit: timedelta = LATENESS_LIMIT) -> Da
         F.count_if(F.col("retraso") > micros(limit)).alias("tardios"),
         F.count_if(F.col("retraso") < 0).alias("adelantados"),
     )
-    profile = null_safe_join(counts, exact_percentiles(delays, ["sucursal"], "retraso", percents), ["sucursal"])
+    profile = null_safe_join(
+        counts, exact_percentiles(delays, ["sucursal"], "retraso", percents), ["sucursal"]
+    )
     return profile.select("sucursal", "envios", *percents, "max_us", "tardios", "adelantados")
 
 
@@ -93,7 +102,9 @@ def event_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_delays(TILL_EVENTS.read(spark, data_dir))
 
 
-def cost_of_limits(sendings: DataFrame, seconds: Sequence[int] = (0, 10, 20, 60, 300, 900, 3600)) -> DataFrame:
+def cost_of_limits(
+    sendings: DataFrame, seconds: Sequence[int] = (0, 10, 20, 60, 300, 900, 3600)
+) -> DataFrame:
     """For each candidate lateness limit, the events that would miss some or all of their sliding windows.
 
     The job is taken to refresh every ten seconds, and to judge each event against the latest event time that
@@ -101,8 +112,15 @@ def cost_of_limits(sendings: DataFrame, seconds: Sequence[int] = (0, 10, 20, 60,
     """
     panes = materialize(
         where_present(sendings, "evento_ts")
-        .groupBy(period_number("recibido_ts", REFRESH_INTERVAL).alias("lote"), period_start("evento_ts", SLIDING.slide).alias("inicio"))
-        .agg(F.count("*").alias("eventos"), F.sum(cents("total_gtq")).alias("centavos"), F.max("evento_ts").alias("ultimo"))
+        .groupBy(
+            period_number("recibido_ts", REFRESH_INTERVAL).alias("lote"),
+            period_start("evento_ts", SLIDING.slide).alias("inicio"),
+        )
+        .agg(
+            F.count("*").alias("eventos"),
+            F.sum(cents("total_gtq")).alias("centavos"),
+            F.max("evento_ts").alias("ultimo"),
+        )
     )
     refreshes = panes.groupBy("lote").agg(F.max("ultimo").alias("ultimo"))
     clocks = OrderedGroups.of(refreshes, [], ["lote"]).max_before("visto", F.col("ultimo")).rows()

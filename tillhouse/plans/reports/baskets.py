@@ -31,7 +31,7 @@ def baskets_of(sales: DataFrame) -> DataFrame:
 
 
 def _recurring_pairs(baskets: DataFrame, at_least: int) -> DataFrame:
-    """Products ``a`` and ``b``, the baskets that they have ``shared``, and those ``with_a`` and ``with_b``."""
+    """Products ``a`` and ``b``, their ``shared`` baskets, and the baskets ``with_a`` and ``with_b``."""
     counts = item_counts(baskets)
     pairs = shared_counts(baskets, at_least)
     return pairs.join(counts.toDF("a", "with_a"), "a").join(counts.toDF("b", "with_b"), "b")
@@ -67,7 +67,7 @@ def frequent_sets(
     if needed > minable:
         found = baskets.select("items", F.lit(0).cast("long").alias("freq")).limit(0)
     else:
-        # FP-growth takes a share and multiplies it back; half a basket of slack absorbs the floating-point error.
+        # FP-growth takes a share and multiplies it back; half a basket of slack absorbs the rounding error.
         miner = FPGrowth(
             minSupport=(needed - 0.5) / minable,
             numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")),
@@ -105,7 +105,9 @@ def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return central_products(baskets_of(ARCHIVE.read(spark, data_dir)))
 
 
-def affinity_groups(baskets: DataFrame, min_percent: int = 5, at_least: int = MIN_SHARED_BASKETS) -> DataFrame:
+def affinity_groups(
+    baskets: DataFrame, min_percent: int = 5, at_least: int = MIN_SHARED_BASKETS
+) -> DataFrame:
     """Groups of products joined by chains of strong links, each named after its least product.
 
     A link is strong if the shared baskets are at least ``min_percent`` % of those that hold either product.

@@ -32,9 +32,13 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
         )
     )
     measures = customers.unpivot([], ["r", "f", "m"], "medida", "valor")
-    cuts = {name: values for name, *values in exact_percentiles(measures, ["medida"], "valor", _QUINTILES).collect()}
+    cuts = {
+        name: values
+        for name, *values in exact_percentiles(measures, ["medida"], "valor", _QUINTILES).collect()
+    }
     scores = [
-        sum(((F.col(name) > cut).cast("int") for cut in cuts.get(name, [])), F.lit(1)).alias(name) for name in "rfm"
+        sum(((F.col(name) > cut).cast("int") for cut in cuts.get(name, [])), F.lit(1)).alias(name)
+        for name in "rfm"
     ]
     last_day = sales.agg(F.unix_date(F.max("fecha_compra"))).scalar()
     return customers.select(
@@ -62,7 +66,14 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
         .withColumn("cohorte", cohort)
         .groupBy("cohorte", F.months_between("mes", "cohorte").cast("int").alias("meses"))
         .agg(F.count("*").alias("clientes"), F.sum("centavos").alias("centavos"))
-        .select("cohorte", "meses", "clientes", size.alias("tamano"), (F.col("clientes") / size).alias("retencion"), revenue())
+        .select(
+            "cohorte",
+            "meses",
+            "clientes",
+            size.alias("tamano"),
+            (F.col("clientes") / size).alias("retencion"),
+            revenue(),
+        )
     )
 
 
@@ -74,7 +85,9 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def days_to_repurchase(sales: DataFrame) -> DataFrame:
     """Per product: the mean, median and 90th percentile of the days between a customer's purchases of it."""
-    purchases = where_present(sales, "id_cliente", "producto").select("id_cliente", "producto", "fecha_compra")
+    purchases = where_present(sales, "id_cliente", "producto").select(
+        "id_cliente", "producto", "fecha_compra"
+    )
     in_time = Window.partitionBy("id_cliente", "producto").orderBy("fecha_compra")
     histogram = (
         purchases.distinct()
@@ -110,8 +123,10 @@ def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_moves(sales: DataFrame) -> DataFrame:
-    """The transition matrix between the channels in which customers spend most on consecutive shopping days."""
-    spend = totals_by(where_present(sales, "id_cliente", "canal_venta"), "id_cliente", "fecha_compra", "canal_venta")
+    """The transition matrix between the channels where customers spend most on consecutive shopping days."""
+    spend = totals_by(
+        where_present(sales, "id_cliente", "canal_venta"), "id_cliente", "fecha_compra", "canal_venta"
+    )
     # One order serves both steps: a day's main channel comes first, and the days come in sequence.
     in_time = Window.partitionBy("id_cliente").orderBy("fecha_compra", F.desc("centavos"), "canal_venta")
     leaving = F.sum("transiciones").over(Window.partitionBy("canal_origen"))

@@ -22,7 +22,7 @@ def sketch_customers(sales: DataFrame, *keys: str) -> DataFrame:
 
 
 def estimate_customers(sales: DataFrame) -> DataFrame:
-    """Distinct customers per country and quarter, per country and overall, all merged from the finest sketches."""
+    """Distinct customers per country and quarter, per country and overall, merged from the same sketches."""
     finest = _LEVELS["trimestre"]
     sketches = sketch_customers(sales.withColumns(quarter_columns()), *finest)
     levels = union_all(
@@ -44,14 +44,18 @@ def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sketches(sales: DataFrame) -> DataFrame:
     """One summary of bounded size per country and day."""
-    return sketch_customers(where_present(sales, "pais").withColumnRenamed("fecha_compra", "fecha"), "pais", "fecha")
+    return sketch_customers(
+        where_present(sales, "pais").withColumnRenamed("fecha_compra", "fecha"), "pais", "fecha"
+    )
 
 
 def trailing_reach(sketches: DataFrame, periods: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
     """Distinct customers over the calendar days that end on each day, from ``daily_sketches`` alone."""
     by_day = Window.partitionBy("pais").orderBy(F.unix_date("fecha"))
     reach = [
-        F.hll_sketch_estimate(F.hll_union_agg("boceto").over(by_day.rangeBetween(1 - days, 0))).alias(f"clientes_{days}d")
+        F.hll_sketch_estimate(F.hll_union_agg("boceto").over(by_day.rangeBetween(1 - days, 0))).alias(
+            f"clientes_{days}d"
+        )
         for days in periods
     ]
     return sketches.select("pais", "fecha", "transacciones", *reach)
@@ -66,7 +70,7 @@ def customer_reach_rollup(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def ticket_quantiles(sales: DataFrame, accuracy: int = 5000) -> DataFrame:
-    """The spread of sale amounts per country and category; a quantile's rank is off by at most 1/``accuracy``."""
+    """The spread of amounts per country and category; a quantile's rank is off by 1/``accuracy`` at most."""
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("centavos", [percent / 100 for percent in percents], accuracy)
     return sales.withColumn("centavos", line_cents()).groupBy("pais", "categoria").agg(
@@ -94,7 +98,9 @@ def busiest_cards(sales: DataFrame, top: int = 5) -> DataFrame:
     )
     totals = cards.groupBy(*STORE).agg(F.sum("lineas_aprox").alias("lineas_tienda"))
     leaders = top_per_group(cards, STORE, [F.desc("lineas_aprox"), "id_cliente"], top, "puesto")
-    return leaders.join(totals, list(STORE)).select(*STORE, "puesto", "id_cliente", "lineas_aprox", "lineas_tienda")
+    return leaders.join(totals, list(STORE)).select(
+        *STORE, "puesto", "id_cliente", "lineas_aprox", "lineas_tienda"
+    )
 
 
 @job

@@ -21,7 +21,16 @@ def quarterly_bestsellers(sales: DataFrame, top: int = 10) -> DataFrame:
         .withColumn("puesto", F.row_number().over(by_revenue))
         .withColumn("puesto_anterior", F.max("puesto").over(by_quarter.rangeBetween(-1, -1)))
         .where(F.col("puesto") <= top)
-        .select("pais", "anio", "trimestre", "puesto", "producto", revenue(), "unidades_vendidas", "puesto_anterior")
+        .select(
+            "pais",
+            "anio",
+            "trimestre",
+            "puesto",
+            "producto",
+            revenue(),
+            "unidades_vendidas",
+            "puesto_anterior",
+        )
     )
 
 
@@ -42,7 +51,10 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
         "producto",
         revenue(),
         (so_far / total).alias("cuota_acumulada"),
-        F.when(before < total * a_percent, "A").when(before < total * b_percent, "B").otherwise("C").alias("clase"),
+        F.when(before < total * a_percent, "A")
+        .when(before < total * b_percent, "B")
+        .otherwise("C")
+        .alias("clase"),
     )
 
 

@@ -128,7 +128,9 @@ def revenue_anomalies(sales: DataFrame, weeks: int = 8, factor: int = 2) -> Data
         .where(F.col("pais").isNotNull())
         .withColumn("semanas", F.sort_array(F.collect_list("centavos").over(earlier)))
         .where((F.size(history) == weeks) & (twice_usual > 0) & kind.isNotNull())
-        .select("pais", "fecha", revenue(), from_cents(twice_usual / 2).alias("habitual_gtq"), kind.alias("tipo"))
+        .select(
+            "pais", "fecha", revenue(), from_cents(twice_usual / 2).alias("habitual_gtq"), kind.alias("tipo")
+        )
     )
 
 
@@ -148,7 +150,9 @@ def payment_mix(sales: DataFrame) -> DataFrame:
         "metodo_pago",
         "transacciones",
         revenue(),
-        rounded_mean(F.col("centavos").cast("decimal(19,0)") / 100, F.col("transacciones")).alias("ticket_promedio_gtq"),
+        rounded_mean(F.col("centavos").cast("decimal(19,0)") / 100, F.col("transacciones")).alias(
+            "ticket_promedio_gtq"
+        ),
         (F.col("centavos") / channel).alias("cuota_pago"),
         (channel / country).alias("cuota_canal"),
     )

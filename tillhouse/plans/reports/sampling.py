@@ -28,14 +28,23 @@ def draw_sample(sales: DataFrame, percent: int = 1, seed: int = 0) -> DataFrame:
         F.xxhash64(F.lit(seed), "id_transaccion").alias("suerte"),
     )
     sizes = lots.groupBy(*STRATUM).agg(F.count("*").alias("filas_estrato"))
-    strata = materialize(null_safe_join(sizes, exact_percentiles(lots, STRATUM, "suerte", {"corte": percent}), STRATUM))
+    strata = materialize(
+        null_safe_join(sizes, exact_percentiles(lots, STRATUM, "suerte", {"corte": percent}), STRATUM)
+    )
     drawn = null_safe_join(lots, strata, STRATUM).where(F.col("suerte") <= F.col("corte"))
     size = F.col("filas_estrato")
     return (
         OrderedGroups.of(drawn, STRATUM, ["id_transaccion"])
         .row_number("puesto")
         .rows()
-        .select(*STRATUM, "puesto", "id_transaccion", "importe_gtq", size, (size / nearest_rank(percent, size)).alias("peso"))
+        .select(
+            *STRATUM,
+            "puesto",
+            "id_transaccion",
+            "importe_gtq",
+            size,
+            (size / nearest_rank(percent, size)).alias("peso"),
+        )
     )
 
 

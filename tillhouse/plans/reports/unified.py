@@ -17,7 +17,7 @@ _ARCHIVED, _EXPORTED, _LIVE = range(3)
 
 
 def unified_months(archive: DataFrame, cleaned: DataFrame, sendings: DataFrame) -> DataFrame:
-    """Sales and revenue by month and category, each transaction taken from the most settled source that has it.
+    """Sales and revenue by month and category, each transaction taken from its most settled source.
 
     A live sale is the first plausible sending of its id; its revenue is recomputed, not taken from the till.
     """
@@ -46,5 +46,7 @@ def unified_months(archive: DataFrame, cleaned: DataFrame, sendings: DataFrame)
 def unified_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report months and categories up to the minute, counting each transaction once."""
     return unified_months(
-        ARCHIVE.read(spark, data_dir), clean_sales(RAW_EXPORT.read(spark, data_dir)), TILL_EVENTS.read(spark, data_dir)
+        ARCHIVE.read(spark, data_dir),
+        clean_sales(RAW_EXPORT.read(spark, data_dir)),
+        TILL_EVENTS.read(spark, data_dir),
     )

@@ -20,7 +20,12 @@ from tillhouse.functions.cells import cell_value, split_cells
 from tillhouse.sources.scratch import materialize, materialize_and_measure
 
 # Commas between cells, doubled quotes inside quoted cells, and no trimming.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 @dataclass(frozen=True)
@@ -35,7 +40,7 @@ class CsvFiles:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> CsvFiles:
-        """The files at a path (one file, a folder or a pattern), or those in a ``.parquet`` table of lines."""
+        """The files at a path (a file, a folder or a pattern), or those in a ``.parquet`` table of lines."""
         if path.endswith(".parquet"):
             return cls.from_lines(spark.read.schema(schemas.FILE_LINES).parquet(path))
         return cls.from_text(with_origin(spark.read.text(path, recursiveFileLookup=True)))
@@ -57,14 +62,19 @@ class CsvFiles:
     def from_text(cls, text: DataFrame) -> CsvFiles:
         """Files from the rows of ``with_origin``, their lines numbered without bringing a file together.
 
-        A task reads a block in order, so its lines get consecutive serial numbers, and the sizes of the blocks
-        before it give the offset. Serial numbers hold for one scan only, so the lines are stored first.
+        A task reads a block in order, so its lines get consecutive serial numbers, and the sizes of the
+        blocks before it give the offset. Serial numbers hold for one scan only, so the lines are stored
+        first.
         """
         scanned = materialize(text.withColumn("serie", F.monotonically_increasing_id()))
-        blocks = scanned.groupBy("archivo", "bloque").agg(F.count("*").alias("lineas"), F.max("serie").alias("ultima"))
+        blocks = scanned.groupBy("archivo", "bloque").agg(
+            F.count("*").alias("lineas"), F.max("serie").alias("ultima")
+        )
         lines_so_far = F.sum("lineas").over(Window.partitionBy("archivo").orderBy("bloque"))
         offsets = materialize(blocks.withColumn("ajuste", lines_so_far - F.col("ultima")))
-        lines = scanned.join(offsets, ["archivo", "bloque"]).withColumn("linea", F.col("serie") + F.col("ajuste"))
+        lines = scanned.join(offsets, ["archivo", "bloque"]).withColumn(
+            "linea", F.col("serie") + F.col("ajuste")
+        )
         first_lines = lines.where((F.col("bloque") == 0) & (F.col("linea") == 1))
         return cls(lines.select(*schemas.FILE_LINES.names), _as_headers(first_lines))
 
@@ -95,7 +105,7 @@ class CsvFiles:
 
 
 def with_origin(text: DataFrame) -> DataFrame:
-    """Tag the lines of a batch or streaming text scan with their file and the block of it that they are in."""
+    """Tag the lines of a batch or streaming text scan with their file and their block of that file."""
     return text.select(
         F.col("_metadata.file_path").alias("archivo"),
         F.col("_metadata.file_block_start").alias("bloque"),

@@ -22,7 +22,9 @@ class Replay:
     def __init__(self, rows: DataFrame, delivery_number: Column) -> None:
         home = scratch_folder(rows.sparkSession)
         self._waiting, self._arrived = home / "waiting", (home / "arrived").create()
-        rows.withColumn(_DELIVERY, delivery_number.cast("long")).write.partitionBy(_DELIVERY).parquet(self._waiting.path)
+        rows.withColumn(_DELIVERY, delivery_number.cast("long")).write.partitionBy(_DELIVERY).parquet(
+            self._waiting.path
+        )
         reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._arrived.path)
 
@@ -38,7 +40,7 @@ class Replay:
             delivery.move_to(self._arrived / str(number))
 
     def __iter__(self) -> Iterator[int]:
-        """Make the deliveries in order. Without rows there is one empty delivery, so a job still runs once."""
+        """Make the deliveries in order. Without rows there is one empty delivery, so a job still runs."""
         names = [name for name in self._waiting.names() if name.startswith(f"{_DELIVERY}=")]
         for number in sorted(int(name.partition("=")[2]) for name in names) or [0]:
             self.deliver(number)

@@ -62,7 +62,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple]:
-    """``materialize``, and the values of some global aggregates, taken while writing rather than by another job."""
+    """``materialize``, and the values of some global aggregates, which are taken while writing."""
     observation = Observation()
     named = [aggregate.alias(f"measure_{place}") for place, aggregate in enumerate(aggregates)]
     stored = materialize(rows.observe(observation, *named))

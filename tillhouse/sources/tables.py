@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.clock import utc_date
+from tillhouse.functions.clock import period_number, utc_date
 from tillhouse.operators.frames import cached, empty_frame, null_safe_join
 from tillhouse.operators.ranking import keep_first
 from tillhouse.sources.folders import Folder
@@ -29,6 +30,11 @@ def by_day(instant: str) -> Partitioning:
     return {"dia": utc_date(instant)}
 
 
+def by_hour(instant: str) -> Partitioning:
+    """One partition per hour, numbered from the epoch, for tables of which a day is too much to rewrite."""
+    return {"hora": period_number(instant, timedelta(hours=1))}
+
+
 def by_id_range(key: str, ids_per_range: int = 1 << 24, partitions: int = 4096) -> Partitioning:
     """Neighbouring ids share a partition, so a batch of recent ids touches few of a bounded number."""
     return {"tramo": F.pmod(F.call_function("div", F.col(key), F.lit(ids_per_range)), F.lit(partitions))}
@@ -102,7 +108,7 @@ class Table:
         self._writer(rows).mode("append").save(self._widen(rows).path)
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str] = ()) -> list[str]:
-        """Replace the partitions that the rows fall in and return their names; empty any other in ``partitions``.
+        """Replace the partitions that the rows fall in and name them; empty any other in ``partitions``.
 
         Files are swapped only when every task has succeeded, so ``rows`` may be computed from this table.
         """
@@ -116,7 +122,7 @@ class Table:
         return sorted(written)
 
     def rewrite(self, rows: DataFrame) -> None:
-        """Replace a table that is ``in_one_piece`` without starting a new version, as befits every trigger."""
+        """Replace a table that is ``in_one_piece`` in place, so that triggers do not pile up versions."""
         self.replace_partitions(rows, ["parte=0"])
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> list[str]:
@@ -137,7 +143,7 @@ class Table:
             return self.replace_partitions(merged.drop("_stored"))
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add those rows, one per key, whose key is not stored yet. The table must be partitioned by its keys."""
+        """Add the rows, one per key, whose key is new. The table must be partitioned by its keys."""
         if self.never_filled():
             self.append(rows)
             return
@@ -146,10 +152,12 @@ class Table:
             self.append(null_safe_join(rows, stored, keys, "left_anti"))
 
     def _partition_name(self) -> Column:
-        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name)) for name in self.partition_columns))
+        levels = [F.concat(F.lit(f"{name}="), F.col(name)) for name in self.partition_columns]
+        return F.concat_ws("/", *levels)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.withColumns(self._derived).write.format(self.file_format).partitionBy(self.partition_columns)
+        writer = rows.withColumns(self._derived).write
+        return writer.format(self.file_format).partitionBy(self.partition_columns)
 
     def _versions(self) -> list[Folder]:
         return [self.folder / name for name in self.folder.names() if _VERSION_NAME.fullmatch(name)]
@@ -224,7 +232,8 @@ class DeltaLakeTable(Table):
 
     def _empty_partition(self, version: Folder, name: str) -> None:
         condition = " AND ".join("{} = '{}'".format(*part.split("=")) for part in name.split("/"))
-        self._writer(self.read().limit(0)).mode("overwrite").option("replaceWhere", condition).save(version.path)
+        writer = self._writer(self.read().limit(0)).option("replaceWhere", condition)
+        writer.mode("overwrite").save(version.path)
 
 
 class Warehouse:

@@ -1,6 +1,7 @@
 """Message topics. Jobs see the same four columns whether a topic is kept in Kafka or in a folder."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Literal, Protocol
 
@@ -31,29 +32,37 @@ class Topic(Protocol):
 class KafkaTopic:
     """A Kafka topic. Needs the ``spark-sql-kafka`` connector.
 
-    ``records_per_task`` splits a busy partition over many tasks.
+    ``records_per_task`` splits a busy partition over many tasks. ``options`` are handed to the connector,
+    for credentials or rate limits; they are kept out of the log.
     """
 
     brokers: str
     name: str
     records_per_task: int = 1_000_000
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def send(self, messages: DataFrame) -> None:
-        options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
+        options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.options}
         messages.select(F.col("valor").alias("value")).write.format("kafka").options(**options).save()
 
     def subscribe(self, warehouse: Warehouse, start: Start = "earliest") -> DataFrame:
-        return self.as_messages(warehouse.spark.readStream.format("kafka").options(**self.read_options(start)).load())
+        return self.as_messages(
+            warehouse.spark.readStream.format("kafka").options(**self.read_options(start)).load()
+        )
 
     def read_options(self, start: Start) -> dict[str, str]:
         options = {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "maxRecordsPerPartition": str(self.records_per_task),
+            **self.options,
         }
         if isinstance(start, datetime):
             milliseconds = round(start.timestamp() * 1000)
-            return options | {"startingTimestamp": str(milliseconds), "startingOffsetsByTimestampStrategy": "latest"}
+            return options | {
+                "startingTimestamp": str(milliseconds),
+                "startingOffsetsByTimestampStrategy": "latest",
+            }
         return options | {"startingOffsets": start}
 
     @staticmethod
@@ -73,7 +82,9 @@ class FolderTopic:
 
     def send(self, messages: DataFrame) -> None:
         """A message takes its sending's ``id_envio`` as its position and its ``recibido_ts`` as its stamp."""
-        records = messages.select(F.pmod("id_envio", F.lit(self.partitions)), "id_envio", "recibido_ts", "valor")
+        records = messages.select(
+            F.pmod("id_envio", F.lit(self.partitions)), "id_envio", "recibido_ts", "valor"
+        )
         records.toDF(*schemas.MESSAGES.names).write.mode("append").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -44,7 +44,9 @@ class KpiConsumer:
     def start(self, messages: DataFrame, on_refresh: Callable[[], None] | None = None) -> StreamingQuery:
         """Start consuming. ``on_refresh`` is called after each trigger, once all three tables are current."""
         groupings = F.inline(F.array(*(F.struct(*_stacked_columns(view)) for view in KPI_VIEWS)))
-        events = kpi_events(messages, *(key for view in KPI_VIEWS for key in view.keys)).select("*", groupings)
+        events = kpi_events(messages, *(key for view in KPI_VIEWS for key in view.keys)).select(
+            "*", groupings
+        )
         stacked = window_kpis(events, ["kpi", "grupo"], self.windowing)
 
         def rows_of(view: KpiView, rows: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ class KpiConsumer:
         return self.runner.each_batch("consumidor", stacked, take_in)
 
     def run(self, messages: DataFrame, monitor: bool = False) -> None:
-        """Consume until the query ends or fails or the user interrupts; ``monitor`` prints after each trigger."""
+        """Consume until the query ends, fails or is interrupted; ``monitor`` prints after each trigger."""
         self.runner.supervise([self.start(messages, self.show if monitor else None)])
 
     def stacked(self) -> DataFrame:
@@ -78,7 +80,9 @@ class KpiConsumer:
 
     def board(self, view: KpiView) -> DataFrame:
         """The rows of a table that the console shows: the newest windows, which are the ones still moving."""
-        return leaderboard(self.table(view).read(), view.order(newest_first=True), view.console_rows, "puesto")
+        return leaderboard(
+            self.table(view).read(), view.order(newest_first=True), view.console_rows, "puesto"
+        )
 
     def show(self) -> None:
         """Print the three boards, untruncated."""
@@ -87,10 +91,13 @@ class KpiConsumer:
             self.board(view).show(view.console_rows, truncate=False)
 
 
-def watch(view: KpiView, messages: DataFrame, runner: StreamRunner, windowing: Windowing = SLIDING) -> StreamingQuery:
+def watch(
+    view: KpiView, messages: DataFrame, runner: StreamRunner, windowing: Windowing = SLIDING
+) -> StreamingQuery:
     """Print one KPI table through Spark's console sink without storing it, for a quick look at a topic.
 
-    This runs in complete mode, which revisits every window at each trigger; use ``KpiConsumer`` for long runs.
+    This runs in complete mode, which revisits every window at each trigger; use ``KpiConsumer`` for long
+    runs.
     """
     kpis = view.compute(kpi_events(messages, *view.keys), windowing)
     newest = kpis.orderBy(*view.order(newest_first=True)).limit(view.console_rows)

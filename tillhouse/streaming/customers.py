@@ -1,4 +1,4 @@
-"""Following customers live. No job here sends all events of one card, such as the walk-in card, to one task."""
+"""Following customers live. No job here sends all events of one card, like the walk-in card, to one task."""
 
 from datetime import timedelta
 
@@ -13,7 +13,7 @@ from tillhouse.operators.frames import cached, where_present
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.registry import job
 from tillhouse.sources.datasets import TILL_EVENTS
-from tillhouse.sources.tables import by_day, by_id_range
+from tillhouse.sources.tables import by_day, by_hour, by_id_range
 from tillhouse.streaming.runner import LiveTable, StreamRunner, batch_tag
 from tillhouse.streaming.windows import Windowing
 
@@ -21,7 +21,9 @@ SESSION_GAP = timedelta(minutes=5)
 AUDIENCE_WINDOWS = Windowing(size=timedelta(minutes=5), slide=timedelta(minutes=1))
 
 
-def session_pieces(events: DataFrame, gap: timedelta = SESSION_GAP, lateness: timedelta | None = None) -> DataFrame:
+def session_pieces(
+    events: DataFrame, gap: timedelta = SESSION_GAP, lateness: timedelta | None = None
+) -> DataFrame:
     """Each customer's events summed up per clock period as long as the session gap.
 
     Events of one period always belong to one session, so pieces are an ordinary aggregate that merges before
@@ -62,7 +64,9 @@ def stitch_sessions(pieces: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
 def stream_customer_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group each customer's live events into shopping sessions, which a pause of over five minutes ends."""
     pieces, runner = session_pieces(TILL_EVENTS.stream(spark, data_dir)), StreamRunner.once(spark, out_dir)
-    live = runner.upsert("tramos_de_sesion", pieces, ["id_cliente", "ventana_inicio"], by_day("ventana_inicio"))
+    live = runner.upsert(
+        "tramos_de_sesion", pieces, ["id_cliente", "ventana_inicio"], by_hour("ventana_inicio")
+    )
     return stitch_sessions(live.result())
 
 
@@ -81,15 +85,18 @@ def live_audience(events: DataFrame, windowing: Windowing = AUDIENCE_WINDOWS) ->
 def stream_unique_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep an estimate of the customers who shopped in each country in every five-minute window."""
     audience, runner = live_audience(TILL_EVENTS.stream(spark, data_dir)), StreamRunner.once(spark, out_dir)
-    return runner.upsert("clientes_en_vivo", audience, ["ventana_inicio", "pais"], by_day("ventana_inicio")).result()
+    return runner.upsert(
+        "clientes_en_vivo", audience, ["ventana_inicio", "pais"], by_day("ventana_inicio")
+    ).result()
 
 
 def announce_milestones(sendings: DataFrame, runner: StreamRunner, step_cents: int = 50_000) -> LiveTable:
     """Start recording each sending that lifts a customer's running spend to a multiple never reached before.
 
-    Micro-batches must come in order of arrival. Each customer's spend and its highest point so far are kept in
-    a table rather than in per-key state, so that the running sum of one card can be shared by many tasks. A
-    balance also remembers what it was before the batch that last changed it, so a replayed batch starts alike.
+    Micro-batches must come in order of arrival. Each customer's spend and its highest point so far are kept
+    in a table rather than in per-key state, so that the running sum of one card can be shared by many tasks.
+    A balance also remembers what it was before the batch that last changed it, so a replayed batch starts
+    alike.
     """
     spending = where_present(sendings, "id_cliente", "total_gtq").select(
         "id_envio", "id_cliente", "recibido_ts", cents("total_gtq").alias("centavos")
@@ -108,7 +115,10 @@ def announce_milestones(sendings: DataFrame, runner: StreamRunner, step_cents: i
         opening = (
             balances.read()
             .join(batch.select("id_cliente").distinct(), "id_cliente", "left_semi")
-            .select("id_cliente", F.when(F.col("lote") == number, F.col("antes")).otherwise(F.col("ahora")).alias("antes"))
+            .select(
+                "id_cliente",
+                F.when(F.col("lote") == number, F.col("antes")).otherwise(F.col("ahora")).alias("antes"),
+            )
         )
         with cached(_running_spend(batch, opening)) as steps:
             reached = where_present(steps, "id_envio").where(level("gastado") > level("pico"))
@@ -122,8 +132,12 @@ def announce_milestones(sendings: DataFrame, runner: StreamRunner, step_cents: i
                     batch_tag(number),
                 )
             )
-            closing = F.struct(F.sum("centavos").alias("gastado"), F.max(F.greatest("gastado", "pico")).alias("pico"))
-            closed = steps.groupBy("id_cliente").agg(F.max("antes").alias("antes"), closing.alias("ahora"), batch_tag(number))
+            closing = F.struct(
+                F.sum("centavos").alias("gastado"), F.max(F.greatest("gastado", "pico")).alias("pico")
+            )
+            closed = steps.groupBy("id_cliente").agg(
+                F.max("antes").alias("antes"), closing.alias("ahora"), batch_tag(number)
+            )
             balances.upsert(closed, ["id_cliente"])
 
     return LiveTable(runner.each_batch("hitos", spending, take_in), milestones)
@@ -134,7 +148,9 @@ def _running_spend(spending: DataFrame, opening: DataFrame) -> DataFrame:
 
     A customer's opening balance enters as one more row, which has no time and so comes first.
     """
-    entries = spending.unionByName(opening.withColumn("centavos", F.col("antes.gastado")), allowMissingColumns=True)
+    entries = spending.unionByName(
+        opening.withColumn("centavos", F.col("antes.gastado")), allowMissingColumns=True
+    )
     return (
         OrderedGroups.of(entries, ["id_cliente"], ["recibido_ts", "id_envio"])
         .running_sum("gastado", F.col("centavos"))

@@ -54,8 +54,14 @@ def watch_double_charges(
     still young enough to match; older ones are forgotten. Two such tables take turns, so that a batch that is
     replayed finds the one it started from.
     """
-    charges = where_present(events, *_CHARGE).where(F.col("total_gtq") > 0).select(*_CHARGE, F.lit(True).alias("nuevo"))
-    recent = [runner.table(f"cobros_recientes_{turn}", in_one_piece()).create_if_missing(charges) for turn in (0, 1)]
+    charges = (
+        where_present(events, *_CHARGE)
+        .where(F.col("total_gtq") > 0)
+        .select(*_CHARGE, F.lit(True).alias("nuevo"))
+    )
+    recent = [
+        runner.table(f"cobros_recientes_{turn}", in_one_piece()).create_if_missing(charges) for turn in (0, 1)
+    ]
     pairs = runner.table("cobros_dobles", ["lote"])
     pairs.create_if_missing(matching_charges(charges, within).select("*", batch_tag(0)))
 

@@ -41,7 +41,7 @@ def _product_key() -> Column:
 
 @dataclass(frozen=True)
 class SaleNorms:
-    """What is normal: each product's price and quantity, and each customer's stores, channels and payments."""
+    """What is normal: each product's price and quantity, each customer's stores, channels and payments."""
 
     products: Table
     customers: Table
@@ -81,7 +81,7 @@ class SaleNorms:
         )
 
     def score(self, sendings: DataFrame, stores: DataFrame) -> DataFrame:
-        """Each stored or streaming sending with its surprise on every count, their sum and the greatest's name.
+        """Each stored or streaming sending with its surprise on every count, their sum and the main reason.
 
         Surprises are negative log-likelihood ratios, so they add up; 0 is entirely ordinary. The store list
         translates the codes that tills send into the names that the archive uses.
@@ -96,13 +96,22 @@ class SaleNorms:
             .join(self.customers.read(), "id_cliente", "left")
         )
         surprises = (
-            {"producto": F.when(F.col("cuartiles_precio").isNull() & F.col("producto").isNotNull(), _NEVER_SOLD)}
+            {
+                "producto": F.when(
+                    F.col("cuartiles_precio").isNull() & F.col("producto").isNotNull(), _NEVER_SOLD
+                )
+            }
             | {name: _off_the_norm(name) for name in _MEASURES}
             | {kind: _out_of_habit(F.col(f"habito_{kind}")) for kind in _habits()}
         )
         parts = {f"rareza_{name}": F.greatest(surprise, F.lit(0.0)) for name, surprise in surprises.items()}
         total = sum(map(F.col, parts))
-        greatest = F.greatest(*(F.struct(F.col(f"rareza_{name}").alias("rareza"), F.lit(name).alias("motivo")) for name in surprises))
+        greatest = F.greatest(
+            *(
+                F.struct(F.col(f"rareza_{name}").alias("rareza"), F.lit(name).alias("motivo"))
+                for name in surprises
+            )
+        )
         return known.withColumns(parts).select(
             "id_envio",
             "id_transaccion",
@@ -125,7 +134,7 @@ def _off_the_norm(name: str) -> Column:
 
 
 def _out_of_habit(habit: Column) -> Column:
-    """How much less likely a choice is for this customer than for the average one; null for a new customer."""
+    """How much less likely a choice is for this customer than for the average; null for a new customer."""
     shown = F.coalesce(F.try_element_at("habitos", habit), F.lit(0.0))
     return F.when(habit.isNotNull(), F.log((F.col("compras") + _PRIOR_SALES) / (shown + _PRIOR_SALES)))
 

@@ -1,7 +1,7 @@
 """Live KPI tables over sliding windows, in which late and repeated events all count.
 
-Aggregates run in update mode and are upserted into tables by day, so the cost of a trigger follows the windows
-that changed and not the age of the job. Sorting is left to whoever reads.
+Aggregates run in update mode and are upserted into tables by day, so the cost of a trigger follows the
+windows that changed and not the age of the job. Sorting is left to whoever reads.
 """
 
 from dataclasses import dataclass
@@ -39,9 +39,15 @@ class KpiView:
 
     def order(self, newest_first: bool = False) -> list[Column]:
         """By window, then from the greatest revenue down."""
-        return [F.desc(WINDOW) if newest_first else F.asc(WINDOW), F.desc("ingresos_gtq"), *map(F.asc, self.keys)]
-
-    def maintain(self, messages: DataFrame, runner: StreamRunner, windowing: Windowing = SLIDING) -> LiveTable:
+        return [
+            F.desc(WINDOW) if newest_first else F.asc(WINDOW),
+            F.desc("ingresos_gtq"),
+            *map(F.asc, self.keys),
+        ]
+
+    def maintain(
+        self, messages: DataFrame, runner: StreamRunner, windowing: Windowing = SLIDING
+    ) -> LiveTable:
         """Start keeping the table up to date from a stream of messages."""
         kpis = self.compute(kpi_events(messages, *self.keys), windowing)
         return runner.upsert(self.name, kpis, [WINDOW, *self.keys], by_day(WINDOW))
@@ -50,10 +56,19 @@ class KpiView:
 KPI_GLOBAL = KpiView(
     "KPI_Global",
     keys=(),
-    columns=(WINDOW, "ventana_fin", "transacciones", "ingresos_gtq", "ticket_promedio_gtq", "unidades_vendidas"),
+    columns=(
+        WINDOW,
+        "ventana_fin",
+        "transacciones",
+        "ingresos_gtq",
+        "ticket_promedio_gtq",
+        "unidades_vendidas",
+    ),
     console_rows=5,
 )
-KPI_COUNTRY = KpiView("KPI_Pais", ("pais",), (WINDOW, "pais", "transacciones", "ingresos_gtq"), console_rows=10)
+KPI_COUNTRY = KpiView(
+    "KPI_Pais", ("pais",), (WINDOW, "pais", "transacciones", "ingresos_gtq"), console_rows=10
+)
 KPI_CATEGORY = KpiView(
     "KPI_Categoria", ("categoria",), (WINDOW, "categoria", "transacciones", "ingresos_gtq"), console_rows=10
 )
@@ -90,7 +105,7 @@ def stream_kpi_category(spark: SparkSession, data_dir: str, out_dir: str | None
 
 @job
 def stream_publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live path end to end: subscribe, publish the till events, and compute KPIs from the messages."""
+    """Run the live path end to end: subscribe, publish the till events, and keep KPIs from the messages."""
     runner = StreamRunner.once(spark)
     topic = sales_topic(runner.warehouse)
     messages = topic.subscribe(runner.warehouse)
@@ -123,11 +138,13 @@ def leading_categories(category_kpis: DataFrame) -> DataFrame:
     return keep_first(where_present(category_kpis, "categoria"), [WINDOW], KPI_CATEGORY.order())
 
 
-def maintain_leading_categories(messages: DataFrame, runner: StreamRunner, windowing: Windowing = SLIDING) -> LiveTable:
+def maintain_leading_categories(
+    messages: DataFrame, runner: StreamRunner, windowing: Windowing = SLIDING
+) -> LiveTable:
     """Start keeping each window's best category.
 
-    A refund can hand the lead to a category that had no new event, so leaders are chosen again from the stored
-    figures of the days that changed.
+    A refund can hand the lead to a category that had no new event, so leaders are chosen again from the
+    stored figures of the days that changed.
     """
     kpis = KPI_CATEGORY.compute(kpi_events(messages, "categoria"), windowing)
     leaders = runner.table("categoria_lider", by_day(WINDOW)).create_if_missing(kpis)
@@ -135,14 +152,18 @@ def maintain_leading_categories(messages: DataFrame, runner: StreamRunner, windo
     def choose_again(candidates: Table, days: list[str]) -> None:
         leaders.replace_partitions(leading_categories(candidates.read(days)))
 
-    live = runner.upsert("categoria_lider_candidatas", kpis, [WINDOW, "categoria"], by_day(WINDOW), choose_again)
+    live = runner.upsert(
+        "categoria_lider_candidatas", kpis, [WINDOW, "categoria"], by_day(WINDOW), choose_again
+    )
     return LiveTable(live.query, leaders)
 
 
 @job
 def stream_top_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the best-selling category of every sliding window."""
-    return maintain_leading_categories(TOPIC_MESSAGES.stream(spark, data_dir), StreamRunner.once(spark, out_dir)).result()
+    return maintain_leading_categories(
+        TOPIC_MESSAGES.stream(spark, data_dir), StreamRunner.once(spark, out_dir)
+    ).result()
 
 
 def maintain_latest_windows(
@@ -158,7 +179,9 @@ def maintain_latest_windows(
 
     def refresh(changed: DataFrame, _: int) -> None:
         # Changed rows have no place yet, and nulls sort first, so they displace their own stale copies.
-        current = keep_first(board.read().unionByName(changed, allowMissingColumns=True), [WINDOW], ["puesto"])
+        current = keep_first(
+            board.read().unionByName(changed, allowMissingColumns=True), [WINDOW], ["puesto"]
+        )
         board.rewrite(leaderboard(current.drop("puesto"), [F.desc(WINDOW)], count, "puesto"))
 
     return LiveTable(runner.each_batch("ultimas_ventanas", kpis, refresh), board)
@@ -167,11 +190,15 @@ def maintain_latest_windows(
 @job
 def stream_latest_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a board of the five most recent sliding windows, whether complete or not."""
-    return maintain_latest_windows(TOPIC_MESSAGES.stream(spark, data_dir), StreamRunner.once(spark, out_dir)).result()
+    return maintain_latest_windows(
+        TOPIC_MESSAGES.stream(spark, data_dir), StreamRunner.once(spark, out_dir)
+    ).result()
 
 
-def maintain_category_dashboard(sendings: DataFrame, runner: StreamRunner, windowing: Windowing = SLIDING) -> LiveTable:
-    """Start keeping category KPIs that also tell in how many hours of arrival, and last in which, they changed."""
+def maintain_category_dashboard(
+    sendings: DataFrame, runner: StreamRunner, windowing: Windowing = SLIDING
+) -> LiveTable:
+    """Start keeping category KPIs, with the number of hours of arrival that changed them and the last one."""
     arrivals = sendings.withColumn("entrega", period_start("recibido_ts", timedelta(hours=1)))
     revisions = [
         F.size(F.collect_set("entrega")).cast("long").alias("revisiones"),

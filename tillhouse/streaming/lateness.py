@@ -20,7 +20,9 @@ log = logging.getLogger(__name__)
 CLOSING = Windowing(lateness=LATENESS_LIMIT)
 
 
-def remove_retries(events: DataFrame, runner: StreamRunner, lateness: timedelta = LATENESS_LIMIT) -> LiveTable:
+def remove_retries(
+    events: DataFrame, runner: StreamRunner, lateness: timedelta = LATENESS_LIMIT
+) -> LiveTable:
     """Start storing each timed event once. Only rows equal in every column are retries, since ids get reused.
 
     On a stream, ``dropDuplicates`` sends every copy to one task, which a till stuck in a retry loop would
@@ -46,7 +48,9 @@ def remove_retries(events: DataFrame, runner: StreamRunner, lateness: timedelta
 def first_of_each_id(events: DataFrame, lateness: timedelta = LATENESS_LIMIT) -> DataFrame:
     """One streaming event per transaction id within the limit, for tills that stamp each retry afresh."""
     identified = where_present(events, "evento_ts", "id_transaccion")
-    return identified.withWatermark("evento_ts", interval(lateness)).dropDuplicatesWithinWatermark(["id_transaccion"])
+    return identified.withWatermark("evento_ts", interval(lateness)).dropDuplicatesWithinWatermark(
+        ["id_transaccion"]
+    )
 
 
 @job
@@ -57,16 +61,22 @@ def stream_dedup_events(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def record_closed_windows(
-    name: str, events: DataFrame, runner: StreamRunner, keys: tuple[str, ...] = (), windowing: Windowing = CLOSING
+    name: str,
+    events: DataFrame,
+    runner: StreamRunner,
+    keys: tuple[str, ...] = (),
+    windowing: Windowing = CLOSING,
 ) -> LiveTable:
-    """Start adding each window's transactions and revenue to a table once, when the watermark passes its end."""
+    """Start adding each window's transactions and revenue to a table, once the watermark passes its end."""
     kpis = window_kpis(events, keys, windowing)
-    return runner.append(name, kpis.select("ventana_inicio", "ventana_fin", *keys, "transacciones", "ingresos_gtq"))
+    return runner.append(
+        name, kpis.select("ventana_inicio", "ventana_fin", *keys, "transacciones", "ingresos_gtq")
+    )
 
 
 @job
 def stream_closed_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Record each country's sliding-window KPIs when they are final; windows that are still open give no row."""
+    """Record each country's sliding-window KPIs when they are final; open windows give no row yet."""
     events, runner = TILL_EVENTS.stream(spark, data_dir), StreamRunner.once(spark, out_dir)
     return record_closed_windows("ventanas_cerradas_pais", events, runner, ("pais",)).result()
 

@@ -1,4 +1,4 @@
-"""Streams that feed the lakehouse: landing files into bronze, events into silver, corrections into a table."""
+"""Streams that feed the lakehouse: landing files into bronze, events into silver, and corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from tillhouse.streaming.runner import LiveTable, StreamRunner, batch_tag
 
 
 def ingest_landing_folder(folder: str, runner: StreamRunner, run: int) -> LiveTable:
-    """Start loading each CSV file that lands in a folder into bronze once, tagged with its path and the run."""
+    """Start loading each CSV file that lands in a folder into bronze once, tagged with its path and run."""
     text = with_origin(runner.warehouse.spark.readStream.text(folder, recursiveFileLookup=True))
     columns = ", ".join(f"{name} string" for name in (*SALE_COLUMNS, "archivo"))
     bronze = runner.warehouse.table("bronze/ventas_entrantes", ["lote"])
@@ -32,7 +32,7 @@ def ingest_landing_folder(folder: str, runner: StreamRunner, run: int) -> LiveTa
 
 
 def ingest_summary(bronze: DataFrame) -> DataFrame:
-    """Per file of ``ingest_landing_folder``: the run that loaded it, its rows and its distinct ids as text."""
+    """Per file of ``ingest_landing_folder``: the run that loaded it, its rows and its distinct ids."""
     return bronze.groupBy("archivo", "ejecucion").agg(
         F.count("*").alias("filas"), F.count_distinct("id_transaccion").alias("ids_distintos")
     )
@@ -41,7 +41,9 @@ def ingest_summary(bronze: DataFrame) -> DataFrame:
 def events_as_sales(sendings: DataFrame) -> DataFrame:
     """The first sending of each id as a silver row, dated in UTC and with its total recomputed."""
     first = keep_first(sendings, ["id_transaccion"], ["recibido_ts", "id_envio"])
-    return with_total_and_calendar(tidy_text(first).withColumn("fecha_compra", utc_date("evento_ts")).select(*SALE_COLUMNS))
+    return with_total_and_calendar(
+        tidy_text(first).withColumn("fecha_compra", utc_date("evento_ts")).select(*SALE_COLUMNS)
+    )
 
 
 def feed_silver(sendings: DataFrame, runner: StreamRunner) -> LiveTable:
@@ -70,12 +72,16 @@ def stream_to_silver(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def latest_corrections(changes: DataFrame) -> DataFrame:
     """The winning change of each sale. Voids stay as rows, so that an older change cannot undo them."""
-    return winning_changes(changes).select("id_transaccion", "id_cambio", "cambio_ts", "anulada", *restated_values())
+    return winning_changes(changes).select(
+        "id_transaccion", "id_cambio", "cambio_ts", "anulada", *restated_values()
+    )
 
 
 def track_corrections(changes: DataFrame, runner: StreamRunner) -> LiveTable:
-    """Start keeping each sale's latest correction from changes that arrive out of order and repeat themselves."""
-    table = runner.table("ultimo_cambio", by_id_range("id_transaccion")).create_if_missing(latest_corrections(changes))
+    """Start keeping each sale's latest correction from changes that arrive out of order and repeatedly."""
+    table = runner.table("ultimo_cambio", by_id_range("id_transaccion")).create_if_missing(
+        latest_corrections(changes)
+    )
 
     def take_in(batch: DataFrame, _: int) -> None:
         table.upsert(latest_corrections(batch), ["id_transaccion"], newest_by=CHANGE_ORDER)
@@ -85,7 +91,7 @@ def track_corrections(changes: DataFrame, runner: StreamRunner) -> LiveTable:
 
 @job
 def stream_apply_corrections(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Feed the table of latest corrections with the changes in their order of arrival, in several deliveries."""
+    """Feed the table of latest corrections with the changes in order of arrival, in several deliveries."""
     changes, runner = CHANGES.read(spark, data_dir), StreamRunner.once(spark)
     first, last = changes.agg(F.min("id_cambio"), F.max("id_cambio")).first()
     ranges = F.width_bucket("id_cambio", F.lit(first or 0), F.lit(last or 0) + 1.0, deliveries)

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, BooleanType, StructType
@@ -21,14 +21,22 @@ from tillhouse.streaming.runner import StreamRunner
 
 log = logging.getLogger(__name__)
 
-_WRITE_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_WRITE_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def encode_events(sendings: DataFrame) -> DataFrame:
     """Each sending's event as a one-line UTF-8 JSON ``valor`` that has every key, nulls included."""
-    event = F.struct(*(F.col("evento_ts" if key == "timestamp" else key).alias(key) for key in EVENT_JSON.names))
-    return sendings.select("id_envio", "recibido_ts", F.to_json(event, _WRITE_OPTIONS).cast("binary").alias("valor"))
+    event = F.struct(
+        *(F.col("evento_ts" if key == "timestamp" else key).alias(key) for key in EVENT_JSON.names)
+    )
+    return sendings.select(
+        "id_envio", "recibido_ts", F.to_json(event, _WRITE_OPTIONS).cast("binary").alias("valor")
+    )
 
 
 def publish(sendings: DataFrame, topic: Topic) -> int:
@@ -45,7 +53,7 @@ def relay(sendings: DataFrame, topic: Topic, runner: StreamRunner) -> StreamingQ
 
 
 def _decode(messages: DataFrame, fields: Collection[str]) -> DataFrame:
-    """Add ``evento_ts`` and the struct ``evento``, which is null unless ``valor`` is one complete JSON object.
+    """Add ``evento_ts`` and the struct ``evento``, which is null unless ``valor`` is one whole JSON object.
 
     ``from_json`` alone gives the same answer for ``{}`` as for rubbish, and ignores whatever follows an
     object. Parsing the value inside an envelope tells these apart in the same pass: the envelope closes
@@ -151,4 +159,6 @@ def stream_start_at_latest(
     runner = StreamRunner.once(spark, out_dir)
     topic = FolderTopic(TOPIC_MESSAGES.path(data_dir))
     messages = topic.subscribe(runner.warehouse, start or halfway_stamp(topic.read(spark)))
-    return runner.upsert("consumo", consumption_by_partition(messages), ["particion"], by_id_range("particion")).result()
+    return runner.upsert(
+        "consumo", consumption_by_partition(messages), ["particion"], by_id_range("particion")
+    ).result()

@@ -64,7 +64,7 @@ class StreamRunner:
         partition_by: Partitioning,
         then: Callable[[Table, list[str]], None] | None = None,
     ) -> LiveTable:
-        """Keep the table ``name`` equal to a streaming aggregate, writing only where a micro-batch changes it.
+        """Keep the table ``name`` equal to a streaming aggregate, writing only where a trigger changes it.
 
         ``then`` receives the table and the partitions that changed, to refresh whatever is derived from them.
         """
@@ -77,7 +77,9 @@ class StreamRunner:
 
         return LiveTable(self.each_batch(name, totals, take_in), table)
 
-    def each_batch(self, name: str, rows: DataFrame, take_in: Callable[[DataFrame, int], object]) -> StreamingQuery:
+    def each_batch(
+        self, name: str, rows: DataFrame, take_in: Callable[[DataFrame, int], object]
+    ) -> StreamingQuery:
         """Hand the new or changed rows of each micro-batch, and its number, to a function.
 
         After a failure the same batch is handed over again, so the function must be idempotent.
@@ -127,4 +129,6 @@ def dropped_as_late(query: StreamingQuery) -> int:
 
     An aggregation merges events before it judges them, so there the unit is one task's update of one window.
     """
-    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    return sum(
+        state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators
+    )

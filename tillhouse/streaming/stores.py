@@ -18,7 +18,7 @@ _MINUTE = timedelta(minutes=1)
 
 
 def store_minutes(events: DataFrame, stores: DataFrame, lateness: timedelta | None = None) -> DataFrame:
-    """KPIs per clock minute and store code. Country and name come from the store list, never from the event."""
+    """KPIs per clock minute and store code. Country and name come from the store list, not the event."""
     labelled = (
         events.drop("pais")
         .withColumn("sucursal", F.trim("sucursal"))
@@ -40,7 +40,9 @@ def stream_store_minute_revenue(spark: SparkSession, data_dir: str, out_dir: str
 
 def revenue_spikes(minutes: DataFrame, history: int = 10, factor: int = 2) -> DataFrame:
     """Minutes in which a country took over ``factor`` times its mean of the ``history`` minutes before."""
-    preceding = Window.partitionBy("pais").orderBy(period_number("minuto", _MINUTE)).rangeBetween(-history, -1)
+    preceding = (
+        Window.partitionBy("pais").orderBy(period_number("minuto", _MINUTE)).rangeBetween(-history, -1)
+    )
     return (
         minutes.withColumn("previos", F.sum("centavos").over(preceding))
         .where((F.col("previos") > 0) & (F.col("centavos") * history > F.col("previos") * factor))
@@ -53,13 +55,17 @@ def revenue_spikes(minutes: DataFrame, history: int = 10, factor: int = 2) -> Da
     )
 
 
-def watch_spikes(events: DataFrame, stores: DataFrame, runner: StreamRunner, lateness: timedelta | None = None) -> LiveTable:
+def watch_spikes(
+    events: DataFrame, stores: DataFrame, runner: StreamRunner, lateness: timedelta | None = None
+) -> LiveTable:
     """Start keeping spike alerts.
 
     The stream keeps revenue per country and minute. Alerts are derived anew from that small table after each
     trigger, because a late event can undo one as well as cause one.
     """
-    located = events.select("evento_ts", "total_gtq", F.trim("sucursal").alias("codigo")).join(stores, "codigo")
+    located = events.select("evento_ts", "total_gtq", F.trim("sucursal").alias("codigo")).join(
+        stores, "codigo"
+    )
     minutes = (
         Windowing.tumbling(_MINUTE, lateness)
         .aggregate(located, ["pais"], F.sum(cents("total_gtq")).alias("centavos"))
@@ -70,14 +76,18 @@ def watch_spikes(events: DataFrame, stores: DataFrame, runner: StreamRunner, lat
     def review(stored: Table, _: list[str]) -> None:
         alerts.rewrite(revenue_spikes(stored.read()))
 
-    return LiveTable(runner.upsert("minutos_por_pais", minutes, ["pais", "minuto"], by_day("minuto"), review).query, alerts)
+    return LiveTable(
+        runner.upsert("minutos_por_pais", minutes, ["pais", "minuto"], by_day("minuto"), review).query, alerts
+    )
 
 
 @job
 def stream_revenue_spike_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alert when a country's revenue in one minute is more than twice its average of the last ten."""
     runner = StreamRunner.once(spark, out_dir)
-    return watch_spikes(TILL_EVENTS.stream(spark, data_dir), STORE_LIST.read(spark, data_dir), runner).result()
+    return watch_spikes(
+        TILL_EVENTS.stream(spark, data_dir), STORE_LIST.read(spark, data_dir), runner
+    ).result()
 
 
 def watch_silences(
@@ -85,9 +95,9 @@ def watch_silences(
 ) -> LiveTable:
     """Start keeping the periods longer than ``limit`` in which nothing arrived from a listed store.
 
-    The clock is the latest arrival from any store, and micro-batches must come in order of arrival. All listed
-    stores are reviewed at each trigger, so one that never sends again, or never sent, is reported too. Such an
-    alert is ``en_curso``; it grows with the clock until the store's next sending closes it.
+    The clock is the latest arrival from any store, and micro-batches must come in order of arrival. All
+    listed stores are reviewed at each trigger, so one that never sends again, or never sent, is reported too.
+    Such an alert is ``en_curso``; it grows with the clock until the store's next sending closes it.
     """
     code, instant = F.col("sucursal").alias("codigo"), F.col("recibido_ts")
     last_heard = runner.table("ultima_senal", in_one_piece())
@@ -123,11 +133,15 @@ def watch_silences(
         alerts.upsert(pauses.where(micros_between("desde", "hasta") > micros(limit)), ["codigo", "desde"])
         last_heard.rewrite(timeline.groupBy("codigo").agg(F.max("ultima").alias("ultima")))
 
-    return LiveTable(runner.each_batch("alertas_silencio", sendings.select("sucursal", "recibido_ts"), review), alerts)
+    return LiveTable(
+        runner.each_batch("alertas_silencio", sendings.select("sucursal", "recibido_ts"), review), alerts
+    )
 
 
 @job
 def stream_store_silence_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alert when nothing has been received from a listed store for more than fifteen minutes."""
     runner = StreamRunner.once(spark, out_dir)
-    return watch_silences(TILL_EVENTS.stream(spark, data_dir), STORE_LIST.read(spark, data_dir), runner).result()
+    return watch_silences(
+        TILL_EVENTS.stream(spark, data_dir), STORE_LIST.read(spark, data_dir), runner
+    ).result()

@@ -40,7 +40,9 @@ class Windowing:
         return (
             timed.groupBy(window, *keys)
             .agg(*measures)
-            .select(F.col("window.start").alias("ventana_inicio"), F.col("window.end").alias("ventana_fin"), "*")
+            .select(
+                F.col("window.start").alias("ventana_inicio"), F.col("window.end").alias("ventana_fin"), "*"
+            )
             .drop("window")
         )
 
@@ -51,7 +53,7 @@ SLIDING = Windowing()
 def window_kpis(
     events: DataFrame, keys: Sequence[str] = (), windowing: Windowing = SLIDING, extra: Sequence[Column] = ()
 ) -> DataFrame:
-    """Transactions, revenue, mean ticket and units per window and group, with totals as the tills report them.
+    """Transactions, revenue, mean ticket and units per window and group, from the tills' own totals.
 
     Sliding windows overlap, so their figures must not be added up across windows.
     """
