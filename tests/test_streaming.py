@@ -1,6 +1,8 @@
 """What only shows over several micro-batches: restarts, replays, lateness and supervision."""
 
 import json
+import os
+import signal
 from datetime import timedelta
 from pathlib import Path
 
@@ -223,16 +225,30 @@ def test_continuous_queries_stand_or_fall_together(spark, tables, warehouse):
     assert not spark.streams.active
 
 
-def test_an_interrupt_shuts_the_monitor_down_cleanly(spark, tables, warehouse, monkeypatch, capsys):
-    def interrupt(_):
-        raise KeyboardInterrupt
+def test_an_interrupt_shuts_the_monitor_down_after_the_current_trigger(spark, tables, warehouse, capsys):
+    def interrupt_and_show() -> None:
+        os.kill(os.getpid(), signal.SIGINT)
+        consumer.show()
 
-    consumer = KpiConsumer(StreamRunner(warehouse, timedelta(milliseconds=100)))
-    query = consumer.start(TOPIC_MESSAGES.stream(spark, tables["awkward"]), consumer.show)
-    query.processAllAvailable()
-    monkeypatch.setattr(query, "awaitTermination", interrupt)
+    consumer, handler = KpiConsumer(StreamRunner(warehouse, timedelta(seconds=10))), signal.getsignal(
+        signal.SIGINT
+    )
+    query = consumer.start(TOPIC_MESSAGES.stream(spark, tables["awkward"]), interrupt_and_show)
     consumer.runner.supervise([query])
     assert not query.isActive and query.exception() is None
+    assert (warehouse.root / "checkpoints/consumidor/commits/0").exists()
+    assert signal.getsignal(signal.SIGINT) is handler
     printed = capsys.readouterr().out
     assert all(name in printed for name in ("KPI_Global", "KPI_Pais", "KPI_Categoria"))
     assert sum("|2025-" in line for line in printed.splitlines()) == 25
+
+
+def test_an_untuned_local_session_gets_one_state_store_per_core(spark, tables, runner):
+    width = "spark.sql.shuffle.partitions"
+    with settings(spark, {width: "200"}):
+        spark.conf.unset(width)
+        live = KPI_GLOBAL.maintain(TOPIC_MESSAGES.stream(spark, tables["awkward"]), runner)
+        live.result()
+        assert spark.conf.get(width, None) is None
+    (state,) = live.query.lastProgress.stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism

@@ -38,3 +38,8 @@ def build_session(name: str = "tillhouse", settings: Mapping[str, str] | None =
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")

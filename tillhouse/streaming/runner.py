@@ -1,8 +1,12 @@
 """Starting named, checkpointed streaming queries into tables or the console, and supervising them."""
 
 import logging
+import signal
+import threading
+import time
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -11,12 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.clock import interval
+from tillhouse.session import is_local
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import Partitioning, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 REFRESH_INTERVAL = timedelta(seconds=10)
+_GRACE_SECONDS = 30
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -97,16 +104,17 @@ class StreamRunner:
         return self._start(name, writer)
 
     def supervise(self, queries: Sequence[StreamingQuery]) -> None:
-        """Wait for queries, raise the first failure, and stop them all on the way out, also after Ctrl-C.
+        """Wait for queries, raise the first failure, and stop them all on the way out.
 
-        Continuous queries stand or fall together, so the end of any one ends the wait.
+        Continuous queries stand or fall together, so the end of any one ends the wait. So does Ctrl-C or
+        SIGTERM, after which a trigger that is under way gets some time to finish.
         """
-        finished = any if self.every else all
         try:
-            while not finished([query.awaitTermination(1) for query in queries]):
-                continue
-        except KeyboardInterrupt:
-            log.info("interrupted; stopping %d queries", len(queries))
+            if self.every:
+                _await_end_or_shutdown(queries)
+            else:
+                for query in queries:
+                    query.awaitTermination()
         finally:
             for query in queries:
                 query.stop()
@@ -116,7 +124,49 @@ class StreamRunner:
         checkpoint = (self.warehouse.root / "checkpoints" / name).path
         # Names are unique within a session, which may run the same job for several warehouses.
         named = writer.queryName(f"{name}_{zlib.crc32(checkpoint.encode()):08x}")
-        return named.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        with _state_sized_for_one_machine(self.warehouse.spark):
+            return named.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def _await_end_or_shutdown(queries: Sequence[StreamingQuery]) -> None:
+    with _shutdown_request() as requested:
+        while not requested.is_set():
+            if any(query.awaitTermination(1) for query in queries):
+                return
+        log.info("asked to shut down; finishing the current trigger")
+        deadline = time.monotonic() + _GRACE_SECONDS
+        while time.monotonic() < deadline and any(query.status["isTriggerActive"] for query in queries):
+            time.sleep(0.05)
+
+
+@contextmanager
+def _shutdown_request() -> Iterator[threading.Event]:
+    """An event that SIGINT and SIGTERM set. PySpark's own handler would cancel the jobs in mid-write."""
+    requested = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM) if threading.current_thread() is threading.main_thread() else ()
+    earlier = {number: signal.signal(number, lambda *_: requested.set()) for number in signals}
+    try:
+        yield requested
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)
+
+
+@contextmanager
+def _state_sized_for_one_machine(spark: SparkSession) -> Iterator[None]:
+    """Give a query started in the block one state store per core, on a local session that names no number.
+
+    Adaptive execution cannot merge state partitions, and committing Spark's default of 200 takes one machine
+    longer than a refresh interval.
+    """
+    if not is_local(spark) or spark.conf.get(_SHUFFLE_WIDTH, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_WIDTH, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_WIDTH)
 
 
 def batch_tag(number: int) -> Column:
