@@ -173,9 +173,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     for dataset in DATASETS:
         path = Path(dataset.path(data_dir))
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(
-                dataset.name
-            )
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(dataset.name)
     return connection
 
 

@@ -40,9 +40,8 @@ def archive(spark, tables) -> pd.DataFrame:
 def test_odd_and_empty_tables_give_finite_results(spark, tables, model_job):
     assert model_job(spark, tables["empty"]).count() == 0
     rows = records(model_job(spark, tables["awkward"]).drop("total_gtq"))
-    assert rows and np.isfinite(pd.DataFrame(rows).filter(regex="^(?!id_)").select_dtypes("number")).all(
-        axis=None
-    )
+    figures = pd.DataFrame(rows).filter(regex="^(?!id_)").select_dtypes("number")
+    assert rows and np.isfinite(figures).all(axis=None)
 
 
 def test_segments_explain_the_spread_of_profiles(spark, tables, archive):

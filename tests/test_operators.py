@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import edit_distance, frame, records, settings, tuples
 from tillhouse.operators.cooccurrence import shared_counts
+from tillhouse.operators.frames import salted_lookup
 from tillhouse.operators.fuzzy import nearest_names
 from tillhouse.operators.gaps import missing_runs
 from tillhouse.operators.graphs import connected_components, pagerank
@@ -27,6 +28,14 @@ def test_keep_first_picks_the_least_row_with_nulls_first(spark):
     assert tuples(kept) == [(None, "x", 1), (1, "a", 2), (2, None, 5)]
 
 
+def test_salted_lookup_is_a_left_join(spark):
+    rows = frame(spark, "n long, key long", [(n, [1, 1, None, n][n % 4]) for n in range(200)])
+    table = frame(
+        spark, "key long, label string", [(1, "hot"), (7, "rare"), (999, "unused"), (None, "never")]
+    )
+    assert tuples(salted_lookup(rows, table, "key", spread_by="n")) == tuples(rows.join(table, "key", "left"))
+
+
 def test_ordered_groups_carry_results_across_the_slices_of_a_hot_group(spark):
     random = Random(1)
     rows = [
@@ -75,7 +84,12 @@ def test_exact_percentiles_equal_a_full_sort(spark, sort_limit):
 
 def test_missing_runs_across_word_and_block_edges(spark):
     random = Random(3)
-    edges = [sign * 2**bits + step for sign in (-1, 1) for bits in (6, 22, 42, 62) for step in (-2, -1, 0, 3)]
+    edges = [
+        sign * 2**bits + step
+        for sign in (-1, 1)
+        for bits in (6, 16, 22, 32, 42, 48, 62)
+        for step in (-2, -1, 0, 3)
+    ]
     values = [*edges, LONG_MIN, LONG_MAX, *range(129, 320), *random.choices(range(-400, 2000), k=1500)]
     found = missing_runs(frame(spark, "v long", [(value,) for value in [*values, None]]), "v")
     assert tuples(found) == [(a + 1, b - 1) for a, b in pairwise(sorted(set(values))) if b - a > 1]

@@ -216,9 +216,8 @@ def test_the_failure_of_one_output_ends_the_consumer(spark, tables, warehouse):
 
 
 def test_continuous_queries_stand_or_fall_together(spark, tables, warehouse):
-    runner, events = StreamRunner(warehouse, timedelta(seconds=10)), TILL_EVENTS.stream(
-        spark, tables["awkward"]
-    )
+    runner = StreamRunner(warehouse, timedelta(seconds=10))
+    events = TILL_EVENTS.stream(spark, tables["awkward"])
     broken = events.where(F.assert_true(F.col("id_envio") < 0).isNull())
     with pytest.raises(StreamingQueryException):
         runner.supervise([runner.append("sana", events).query, runner.append("rota", broken).query])
@@ -230,9 +229,8 @@ def test_an_interrupt_shuts_the_monitor_down_after_the_current_trigger(spark, ta
         os.kill(os.getpid(), signal.SIGINT)
         consumer.show()
 
-    consumer, handler = KpiConsumer(StreamRunner(warehouse, timedelta(seconds=10))), signal.getsignal(
-        signal.SIGINT
-    )
+    consumer = KpiConsumer(StreamRunner(warehouse, timedelta(seconds=10)))
+    handler = signal.getsignal(signal.SIGINT)
     query = consumer.start(TOPIC_MESSAGES.stream(spark, tables["awkward"]), interrupt_and_show)
     consumer.runner.supervise([query])
     assert not query.isActive and query.exception() is None

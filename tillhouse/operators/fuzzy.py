@@ -46,6 +46,5 @@ def _signature(text: str, entry_length: Column, shift: Column, segments: int) ->
     segment = F.col("segment")
     start = F.floor(entry_length * segment / segments).cast("int")
     end = F.floor(entry_length * (segment + 1) / segments).cast("int")
-    return F.xxhash64(entry_length, segment, F.col(text).substr(start + shift + 1, end - start)).alias(
-        "signature"
-    )
+    piece = F.col(text).substr(start + shift + 1, end - start)
+    return F.xxhash64(entry_length, segment, piece).alias("signature")

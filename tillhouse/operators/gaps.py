@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import union_all
 
 _WORD_BITS = 6
-# Each level compares neighbours within blocks of 2^bits integers. After the last, four blocks remain.
-_LEVEL_BITS = (22, 42, 62)
+# Each level compares neighbours within blocks of 2^bits integers. After the last, 2^16 blocks remain.
+_LEVEL_BITS = (16, 32, 48)
 
 
 def missing_runs(rows: DataFrame, column: str) -> DataFrame:
@@ -15,7 +15,7 @@ def missing_runs(rows: DataFrame, column: str) -> DataFrame:
 
     Values are packed 64 to a bitmap before the shuffle, which also absorbs repeats. There is no global sort:
     neighbours are compared within a block, then the blocks' own ends within larger blocks, so that no window
-    holds more than about two million rows however the values are spread.
+    holds more than 65,536 rows however the values are spread.
     """
     spans, gaps = _present_runs(rows, column), []
     for level in _LEVEL_BITS:

@@ -24,6 +24,11 @@ def _entry(sign: int) -> Column:
     )
 
 
+def _uncorrected(totals: DataFrame) -> DataFrame:
+    """Set each group's current figures to its archived ones."""
+    return totals.withColumns({"ventas": F.col("ventas_antes"), "centavos": F.col("centavos_antes")})
+
+
 class QuarterlySummary:
     """Sales and revenue by quarter and category, as archived and as corrected.
 
@@ -38,13 +43,13 @@ class QuarterlySummary:
         self.ledger = warehouse.table("gold/resumen_trimestral_ajustes", by_id_range("id_transaccion"))
 
     def build(self) -> None:
-        """Store the summary of the archive. This is the only time that the archive is aggregated."""
+        """Start afresh from the summary of the archive. This is the only time that it is aggregated."""
         totals = self.archive.withColumns(quarter_columns()).groupBy(*_GROUP).agg(
             F.count("*").alias("ventas_antes"), F.sum(line_cents()).alias("centavos_antes")
         )
-        self.table.replace(
-            totals.withColumns({"ventas": F.col("ventas_antes"), "centavos": F.col("centavos_antes")})
-        )
+        if self.ledger.exists():
+            self.ledger.replace(self.ledger.read().limit(0))
+        self.table.replace(_uncorrected(totals))
 
     def refresh(self, changes: DataFrame) -> None:
         """Take in a further batch of changes. Only the changed sales are looked up in the archive."""
@@ -61,9 +66,7 @@ class QuarterlySummary:
         entries = (
             self.ledger.read().select(F.inline(F.array("baja", "alta"))).where(F.col("ventas").isNotNull())
         )
-        baseline = self.table.read().withColumns(
-            {"ventas": F.col("ventas_antes"), "centavos": F.col("centavos_antes")}
-        )
+        baseline = _uncorrected(self.table.read())
         figures = [name for name in baseline.columns if name not in _GROUP]
         self.table.replace(
             baseline.unionByName(entries, allowMissingColumns=True)

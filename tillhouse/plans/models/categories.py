@@ -11,6 +11,8 @@ from tillhouse.sources.scratch import materialize
 
 # A name's spelling outvotes one label, which may be wrong, but not two that agree.
 _SPELLING_VOTES = 1.5
+# Raising confidence to this power silences brands and sizes, which occur in many categories.
+_AGREEMENT_POWER = 3
 
 
 def _features(name: str) -> Column:
@@ -27,6 +29,7 @@ def _confidence(key: str) -> Column:
 
 
 def _elect(votes: DataFrame) -> DataFrame:
+    """Each name's category with the most votes, rounded so that the order of adding cannot break a tie."""
     tally = votes.groupBy("producto", "categoria").agg(F.sum("votos").alias("votos"))
     return keep_first(tally, ["producto"], [F.desc(F.round("votos", 9)), "categoria"]).drop("votos")
 
@@ -48,7 +51,7 @@ def predict_categories(names: DataFrame, labelled: DataFrame) -> DataFrame:
         .select("categoria", "votos", _features("producto"))
         .groupBy("rasgo", "categoria")
         .agg(F.sum("votos").alias("votos"))
-        .withColumn("votos", _confidence("rasgo") ** 3)
+        .withColumn("votos", _confidence("rasgo") ** _AGREEMENT_POWER)
     )
     by_spelling = _elect(names.select("producto", _features("producto")).join(hints, "rasgo"))
     elected = _elect(labels.unionByName(by_spelling.withColumn("votos", F.lit(_SPELLING_VOTES))))

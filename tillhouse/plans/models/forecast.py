@@ -1,7 +1,7 @@
 """A top-down forecast of daily units.
 
 The series of one country and category is too noisy to show its own rhythm. The whole chain's demand is
-forecast instead, as a recent level times calendar effects, and divided by each series' long-run share.
+forecast instead, as a recent level times calendar effects, and shared out in long-run proportions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -39,9 +39,8 @@ def _chain_forecast(history: DataFrame, today: Column, horizon: int) -> DataFram
     for kind_of_day in (F.weekday("fecha_compra"), F.dayofmonth("fecha_compra")):
         alike = Window.partitionBy("serie", kind_of_day)
         ratio = F.when(known, F.col("unidades") / F.col("esperado"))
-        effect = (F.coalesce(F.sum(ratio).over(alike), F.lit(0)) + _PRIOR_DAYS) / (
-            F.count(ratio).over(alike) + _PRIOR_DAYS
-        )
+        observed = F.coalesce(F.sum(ratio).over(alike), F.lit(0))
+        effect = (observed + _PRIOR_DAYS) / (F.count(ratio).over(alike) + _PRIOR_DAYS)
         days = days.withColumn("esperado", F.col("esperado") * effect)
 
     recent = F.when(known, _fading(_LEVEL_HALF_LIFE_DAYS))
@@ -57,22 +56,12 @@ def backtest_forecast(sales: DataFrame, horizon: int = 28) -> DataFrame:
     Both predictions use only the sales before those days.
     """
     today = last_day(sales)
-    daily = materialize(
-        with_age(
-            where_present(sales, *SERIES)
-            .groupBy(*SERIES, "fecha_compra")
-            .agg(F.sum("unidades").alias("unidades")),
-            today,
-        )
-    )
+    by_day = where_present(sales, *SERIES).groupBy(*SERIES, "fecha_compra")
+    daily = materialize(with_age(by_day.agg(F.sum("unidades").alias("unidades")), today))
     history = daily.where(F.col("edad") >= horizon)
+    recent_mean = F.sum(F.when(F.col("edad") < 2 * horizon, F.col("unidades")).otherwise(0)) / horizon
     weight = F.sum(F.col("unidades") * _fading(_SHARE_HALF_LIFE_DAYS))
-    series = history.groupBy(*SERIES).agg(
-        (F.sum(F.when(F.col("edad") < 2 * horizon, F.col("unidades")).otherwise(0)) / horizon).alias(
-            "referencia"
-        ),
-        weight.alias("peso"),
-    )
+    series = history.groupBy(*SERIES).agg(recent_mean.alias("referencia"), weight.alias("peso"))
     share = F.try_divide("peso", history.agg(weight).scalar())
     return (
         series.withColumn("edad", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.clustering import cluster_profiles, share_profile
 from tillhouse.operators.frames import where_present
+from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.models.holdout import last_day, with_age
 from tillhouse.registry import job
 from tillhouse.sources.datasets import ARCHIVE, CATALOGUE
@@ -33,21 +34,15 @@ def recommend(sales: DataFrame, catalogue: DataFrame, count: int = 5, groups: in
         )
     )
     members = cluster_profiles(customers, groups, weight=F.size("comprados"))
-    scores = materialize(_purchase_rates(members, catalogue, groups))
-    charts = materialize(
-        scores.groupBy("cluster").agg(
-            F.sort_array(F.collect_list(F.struct(-F.col("puntuacion"), "producto")))["producto"].alias(
-                "lista"
-            )
-        )
-    )
-    unbought = F.array_except(F.slice("lista", 1, F.size("comprados") + count), "comprados")
-    return (
-        members.join(charts, "cluster")
-        .select("id_cliente", "cluster", F.posexplode(F.slice(unbought, 1, count)).alias("lugar", "producto"))
-        .join(scores, ["cluster", "producto"])
-        .select("id_cliente", (F.col("lugar") + 1).alias("puesto"), "producto", "puntuacion")
+    place = F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("puntuacion"), "producto"))
+    charts = materialize(_purchase_rates(members, catalogue, groups).withColumn("lugar", place))
+    unbought = (
+        members.withColumn("lugar", F.explode(F.sequence(F.lit(1), F.size("comprados") + count)))
+        .join(charts, ["cluster", "lugar"])
+        .where(~F.array_contains("comprados", F.col("producto")))
     )
+    offers = top_per_group(unbought, ["id_cliente"], ["lugar"], count, "puesto")
+    return offers.select("id_cliente", "puesto", "producto", "puntuacion")
 
 
 def _purchase_rates(members: DataFrame, catalogue: DataFrame, groups: int) -> DataFrame:

@@ -25,9 +25,7 @@ def audit_fields(messages: DataFrame) -> DataFrame:
     ``estado`` is ``unknown_key``, ``wrong_type`` or ``expected``; a JSON null is expected under any known
     key.
     """
-    entries = F.explode(F.from_json(F.col("valor").cast("string"), "map<string, variant>")).alias(
-        "clave", "dato"
-    )
+    fields = F.from_json(F.col("valor").cast("string"), "map<string, variant>")
     spark_type = F.substring_index(F.substring_index(F.schema_of_variant("dato"), "<", 1), "(", 1)
     accepted = [
         f"{field.name}:{kind}" for field in EVENT_JSON for kind in (*_ACCEPTED_KINDS[field.dataType], "null")
@@ -39,7 +37,7 @@ def audit_fields(messages: DataFrame) -> DataFrame:
     )
     return (
         json_objects(messages)
-        .select("kafka_ts", entries)
+        .select("kafka_ts", F.explode(fields).alias("clave", "dato"))
         .withColumn("tipo", F.lower(spark_type))
         .replace(_KINDS, subset="tipo")
         .groupBy("clave", "tipo")

@@ -1,6 +1,6 @@
 """Quick answers to questions whose exact form would shuffle every customer or every amount."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import quarter_columns
@@ -52,13 +52,12 @@ def daily_sketches(sales: DataFrame) -> DataFrame:
 def trailing_reach(sketches: DataFrame, periods: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
     """Distinct customers over the calendar days that end on each day, from ``daily_sketches`` alone."""
     by_day = Window.partitionBy("pais").orderBy(F.unix_date("fecha"))
-    reach = [
-        F.hll_sketch_estimate(F.hll_union_agg("boceto").over(by_day.rangeBetween(1 - days, 0))).alias(
-            f"clientes_{days}d"
-        )
-        for days in periods
-    ]
-    return sketches.select("pais", "fecha", "transacciones", *reach)
+
+    def reach(days: int) -> Column:
+        merged = F.hll_union_agg("boceto").over(by_day.rangeBetween(1 - days, 0))
+        return F.hll_sketch_estimate(merged).alias(f"clientes_{days}d")
+
+    return sketches.select("pais", "fecha", "transacciones", *map(reach, periods))
 
 
 @job

@@ -144,15 +144,14 @@ def payment_mix(sales: DataFrame) -> DataFrame:
     """Each payment method's share of its country and channel, and each channel's share of its country."""
     country = F.sum("centavos").over(Window.partitionBy("pais"))
     channel = F.sum("centavos").over(Window.partitionBy("pais", "canal_venta"))
+    mean_ticket = rounded_mean(F.col("centavos").cast("decimal(19,0)") / 100, F.col("transacciones"))
     return totals_by(sales, "pais", "canal_venta", "metodo_pago").select(
         "pais",
         "canal_venta",
         "metodo_pago",
         "transacciones",
         revenue(),
-        rounded_mean(F.col("centavos").cast("decimal(19,0)") / 100, F.col("transacciones")).alias(
-            "ticket_promedio_gtq"
-        ),
+        mean_ticket.alias("ticket_promedio_gtq"),
         (F.col("centavos") / channel).alias("cuota_pago"),
         (channel / country).alias("cuota_canal"),
     )

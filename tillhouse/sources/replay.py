@@ -22,9 +22,8 @@ class Replay:
     def __init__(self, rows: DataFrame, delivery_number: Column) -> None:
         home = scratch_folder(rows.sparkSession)
         self._waiting, self._arrived = home / "waiting", (home / "arrived").create()
-        rows.withColumn(_DELIVERY, delivery_number.cast("long")).write.partitionBy(_DELIVERY).parquet(
-            self._waiting.path
-        )
+        numbered = rows.withColumn(_DELIVERY, delivery_number.cast("long"))
+        numbered.write.partitionBy(_DELIVERY).parquet(self._waiting.path)
         reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._arrived.path)
 

@@ -68,9 +68,8 @@ class KafkaTopic:
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
         """The connector's records under this library's column names."""
-        return records.select(F.col("partition").cast("long"), "offset", "timestamp", "value").toDF(
-            *schemas.MESSAGES.names
-        )
+        columns = records.select(F.col("partition").cast("long"), "offset", "timestamp", "value")
+        return columns.toDF(*schemas.MESSAGES.names)
 
 
 @dataclass(frozen=True)

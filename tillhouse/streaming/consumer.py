@@ -44,9 +44,8 @@ class KpiConsumer:
     def start(self, messages: DataFrame, on_refresh: Callable[[], None] | None = None) -> StreamingQuery:
         """Start consuming. ``on_refresh`` is called after each trigger, once all three tables are current."""
         groupings = F.inline(F.array(*(F.struct(*_stacked_columns(view)) for view in KPI_VIEWS)))
-        events = kpi_events(messages, *(key for view in KPI_VIEWS for key in view.keys)).select(
-            "*", groupings
-        )
+        keys = [key for view in KPI_VIEWS for key in view.keys]
+        events = kpi_events(messages, *keys).select("*", groupings)
         stacked = window_kpis(events, ["kpi", "grupo"], self.windowing)
 
         def rows_of(view: KpiView, rows: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import evaluate_once, where_present
+from tillhouse.operators.frames import salted_lookup, where_present
 from tillhouse.registry import job
 from tillhouse.sources.datasets import ARCHIVE, STORE_LIST, TILL_EVENTS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table, Warehouse
-from tillhouse.streaming.runner import StreamRunner
+from tillhouse.streaming.runner import LiveTable, StreamRunner, batch_tag
 
 # Each measured column, and the least spread of its logarithm that is believed for any product.
 _MEASURES = {"precio": ("precio_unitario_gtq", 0.05), "unidades": ("unidades", 0.5)}
@@ -81,38 +81,23 @@ class SaleNorms:
         )
 
     def score(self, sendings: DataFrame, stores: DataFrame) -> DataFrame:
-        """Each stored or streaming sending with its surprise on every count, their sum and the main reason.
+        """Each sending with its surprise on every count, their sum and the main reason.
 
         Surprises are negative log-likelihood ratios, so they add up; 0 is entirely ordinary. The store list
         translates the codes that tills send into the names that the archive uses.
         """
-        known = (
+        located = (
             sendings.withColumn("codigo", F.trim("sucursal"))
             .drop("pais", "sucursal")
             .join(stores.withColumnRenamed("nombre", "sucursal"), "codigo", "left")
-            .select("*", _product_key())
-            .transform(evaluate_once, {f"habito_{kind}": habit for kind, habit in _habits().items()})
-            .join(self.products.read(), "articulo", "left")
-            .join(self.customers.read(), "id_cliente", "left")
         )
-        surprises = (
-            {
-                "producto": F.when(
-                    F.col("cuartiles_precio").isNull() & F.col("producto").isNotNull(), _NEVER_SOLD
-                )
-            }
-            | {name: _off_the_norm(name) for name in _MEASURES}
-            | {kind: _out_of_habit(F.col(f"habito_{kind}")) for kind in _habits()}
-        )
-        parts = {f"rareza_{name}": F.greatest(surprise, F.lit(0.0)) for name, surprise in surprises.items()}
-        total = sum(map(F.col, parts))
-        greatest = F.greatest(
-            *(
-                F.struct(F.col(f"rareza_{name}").alias("rareza"), F.lit(name).alias("motivo"))
-                for name in surprises
-            )
-        )
-        return known.withColumns(parts).select(
+        parts = {kind: f"rareza_{kind}" for kind in ("producto", *_MEASURES, *_habits())}
+        judged = self._against_product(self._against_customer(located)).fillna(0.0, list(parts.values()))
+        total = sum(map(F.col, parts.values()))
+        reasons = [
+            F.struct(F.col(part).alias("rareza"), F.lit(kind).alias("motivo")) for kind, part in parts.items()
+        ]
+        return judged.select(
             "id_envio",
             "id_transaccion",
             "id_cliente",
@@ -120,10 +105,48 @@ class SaleNorms:
             "producto",
             "total_gtq",
             total.alias("puntuacion"),
-            F.when(total > 0, greatest["motivo"]).alias("motivo"),
-            *parts,
+            F.when(total > 0, F.greatest(*reasons)["motivo"]).alias("motivo"),
+            *parts.values(),
         )
 
+    def _against_customer(self, sales: DataFrame) -> DataFrame:
+        """Add the surprise of store, channel and payment, worked out once per customer and combination."""
+        choices = F.struct("id_cliente", *(habit.alias(kind) for kind, habit in _habits().items()))
+        visits = sales.withColumn("visita", choices)
+        surprises = (
+            visits.select("id_cliente", "visita")
+            .distinct()
+            .join(self.customers.read(), "id_cliente")
+            .select(
+                "visita",
+                *(_out_of_habit(F.col("visita")[kind]).alias(f"rareza_{kind}") for kind in _habits()),
+            )
+        )
+        return salted_lookup(visits, surprises, "visita", spread_by="id_envio")
+
+    def _against_product(self, sales: DataFrame) -> DataFrame:
+        """Add the surprise of the product itself, its price and its quantity."""
+        never_sold = F.col("cuartiles_precio").isNull() & F.col("producto").isNotNull()
+        return (
+            sales.select("*", _product_key())
+            .join(self.products.read(), "articulo", "left")
+            .withColumn("rareza_producto", F.when(never_sold, _NEVER_SOLD))
+            .withColumns({f"rareza_{name}": _off_the_norm(name) for name in _MEASURES})
+        )
+
+    def watch(self, sendings: DataFrame, stores: DataFrame, runner: StreamRunner) -> LiveTable:
+        """Start scoring a stream. Each micro-batch uses the norms that are stored at that moment."""
+        scores = runner.table("ventas_inusuales", ["lote"])
+
+        def scored(batch: DataFrame, number: int) -> DataFrame:
+            return self.score(batch, stores).select("*", batch_tag(number))
+
+        def store(batch: DataFrame, number: int) -> None:
+            scores.replace_partitions(scored(batch, number))
+
+        scores.create_if_missing(scored(sendings, 0))
+        return LiveTable(runner.each_batch("ventas_inusuales", sendings, store), scores)
+
 
 def _off_the_norm(name: str) -> Column:
     """Surprise of a price or quantity under a heavy-tailed (Student's t, 4 degrees) law for its logarithm."""
@@ -134,9 +157,10 @@ def _off_the_norm(name: str) -> Column:
 
 
 def _out_of_habit(habit: Column) -> Column:
-    """How much less likely a choice is for this customer than for the average; null for a new customer."""
+    """How much less likely a choice is for this customer than for the average; 0 if it is more likely."""
     shown = F.coalesce(F.try_element_at("habitos", habit), F.lit(0.0))
-    return F.when(habit.isNotNull(), F.log((F.col("compras") + _PRIOR_SALES) / (shown + _PRIOR_SALES)))
+    odds = (F.col("compras") + _PRIOR_SALES) / (shown + _PRIOR_SALES)
+    return F.when(habit.isNotNull(), F.log(F.greatest(odds, F.lit(1.0))))
 
 
 @job
@@ -145,5 +169,5 @@ def unusual_sale_scores(spark: SparkSession, data_dir: str, out_dir: str | None
     runner = StreamRunner.once(spark, out_dir)
     norms = SaleNorms.stored_in(runner.warehouse)
     norms.learn(ARCHIVE.read(spark, data_dir))
-    scores = norms.score(TILL_EVENTS.stream(spark, data_dir), STORE_LIST.read(spark, data_dir))
-    return runner.append("ventas_inusuales", scores).result()
+    live = norms.watch(TILL_EVENTS.stream(spark, data_dir), STORE_LIST.read(spark, data_dir), runner)
+    return live.result().drop("lote")

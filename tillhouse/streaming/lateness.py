@@ -48,9 +48,8 @@ def remove_retries(
 def first_of_each_id(events: DataFrame, lateness: timedelta = LATENESS_LIMIT) -> DataFrame:
     """One streaming event per transaction id within the limit, for tills that stamp each retry afresh."""
     identified = where_present(events, "evento_ts", "id_transaccion")
-    return identified.withWatermark("evento_ts", interval(lateness)).dropDuplicatesWithinWatermark(
-        ["id_transaccion"]
-    )
+    watched = identified.withWatermark("evento_ts", interval(lateness))
+    return watched.dropDuplicatesWithinWatermark(["id_transaccion"])
 
 
 @job

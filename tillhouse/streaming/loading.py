@@ -79,9 +79,8 @@ def latest_corrections(changes: DataFrame) -> DataFrame:
 
 def track_corrections(changes: DataFrame, runner: StreamRunner) -> LiveTable:
     """Start keeping each sale's latest correction from changes that arrive out of order and repeatedly."""
-    table = runner.table("ultimo_cambio", by_id_range("id_transaccion")).create_if_missing(
-        latest_corrections(changes)
-    )
+    table = runner.table("ultimo_cambio", by_id_range("id_transaccion"))
+    table.create_if_missing(latest_corrections(changes))
 
     def take_in(batch: DataFrame, _: int) -> None:
         table.upsert(latest_corrections(batch), ["id_transaccion"], newest_by=CHANGE_ORDER)

@@ -63,9 +63,7 @@ def watch_spikes(
     The stream keeps revenue per country and minute. Alerts are derived anew from that small table after each
     trigger, because a late event can undo one as well as cause one.
     """
-    located = events.select("evento_ts", "total_gtq", F.trim("sucursal").alias("codigo")).join(
-        stores, "codigo"
-    )
+    located = events.drop("pais").withColumn("codigo", F.trim("sucursal")).join(stores, "codigo")
     minutes = (
         Windowing.tumbling(_MINUTE, lateness)
         .aggregate(located, ["pais"], F.sum(cents("total_gtq")).alias("centavos"))
