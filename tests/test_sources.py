@@ -91,6 +91,21 @@ def test_append_widens_the_table(spark, warehouse):
     assert tuples(table.read()) == [(1, "a", None), (2, None, 7)]
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
+    table = warehouse.table("t", by_id_range("id", ids_per_range=50))
+    table.append(spark.range(100, numPartitions=10))
+    table.compact()
+    assert tuples(table.read()) == [(n,) for n in range(100)]
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_the_table_of_a_file_sink_is_not_compacted(spark, tables, runner):
+    live = runner.append("t", TILL_EVENTS.stream(spark, tables["awkward"]))
+    live.result()
+    with pytest.raises(ValueError, match="file sink"):
+        live.table.compact()
+
+
 def test_rewrite_can_empty_a_table_and_adds_no_versions(spark, warehouse):
     table = warehouse.table("t", in_one_piece())
     for rows in ([(1, "a")], [], [(2, "b")]):

@@ -14,6 +14,7 @@ from tests.support import (
     add_rows,
     assert_matches_sql,
     at,
+    files_in,
     frame,
     raw_sale,
     records,
@@ -24,12 +25,13 @@ from tests.support import (
 )
 from tillhouse.registry import all_jobs, expected_sql
 from tillhouse.schemas import EVENT_COLUMNS, EVENT_JSON, MESSAGES, SENDINGS
-from tillhouse.sources.datasets import STORE_LIST, TILL_EVENTS, TOPIC_MESSAGES
+from tillhouse.sources.datasets import CHANGES, STORE_LIST, TILL_EVENTS, TOPIC_MESSAGES
+from tillhouse.sources.replay import Replay
 from tillhouse.streaming.consumer import KpiConsumer
 from tillhouse.streaming.double_charges import stream_double_charges
-from tillhouse.streaming.kpis import KPI_COUNTRY, KPI_GLOBAL
+from tillhouse.streaming.kpis import KPI_COUNTRY, KPI_GLOBAL, maintain_category_dashboard
 from tillhouse.streaming.lateness import first_of_each_id, record_closed_windows, remove_retries
-from tillhouse.streaming.loading import ingest_landing_folder, ingest_summary
+from tillhouse.streaming.loading import ingest_landing_folder, ingest_summary, track_corrections
 from tillhouse.streaming.messages import (
     dead_letters,
     encode_events,
@@ -80,6 +82,28 @@ def test_cuts_restarts_and_replayed_batches_do_not_change_the_result(spark, tabl
     assert_matches_sql(result, expected_sql(name), tables["awkward"])
 
 
+@pytest.mark.parametrize(
+    ("name", "start", "feed", "delivery"),
+    [
+        ("stream_apply_corrections", track_corrections, CHANGES, "id_cambio div 80"),
+        ("stream_kpi_upsert", maintain_category_dashboard, TILL_EVENTS, "id_envio div 150"),
+        ("stream_kpi_global", KPI_GLOBAL.maintain, TOPIC_MESSAGES, "particion"),
+    ],
+    ids=["corrections", "dashboard", "global"],
+)
+def test_neither_a_replayed_delivery_nor_an_idle_restart_changes_a_table(
+    spark, tables, runner, name, start, feed, delivery
+):
+    replay = Replay(feed.read(spark, tables["awkward"]), F.expr(delivery))
+    for number, _ in enumerate(replay):
+        start(replay.stream, runner).result()
+        if number == 1:
+            forget_commits_from(1, Path(runner.warehouse.root.path))
+    files = files_in(Path(runner.warehouse.root.path))
+    assert_matches_sql(start(replay.stream, runner).result(), expected_sql(name), tables["awkward"])
+    assert files_in(Path(runner.warehouse.root.path)) == files
+
+
 def test_messages_round_trip_in_any_time_zone(spark, tables):
     sendings = TILL_EVENTS.read(spark, tables["awkward"])
     with settings(spark, {"spark.sql.session.timeZone": "America/Guatemala"}):

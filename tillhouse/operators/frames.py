@@ -77,7 +77,7 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], object], items: S
 
     All of them are waited for, and the first error is raised.
     """
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     for outcome in running:
         outcome.result()

@@ -98,7 +98,7 @@ def profile_delays(sendings: DataFrame, limit: timedelta = LATENESS_LIMIT) -> Da
 
 @job
 def event_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late each store's events arrive, to judge whether the lateness limit suits it."""
+    """Measure how late each store's events arrive, to see whether the lateness limit suits it."""
     return profile_delays(TILL_EVENTS.read(spark, data_dir))
 
 
@@ -107,7 +107,7 @@ def cost_of_limits(
 ) -> DataFrame:
     """For each candidate lateness limit, the events that would miss some or all of their sliding windows.
 
-    The job is taken to refresh every ten seconds, and to judge each event against the latest event time that
+    The job is taken to refresh every ten seconds, and to hold each event against the latest event time that
     earlier refreshes have seen. Events are first reduced to one row per refresh and window slide.
     """
     panes = materialize(

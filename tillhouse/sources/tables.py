@@ -103,6 +103,14 @@ class Table:
         self._write_version(rows.observe(written, F.count("*").alias("rows")), version)
         return written.get["rows"]
 
+    def compact(self) -> None:
+        """Rewrite the many small files that a stream leaves as a new version. Stop the stream first."""
+        if (self._current()[0] / "_spark_metadata").exists():
+            raise ValueError(
+                f"{self.folder.path} belongs to a streaming file sink, whose log lists its files"
+            )
+        self.replace(self.read().withColumns(self._derived).hint("rebalance", *self.partition_columns))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns that the table lacks are added to it, and are null in earlier rows."""
         self._writer(rows).mode("append").save(self._widen(rows).path)

@@ -19,7 +19,7 @@ from tillhouse.sources.replay import Replay
 from tillhouse.sources.tables import Table, by_day, in_one_piece
 from tillhouse.streaming.messages import halfway_stamp, parse_events, publish, sales_topic
 from tillhouse.streaming.runner import LiveTable, StreamRunner
-from tillhouse.streaming.windows import SLIDING, Windowing, window_kpis
+from tillhouse.streaming.windows import MEASURED, SLIDING, Windowing, window_kpis
 
 WINDOW = "ventana_inicio"
 
@@ -77,7 +77,7 @@ KPI_VIEWS = (KPI_GLOBAL, KPI_COUNTRY, KPI_CATEGORY)
 
 def kpi_events(messages: DataFrame, *keys: str) -> DataFrame:
     """Messages decoded just far enough for KPIs by the given keys."""
-    return parse_events(messages, ["id_transaccion", "unidades", "total_gtq", *keys])
+    return parse_events(messages, [*MEASURED, *keys])
 
 
 def _catch_up(view: KpiView, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
@@ -212,7 +212,8 @@ def maintain_category_dashboard(
 @job
 def stream_kpi_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the category dashboard hour by hour, upserting only the windows that each delivery touches."""
-    replay, runner = Replay.hourly(TILL_EVENTS.read(spark, data_dir)), StreamRunner.once(spark)
+    sendings = TILL_EVENTS.read(spark, data_dir).select("recibido_ts", "evento_ts", "categoria", *MEASURED)
+    replay, runner = Replay.hourly(sendings), StreamRunner.once(spark)
     for _ in replay:
         dashboard = maintain_category_dashboard(replay.stream, runner).result()
     return dashboard

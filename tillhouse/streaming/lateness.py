@@ -13,7 +13,7 @@ from tillhouse.schemas import EVENT_COLUMNS
 from tillhouse.sources.datasets import TILL_EVENTS
 from tillhouse.sources.replay import Replay
 from tillhouse.streaming.runner import LiveTable, StreamRunner, batch_tag, dropped_as_late
-from tillhouse.streaming.windows import LATENESS_LIMIT, Windowing, window_kpis
+from tillhouse.streaming.windows import LATENESS_LIMIT, MEASURED, Windowing, window_kpis
 
 log = logging.getLogger(__name__)
 
@@ -83,11 +83,14 @@ def stream_closed_windows(spark: SparkSession, data_dir: str, out_dir: str | Non
 @job
 def stream_late_event_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the windows hour by hour under the lateness limit, and report what came too late to count."""
-    replay, runner = Replay.hourly(TILL_EVENTS.read(spark, data_dir)), StreamRunner.once(spark)
+    sendings = TILL_EVENTS.read(spark, data_dir).select("recibido_ts", "evento_ts", *MEASURED)
+    replay, runner = Replay.hourly(sendings), StreamRunner.once(spark)
     dropped = 0
     for _ in replay:
         live = record_closed_windows("ventanas_cerradas", replay.stream, runner)
         windows = live.result()
         dropped += dropped_as_late(live.query)
-    log.info("dropped %d updates of windows that had already closed", dropped)
+    log.log(
+        logging.WARNING if dropped else logging.INFO, "dropped %d late updates of closed windows", dropped
+    )
     return windows.drop("ventana_fin")

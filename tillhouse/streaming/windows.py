@@ -14,6 +14,9 @@ from tillhouse.operators.frames import where_present
 # How far behind the latest event another may be, in the jobs that set a limit.
 LATENESS_LIMIT = timedelta(seconds=20)
 
+# The event fields that the KPIs are measured on.
+MEASURED = ("id_transaccion", "unidades", "total_gtq")
+
 
 @dataclass(frozen=True)
 class Windowing:
