@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import duck, edit_distance, grouped, records, tuples
 from tillhouse.plans.quality.master_data import product_name_matching
-from tillhouse.plans.reports.baskets import BASKET, product_centrality
+from tillhouse.plans.reports.baskets import BASKET, central_products, pair_strengths, product_centrality
 from tillhouse.plans.reports.estimates import (
     approx_ticket_quantiles,
     approx_unique_customers,
@@ -160,3 +160,14 @@ def test_suggestions_are_the_nearest_catalogue_names(spark, data_dir):
         )
         expected.append((name, len(names[name]), *((nearest, distance) if distance <= 2 else (None, None))))
     assert tuples(product_name_matching(spark, data_dir)) == expected
+
+
+def test_a_basket_of_fifty_thousand_products_is_never_unfolded_into_pairs(spark):
+    size = 50_000
+    names = F.sort_array(F.sequence(F.lit(1), F.lit(size)).cast("array<string>"))
+    baskets = spark.range(2).select("id", names.alias("items"))
+    ranks = central_products(baskets)
+    assert tuples(ranks.groupBy("vecinos", F.round(F.col("centralidad") * size, 6)).count()) == [
+        (size - 1, 1, size)
+    ]
+    assert pair_strengths(baskets).count() == 0

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import edit_distance, frame, records, settings, tuples
+from tillhouse.operators.centrality import neighbour_counts, pagerank
+from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import shared_counts
 from tillhouse.operators.frames import salted_lookup
 from tillhouse.operators.fuzzy import nearest_names
 from tillhouse.operators.gaps import missing_runs
-from tillhouse.operators.graphs import connected_components, pagerank
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.operators.quantiles import exact_percentiles
 from tillhouse.operators.ranking import keep_first
@@ -123,21 +124,26 @@ def test_shared_counts_are_whole_when_sets_are_tiled(spark, at_least):
     assert tuples(found) == sorted((*pair, count) for pair, count in counts.items() if count >= at_least)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_pagerank_reaches_the_stationary_distribution(spark, broadcast_limit):
-    random = Random(6)
-    links = [(a, b, random.randint(1, 9)) for a, b in combinations(range(9), 2)] + [(0, 9, 1), (10, 11, 4)]
-    size = 14
+@pytest.mark.parametrize(
+    ("groups", "broadcast_limit"), [([], 0), ([range(5, 25), range(20, 40), range(20, 40)], 100)]
+)
+def test_degrees_and_ranks_equal_those_of_the_full_matrix(spark, groups, broadcast_limit):
+    random, size = Random(6), 44
+    links = [(a, b, random.randint(1, 9)) for a, b in combinations(range(9), 2)] + [(0, 9, 1), (40, 41, 4)]
     weights = np.zeros((size, size))
-    for a, b, weight in links:
-        weights[a, b] = weights[b, a] = weight
+    for a, b, weight in links + [(*pair, 1) for group in groups for pair in combinations(group, 2)]:
+        weights[[a, b], [b, a]] += weight
     walk = np.array([row / row.sum() if row.any() else np.full(size, 1 / size) for row in weights])
     expected = np.linalg.solve(np.eye(size) - 0.85 * walk.T, np.full(size, 0.15 / size))
 
-    nodes, edges = spark.range(size).toDF("node"), frame(spark, "a long, b long, weight long", links)
-    ranks = tuples(pagerank(nodes, edges, broadcast_limit=broadcast_limit))
-    assert [degree for _, degree, _ in ranks] == list(np.count_nonzero(weights, axis=1))
-    assert np.abs([rank for *_, rank in ranks] - expected).sum() < 1e-9
+    edges = frame(spark, "a long, b long, weight long", links)
+    cliques = frame(
+        spark, "clique long, node long", [(n, node) for n, group in enumerate(groups) for node in group]
+    )
+    degrees = enumerate(np.count_nonzero(weights, axis=1))
+    assert tuples(neighbour_counts(edges, cliques)) == [(node, degree) for node, degree in degrees if degree]
+    ranks = tuples(pagerank(spark.range(size).toDF("node"), edges, cliques, broadcast_limit=broadcast_limit))
+    assert np.abs([rank for _, rank in ranks] - expected).sum() < 1e-9
 
 
 def test_components_follow_long_chains_and_hubs(spark):

@@ -1,7 +1,8 @@
 WITH bronze AS MATERIALIZED ($bronze_ingest),
 ventas_crudas AS (
     SELECT * REPLACE (
-        if(id_transaccion SIMILAR TO ' *[+-]?\d+ *', try_cast(id_transaccion AS BIGINT), NULL) AS id_transaccion,
+        if(id_transaccion SIMILAR TO ' *[+-]?\d+ *', try_cast(id_transaccion AS BIGINT), NULL)
+            AS id_transaccion,
         if(id_cliente SIMILAR TO ' *[+-]?\d+ *', try_cast(id_cliente AS BIGINT), NULL) AS id_cliente
     ) FROM bronze
 )

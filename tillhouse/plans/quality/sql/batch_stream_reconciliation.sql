@@ -1,8 +1,10 @@
 WITH batch AS (
-    SELECT fecha_compra AS fecha, id_transaccion, total_gtq AS lote FROM ($clean_sales) WHERE id_transaccion IS NOT NULL
+    SELECT fecha_compra AS fecha, id_transaccion, total_gtq AS lote FROM ($clean_sales)
+    WHERE id_transaccion IS NOT NULL
 ),
 live AS (
-    SELECT make_timestamp(epoch_us(evento_ts))::DATE AS fecha, id_transaccion, total_gtq::DECIMAL(18, 2) AS flujo
+    SELECT make_timestamp(epoch_us(evento_ts))::DATE AS fecha, id_transaccion,
+           total_gtq::DECIMAL(18, 2) AS flujo
     FROM eventos_caja WHERE id_transaccion IS NOT NULL AND evento_ts IS NOT NULL AND total_gtq IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id_transaccion ORDER BY id_envio) = 1
 )

@@ -7,7 +7,8 @@ counts AS (
     SELECT archivo, columna, count(celda) AS todas,
            count(*) FILTER (celda SIMILAR TO '[+-]?\d+') AS enteros,
            count(*) FILTER (celda SIMILAR TO '[+-]?\d+\.\d+') AS decimales,
-           count(try_cast(celda AS DATE)) FILTER (celda SIMILAR TO '\d{4}-\d\d-\d\d' AND celda >= '0001') AS fechas,
+           count(try_cast(celda AS DATE)) FILTER (celda SIMILAR TO '\d{4}-\d\d-\d\d' AND celda >= '0001')
+               AS fechas,
            count(try_cast(celda AS INTEGER)) AS de_32, count(try_cast(celda AS BIGINT)) AS de_64
     FROM cells GROUP BY ALL
 )

@@ -4,7 +4,8 @@ WITH events AS (
     FROM eventos_caja
 ),
 judged AS (
-    SELECT limite_s, id_envio, total_gtq, count(*) FILTER (ventana_fin <= visto - to_seconds(limite_s)) AS cerradas
+    SELECT limite_s, id_envio, total_gtq,
+           count(*) FILTER (ventana_fin <= visto - to_seconds(limite_s)) AS cerradas
     FROM (SELECT *, unnest([0, 10, 20, 60, 300, 900, 3600]) AS limite_s FROM ($sliding_windows))
     GROUP BY ALL
 )

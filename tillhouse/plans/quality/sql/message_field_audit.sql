@@ -4,7 +4,8 @@ WITH fields AS (
 ),
 kinds AS (
     SELECT clave,
-           CASE WHEN json_type(dato) LIKE '%BIGINT' AND try_cast(dato::VARCHAR AS BIGINT) IS NOT NULL THEN 'integer'
+           CASE WHEN json_type(dato) LIKE '%BIGINT' AND try_cast(dato::VARCHAR AS BIGINT) IS NOT NULL
+               THEN 'integer'
                 WHEN json_type(dato) IN ('UBIGINT', 'DOUBLE') THEN 'decimal'
                 WHEN json_type(dato) = 'VARCHAR' THEN 'string'
                 ELSE lower(json_type(dato)) END AS tipo,
@@ -16,7 +17,8 @@ SELECT *,
                 THEN if(tipo IN ('integer', 'null'), 'expected', 'wrong_type')
             WHEN clave IN ('precio_unitario_gtq', 'total_gtq')
                 THEN if(tipo IN ('integer', 'decimal', 'null'), 'expected', 'wrong_type')
-            WHEN clave IN ('timestamp', 'pais', 'sucursal', 'producto', 'categoria', 'canal_venta', 'metodo_pago')
+            WHEN clave IN ('timestamp', 'pais', 'sucursal', 'producto', 'categoria', 'canal_venta',
+                'metodo_pago')
                 THEN if(tipo IN ('string', 'null'), 'expected', 'wrong_type')
             ELSE 'unknown_key' END AS estado
 FROM kinds

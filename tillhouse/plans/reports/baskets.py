@@ -7,9 +7,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.centrality import neighbour_counts, pagerank
+from tillhouse.operators.components import both_ways, connected_components
 from tillhouse.operators.cooccurrence import item_counts, shared_counts
 from tillhouse.operators.frames import where_present
-from tillhouse.operators.graphs import both_ways, connected_components, pagerank
 from tillhouse.registry import job
 from tillhouse.sources.datasets import ARCHIVE
 from tillhouse.sources.scratch import materialize
@@ -91,11 +92,23 @@ def _products(baskets: DataFrame) -> DataFrame:
     return baskets.select(F.explode("items").alias("node")).distinct()
 
 
-def central_products(baskets: DataFrame) -> DataFrame:
-    """Each product's number of partners and its PageRank, with links weighted by shared baskets."""
-    links = shared_counts(baskets).withColumnRenamed("shared", "weight")
-    return pagerank(_products(baskets), links).withColumnsRenamed(
-        {"node": "producto", "degree": "vecinos", "rank": "centralidad"}
+def central_products(baskets: DataFrame, largest_paired: int = 256) -> DataFrame:
+    """Each product's number of partners and its PageRank, with links weighted by shared baskets.
+
+    Small baskets are summed up into links. Larger ones stay whole as cliques, at a cost linear in their size.
+    """
+    large = F.size("items") > largest_paired
+    links = materialize(shared_counts(baskets.where(~large)).withColumnRenamed("shared", "weight"))
+    numbered = baskets.where(large).withColumn("clique", F.monotonically_increasing_id())
+    cliques = materialize(numbered.select("clique", F.explode("items").alias("node")))
+    return (
+        pagerank(_products(baskets), links, cliques)
+        .join(neighbour_counts(links, cliques), "node", "left")
+        .select(
+            F.col("node").alias("producto"),
+            F.coalesce("degree", F.lit(0)).alias("vecinos"),
+            F.col("rank").alias("centralidad"),
+        )
     )
 
 

@@ -7,5 +7,6 @@ occurrences AS (
     FROM occurrences JOIN items USING (cesta) WHERE producto > productos[-1]
     QUALIFY count(*) OVER (PARTITION BY productos, producto) >= greatest(3, (SELECT n * 0.005 FROM total))
 )
-SELECT productos, len(productos)::INTEGER AS tamano, count(*) AS cestas, count(*) / (SELECT n FROM total) AS soporte
+SELECT productos, len(productos)::INTEGER AS tamano, count(*) AS cestas,
+       count(*) / (SELECT n FROM total) AS soporte
 FROM occurrences WHERE len(productos) > 1 GROUP BY productos

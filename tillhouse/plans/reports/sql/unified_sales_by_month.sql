@@ -6,7 +6,8 @@ WITH candidates AS (
 )
 SELECT date_trunc('month', fecha_compra)::DATE AS mes,
        array_to_string(trim(categoria, ' ').split(' ').apply($title_case), ' ') AS categoria,
-       count(*) AS transacciones, count(*) FILTER (fuente = 3) AS en_vivo, sum($line_total)::DOUBLE AS ingresos_gtq
+       count(*) AS transacciones, count(*) FILTER (fuente = 3) AS en_vivo,
+       sum($line_total)::DOUBLE AS ingresos_gtq
 FROM (FROM candidates WHERE id_transaccion IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY id_transaccion ORDER BY fuente, id_envio) = 1)
 GROUP BY ALL

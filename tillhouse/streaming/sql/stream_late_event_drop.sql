@@ -1,7 +1,8 @@
 WITH events AS (SELECT *, time_bucket(INTERVAL 1 HOUR, recibido_ts) AS entrega FROM eventos_caja),
 deliveries AS (
     SELECT entrega,
-           max(max(evento_ts)) OVER (ORDER BY entrega ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS visto
+           max(max(evento_ts)) OVER (ORDER BY entrega ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS visto
     FROM events GROUP BY entrega
 )
 SELECT ventana_inicio, count(id_transaccion) AS transacciones, $reported_revenue AS ingresos_gtq

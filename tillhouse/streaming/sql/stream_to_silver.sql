@@ -2,7 +2,8 @@ SELECT id_transaccion, make_timestamp(epoch_us(evento_ts))::DATE AS fecha_compra
        array_to_string(trim(pais, ' ').split(' ').apply($title_case), ' ') AS pais,
        trim(sucursal, ' ') AS sucursal, trim(producto, ' ') AS producto,
        array_to_string(trim(categoria, ' ').split(' ').apply($title_case), ' ') AS categoria,
-       unidades, precio_unitario_gtq, trim(canal_venta, ' ') AS canal_venta, trim(metodo_pago, ' ') AS metodo_pago,
+       unidades, precio_unitario_gtq, trim(canal_venta, ' ') AS canal_venta,
+       trim(metodo_pago, ' ') AS metodo_pago,
        ($line_total)::DOUBLE AS total_gtq, year(fecha_compra)::INTEGER AS anio,
        quarter(fecha_compra)::INTEGER AS trimestre, month(fecha_compra)::INTEGER AS mes
 FROM eventos_caja
