@@ -4,8 +4,8 @@ versions AS (
            importe
     FROM ($archived_sales) SEMI JOIN changes USING (id_transaccion)
     UNION ALL
-    SELECT id_transaccion, row_number() OVER (PARTITION BY id_transaccion ORDER BY cambio_ts,
-               id_cambio)::INTEGER,
+    SELECT id_transaccion,
+           row_number() OVER (PARTITION BY id_transaccion ORDER BY cambio_ts, id_cambio)::INTEGER,
            cambio_ts, anulada, fecha_compra, importe
     FROM changes
 )

@@ -9,7 +9,6 @@ WHERE motivo IS NULL
 QUALIFY row_number() OVER (
     PARTITION BY id_transaccion
     ORDER BY fecha_compra, id_cliente NULLS FIRST, pais NULLS FIRST, sucursal NULLS FIRST,
-    producto NULLS FIRST,
-             categoria NULLS FIRST, unidades, precio_unitario_gtq, canal_venta NULLS FIRST,
-             metodo_pago NULLS FIRST
+             producto NULLS FIRST, categoria NULLS FIRST, unidades, precio_unitario_gtq,
+             canal_venta NULLS FIRST, metodo_pago NULLS FIRST
 ) = 1

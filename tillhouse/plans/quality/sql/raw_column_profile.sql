@@ -1,6 +1,6 @@
 WITH cells AS (
-    FROM (SELECT COLUMNS(*)::VARCHAR
-        FROM ventas_crudas) UNPIVOT INCLUDE NULLS (valor FOR columna IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM ventas_crudas)
+    UNPIVOT INCLUDE NULLS (valor FOR columna IN (COLUMNS(*)))
 ),
 commonest AS (
     SELECT columna, valor AS mas_frecuente, count(*) AS veces FROM cells WHERE valor IS NOT NULL

@@ -1,7 +1,7 @@
 WITH chart AS (
     SELECT pais, anio, trimestre,
-           row_number() OVER (PARTITION BY pais, anio, trimestre ORDER BY sum(importe) DESC,
-               producto)::INTEGER AS puesto,
+           row_number() OVER (PARTITION BY pais, anio, trimestre
+                              ORDER BY sum(importe) DESC, producto)::INTEGER AS puesto,
            producto, sum(importe)::DOUBLE AS ingresos_gtq, sum(unidades)::BIGINT AS unidades_vendidas
     FROM ($archived_sales) WHERE producto IS NOT NULL GROUP BY pais, anio, trimestre, producto
 )

@@ -4,6 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Fixed when the application starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every column makes plans much slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The chain and the streams cycle through more than the 100 generated classes that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Applied only where the cluster or the caller has not chosen a value.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -27,13 +36,8 @@ DELTA_SETTINGS = {
 
 def build_session(name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, memory and connector jars come from ``spark-submit``."""
-    startup = {
-        "spark.ui.enabled": "false",
-        # Recording a Python call site for every column triples the time it takes to build a plan.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        **(settings or {}),
-    }
-    spark = SparkSession.builder.appName(name).config(map=startup).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
     for key, value in SESSION_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -5,9 +5,8 @@ WITH objects AS (
     FROM mensajes_topico
 )
 SELECT particion, posicion, kafka_ts, mensaje, objeto IS NOT NULL AS es_objeto,
-       if(json_type(objeto, 'id_transaccion') LIKE '%BIGINT', try_cast(objeto ->> 'id_transaccion' AS BIGINT),
-           NULL)
-           AS id_transaccion,
+       if(json_type(objeto, 'id_transaccion') LIKE '%BIGINT',
+          try_cast(objeto ->> 'id_transaccion' AS BIGINT), NULL) AS id_transaccion,
        objeto ->> 'timestamp' AS "timestamp",
        if(json_type(objeto, 'id_cliente') LIKE '%BIGINT', try_cast(objeto ->> 'id_cliente' AS BIGINT), NULL)
            AS id_cliente,
