@@ -35,6 +35,7 @@ from tillhouse.streaming.loading import ingest_landing_folder, ingest_summary, t
 from tillhouse.streaming.messages import (
     dead_letters,
     encode_events,
+    json_objects,
     parse_events,
     publish,
     publish_events,
@@ -135,6 +136,35 @@ def test_hostile_messages_stop_nothing(spark):
     ]
 
 
+def test_a_damaged_message_is_decoded_exactly_when_a_strict_parser_accepts_it(spark):
+    def strict(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    # Made up for the test: one message cut off, shortened or added to at every position.
+    whole = (
+        '{"unidades": 2, "pais": "a\\"b, }", "caja": {"p": [1, {}]}, '
+        '"sucursal": [{"x": 1}], "total_gtq": {"y": 1.5}}'
+    )
+    places = range(len(whole) + 1)
+    texts = [whole[:n] for n in places] + [whole[:n] + whole[n + 1 :] for n in places]
+    texts += [whole[:n] + extra + whole[n:] for n in places for extra in '{}[]",:\\x\n0']
+    messages = frame(spark, MESSAGES, [(0, n, at(0), text.encode()) for n, text in enumerate(texts)])
+    accepted = {n for (n,) in tuples(json_objects(messages), "posicion")}
+    assert [text for n, text in enumerate(texts) if (n in accepted) != strict(text)] == []
+    units = dict(tuples(parse_events(messages), "posicion", "unidades"))
+    assert (
+        [
+            text
+            for n, text in enumerate(texts)
+            if units[n] != (json.loads(text).get("unidades") if strict(text) else None)
+        ]
+        == []
+    )
+
+
 def test_a_consumer_may_start_before_the_publisher(spark, warehouse):
     topic = sales_topic(warehouse)
     live = KPI_GLOBAL.maintain(

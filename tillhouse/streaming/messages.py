@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.functions.clock import midpoint, parse_instant
 from tillhouse.functions.money import exact, to_amount
@@ -15,7 +15,7 @@ from tillhouse.operators.frames import evaluate_once
 from tillhouse.registry import job
 from tillhouse.schemas import EVENT_JSON
 from tillhouse.sources.datasets import TILL_EVENTS, TOPIC_MESSAGES
-from tillhouse.sources.tables import Warehouse, by_id_range
+from tillhouse.sources.tables import Warehouse, in_one_piece
 from tillhouse.sources.topics import FolderTopic, Start, Topic
 from tillhouse.streaming.runner import StreamRunner
 
@@ -26,7 +26,11 @@ _WRITE_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_READ_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
 def encode_events(sendings: DataFrame) -> DataFrame:
@@ -60,10 +64,17 @@ def _decode(messages: DataFrame, fields: Collection[str]) -> DataFrame:
     properly, around a single event, only if the value is well formed.
     """
     event = StructType([field for field in EVENT_JSON if field.name in {*fields, "timestamp"}])
-    envelope = StructType().add("events", ArrayType(event)).add("closed", BooleanType())
-    text = F.concat(F.lit('{"events":['), F.col("valor").cast("string"), F.lit('],"closed":true}'))
+    envelope = StructType().add("events", ArrayType(event)).add("closed", "boolean").add("fault", "string")
+    as_list = F.concat(F.lit("["), F.col("valor").cast("string"), F.lit("]"))
+    text = F.concat(F.lit('{"events":'), as_list, F.lit(',"closed":true}'))
     opened = evaluate_once(messages, {"sobre": F.from_json(text, envelope, _READ_OPTIONS)})
-    well_formed = F.col("sobre.closed") & (F.size("sobre.events") == 1)
+    # The parser steps over a field that it cannot use, at times even over broken syntax inside it. The few
+    # messages with such a fault are therefore read a second time, for their syntax alone.
+    well_formed = (
+        F.col("sobre.closed")
+        & (F.size("sobre.events") == 1)
+        & (F.col("sobre.fault").isNull() | (F.json_array_length(as_list) == 1))
+    )
     decoded = opened.withColumn("evento", F.when(well_formed, F.get("sobre.events", 0))).drop("sobre")
     return evaluate_once(decoded, {"evento_ts": parse_instant(F.col("evento.timestamp"))})
 
@@ -159,6 +170,5 @@ def stream_start_at_latest(
     runner = StreamRunner.once(spark, out_dir)
     topic = FolderTopic(TOPIC_MESSAGES.path(data_dir))
     messages = topic.subscribe(runner.warehouse, start or halfway_stamp(topic.read(spark)))
-    return runner.upsert(
-        "consumo", consumption_by_partition(messages), ["particion"], by_id_range("particion")
-    ).result()
+    consumed = consumption_by_partition(messages)
+    return runner.upsert("consumo", consumed, ["particion"], in_one_piece()).result()
