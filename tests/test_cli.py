@@ -47,3 +47,18 @@ def test_publish_then_consume_and_watch(runner, tmp_path):
     assert main(["consume", "--warehouse", runner.warehouse.root.path, *live]) == 0
     assert tuples(KpiConsumer(runner).table(KPI_COUNTRY).read()) == [(at(0), "Norte", 3, 60.0)]
     assert main(["watch", *live]) == 0
+
+
+def test_relay_into_a_tidy_consumer_with_a_lateness_limit(runner, tmp_path):
+    shared = ["--topic", str(tmp_path / "topic"), "--warehouse", runner.warehouse.root.path, "--once"]
+    consume = ["consume", "--tidy", "--lateness", "20", "--window", "60", "--slide", "60", *shared]
+    for delivery in ([sending(1, pais=" NORTE"), sending(2), sending(3, 600)], [sending(4), sending(5, 601)]):
+        assert (
+            main(["relay", "--events", TILL_EVENTS.path(add_rows(tmp_path, TILL_EVENTS, delivery)), *shared])
+            == 0
+        )
+        assert main(consume) == 0
+    assert tuples(KpiConsumer(runner).table(KPI_COUNTRY).read()) == [
+        (at(0), "Norte", 2, 40.0),
+        (at(600), "Norte", 2, 40.0),
+    ]

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from tests.support import at, files_in, frame, settings, tuples
 from tillhouse.schemas import MESSAGES
-from tillhouse.sources.csv_files import CsvFiles, read_uniform_csv
-from tillhouse.sources.datasets import TILL_EVENTS
-from tillhouse.sources.scratch import (
+from tillhouse.scratch import (
     CHECKPOINT_SETTING,
     materialize,
     scratch_folder,
     scratch_scope,
     shared_root,
 )
+from tillhouse.sources.csv_files import CsvFiles, read_uniform_csv
+from tillhouse.sources.datasets import TILL_EVENTS
 from tillhouse.sources.tables import Warehouse, by_id_range, in_one_piece
 from tillhouse.sources.topics import KafkaTopic
 

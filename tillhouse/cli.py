@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tillhouse.folders import Folder
 from tillhouse.plans.lakehouse.bronze import read_deliveries
 from tillhouse.plans.lakehouse.chain import STAGES, Lakehouse, StageFailed
 from tillhouse.plans.lakehouse.gold import GOLD_TABLES, TOP_PRODUCTS
@@ -17,11 +18,12 @@ from tillhouse.registry import all_jobs
 from tillhouse.schemas import SENDINGS
 from tillhouse.session import DELTA_SETTINGS, build_session
 from tillhouse.sources.csv_files import read_uniform_csv
+from tillhouse.sources.datasets import stream_parquet
 from tillhouse.sources.tables import Warehouse
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, Start, Topic
 from tillhouse.streaming.consumer import KpiConsumer, watch
 from tillhouse.streaming.kpis import KPI_VIEWS
-from tillhouse.streaming.messages import publish
+from tillhouse.streaming.messages import publish, relay
 from tillhouse.streaming.runner import REFRESH_INTERVAL, StreamRunner
 from tillhouse.streaming.windows import SLIDING, Windowing
 
@@ -79,17 +81,23 @@ def _run_lakehouse(options: argparse.Namespace) -> None:
 def _publish(options: argparse.Namespace) -> None:
     """Publish stored till events to a topic as JSON messages."""
     sendings = _session(options).read.schema(SENDINGS).parquet(options.events)
-    publish(
-        sendings if options.limit is None else sendings.orderBy("id_envio").limit(options.limit),
-        _topic(options),
-    )
+    if options.limit is not None:
+        sendings = sendings.orderBy("id_envio").limit(options.limit)
+    publish(sendings, _topic(options))
+
+
+def _relay(options: argparse.Namespace) -> None:
+    """Keep publishing till events to a topic as their files arrive."""
+    runner = _runner(options)
+    sendings = stream_parquet(Folder(runner.warehouse.spark, options.events), SENDINGS)
+    runner.supervise([relay(sendings, _topic(options), runner)])
 
 
 def _consume(options: argparse.Namespace) -> None:
     """Keep the global, country and category KPI tables up to date from a topic."""
     runner = _runner(options)
     messages = _topic(options).subscribe(runner.warehouse, options.start)
-    KpiConsumer(runner, _windowing(options)).run(messages, options.monitor)
+    KpiConsumer(runner, _windowing(options), options.tidy).run(messages, options.monitor)
 
 
 def _watch(options: argparse.Namespace) -> None:
@@ -131,62 +139,71 @@ def _start_position(text: str) -> Start:
 
 
 def _parser() -> argparse.ArgumentParser:
-    storage = argparse.ArgumentParser(add_help=False)
-    storage.add_argument("--warehouse", required=True, help="folder for tables, exports and checkpoints")
-    storage.add_argument("--format", choices=("parquet", "orc", "delta"), default="parquet")
-
-    topic = argparse.ArgumentParser(add_help=False)
-    topic.add_argument("--topic", required=True, help="a folder, or with --brokers the name of a Kafka topic")
-    topic.add_argument("--brokers", help="Kafka bootstrap servers")
-
-    live = argparse.ArgumentParser(add_help=False, parents=[topic])
-    live.add_argument(
-        "--start", type=_start_position, default="earliest", help="earliest, latest or an ISO instant"
-    )
-    live.add_argument("--every", type=_seconds, default=REFRESH_INTERVAL, help="seconds between refreshes")
-    live.add_argument("--once", action="store_true", help="take in what is waiting, then end")
-    live.add_argument("--window", type=_seconds, default=SLIDING.size, help="length of a window in seconds")
-    live.add_argument("--slide", type=_seconds, default=SLIDING.slide, help="seconds between window starts")
-
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     parser.set_defaults(warehouse=None, format="parquet", lateness=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, action, option_groups in (
+        ("lakehouse", _run_lakehouse, [_lakehouse_options, _storage_options]),
+        ("publish", _publish, [_event_options, _topic_options, _limit_option]),
+        ("relay", _relay, [_event_options, _topic_options, _storage_options, _trigger_options]),
+        ("consume", _consume, [_topic_options, _storage_options, _window_options, _consumer_options]),
+        ("watch", _watch, [_topic_options, _window_options]),
+        ("jobs", _list_jobs, []),
+        ("run", _run_job, [_job_options]),
+    ):
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(command=action)
+        for add_options in option_groups:
+            add_options(command.add_argument)
+    return parser
 
-    def command(name: str, action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(
-            name, parents=parents, help=action.__doc__, description=action.__doc__
-        )
-        subparser.set_defaults(command=action)
-        return subparser
-
-    lakehouse = command("lakehouse", _run_lakehouse, storage)
-    lakehouse.add_argument("--input", required=True, help="CSV file, folder or pattern")
-    lakehouse.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
-    lakehouse.add_argument(
-        "--reader",
-        choices=_CSV_READERS,
-        default="by-header",
-        help="the last two need files with equal headers",
-    )
-    lakehouse.add_argument("--top", type=int, default=TOP_PRODUCTS.top, help="how many best sellers to keep")
-    lakehouse.add_argument("--approximate", action="store_true", help="estimate the distinct counts")
 
-    publisher = command("publish", _publish, topic)
-    publisher.add_argument("--events", required=True, help="Parquet file or folder of till sendings")
-    publisher.add_argument("--limit", type=int, help="publish only the first so many sendings")
+def _storage_options(add: Callable) -> None:
+    add("--warehouse", required=True, help="folder for tables, exports and checkpoints")
+    add("--format", choices=("parquet", "orc", "delta"), default="parquet")
 
-    consumer = command("consume", _consume, storage, live)
-    consumer.add_argument(
-        "--lateness", type=_seconds, help="close windows after so many seconds; by default never"
-    )
-    consumer.add_argument("--monitor", action="store_true", help="print the newest rows after each refresh")
 
-    command("watch", _watch, live)
-    command("jobs", _list_jobs)
+def _lakehouse_options(add: Callable) -> None:
+    add("--input", required=True, help="CSV file, folder or pattern")
+    add("--stages", nargs="+", choices=STAGES, default=STAGES)
+    add("--reader", choices=_CSV_READERS, default="by-header", help="the last two need equal headers")
+    add("--top", type=int, default=TOP_PRODUCTS.top, help="how many best sellers to keep")
+    add("--approximate", action="store_true", help="estimate the distinct counts")
 
-    single = command("run", _run_job)
-    single.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from the command 'jobs'")
-    single.add_argument("--data", required=True, help="folder with the input datasets")
-    single.add_argument("--warehouse", help="folder that keeps the job's tables and its result")
-    single.add_argument("--rows", type=int, default=20, help="how many rows to print")
-    return parser
+
+def _event_options(add: Callable) -> None:
+    add("--events", required=True, help="Parquet file or folder of till sendings")
+
+
+def _limit_option(add: Callable) -> None:
+    add("--limit", type=int, help="publish only the first so many sendings")
+
+
+def _topic_options(add: Callable) -> None:
+    add("--topic", required=True, help="a folder, or with --brokers the name of a Kafka topic")
+    add("--brokers", help="Kafka bootstrap servers")
+
+
+def _trigger_options(add: Callable) -> None:
+    add("--every", type=_seconds, default=REFRESH_INTERVAL, help="seconds between refreshes")
+    add("--once", action="store_true", help="take in what is waiting, then end")
+
+
+def _window_options(add: Callable) -> None:
+    _trigger_options(add)
+    add("--start", type=_start_position, default="earliest", help="earliest, latest or an ISO instant")
+    add("--window", type=_seconds, default=SLIDING.size, help="length of a window in seconds")
+    add("--slide", type=_seconds, default=SLIDING.slide, help="seconds between window starts")
+
+
+def _consumer_options(add: Callable) -> None:
+    add("--lateness", type=_seconds, help="close windows after so many seconds; by default never")
+    add("--tidy", action="store_true", help="spell countries and categories as the gold tables do")
+    add("--monitor", action="store_true", help="print the newest rows after each refresh")
+
+
+def _job_options(add: Callable) -> None:
+    add("job", choices=all_jobs(), metavar="JOB", help="a name from the command 'jobs'")
+    add("--data", required=True, help="folder with the input datasets")
+    add("--warehouse", help="folder that keeps the job's tables and its result")
+    add("--rows", type=int, default=20, help="how many rows to print")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.components import both_ways
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.ordered import OrderedGroups
-from tillhouse.sources.scratch import materialize, materialize_and_measure
+from tillhouse.scratch import materialize, materialize_and_measure
 
 _JOINS_PER_CHECK = 6
 

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import materialize, materialize_and_measure
+from tillhouse.scratch import materialize, materialize_and_measure
 
 _ROWS_PER_TASK = 250_000
 _MIN_TASKS = 8
@@ -41,7 +41,7 @@ def cluster_profiles(
     )
     leading = [row.feature for row in masses.orderBy(F.desc("mass"), "feature").take(axes)]
     if not leading:
-        return profiles.withColumn("cluster", F.lit(0))
+        return materialize(profiles.withColumn("cluster", F.lit(0)))
 
     point = F.array(
         *(_on_grid(F.coalesce(F.try_element_at("shares", F.lit(name)), F.lit(0.0))) for name in leading)

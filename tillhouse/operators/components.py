@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def both_ways(links: DataFrame) -> DataFrame:

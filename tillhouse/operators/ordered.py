@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import null_safe_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 _SLICE = "_slice"
 _CARRY = "_carry"
@@ -32,11 +32,12 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        # The cuts come from a sample, so they are fixed by storing the rows with their slice.
+        """Slice rows by range. The cuts come from a sample, so they are fixed by storing the rows."""
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         return cls(materialize(sliced), keys, order)
 
     def rows(self) -> DataFrame:
+        """The rows with the columns calculated so far."""
         return self.sliced.drop(_SLICE)
 
     def row_number(self, name: str) -> OrderedGroups:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import null_safe_join
-from tillhouse.sources.scratch import materialize_and_measure
+from tillhouse.scratch import materialize_and_measure
 
 _BUCKETS_PER_E_FOLD = 64
 _REFINEMENT_BITS = 12

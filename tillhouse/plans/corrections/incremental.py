@@ -7,8 +7,8 @@ from tillhouse.functions.clock import quarter_columns
 from tillhouse.functions.money import from_cents, line_cents
 from tillhouse.plans.corrections.changes import CHANGE_ORDER, winning_changes
 from tillhouse.registry import job
+from tillhouse.scratch import materialize
 from tillhouse.sources.datasets import ARCHIVE, CHANGES
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Warehouse, by_id_range
 
 _GROUP = ("anio", "trimestre", "categoria")
@@ -76,6 +76,7 @@ class QuarterlySummary:
         )
 
     def read(self) -> DataFrame:
+        """Each group's sales and revenue before and after the corrections."""
         return self.table.read().select(
             *_GROUP,
             F.col("ventas_antes").alias("transacciones_antes"),

@@ -7,8 +7,8 @@ from tillhouse.functions.clock import quarter_columns
 from tillhouse.functions.money import from_cents, line_cents
 from tillhouse.plans.corrections.changes import CHANGE_ORDER, unusable_changes, winning_changes
 from tillhouse.registry import job
+from tillhouse.scratch import materialize
 from tillhouse.sources.datasets import ARCHIVE, CATALOGUE, CHANGES
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table, Warehouse
 
 

@@ -20,6 +20,7 @@ _HEADER_NAME = "cabecera"
 
 
 def bronze_table(warehouse: Warehouse) -> Table:
+    """A warehouse's table of sale lines as delivered."""
     return warehouse.table(f"bronze/{BRONZE}")
 
 

@@ -12,8 +12,8 @@ from tillhouse.plans.lakehouse.gold import GOLD_TABLES, GoldTable
 from tillhouse.plans.lakehouse.publishing import GoldLayer, control_total
 from tillhouse.plans.lakehouse.silver import SILVER, clean_sales, load_silver, silver_table
 from tillhouse.registry import job
+from tillhouse.scratch import scratch_scope
 from tillhouse.sources.datasets import CSV_DELIVERIES
-from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)

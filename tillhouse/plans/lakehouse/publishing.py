@@ -13,8 +13,8 @@ from tillhouse.plans.lakehouse import gold
 from tillhouse.plans.lakehouse.gold import GOLD_TABLES, GoldTable
 from tillhouse.plans.lakehouse.silver import silver_table, warehouse_with_silver
 from tillhouse.registry import job
+from tillhouse.scratch import materialize
 from tillhouse.sources.csv_files import read_report, write_report
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)

@@ -20,6 +20,16 @@ log = logging.getLogger(__name__)
 
 SILVER = "ventas_limpias"
 
+# How each text column is tidied.
+_TEXT = {
+    "pais": title_case,
+    "sucursal": F.trim,
+    "producto": F.trim,
+    "categoria": title_case,
+    "canal_venta": F.trim,
+    "metodo_pago": F.trim,
+}
+
 # The quality rules in the order in which they are reported: column, its parser and the fault if that fails.
 _RULES = (
     ("fecha_compra", parse_date, "bad_date"),
@@ -29,9 +39,8 @@ _RULES = (
 
 
 def tidy_text(rows: DataFrame) -> DataFrame:
-    """Trim spaces from the six text columns, and title-case the country and the category."""
-    trimmed = {name: F.trim(name) for name in ("sucursal", "producto", "canal_venta", "metodo_pago")}
-    return rows.withColumns(trimmed | {name: title_case(name) for name in ("pais", "categoria")})
+    """Trim spaces from whichever text columns of a sale the rows have, and title-case country and category."""
+    return rows.withColumns({name: tidy(name) for name, tidy in _TEXT.items() if name in rows.columns})
 
 
 def _with_parsed(raw: DataFrame, prefix: str = "") -> DataFrame:
@@ -79,6 +88,7 @@ def clean_sales(raw: DataFrame) -> DataFrame:
 
 
 def silver_table(warehouse: Warehouse) -> Table:
+    """A warehouse's table of clean sales, divided by quarter so that readers can skip periods."""
     return warehouse.table(f"silver/{SILVER}", partition_by=("anio", "trimestre"))
 
 

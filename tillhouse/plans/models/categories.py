@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import where_present
 from tillhouse.operators.ranking import keep_first
 from tillhouse.registry import job
+from tillhouse.scratch import materialize
 from tillhouse.sources.datasets import ARCHIVE, CATALOGUE
-from tillhouse.sources.scratch import materialize
 
 # A name's spelling outvotes one label, which may be wrong, but not two that agree.
 _SPELLING_VOTES = 1.5

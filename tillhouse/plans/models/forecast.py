@@ -11,8 +11,8 @@ from tillhouse.operators.calendar import fill_days
 from tillhouse.operators.frames import where_present
 from tillhouse.plans.models.holdout import last_day, with_age
 from tillhouse.registry import job
+from tillhouse.scratch import materialize
 from tillhouse.sources.datasets import ARCHIVE
-from tillhouse.sources.scratch import materialize
 
 SERIES = ("pais", "categoria")
 

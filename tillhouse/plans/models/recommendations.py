@@ -8,8 +8,8 @@ from tillhouse.operators.frames import where_present
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.models.holdout import last_day, with_age
 from tillhouse.registry import job
+from tillhouse.scratch import materialize
 from tillhouse.sources.datasets import ARCHIVE, CATALOGUE
-from tillhouse.sources.scratch import materialize
 
 # A taste group is treated as if it had this many more members who buy like the average customer.
 _PRIOR_MEMBERS = 50

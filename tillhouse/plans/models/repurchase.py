@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import where_present
 from tillhouse.plans.models.holdout import last_day, with_age
 from tillhouse.registry import job
+from tillhouse.scratch import materialize
 from tillhouse.sources.datasets import ARCHIVE
-from tillhouse.sources.scratch import materialize
 
 # Added to the span of a customer's visits, so that a single visit does not look like a daily habit.
 _PRIOR_SPAN_DAYS = 30

@@ -8,8 +8,8 @@ from tillhouse.operators.clustering import cluster_profiles, share_profile
 from tillhouse.operators.frames import where_present
 from tillhouse.plans.reports.revenue import totals_by
 from tillhouse.registry import job
+from tillhouse.scratch import materialize
 from tillhouse.sources.datasets import ARCHIVE
-from tillhouse.sources.scratch import materialize
 
 
 def segment_customers(sales: DataFrame, segments: int = 6) -> DataFrame:

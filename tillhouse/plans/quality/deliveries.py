@@ -11,6 +11,13 @@ from tillhouse.sources.datasets import CSV_DELIVERIES
 from tillhouse.sources.tables import Warehouse
 
 _SHAPES = {"vacias": "empty", "cortas": "short", "largas": "long", "correctas": "correct"}
+# The types from narrowest to widest, and the kinds of cell that each can hold.
+_TYPES = {
+    "int": ("int",),
+    "bigint": ("int", "bigint"),
+    "double": ("int", "bigint", "huge", "decimal"),
+    "date": ("date",),
+}
 
 
 def line_shapes(files: CsvFiles) -> DataFrame:
@@ -44,19 +51,15 @@ def csv_file_audit(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return audit_files(files)
 
 
-def infer_column_types(files: CsvFiles) -> DataFrame:
-    """The narrowest type that fits each column of each file, and its cells counted by kind.
-
-    Cells are judged as written, so a padded number is text. Empty and missing cells say nothing.
-    """
-    value = F.col("valor")
+def _cell_kind(value: Column) -> Column:
+    """``int``, ``bigint``, ``huge``, ``decimal``, ``date`` or ``text``; null for an empty cell."""
     integer_kind = (
         F.when(value.try_cast("int").isNotNull(), "int")
         .when(value.try_cast("long").isNotNull(), "bigint")
         .otherwise("huge")
     )
     # Numbers and dates begin with a sign or a digit; most text is recognised by that alone.
-    kind = (
+    return (
         F.when(value == "", None)
         .when((value < "+") | (value >= ":"), "text")
         .when(value.rlike(INTEGER), integer_kind)
@@ -64,32 +67,35 @@ def infer_column_types(files: CsvFiles) -> DataFrame:
         .when(parse_date(value).isNotNull(), "date")
         .otherwise("text")
     )
+
+
+def _column_type(kind: Column) -> Column:
+    """Aggregate: the first type that holds every kind of cell seen."""
+    fitting = [F.when(F.bool_and(kind.isin(*kinds)), name) for name, kinds in _TYPES.items()]
+    return F.coalesce(*fitting, F.lit("string"))
+
+
+def infer_column_types(files: CsvFiles) -> DataFrame:
+    """The narrowest type that fits each column of each file, and its cells counted by kind.
+
+    Cells are judged as written, so a padded number is text. Empty and missing cells say nothing.
+    """
     tallies = (
         files.body()
         .select("archivo", F.posexplode_outer("celdas").alias("lugar", "valor"))
-        .groupBy("archivo", "lugar", kind.alias("clase"))
+        .groupBy("archivo", "lugar", _cell_kind(F.col("valor")).alias("clase"))
         .count()
     )
 
     def cells(*kinds: str) -> Column:
         return F.sum(F.when(F.col("clase").isin(*kinds), F.col("count")).otherwise(0))
 
-    def only(*kinds: str) -> Column:
-        return F.bool_and(F.col("clase").isin(*kinds))
-
-    column_type = (
-        F.when(only("int"), "int")
-        .when(only("int", "bigint"), "bigint")
-        .when(only("int", "bigint", "huge", "decimal"), "double")
-        .when(only("date"), "date")
-        .otherwise("string")
-    )
     return (
         files.headers.select("archivo", F.posexplode("nombres").alias("lugar", "columna"))
         .join(tallies, ["archivo", "lugar"], "left")
         .groupBy("archivo", "columna")
         .agg(
-            column_type.alias("tipo"),
+            _column_type(F.col("clase")).alias("tipo"),
             cells("int", "bigint", "huge").alias("enteros"),
             cells("decimal").alias("decimales"),
             cells("date").alias("fechas"),

@@ -12,8 +12,8 @@ from tillhouse.operators.components import both_ways, connected_components
 from tillhouse.operators.cooccurrence import item_counts, shared_counts
 from tillhouse.operators.frames import where_present
 from tillhouse.registry import job
+from tillhouse.scratch import materialize
 from tillhouse.sources.datasets import ARCHIVE
-from tillhouse.sources.scratch import materialize
 
 BASKET = ("id_cliente", "fecha_compra", "pais", "sucursal")
 

@@ -12,8 +12,8 @@ from tillhouse.operators.frames import where_present
 from tillhouse.operators.quantiles import exact_percentiles, nearest_rank
 from tillhouse.plans.reports.revenue import revenue, sale_month, totals_by
 from tillhouse.registry import job
+from tillhouse.scratch import materialize
 from tillhouse.sources.datasets import ARCHIVE
-from tillhouse.sources.scratch import materialize
 
 _QUINTILES = {f"corte_{percent}": percent for percent in (20, 40, 60, 80)}
 

@@ -8,8 +8,8 @@ from tillhouse.operators.frames import null_safe_join
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.operators.quantiles import exact_percentiles, nearest_rank
 from tillhouse.registry import job
+from tillhouse.scratch import materialize
 from tillhouse.sources.datasets import ARCHIVE
-from tillhouse.sources.scratch import materialize
 
 STRATUM = ("pais", "categoria")
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.functions.cells import cell_value, split_cells
-from tillhouse.sources.scratch import materialize, materialize_and_measure
+from tillhouse.scratch import materialize, materialize_and_measure
 
 # Commas between cells, doubled quotes inside quoted cells, and no trimming.
 _DIALECT = {

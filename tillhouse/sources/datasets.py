@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.sources.folders import Folder
+from tillhouse.folders import Folder
 
 
 @dataclass(frozen=True)

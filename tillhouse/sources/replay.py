@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 
 from tillhouse.functions.clock import period_number
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.scratch import scratch_folder
 
 _DELIVERY = "entrega"
 

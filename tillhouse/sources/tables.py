@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.folders import Folder
 from tillhouse.functions.clock import period_number, utc_date
 from tillhouse.operators.frames import cached, empty_frame, null_safe_join
 from tillhouse.operators.ranking import keep_first
-from tillhouse.sources.folders import Folder
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.scratch import scratch_folder
 
 # Either columns of the table, or named expressions that are computed on writing and hidden on reading.
 # Partition values are integers or dates, and never null.
@@ -253,5 +253,6 @@ class Warehouse:
         self.file_format = file_format
 
     def table(self, name: str, partition_by: Partitioning = ()) -> Table:
+        """The table at a path below the root; writers must name its partitioning."""
         kind = DeltaLakeTable if self.file_format == "delta" else Table
         return kind(self.root / name, partition_by, self.file_format)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.folders import Folder
 from tillhouse.sources.datasets import stream_parquet
-from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import Table, Warehouse
 
 # Where a new consumer begins: at the oldest message, at the present end, or where the end was at an instant.
@@ -18,6 +18,8 @@ Start = Literal["earliest", "latest"] | datetime
 
 
 class Topic(Protocol):
+    """A durable channel from publishers to consumers."""
+
     def send(self, messages: DataFrame) -> None:
         """Write each ``valor``, without a key, and return when all are stored."""
 
@@ -51,6 +53,7 @@ class KafkaTopic:
         )
 
     def read_options(self, start: Start) -> dict[str, str]:
+        """The options of the connector for a consumer that begins at ``start``."""
         options = {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,

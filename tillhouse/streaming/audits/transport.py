@@ -12,8 +12,8 @@ from tillhouse.operators.frames import null_safe_join, where_present
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.operators.quantiles import exact_percentiles
 from tillhouse.registry import job
+from tillhouse.scratch import materialize
 from tillhouse.sources.datasets import TILL_EVENTS, TOPIC_MESSAGES
-from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.runner import REFRESH_INTERVAL
 from tillhouse.streaming.windows import LATENESS_LIMIT, SLIDING
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.frames import cached, side_by_side, union_all
 from tillhouse.operators.ranking import leaderboard
+from tillhouse.plans.lakehouse.silver import tidy_text
 from tillhouse.registry import job
 from tillhouse.sources.datasets import TOPIC_MESSAGES
 from tillhouse.sources.tables import Table, Warehouse, by_day
@@ -32,11 +33,14 @@ class KpiConsumer:
     Three queries would each fetch and decode every message, and drift apart. Here each event is counted under
     all three groupings in one aggregate, so the tables describe the same messages after every trigger, and a
     failure to write any of them ends the job.
+
+    With ``tidy``, countries and categories are spelt as in the gold tables rather than as they were sent.
     """
 
-    def __init__(self, runner: StreamRunner, windowing: Windowing = SLIDING) -> None:
+    def __init__(self, runner: StreamRunner, windowing: Windowing = SLIDING, tidy: bool = False) -> None:
         self.runner = runner
         self.windowing = windowing
+        self.tidy = tidy
 
     def table(self, view: KpiView) -> Table:
         return self.runner.table(f"consumidor/{view.name}", by_day(WINDOW))
@@ -45,8 +49,10 @@ class KpiConsumer:
         """Start consuming. ``on_refresh`` is called after each trigger, once all three tables are current."""
         groupings = F.inline(F.array(*(F.struct(*_stacked_columns(view)) for view in KPI_VIEWS)))
         keys = [key for view in KPI_VIEWS for key in view.keys]
-        events = kpi_events(messages, *keys).select("*", groupings)
-        stacked = window_kpis(events, ["kpi", "grupo"], self.windowing)
+        events = kpi_events(messages, *keys)
+        if self.tidy:
+            events = tidy_text(events)
+        stacked = window_kpis(events.select("*", groupings), ["kpi", "grupo"], self.windowing)
 
         def rows_of(view: KpiView, rows: DataFrame) -> DataFrame:
             own = rows.where(F.col("kpi") == _label(view))
@@ -95,8 +101,7 @@ def watch(
 ) -> StreamingQuery:
     """Print one KPI table through Spark's console sink without storing it, for a quick look at a topic.
 
-    This runs in complete mode, which revisits every window at each trigger; use ``KpiConsumer`` for long
-    runs.
+    This runs in complete mode, which revisits every window at each trigger; long runs need ``KpiConsumer``.
     """
     kpis = view.compute(kpi_events(messages, *view.keys), windowing)
     newest = kpis.orderBy(*view.order(newest_first=True)).limit(view.console_rows)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import period_number
 from tillhouse.operators.frames import union_all, where_present
 from tillhouse.registry import job
+from tillhouse.scratch import materialize
 from tillhouse.sources.datasets import TILL_EVENTS
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import in_one_piece
 from tillhouse.streaming.runner import LiveTable, StreamRunner, batch_tag
 from tillhouse.streaming.windows import LATENESS_LIMIT

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import salted_lookup, where_present
 from tillhouse.registry import job
+from tillhouse.scratch import materialize
 from tillhouse.sources.datasets import ARCHIVE, STORE_LIST, TILL_EVENTS
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table, Warehouse
 from tillhouse.streaming.runner import LiveTable, StreamRunner, batch_tag
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.clock import interval
+from tillhouse.scratch import scratch_scope
 from tillhouse.session import is_local
-from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import Partitioning, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,9 +52,11 @@ class StreamRunner:
 
     @classmethod
     def once(cls, spark: SparkSession, out_dir: str | None = None) -> "StreamRunner":
+        """A runner whose queries catch up and end."""
         return cls(Warehouse(spark, out_dir))
 
     def table(self, name: str, partition_by: Partitioning = ()) -> Table:
+        """A table in the part of the warehouse that streams write."""
         return self.warehouse.table(f"live/{name}", partition_by)
 
     def append(self, name: str, rows: DataFrame) -> LiveTable:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import micros, micros_between, period_number
 from tillhouse.functions.money import cents, from_cents
 from tillhouse.registry import job
+from tillhouse.scratch import materialize_and_measure
 from tillhouse.sources.datasets import STORE_LIST, TILL_EVENTS
-from tillhouse.sources.scratch import materialize_and_measure
 from tillhouse.sources.tables import Table, by_day, in_one_piece
 from tillhouse.streaming.runner import LiveTable, StreamRunner
 from tillhouse.streaming.windows import Windowing, window_kpis

@@ -32,6 +32,7 @@ class Windowing:
 
     @classmethod
     def tumbling(cls, size: timedelta, lateness: timedelta | None = None) -> "Windowing":
+        """Windows that do not overlap."""
         return cls(size, size, lateness)
 
     def aggregate(self, events: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
