@@ -39,7 +39,7 @@ _RULES = (
 
 
 def tidy_text(rows: DataFrame) -> DataFrame:
-    """Trim spaces from whichever text columns of a sale the rows have, and title-case country and category."""
+    """Trim spaces from the text columns of a sale that the rows have; title-case country and category."""
     return rows.withColumns({name: tidy(name) for name, tidy in _TEXT.items() if name in rows.columns})
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import period_start
+from tillhouse.functions.money import exact, to_amount
 from tillhouse.operators.frames import where_present
 from tillhouse.operators.ranking import keep_first, leaderboard
 from tillhouse.registry import job
@@ -198,15 +199,32 @@ def stream_latest_windows(spark: SparkSession, data_dir: str, out_dir: str | Non
 def maintain_category_dashboard(
     sendings: DataFrame, runner: StreamRunner, windowing: Windowing = SLIDING
 ) -> LiveTable:
-    """Start keeping category KPIs, with the number of hours of arrival that changed them and the last one."""
+    """Start keeping category KPIs, with the number of hours of arrival that changed them and the last one.
+
+    The stream keeps each hour's contribution apart, so that its state stays a few numbers per row. The
+    dashboard adds the contributions up again on the days that changed.
+    """
     arrivals = sendings.withColumn("entrega", period_start("recibido_ts", timedelta(hours=1)))
-    revisions = [
-        F.size(F.collect_set("entrega")).cast("long").alias("revisiones"),
+    by_hour = window_kpis(arrivals, ["categoria", "entrega"], windowing).select(
+        *KPI_CATEGORY.columns, "entrega"
+    )
+    dashboard = runner.table("tablero_categorias", by_day(WINDOW)).create_if_missing(_add_up_hours(by_hour))
+
+    def refresh(contributions: Table, days: list[str]) -> None:
+        dashboard.replace_partitions(_add_up_hours(contributions.read(days)))
+
+    keys = [WINDOW, "categoria", "entrega"]
+    live = runner.upsert("tablero_categorias_por_hora", by_hour, keys, by_day(WINDOW), refresh)
+    return LiveTable(live.query, dashboard)
+
+
+def _add_up_hours(contributions: DataFrame) -> DataFrame:
+    return contributions.groupBy(WINDOW, "categoria").agg(
+        F.sum("transacciones").alias("transacciones"),
+        to_amount(F.sum(exact("ingresos_gtq"))).alias("ingresos_gtq"),
+        F.count("*").alias("revisiones"),
         F.max("entrega").alias("ultima_entrega"),
-    ]
-    kpis = window_kpis(arrivals, ["categoria"], windowing, revisions)
-    dashboard = kpis.select(*KPI_CATEGORY.columns, "revisiones", "ultima_entrega")
-    return runner.upsert("tablero_categorias", dashboard, [WINDOW, "categoria"], by_day(WINDOW))
+    )
 
 
 @job
