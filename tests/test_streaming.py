@@ -240,6 +240,12 @@ def test_double_charges_are_found_once_across_batches_and_old_charges_are_forgot
     assert tuples(warehouse.table("live/cobros_recientes_0").read(), "id_transaccion") == [(6,)]
 
 
+def test_a_till_that_restamps_one_id_endlessly_is_paired_only_with_other_ids(spark, tmp_path):
+    storm = [sending(n, n / 1000, id_transaccion=1) for n in range(200_000)]
+    data_dir = add_rows(tmp_path, TILL_EVENTS, [*storm, sending(-1, 100, id_transaccion=2)])
+    assert stream_double_charges(spark, data_dir).count() == 120_001
+
+
 def test_a_relay_publishes_only_what_is_new(spark, runner, tmp_path):
     topic = sales_topic(runner.warehouse)
     for delivery in ([sending(1)], [sending(2)]):

@@ -13,12 +13,12 @@ from tillhouse.operators.frames import cached, where_present
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.registry import job
 from tillhouse.sources.datasets import TILL_EVENTS
-from tillhouse.sources.tables import by_hour, by_id_range
+from tillhouse.sources.tables import by_day, by_hour, by_id_range
 from tillhouse.streaming.runner import LiveTable, StreamRunner, batch_tag
 from tillhouse.streaming.windows import Windowing
 
 SESSION_GAP = timedelta(minutes=5)
-_MINUTE = timedelta(minutes=1)
+AUDIENCE_WINDOWS = Windowing(size=timedelta(minutes=5), slide=timedelta(minutes=1))
 
 
 def session_pieces(
@@ -70,37 +70,24 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str, out_dir: str |
     return stitch_sessions(live.result())
 
 
-def minute_sketches(events: DataFrame, lateness: timedelta | None = None) -> DataFrame:
-    """Transactions and a sketch of the customers per clock minute and country: state of bounded size."""
-    sketches = Windowing.tumbling(_MINUTE, lateness).aggregate(
+def live_audience(events: DataFrame, windowing: Windowing = AUDIENCE_WINDOWS) -> DataFrame:
+    """Transactions and estimated distinct customers per window and country; state is one sketch for each."""
+    audience = windowing.aggregate(
         events.withColumn("pais", title_case("pais")),
         ["pais"],
         F.count("id_transaccion").alias("transacciones"),
-        customer_sketch().alias("boceto"),
-    )
-    return sketches.withColumnRenamed("ventana_inicio", "minuto").drop("ventana_fin")
-
-
-def sliding_audience(sketches: DataFrame, minutes: int = 5) -> DataFrame:
-    """Transactions and estimated customers per country, in windows that start on every minute.
-
-    Windows are merged from stored ``minute_sketches``, so an event is handled once however long they are.
-    """
-    audience = Windowing(minutes * _MINUTE, _MINUTE).aggregate(
-        sketches.withColumnRenamed("minuto", "evento_ts"),
-        ["pais"],
-        F.sum("transacciones").alias("transacciones"),
-        F.hll_sketch_estimate(F.hll_union_agg("boceto")).alias("clientes_aprox"),
+        F.hll_sketch_estimate(customer_sketch()).alias("clientes_aprox"),
     )
     return audience.drop("ventana_fin")
 
 
 @job
 def stream_unique_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate the customers who shopped in each country in every five-minute window."""
-    sketches, runner = minute_sketches(TILL_EVENTS.stream(spark, data_dir)), StreamRunner.once(spark, out_dir)
-    live = runner.upsert("clientes_por_minuto", sketches, ["minuto", "pais"], by_hour("minuto"))
-    return sliding_audience(live.result())
+    """Keep an estimate of the customers who shopped in each country in every five-minute window."""
+    audience, runner = live_audience(TILL_EVENTS.stream(spark, data_dir)), StreamRunner.once(spark, out_dir)
+    return runner.upsert(
+        "clientes_en_vivo", audience, ["ventana_inicio", "pais"], by_day("ventana_inicio")
+    ).result()
 
 
 def announce_milestones(sendings: DataFrame, runner: StreamRunner, step_cents: int = 50_000) -> LiveTable:
@@ -108,8 +95,7 @@ def announce_milestones(sendings: DataFrame, runner: StreamRunner, step_cents: i
 
     Micro-batches must come in order of arrival. Each customer's spend and its highest point so far are kept
     in a table rather than in per-key state, so that the running sum of one card can be shared by many tasks.
-    A balance also remembers what it was before the batch that last changed it, so a replayed batch starts
-    alike.
+    A balance also remembers what it was before the batch that last changed it, in case that is replayed.
     """
     spending = where_present(sendings, "id_cliente", "total_gtq").select(
         "id_envio", "id_cliente", "recibido_ts", cents("total_gtq").alias("centavos")

@@ -16,31 +16,50 @@ from tillhouse.streaming.windows import LATENESS_LIMIT
 
 _PURCHASE = ("id_cliente", "sucursal", "producto", "total_gtq")
 _CHARGE = ("id_transaccion", "evento_ts", *_PURCHASE)
+_GROUP = (*_PURCHASE, "periodo")
+_PAIR_COLUMNS = (
+    "id_primera long, ts_primera timestamp, id_segunda long, ts_segunda timestamp, "
+    "id_cliente long, sucursal string, producto string, total_gtq double, lote long"
+)
 
 
 def matching_charges(charges: DataFrame, within: timedelta) -> DataFrame:
     """Pairs of distinct charges for an equal purchase, at most ``within`` apart, of which one is ``nuevo``.
 
-    The period of time is part of the join key. A busy card is thus spread over many tasks, and a charge is
-    compared only with the equal charges of its own period and the next.
+    A later charge is first joined to the other ids of its group, and only then to those ids' charges. A till
+    that sends one id over and over therefore costs no comparisons of that id with itself.
     """
-    period = period_number("evento_ts", within)
-    earlier = charges.withColumn("periodo", F.explode(F.array(period, period + 1))).withColumnsRenamed(
+    suspects = _suspects(charges, within)
+    earlier = suspects.withColumnsRenamed(
         {"id_transaccion": "id_primera", "evento_ts": "ts_primera", "nuevo": "primera_nueva"}
     )
-    later = charges.withColumn("periodo", period).withColumnsRenamed(
+    later = suspects.where(F.col("periodo") == period_number("evento_ts", within)).withColumnsRenamed(
         {"id_transaccion": "id_segunda", "evento_ts": "ts_segunda", "nuevo": "segunda_nueva"}
     )
     first_at, second_at = F.col("ts_primera"), F.col("ts_segunda")
     return (
-        earlier.join(later, [*_PURCHASE, "periodo"])
-        .where(second_at.between(first_at, first_at + within) & (F.col("id_primera") != F.col("id_segunda")))
+        later.join(earlier.select(*_GROUP, "id_primera").distinct(), list(_GROUP))
+        .where(F.col("id_primera") != F.col("id_segunda"))
+        .join(earlier, [*_GROUP, "id_primera"])
+        .where(second_at.between(first_at, first_at + within))
         .where((first_at < second_at) | (F.col("id_primera") < F.col("id_segunda")))
         .where(F.col("primera_nueva") | F.col("segunda_nueva"))
         .select("id_primera", "ts_primera", "id_segunda", "ts_segunda", *_PURCHASE)
     )
 
 
+def _suspects(charges: DataFrame, within: timedelta) -> DataFrame:
+    """Each charge in its own period and the next, wherever an equal purchase there has another id.
+
+    Grouping by period spreads a busy card over many tasks, and leaves very few charges to be paired.
+    """
+    period = period_number("evento_ts", within)
+    placed = charges.withColumn("periodo", F.explode(F.array(period, period + 1)))
+    several_ids = (F.min("id_transaccion") < F.max("id_transaccion")).alias("varios")
+    contested = materialize(placed.groupBy(*_GROUP).agg(several_ids).where("varios"))
+    return materialize(placed.join(contested, list(_GROUP), "left_semi"))
+
+
 def watch_double_charges(
     events: DataFrame,
     runner: StreamRunner,
@@ -62,8 +81,7 @@ def watch_double_charges(
     recent = [
         runner.table(f"cobros_recientes_{turn}", in_one_piece()).create_if_missing(charges) for turn in (0, 1)
     ]
-    pairs = runner.table("cobros_dobles", ["lote"])
-    pairs.create_if_missing(matching_charges(charges, within).select("*", batch_tag(0)))
+    pairs = runner.table("cobros_dobles", ["lote"]).create_if_missing(_PAIR_COLUMNS)
 
     def take_in(batch: DataFrame, number: int) -> None:
         remembered = recent[(number + 1) % 2].read()
