@@ -27,6 +27,7 @@ from tillhouse.registry import all_jobs, expected_sql
 from tillhouse.schemas import EVENT_COLUMNS, EVENT_JSON, MESSAGES, SENDINGS
 from tillhouse.sources.datasets import CHANGES, STORE_LIST, TILL_EVENTS, TOPIC_MESSAGES
 from tillhouse.sources.replay import Replay
+from tillhouse.sources.tables import by_day
 from tillhouse.streaming.consumer import KpiConsumer
 from tillhouse.streaming.double_charges import stream_double_charges
 from tillhouse.streaming.kpis import KPI_COUNTRY, KPI_GLOBAL, maintain_category_dashboard
@@ -43,6 +44,7 @@ from tillhouse.streaming.messages import (
     sales_topic,
 )
 from tillhouse.streaming.runner import StreamRunner, dropped_as_late
+from tillhouse.streaming.stores import store_minutes
 
 ARRIVAL_ORDER = {TILL_EVENTS.name: ["recibido_ts", "id_envio"], TOPIC_MESSAGES.name: ["posicion"]}
 
@@ -246,6 +248,15 @@ def test_a_till_that_restamps_one_id_endlessly_is_paired_only_with_other_ids(spa
     assert stream_double_charges(spark, data_dir).count() == 120_001
 
 
+def test_renaming_a_store_keeps_its_running_figures(spark, tmp_path):
+    for number, name in enumerate(["Centro", "Plaza"]):
+        events = TILL_EVENTS.stream(spark, add_rows(tmp_path, TILL_EVENTS, [sending(number)]))
+        minutes = store_minutes(events, frame(spark, STORE_LIST.schema, [("N1", "Norte", name)]))
+        runner = StreamRunner.once(spark, str(tmp_path / "out"))
+        stored = runner.upsert("minutos", minutes, ["minuto", "sucursal"], by_day("minuto")).result()
+    assert tuples(stored, "nombre", "transacciones") == [("Plaza", 2)]
+
+
 def test_a_relay_publishes_only_what_is_new(spark, runner, tmp_path):
     topic = sales_topic(runner.warehouse)
     for delivery in ([sending(1)], [sending(2)]):

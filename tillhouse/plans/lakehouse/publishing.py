@@ -73,21 +73,17 @@ class GoldLayer:
 
     def preview(self, rows: int = PREVIEW_ROWS) -> DataFrame:
         """The place, keys and revenue of the first rows of every stored table."""
-        previews = [
-            leaderboard(self.table(spec).read(), spec.order(), rows, "puesto").select(
-                F.lit(spec.name).alias("tabla"),
-                "puesto",
-                *(
-                    (F.col(spec.keys[place]) if place < len(spec.keys) else F.lit(None))
-                    .cast("string")
-                    .alias(name)
-                    for place, name in enumerate(("clave", "subclave"))
-                ),
-                F.col(spec.revenue_column).alias("ingresos_gtq"),
-            )
-            for spec in self.specs
-        ]
-        return union_all(previews)
+        return union_all(self._preview(spec, rows) for spec in self.specs)
+
+    def _preview(self, spec: GoldTable, rows: int) -> DataFrame:
+        key, subkey, *_ = [*map(F.col, spec.keys), F.lit(None), F.lit(None)]
+        return leaderboard(self.table(spec).read(), spec.order(), rows, "puesto").select(
+            F.lit(spec.name).alias("tabla"),
+            "puesto",
+            key.cast("string").alias("clave"),
+            subkey.cast("string").alias("subclave"),
+            F.col(spec.revenue_column).alias("ingresos_gtq"),
+        )
 
     def control_totals(self) -> DataFrame:
         """Rows and revenue of every stored table."""

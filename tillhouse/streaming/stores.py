@@ -18,15 +18,16 @@ _MINUTE = timedelta(minutes=1)
 
 
 def store_minutes(events: DataFrame, stores: DataFrame, lateness: timedelta | None = None) -> DataFrame:
-    """KPIs per clock minute and store code. Country and name come from the store list, not the event."""
-    labelled = (
-        events.drop("pais")
-        .withColumn("sucursal", F.trim("sucursal"))
-        .join(stores.withColumnRenamed("codigo", "sucursal"), "sucursal", "left")
-    )
-    keys = ["sucursal", "pais", "nombre"]
-    return window_kpis(labelled, keys, Windowing.tumbling(_MINUTE, lateness)).select(
-        F.col("ventana_inicio").alias("minuto"), *keys, "transacciones", "ingresos_gtq", "unidades_vendidas"
+    """KPIs per clock minute and store code. Country and name come from the store list, not the event.
+
+    They are joined after the aggregate, so renaming a store does not split its running figures.
+    """
+    trimmed = events.withColumn("sucursal", F.trim("sucursal"))
+    minutes = window_kpis(trimmed, ["sucursal"], Windowing.tumbling(_MINUTE, lateness))
+    return (
+        minutes.join(stores.withColumnRenamed("codigo", "sucursal"), "sucursal", "left")
+        .withColumnRenamed("ventana_inicio", "minuto")
+        .select("minuto", "sucursal", "pais", "nombre", "transacciones", "ingresos_gtq", "unidades_vendidas")
     )
 
 
