@@ -31,7 +31,12 @@ from tillhouse.sources.tables import by_day
 from tillhouse.streaming.consumer import KpiConsumer
 from tillhouse.streaming.double_charges import stream_double_charges
 from tillhouse.streaming.kpis import KPI_COUNTRY, KPI_GLOBAL, maintain_category_dashboard
-from tillhouse.streaming.lateness import first_of_each_id, record_closed_windows, remove_retries
+from tillhouse.streaming.lateness import (
+    backfill_closed_windows,
+    first_of_each_id,
+    record_closed_windows,
+    remove_retries,
+)
 from tillhouse.streaming.loading import ingest_landing_folder, ingest_summary, track_corrections
 from tillhouse.streaming.messages import (
     dead_letters,
@@ -206,6 +211,16 @@ def test_a_late_event_counts_only_in_its_windows_that_are_still_open(spark, runn
     assert live.query.lastProgress.stateOperators[0].numRowsTotal == 3
 
 
+def test_a_backfill_counts_exactly_the_events_that_missed_a_window(spark, runner):
+    next_hour = [
+        sending(n, second, recibido_ts=at(3600))
+        for n, second in enumerate([-500, -500, 19.999999, 20], start=2)
+    ]
+    replay = Replay.hourly(frame(spark, SENDINGS, [sending(0, -500), sending(1, 40), *next_hour]))
+    _, late = backfill_closed_windows(replay, runner)
+    assert late.events == 3
+
+
 def test_retries_are_removed_across_batches_and_replays_and_then_forgotten(spark, runner, tmp_path):
     for number, delivery in enumerate(
         [[sending(1)] * 50, [sending(1), sending(1, 1)], [sending(1, 1), sending(2, 500)]]

@@ -22,7 +22,8 @@ def store_sales(sales: DataFrame, warehouse: Warehouse) -> Table:
 def merge_changes(table: Table, changes: DataFrame) -> None:
     """Delete, replace or insert sales as their winning changes say. Merging again changes nothing.
 
-    Columns that only the changes have, such as the reason, are added to the table.
+    Columns that only the changes have, such as the reason, are added to the table. The table does not
+    remember when a sale was changed, so a later merge must not bring only older changes of that sale.
     """
     winners = materialize(winning_changes(changes))
     restated = winners.where(~F.col("anulada")).drop("anulada", *CHANGE_ORDER)

@@ -1,12 +1,13 @@
 """Jobs that trade late events for bounded state: they forget whatever is older than the lateness limit."""
 
 import logging
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import interval
+from tillhouse.functions.clock import interval, period_start
 from tillhouse.operators.frames import where_present
 from tillhouse.registry import job
 from tillhouse.schemas import EVENT_COLUMNS
@@ -80,17 +81,35 @@ def stream_closed_windows(spark: SparkSession, data_dir: str, out_dir: str | Non
     return record_closed_windows("ventanas_cerradas_pais", events, runner, ("pais",)).result()
 
 
+@dataclass
+class LateReport:
+    """What a lateness limit cost: events that missed a window, and state updates that Spark refused."""
+
+    events: int = 0
+    updates: int = 0
+
+
+def backfill_closed_windows(replay: Replay, runner: StreamRunner) -> tuple[DataFrame, LateReport]:
+    """Record closed windows one delivery at a time, counting the events that each brings too late."""
+    report, watermark = LateReport(), None
+    first_window_end = period_start("evento_ts", CLOSING.slide) + CLOSING.slide
+    for _ in replay:
+        too_late = first_window_end <= F.lit(watermark).cast("timestamp")
+        events = replay.stream.observe("late", F.count_if(too_late).alias("events"))
+        live = record_closed_windows("ventanas_cerradas", events, runner)
+        windows = live.result()
+        report.updates += dropped_as_late(live.query)
+        for batch in live.query.recentProgress:
+            report.events += batch.observedMetrics["late"].events if batch.numInputRows else 0
+            watermark = batch.eventTime.get("watermark", watermark)
+    return windows, report
+
+
 @job
 def stream_late_event_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the windows hour by hour under the lateness limit, and report what came too late to count."""
     sendings = TILL_EVENTS.read(spark, data_dir).select("recibido_ts", "evento_ts", *MEASURED)
-    replay, runner = Replay.hourly(sendings), StreamRunner.once(spark)
-    dropped = 0
-    for _ in replay:
-        live = record_closed_windows("ventanas_cerradas", replay.stream, runner)
-        windows = live.result()
-        dropped += dropped_as_late(live.query)
-    log.log(
-        logging.WARNING if dropped else logging.INFO, "dropped %d late updates of closed windows", dropped
-    )
+    windows, late = backfill_closed_windows(Replay.hourly(sendings), StreamRunner.once(spark))
+    level = logging.WARNING if late.events else logging.INFO
+    log.log(level, "%d events missed a window; %d window updates were dropped", late.events, late.updates)
     return windows.drop("ventana_fin")
