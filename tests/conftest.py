@@ -1,6 +1,8 @@
 """Fixtures shared by all tests."""
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,6 +13,23 @@ from tests.support import DATASETS, add_rows, local_session
 from tillhouse.sources.tables import Warehouse
 from tillhouse.streaming.runner import StreamRunner
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run the cases of a ``concurrent`` test a few at a time: one small job cannot fill the cores."""
+    if pyfuncitem.get_closest_marker("concurrent") is None:
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test, pool = pyfuncitem.function, ThreadPoolExecutor(5)
+        pyfuncitem.config.add_cleanup(lambda: pool.shutdown(cancel_futures=True))
+        for case in (item for item in pyfuncitem.session.items if item.function is test):
+            values = pyfuncitem.funcargs | case.callspec.params
+            case.stash[_OUTCOME] = pool.submit(test, *map(values.get, inspect.signature(test).parameters))
+    pyfuncitem.stash[_OUTCOME].result(timeout=600)
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:

@@ -36,6 +36,7 @@ def archive(spark, tables) -> pd.DataFrame:
     )
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("model_job", MODEL_JOBS)
 def test_odd_and_empty_tables_give_finite_results(spark, tables, model_job):
     assert model_job(spark, tables["empty"]).count() == 0
@@ -62,6 +63,7 @@ def test_segments_do_not_depend_on_row_order(spark, tables):
     )
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(("profiles", "segments"), [(2, 2), (5, 3)])
 def test_nearly_equal_profiles_still_fill_the_segments(spark, profiles, segments):
     rows = [

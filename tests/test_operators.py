@@ -64,6 +64,7 @@ def test_ordered_groups_carry_results_across_the_slices_of_a_hot_group(spark):
     assert set(tuples(result.rows())) == expected
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("sort_limit", [1, 1 << 20])
 def test_exact_percentiles_equal_a_full_sort(spark, sort_limit):
     random = Random(2)
@@ -96,6 +97,7 @@ def test_missing_runs_across_word_and_block_edges(spark):
     assert tuples(found) == [(a + 1, b - 1) for a, b in pairwise(sorted(set(values))) if b - a > 1]
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
 def test_nearest_names_miss_nothing(spark, max_distance):
     random = Random(4)
@@ -115,6 +117,7 @@ def test_nearest_names_miss_nothing(spark, max_distance):
     )
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("at_least", [1, 3])
 def test_shared_counts_are_whole_when_sets_are_tiled(spark, at_least):
     random = Random(5)
@@ -124,6 +127,7 @@ def test_shared_counts_are_whole_when_sets_are_tiled(spark, at_least):
     assert tuples(found) == sorted((*pair, count) for pair, count in counts.items() if count >= at_least)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("groups", "broadcast_limit"), [([], 0), ([range(5, 25), range(20, 40), range(20, 40)], 100)]
 )

@@ -63,6 +63,7 @@ def forget_commits_from(batch: int, out_dir: Path) -> None:
                 entry.unlink()
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("name", "feed"),
     [
@@ -78,7 +79,10 @@ def forget_commits_from(batch: int, out_dir: Path) -> None:
     ],
     ids=lambda value: value if isinstance(value, str) else value.name,
 )
-def test_cuts_restarts_and_replayed_batches_do_not_change_the_result(spark, tables, tmp_path, name, feed):
+def test_cuts_restarts_and_replayed_batches_do_not_change_the_result(
+    spark, tables, tmp_path_factory, name, feed
+):
+    tmp_path = tmp_path_factory.mktemp(name)
     data_dir = add_rows(tmp_path / "in", STORE_LIST, records(STORE_LIST.read(spark, tables["awkward"])))
     rows = records(feed.read(spark, tables["awkward"]).orderBy(*ARRIVAL_ORDER[feed.name]))
     third = len(rows) // 3
@@ -90,6 +94,7 @@ def test_cuts_restarts_and_replayed_batches_do_not_change_the_result(spark, tabl
     assert_matches_sql(result, expected_sql(name), tables["awkward"])
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("name", "start", "feed", "delivery"),
     [
@@ -100,8 +105,9 @@ def test_cuts_restarts_and_replayed_batches_do_not_change_the_result(spark, tabl
     ids=["corrections", "dashboard", "global"],
 )
 def test_neither_a_replayed_delivery_nor_an_idle_restart_changes_a_table(
-    spark, tables, runner, name, start, feed, delivery
+    spark, tables, tmp_path_factory, name, start, feed, delivery
 ):
+    runner = StreamRunner.once(spark, str(tmp_path_factory.mktemp(name)))
     replay = Replay(feed.read(spark, tables["awkward"]), F.expr(delivery))
     for number, _ in enumerate(replay):
         start(replay.stream, runner).result()
