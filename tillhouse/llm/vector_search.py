@@ -1,0 +1,181 @@
+"""Exact top-k search by inner product with vector-approximation files (Weber, Schek and Blott, 1998).
+
+Vectors are dealt into blocks, and each block is quantised to a few bits per dimension. A scan of the cells
+bounds every distance (the negated inner product) from both sides. Exact vectors are then read in the order of
+their lower bounds, only until no unread one can beat the k-th result. The blocks' winners are merged by Spark.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from tillhouse.llm.support.inputs import read_table
+from tillhouse.llm.support.tasks import ship_library
+from tillhouse.operators.ranking import keep_first, top_per_group
+
+_BOUNDS_AT_ONCE = 1 << 21
+# Cells are widened by this share of their values, which is far more than rounding can move a bound.
+_ROUNDING_MARGIN = 1e-9
+_LONGEST = np.iinfo(np.int64).max
+
+
+@dataclass(frozen=True)
+class ApproximationFile:
+    """The cell of every component. Each dimension's ``marks`` give its cells about equally many vectors."""
+
+    marks: np.ndarray
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: np.ndarray, bits: int) -> ApproximationFile:
+        ranks = np.linspace(0, len(vectors) - 1, (1 << bits) + 1).round().astype(int)
+        marks = np.sort(vectors.T, axis=1)[:, ranks]
+        cells = np.empty(vectors.shape, np.uint8)
+        for dimension, own in enumerate(marks):
+            cells[:, dimension] = np.searchsorted(own[1:-1], vectors[:, dimension], "right")
+        return cls(marks.astype(np.float64), cells)
+
+    def boxes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The centre and the half widths of each vector's cell."""
+        low, high = self.marks[:, :-1], self.marks[:, 1:]
+        radii = (high - low) / 2 + _ROUNDING_MARGIN * np.maximum(np.abs(low), np.abs(high))
+        own_cell = np.arange(len(self.marks)), self.cells
+        return ((low + high) / 2)[own_cell], radii[own_cell]
+
+
+def top_inner_products(
+    vectors: DataFrame, queries: DataFrame, k: int = 5, bits: int = 6, block_values: int = 1 << 21
+) -> DataFrame:
+    """For each query, the ``k`` other vectors with the highest inner product, ties to the smaller id.
+
+    Both inputs have ``vec_id`` and ``embedding``; a vector with the query's own id is no candidate. Returns
+    ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Integer embeddings are scored exactly, as longs
+    that stop at the type's limits, and others as doubles.
+
+    Rows with a null id, a null embedding or a null or non-finite component take no part. Shorter embeddings
+    count as padded with zeros, and of several rows with one id only the least embedding counts. A task holds
+    about ``block_values`` components of vectors and as many of queries; neither that nor ``bits`` (1 to 8 per
+    component) changes the result.
+    """
+    if k < 1 or not 1 <= bits <= 8:
+        raise ValueError("k is at least 1, and cells have 1 to 8 bits")
+    elements = [rows.schema["embedding"].dataType.elementType for rows in (vectors, queries)]
+    kind = "long" if all(isinstance(element, IntegralType) for element in elements) else "double"
+    (vectors, vector_values), (queries, query_values) = _usable(vectors, kind), _usable(queries, kind)
+
+    spark = vectors.sparkSession
+    query_blocks = max(math.ceil(query_values / block_values), 1)
+    enough_for_all_cores = math.ceil(spark.sparkContext.defaultParallelism / query_blocks)
+    vector_blocks = max(math.ceil(vector_values / block_values), enough_for_all_cores)
+    vector_tiles = F.sequence(F.lit(0), F.lit(query_blocks - 1))
+    query_tiles = F.sequence(F.lit(0), F.lit(vector_blocks - 1))
+    tile = ["vector_block", "query_block"]
+    stored = vectors.select("*", _block(vector_blocks).alias(tile[0]), F.explode(vector_tiles).alias(tile[1]))
+    asked = queries.select("*", F.explode(query_tiles).alias(tile[0]), _block(query_blocks).alias(tile[1]))
+
+    def search(block: pa.Table, questions: pa.Table) -> pa.Table:
+        return _search_tile(block, questions, k, bits)
+
+    ship_library(spark)
+    tiles = stored.groupBy(*tile).cogroup(asked.groupBy(*tile))
+    winners = tiles.applyInArrow(search, f"query_id long, vec_id long, score {kind}")
+    ranked = top_per_group(winners, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def _all_finite(embedding: Column) -> Column:
+    return F.forall(embedding, lambda value: F.coalesce(F.abs(value.cast("double")) < math.inf, F.lit(False)))
+
+
+def _usable(rows: DataFrame, kind: str) -> tuple[DataFrame, int]:
+    """One whole embedding per id, and how many components they have once padded to one length."""
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{kind}>"))
+    whole = typed.where(F.col("vec_id").isNotNull() & _all_finite(F.col("embedding")))
+    count, ids, longest = whole.agg(F.count("*"), F.count_distinct("vec_id"), F.max(F.size("embedding"))).first()
+    return (whole if count == ids else keep_first(whole, ["vec_id"])), ids * (longest or 1)
+
+
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+
+
+def _matrices(*tables: pa.Table) -> list[np.ndarray]:
+    """The embeddings of each table as the rows of a matrix, all padded to one width."""
+    lists = [table["embedding"].combine_chunks() for table in tables]
+    lengths = [embeddings.value_lengths().to_numpy() for embeddings in lists]
+    width = max(int(own.max(initial=1)) for own in lengths)
+    matrices = []
+    for embeddings, own in zip(lists, lengths, strict=True):
+        values = embeddings.flatten().to_numpy()
+        matrices.append(np.zeros((len(own), width), values.dtype))
+        matrices[-1][np.arange(width) < own[:, None]] = values
+    return matrices
+
+
+def _search_tile(block: pa.Table, questions: pa.Table, k: int, bits: int) -> pa.Table:
+    block = block.sort_by("vec_id")
+    ids, query_ids = block["vec_id"].to_numpy(), questions["vec_id"].to_numpy()
+    vectors, queries = _matrices(block, questions)
+    found = [(query_ids[:0], ids[:0], np.zeros(0, vectors.dtype))]
+    if len(ids) and len(query_ids):
+        centres, radii = ApproximationFile.of(vectors, bits).boxes()
+        exact = _exact_scorer(vectors, queries)
+        step = max(_BOUNDS_AT_ONCE // len(ids), 1)
+        for start in range(0, len(queries), step):
+            batch = queries[start : start + step].astype(np.float64)
+            middles, margins = -batch @ centres.T, np.abs(batch) @ radii.T
+            bounds = np.stack([middles - margins, middles + margins], axis=1)
+            if vectors.dtype.kind == "i":
+                bounds.clip(-_LONGEST, _LONGEST - 1024, out=bounds)
+            for query, (lower, upper) in enumerate(bounds, start):
+                others = np.flatnonzero(ids != query_ids[query])
+                rows, scores = read_until_certain(others, lower, upper, partial(exact, queries[query]), k)
+                found.append((np.full(len(rows), query_ids[query]), ids[rows], scores.astype(vectors.dtype)))
+    return pa.table([np.concatenate(part) for part in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
+
+
+def _exact_scorer(vectors: np.ndarray, queries: np.ndarray):
+    """A function of a query and some rows. Where 64 bits might overflow, it uses unbounded integers."""
+    peaks = [max(float(matrix.max()), -float(matrix.min())) for matrix in (vectors, queries)]
+    if vectors.dtype.kind == "i" and math.prod(peaks) * vectors.shape[1] >= _LONGEST / 2:
+        return lambda query, rows: (vectors[rows].astype(object) @ query.astype(object)).clip(-_LONGEST, _LONGEST)
+    return lambda query, rows: (vectors[rows] * query).sum(axis=1)
+
+
+def read_until_certain(
+    rows: np.ndarray, lower: np.ndarray, upper: np.ndarray, exact, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best ``k`` of some ascending rows and their scores, given bounds on each row's negated score."""
+    if len(rows) > k:
+        rows = rows[lower[rows] <= np.partition(upper[rows], k - 1)[k - 1]]
+    unread = rows[np.argsort(lower[rows], kind="stable")]
+    best, scores, step = unread[:0], exact(unread[:0]), k
+    while len(unread) and (len(best) < k or (lower.item(unread[0]), unread[0]) < (-scores.item(-1), best[-1])):
+        best, scores = np.append(best, unread[:step]), np.append(scores, exact(unread[:step]))
+        order = np.lexsort((best, -scores))[:k]
+        best, scores, unread, step = best[order], scores[order], unread[step:], 2 * step
+    return best, scores
+
+
+def fixed_point(embeddings: DataFrame, scale: int = 256) -> DataFrame:
+    """Replace each component ``x`` by ``floor(scale * x)``, so that scores are the same on every machine.
+
+    An embedding with a null or non-finite component becomes null.
+    """
+    embedding = F.col("embedding")
+    scaled = F.transform(embedding, lambda value: F.floor(value.cast("double") * scale))
+    return embeddings.withColumn("embedding", F.when(_all_finite(embedding), scaled))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding by id, the five others with the highest fixed-point inner product."""
+    vectors = fixed_point(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
