@@ -51,10 +51,33 @@ def test_line_total_survives_absurd_prices(any_session):
     assert totals == pytest.approx([2e30, 24691357802.25], rel=1e-15)
 
 
-def test_exact_is_the_decimal_that_a_double_prints_as(any_session):
-    amounts = [0.1, -40.2, 1.005, 0.000000000001, 9999999999999.99, 123456789012345.6, 1e20]
-    results = evaluate(any_session, "a double", [(a,) for a in amounts], money.exact("a"))
-    assert results == [Decimal(str(amount)) for amount in amounts]
+def test_the_parts_of_an_amount_add_up_to_the_decimal_that_it_prints_as(any_session):
+    amounts = [0.1, -40.2, 1.005, 0.000000000001, 99999999999.999, 9999999999999.99, 123456789012345.6, 1e20]
+    parts = F.array(*map(F.zeroifnull, money.amount_parts("a").values()))
+    results = evaluate(any_session, "a double", [(a,) for a in amounts], parts)
+    units = [Decimal("0.01"), Decimal("1e-12"), 1]
+    joined = [sum(Decimal(str(part)) * unit for part, unit in zip(own, units, strict=True)) for own in results]
+    assert joined == [Decimal(str(amount)) for amount in amounts]
+
+
+@pytest.mark.parametrize(
+    ("amounts", "total", "mean"),
+    [
+        ([0.1, 0.2, None], 0.3, 0.15),
+        ([1.0025, 1.0025], 2.01, 1.0),
+        ([-0.004, -0.001], -0.01, 0.0),
+        ([20.0, 2e27], 2e27, 1e27),
+        ([8e25, 8e25], 1.6e26, 8e25),
+        ([1e17, 20.01, -1e17], 20.01, 6.67),
+        ([1e12, 0.02], 1000000000000.02, 500000000000.01),
+        ([1e300], 1e300, 1e300),
+        ([None], None, None),
+    ],
+)
+def test_a_total_loses_no_amount_however_large_or_fine(any_session, amounts, total, mean):
+    summed = money.Total.of("a")
+    figures = F.array(summed.amount(), summed.mean(F.count("a")))
+    assert evaluate(any_session, "a double", [(a,) for a in amounts], figures) == [[total, mean]]
 
 
 def test_rounded_mean_takes_halves_away_from_zero(any_session):

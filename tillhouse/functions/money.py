@@ -1,24 +1,34 @@
-"""Exact arithmetic on money.
+"""Exact arithmetic on money that no amount can overflow.
 
-Tables hold amounts as doubles, but a sum of doubles depends on the order in which tasks finish. All
-arithmetic is therefore done on exact numbers, and only results are turned back into doubles:
+Tables hold amounts as doubles, but a sum of fractions depends on the order in which tasks finish. Amounts are
+therefore added up as whole numbers of cents, and only results are turned back. The whole numbers are kept in
+doubles too: these are exact up to 2^53, which is as far as a result can show cents, and beyond that they round
+where an integer or a decimal would fail.
 
-* ``cents`` gives 64-bit integers, for feeds whose amounts are known to be whole cents. This is the fast way.
-* ``exact`` gives decimals, for amounts that nobody has vetted and that may be huge or finer than a cent.
+* ``cents`` is for feeds whose amounts are known to be whole cents.
+* ``Total`` is for amounts that nobody has vetted, which may be absurdly large or finer than a cent.
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EXACT = "decimal(38,12)"
+# The additive parts of an amount: whole cents, the rest in units of 10^-12, and any amount that is outsized.
+AMOUNT_PARTS = ("centavos", "fraccion", "desmedido")
+
+_OUTSIZED = 1e11
+_EXACT = "decimal(37,12)"
 _CENT = Decimal("0.01")
+_FRACTION_UNIT = Decimal("1e-12")
 
 
 def cents(amount: str) -> Column:
     """A whole-cent amount as a number of cents."""
-    return F.rint(F.col(amount) * 100).cast("long")
+    return F.rint(F.col(amount) * 100)
 
 
 def line_cents(price: str = "precio_unitario_gtq") -> Column:
@@ -27,23 +37,75 @@ def line_cents(price: str = "precio_unitario_gtq") -> Column:
 
 
 def from_cents(value: Column | str) -> Column:
-    """A number of cents as an amount."""
-    return (F.col(value) if isinstance(value, str) else value) / 100
+    """A number of cents as an amount, which is never a negative zero."""
+    return (F.col(value) if isinstance(value, str) else value) / 100 + 0.0
 
 
 def percent_of(value: Column, percent: int) -> Column:
     """``percent`` % of a positive number of cents, rounded half-up to a cent."""
-    return F.call_function("div", value * percent + 50, F.lit(100))
+    hundredths = value * percent + 50
+    return (hundredths - hundredths % 100) / 100
 
 
-def exact(amount: str) -> Column:
-    """The decimal that an amount prints as, to twelve places; null from 10^26 on."""
-    value = F.col(amount)
-    hundredths = F.rint(value * 100)
-    # Casting a double to a decimal goes through its text. Whole cents, the usual case, can skip that.
-    whole_cents = (F.abs(value) < 1e13) & (hundredths / 100 == value)
-    shortcut = hundredths.cast("long").cast("decimal(16,0)") * F.lit(_CENT)
-    return F.when(whole_cents, shortcut.cast(_EXACT)).otherwise(value.try_cast(_EXACT))
+def differ(one: Column, other: Column) -> Column:
+    """Whether two numbers of cents differ; beyond 2^53, by more than rounding can explain."""
+    return F.abs(one - other) > F.when(F.abs(other) > 2.0**53, F.abs(other) * 2.0**-50).otherwise(0)
+
+
+def amount_parts(amount: str) -> dict[str, Column]:
+    """The ``AMOUNT_PARTS`` of the decimal that an amount prints as, to twelve places.
+
+    Outsized amounts are summed apart, so that one of them and its refund do not round away the real sales.
+    """
+    value, whole = F.col(amount), cents(amount)
+    ordinary = F.abs(value) < _OUTSIZED
+    rest = value.cast("decimal(24,12)") - whole.cast("decimal(14,0)") * F.lit(_CENT)
+    fraction = F.when(ordinary & (whole / 100 != value), F.rint(rest.cast("double") / float(_FRACTION_UNIT)))
+    return dict(zip(AMOUNT_PARTS, [F.when(ordinary, whole), fraction, F.when(~ordinary, value)], strict=True))
+
+
+@dataclass(frozen=True)
+class Total:
+    """A sum of amounts, held as the sums of their ``AMOUNT_PARTS``."""
+
+    whole_cents: Column
+    fraction: Column
+    outsized: Column
+
+    @classmethod
+    def of(cls, amount: str) -> Total:
+        """Aggregate over a column of amounts."""
+        return cls(*map(F.sum, amount_parts(amount).values()))
+
+    @classmethod
+    def of_parts(cls) -> Total:
+        """Aggregate over the columns of ``amount_parts``, or over earlier sums of them."""
+        return cls(*map(F.sum, AMOUNT_PARTS))
+
+    @classmethod
+    def of_cents(cls, total: Column) -> Total:
+        """A sum that has already been taken in whole cents."""
+        return cls(total, F.lit(None).cast("double"), F.lit(None).cast("double"))
+
+    def amount(self) -> Column:
+        """The sum rounded to cents, halves away from zero; null if there was no amount."""
+        return F.when(self.fraction.isNull() & self.outsized.isNull(), from_cents(self.whole_cents)).otherwise(
+            F.coalesce(F.round(self._exact(), 2).cast("double"), F.round(self._nearest(), 2))
+        )
+
+    def mean(self, count: Column) -> Column:
+        """The sum over ``count``, rounded in the same way; null if the count is 0."""
+        return F.coalesce(rounded_mean(self._exact(), count), F.round(F.try_divide(self._nearest(), count), 2))
+
+    def _exact(self) -> Column:
+        """The sum as a decimal; null if it is too large to be known to the cent."""
+        whole = self.whole_cents.try_cast("decimal(26,0)") * F.lit(_CENT)
+        fraction = F.zeroifnull(self.fraction).try_cast("decimal(24,0)") * F.lit(_FRACTION_UNIT)
+        return F.when(F.zeroifnull(self.outsized) == 0, whole.cast(_EXACT) + fraction.cast(_EXACT))
+
+    def _nearest(self) -> Column:
+        ordinary = F.zeroifnull(self.whole_cents) / 100 + F.zeroifnull(self.fraction) * float(_FRACTION_UNIT)
+        return ordinary + F.zeroifnull(self.outsized)
 
 
 def line_total(units: str = "unidades", price: str = "precio_unitario_gtq") -> Column:
@@ -57,11 +119,6 @@ def line_total(units: str = "unidades", price: str = "precio_unitario_gtq") -> C
     )
 
 
-def to_amount(total: Column) -> Column:
-    """An exact total rounded to cents, as an amount."""
-    return F.round(total, 2).cast("double")
-
-
 def rounded_mean(total: Column, count: Column) -> Column:
     """``total / count`` to two places, halves away from zero; null if the count is 0.
 

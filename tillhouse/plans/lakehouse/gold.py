@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import exact, rounded_mean, to_amount
+from tillhouse.functions.money import AMOUNT_PARTS, Total, amount_parts, rounded_mean
 
-_ADDITIVE = ("lineas", "con_id", "unidades", "importe")
+_ADDITIVE = ("lineas", "con_id", "unidades", *AMOUNT_PARTS)
 
 
 def sale_facts(sales: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def sale_facts(sales: DataFrame) -> DataFrame:
         {
             "lineas": F.lit(1),
             "con_id": F.col("id_transaccion").isNotNull().cast("int"),
-            "importe": exact("total_gtq"),
+            **amount_parts("total_gtq"),
         }
     )
 
@@ -41,11 +41,11 @@ def _units() -> Column:
 
 
 def _revenue() -> Column:
-    return to_amount(F.sum("importe"))
+    return Total.of_parts().amount()
 
 
 def _mean_ticket() -> Column:
-    return rounded_mean(F.sum("importe"), F.sum("lineas"))
+    return Total.of_parts().mean(F.sum("lineas"))
 
 
 def _mean_units() -> Column:

@@ -3,10 +3,10 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import exact, to_amount
+from tillhouse.functions.money import Total
 from tillhouse.operators.frames import side_by_side, union_all
 from tillhouse.operators.ranking import leaderboard
 from tillhouse.plans.lakehouse import gold
@@ -60,8 +60,7 @@ class GoldLayer:
         table = self.table(spec)
         count = table.replace(spec.from_facts(facts))
         stored = self.read(spec)
-        # Spreadsheets should see 12500000.50, not 1.25000005E7.
-        plain = {name: F.col(name).cast("decimal(38,2)") for name, kind in stored.dtypes if kind == "double"}
+        plain = {name: _in_plain_digits(F.col(name)) for name, kind in stored.dtypes if kind == "double"}
         write_report(stored.withColumns(plain), self.csv_folder(spec))
         log.info("published %d rows to %s and %s", count, table.folder.path, self.csv_folder(spec))
 
@@ -101,9 +100,14 @@ class GoldLayer:
         )
 
 
+def _in_plain_digits(amount: Column) -> Column:
+    """Spreadsheets should see 12500000.50, not 1.25000005E7. Only over 36 digits keep their exponent."""
+    return F.coalesce(amount.try_cast("decimal(38,2)").cast("string"), amount.cast("string"))
+
+
 def control_total(name: str, rows: DataFrame, revenue_column: str | None) -> DataFrame:
     """One row with a table's size and revenue, for checking that layers agree."""
-    revenue = to_amount(F.sum(exact(revenue_column))) if revenue_column else F.lit(None).cast("double")
+    revenue = Total.of(revenue_column).amount() if revenue_column else F.lit(None).cast("double")
     return rows.agg(F.lit(name).alias("tabla"), F.count("*").alias("filas"), revenue.alias("ingresos_gtq"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import exact, line_total, to_amount
+from tillhouse.functions.money import Total, line_total
 from tillhouse.operators.frames import null_safe_join, where_present
 from tillhouse.plans.lakehouse.silver import (
     clean_sales,
@@ -81,10 +81,9 @@ def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def spelling_variants(sales: DataFrame) -> DataFrame:
     """Dimension values that differ from a commoner one only in case, accents or white space."""
     values = (
-        sales.withColumn("importe", exact("total_gtq"))
-        .unpivot("importe", list(_DIMENSIONS), "columna", "valor")
+        sales.unpivot("total_gtq", list(_DIMENSIONS), "columna", "valor")
         .groupBy("columna", "valor")
-        .agg(F.count("*").alias("ventas"), to_amount(F.sum("importe")).alias("ingresos_gtq"))
+        .agg(F.count("*").alias("ventas"), Total.of("total_gtq").amount().alias("ingresos_gtq"))
     )
     letters = F.collate(F.regexp_replace("valor", r"[\s\p{Z}]", ""), "UNICODE_CI_AI")
     usual = F.first("valor").over(Window.partitionBy("columna", letters).orderBy(F.desc("ventas"), "valor"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import utc_date
-from tillhouse.functions.money import exact, to_amount
+from tillhouse.functions.money import Total
 from tillhouse.operators.frames import where_present
 from tillhouse.operators.ranking import keep_first
 from tillhouse.plans.lakehouse.silver import clean_sales
@@ -44,7 +44,7 @@ def reconcile(sales: DataFrame, sendings: DataFrame) -> DataFrame:
     summary = pairs.groupBy("fecha", status.alias("estado")).agg(
         F.count("*").alias("ventas"),
         *(
-            F.coalesce(to_amount(F.sum(exact(side))), F.lit(0.0)).alias(f"total_{side}_gtq")
+            F.coalesce(Total.of(side).amount(), F.lit(0.0)).alias(f"total_{side}_gtq")
             for side in ("lote", "flujo")
         ),
     )

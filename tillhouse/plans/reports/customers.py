@@ -28,9 +28,9 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
         where_present(sales, "id_cliente").groupBy("id_cliente").agg(
             F.unix_date(F.max("fecha_compra")).cast("long").alias("r"),
             F.count_distinct("fecha_compra").alias("f"),
-            F.sum(line_cents()).alias("m"),
+            F.sum(line_cents()).alias("centavos"),
         )
-    )
+    ).withColumn("m", F.floor("centavos"))
     measures = customers.unpivot([], ["r", "f", "m"], "medida", "valor")
     cuts = {
         name: values
@@ -45,7 +45,7 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
         "id_cliente",
         (last_day - F.col("r")).cast("int").alias("recencia_dias"),
         F.col("f").alias("frecuencia"),
-        from_cents("m").alias("gasto_gtq"),
+        from_cents("centavos").alias("gasto_gtq"),
         *scores,
     )
 

@@ -7,7 +7,7 @@ whose number depends on the calendar and the dimensions, not on the number of sa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import from_cents, line_cents, rounded_mean
+from tillhouse.functions.money import Total, from_cents, line_cents
 from tillhouse.operators.calendar import day_span, fill_days
 from tillhouse.registry import job
 from tillhouse.sources.datasets import ARCHIVE
@@ -144,7 +144,7 @@ def payment_mix(sales: DataFrame) -> DataFrame:
     """Each payment method's share of its country and channel, and each channel's share of its country."""
     country = F.sum("centavos").over(Window.partitionBy("pais"))
     channel = F.sum("centavos").over(Window.partitionBy("pais", "canal_venta"))
-    mean_ticket = rounded_mean(F.col("centavos").cast("decimal(19,0)") / 100, F.col("transacciones"))
+    mean_ticket = Total.of_cents(F.col("centavos")).mean(F.col("transacciones"))
     return totals_by(sales, "pais", "canal_venta", "metodo_pago").select(
         "pais",
         "canal_venta",

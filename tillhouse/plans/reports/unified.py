@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import utc_date
-from tillhouse.functions.money import exact, line_total, to_amount
+from tillhouse.functions.money import Total, line_total
 from tillhouse.functions.text import title_case
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.ranking import keep_first
@@ -37,7 +37,7 @@ def unified_months(archive: DataFrame, cleaned: DataFrame, sendings: DataFrame)
         .agg(
             F.count("*").alias("transacciones"),
             F.count_if(F.col("fuente") == _LIVE).alias("en_vivo"),
-            to_amount(F.sum(exact("total_gtq"))).alias("ingresos_gtq"),
+            Total.of("total_gtq").amount().alias("ingresos_gtq"),
         )
     )
 

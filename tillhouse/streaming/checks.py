@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents, from_cents, line_cents
+from tillhouse.functions.money import cents, differ, from_cents, line_cents
 from tillhouse.operators.frames import where_present
 from tillhouse.plans.quality.master_data import price_verdict
 from tillhouse.registry import job
@@ -16,7 +16,7 @@ def wrong_totals(sendings: DataFrame) -> DataFrame:
     reported, expected = cents("total_gtq"), line_cents()
     return (
         where_present(sendings, "unidades", "precio_unitario_gtq")
-        .where(~reported.eqNullSafe(expected))
+        .where(reported.isNull() | differ(reported, expected))
         .select(
             "id_envio",
             "id_transaccion",

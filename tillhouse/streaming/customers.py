@@ -100,7 +100,7 @@ def announce_milestones(sendings: DataFrame, runner: StreamRunner, step_cents: i
     spending = where_present(sendings, "id_cliente", "total_gtq").select(
         "id_envio", "id_cliente", "recibido_ts", cents("total_gtq").alias("centavos")
     )
-    standing = "struct<gastado: long, pico: long>"
+    standing = "struct<gastado: double, pico: double>"
     balances = runner.table("saldos", by_id_range("id_cliente"))
     balances.create_if_missing(f"id_cliente long, antes {standing}, ahora {standing}, lote long")
     milestones = runner.table("hitos", ["lote"]).create_if_missing(
@@ -108,7 +108,7 @@ def announce_milestones(sendings: DataFrame, runner: StreamRunner, step_cents: i
     )
 
     def level(spent: Column | str) -> Column:
-        return F.call_function("div", F.greatest(spent, F.lit(0)), F.lit(step_cents))
+        return F.floor(F.greatest(spent, F.lit(0)) / step_cents)
 
     def take_in(batch: DataFrame, number: int) -> None:
         opening = (

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import period_start
-from tillhouse.functions.money import exact, to_amount
+from tillhouse.functions.money import Total
 from tillhouse.operators.frames import where_present
 from tillhouse.operators.ranking import keep_first, leaderboard
 from tillhouse.registry import job
@@ -221,7 +221,7 @@ def maintain_category_dashboard(
 def _add_up_hours(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy(WINDOW, "categoria").agg(
         F.sum("transacciones").alias("transacciones"),
-        to_amount(F.sum(exact("ingresos_gtq"))).alias("ingresos_gtq"),
+        Total.of("ingresos_gtq").amount().alias("ingresos_gtq"),
         F.count("*").alias("revisiones"),
         F.max("entrega").alias("ultima_entrega"),
     )

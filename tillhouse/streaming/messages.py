@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.functions.clock import midpoint, parse_instant
-from tillhouse.functions.money import exact, to_amount
+from tillhouse.functions.money import Total
 from tillhouse.operators.frames import evaluate_once
 from tillhouse.registry import job
 from tillhouse.schemas import EVENT_JSON
@@ -152,7 +152,7 @@ def consumption_by_partition(messages: DataFrame) -> DataFrame:
         F.min("posicion").alias("primera_posicion"),
         F.max("posicion").alias("ultima_posicion"),
         F.count("*").alias("mensajes"),
-        to_amount(F.try_sum(exact("total_gtq"))).alias("ingresos_gtq"),
+        Total.of("total_gtq").amount().alias("ingresos_gtq"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import interval
-from tillhouse.functions.money import exact, rounded_mean, to_amount
+from tillhouse.functions.money import Total, amount_parts
 from tillhouse.operators.frames import where_present
 
 # How far behind the latest event another may be, in the jobs that set a limit.
@@ -61,13 +61,13 @@ def window_kpis(
 
     Sliding windows overlap, so their figures must not be added up across windows.
     """
-    revenue = F.try_sum("importe")
+    revenue = Total.of_parts()
     return windowing.aggregate(
-        events.withColumn("importe", exact("total_gtq")),
+        events.withColumns(amount_parts("total_gtq")),
         keys,
         F.count("id_transaccion").alias("transacciones"),
-        to_amount(revenue).alias("ingresos_gtq"),
-        rounded_mean(revenue, F.count("importe")).alias("ticket_promedio_gtq"),
+        revenue.amount().alias("ingresos_gtq"),
+        revenue.mean(F.count("total_gtq")).alias("ticket_promedio_gtq"),
         F.sum("unidades").alias("unidades_vendidas"),
         *extra,
     )
