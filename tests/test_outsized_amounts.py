@@ -10,7 +10,7 @@ EXPECTED = {
     "gold_global_kpis": (["ingresos_totales_gtq", "ticket_promedio_gtq"], [(2e40, 1e40)]),
     "stream_total_check": (["id_envio", "total_esperado_gtq", "diferencia_gtq"], [(2, 0.0, 1e17)]),
     "stream_customer_sessions": (["id_cliente", "ingresos_gtq"], [(7, 20.0), (8, 1e17), (9, 3.3e21)]),
-    "stream_spend_milestones": (["id_envio", "nivel"], [(2, 2 * 10**14), (3, 66 * 10**17)]),
+    "stream_spend_milestones": (["id_envio", "nivel"], [(2, 2 * 10**14), (3, 6.6e18)]),
     "stream_revenue_spike_alerts": (["ingresos_gtq", "base_gtq"], [(1e17, 2.0)]),
     "stream_price_alerts": (["id_envio", "alerta"], [(3, "too_high")]),
     "customer_rfm": (["id_cliente", "gasto_gtq", "m"], [(7, 20.0, 1), (8, 1.6e26, 3)]),
