@@ -56,6 +56,18 @@ def test_segments_explain_the_spread_of_profiles(spark, tables, archive):
     assert result.distancia.sum() <= 0.8 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_tastes_that_differ_only_in_the_lightest_of_many_categories_are_told_apart(spark):
+    rows = [
+        sale(1000 * customer + place, id_cliente=customer, categoria=category)
+        for customer in range(60)
+        for place, category in enumerate([*(f"común {n}" for n in range(146)), f"gusto {customer % 6}"])
+    ]
+    result = tuples(segment_customers(frame(spark, SALES, rows)), "id_cliente", "segmento", "distancia")
+    assert len({(customer % 6, segment) for customer, segment, _ in result}) == 6
+    assert len({segment for _, segment, _ in result}) == 6
+    assert max(distance for *_, distance in result) < 1e-12
+
+
 def test_segments_do_not_depend_on_row_order(spark, tables):
     sales = ARCHIVE.read(spark, tables["sf0.01"])
     assert tuples(segment_customers(sales), "id_cliente", "segmento") == tuples(

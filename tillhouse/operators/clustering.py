@@ -1,10 +1,12 @@
 """Repeatable k-means over share profiles."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.scratch import materialize, materialize_and_measure
 
 _ROWS_PER_TASK = 250_000
@@ -24,30 +26,23 @@ def share_profile(feature: str, amount: str) -> Column:
 
 
 def cluster_profiles(
-    profiles: DataFrame, count: int, weight: Column | None = None, seed: int = 0, axes: int = 128
+    profiles: DataFrame, key: str, count: int, weight: Column | None = None, seed: int = 0
 ) -> DataFrame:
     """Add a ``cluster`` from 0 to ``count - 1`` to stored rows whose ``profile`` is a ``share_profile``.
 
     Equal profiles share a cluster, and none is empty unless there are fewer distinct profiles than clusters.
-    The ``axes`` weightiest features each get a dimension and all others share one, which bounds the vectors.
+    ``key`` identifies a row. Every feature has a dimension of its own, and the vectors are sparse.
 
     The result does not depend on row order or on the machines: rows are dealt to tasks by their content, and
     shares are snapped to a binary grid on which their sums are exact in any order.
     """
-    masses = (
-        profiles.select(F.inline("profile"))
-        .groupBy("feature")
-        .agg(F.sum(_on_grid(F.col("share"))).alias("mass"))
-    )
-    leading = [row.feature for row in masses.orderBy(F.desc("mass"), "feature").take(axes)]
-    if not leading:
-        return materialize(profiles.withColumn("cluster", F.lit(0)))
-
-    point = F.array(
-        *(_on_grid(F.coalesce(F.try_element_at("shares", F.lit(name)), F.lit(0.0))) for name in leading)
-    )
-    points = profiles.withColumn("shares", F.map_from_entries("profile")).withColumn("point", point)
-    assigned = _k_means(points.withColumn("weight", F.lit(1) if weight is None else weight), count, seed)
+    shares = profiles.select(key, F.inline("profile"))
+    numbered = OrderedGroups.of(shares.select("feature").distinct(), [], ["feature"]).row_number("axis")
+    axes, (dimensions,) = materialize_and_measure(numbered.rows(), F.count("*"))
+    coordinate = F.struct((F.col("axis") - 1).alias("axis"), _on_grid(F.col("share")).alias("share"))
+    located = shares.join(axes, "feature").groupBy(key).agg(F.sort_array(F.collect_list(coordinate)).alias("point"))
+    points = materialize(profiles.join(located, key).withColumn("weight", F.lit(1) if weight is None else weight))
+    assigned = _k_means(points, dimensions, count, seed)
     clustered, (used,) = materialize_and_measure(
         assigned.select(*profiles.columns, "cluster"), F.collect_set("cluster")
     )
@@ -56,15 +51,14 @@ def cluster_profiles(
     return clustered
 
 
-def _k_means(points: DataFrame, count: int, seed: int) -> DataFrame:
+def _k_means(points: DataFrame, dimensions: int, count: int, seed: int) -> DataFrame:
     """Add the ``cluster`` of each weighted ``point``."""
     distinct, (size,) = materialize_and_measure(
         points.groupBy("point").agg(F.sum("weight").alias("weight")), F.count("*")
     )
     if size < 2:
         return points.withColumn("cluster", F.lit(0))
-    rest = F.aggregate("point", F.lit(1.0), lambda left, share: left - share)
-    features = array_to_vector(F.array_append("point", rest))
+    features = _sparse_vector(dimensions, F.col("point.axis"), F.col("point.share"))
     tasks = max(_MIN_TASKS, size // _ROWS_PER_TASK)
     training = distinct.repartition(tasks, "point").sortWithinPartitions("point")
     learner = KMeans(k=count, seed=seed, maxIter=15, weightCol="weight", predictionCol="cluster")
@@ -72,6 +66,12 @@ def _k_means(points: DataFrame, count: int, seed: int) -> DataFrame:
     return model.transform(points.withColumn("features", features))
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector. No built-in function makes a sparse one, but the JSON reader does from its stored form."""
+    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    return F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0]
+
+
 def _on_grid(share: Column) -> Column:
     return F.rint(share * _GRID) / _GRID
 

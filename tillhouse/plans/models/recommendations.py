@@ -33,7 +33,7 @@ def recommend(sales: DataFrame, catalogue: DataFrame, count: int = 5, groups: in
             share_profile("categoria", "productos").alias("profile"),
         )
     )
-    members = cluster_profiles(customers, groups, weight=F.size("comprados"))
+    members = cluster_profiles(customers, "id_cliente", groups, weight=F.size("comprados"))
     place = F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("puntuacion"), "producto"))
     charts = materialize(_purchase_rates(members, catalogue, groups).withColumn("lugar", place))
     unbought = (

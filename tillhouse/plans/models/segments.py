@@ -19,7 +19,7 @@ def segment_customers(sales: DataFrame, segments: int = 6) -> DataFrame:
         from_cents(F.sum("centavos")).alias("gasto_gtq"),
         share_profile("categoria", "centavos").alias("profile"),
     )
-    members = cluster_profiles(materialize(profiles), segments)
+    members = cluster_profiles(materialize(profiles), "id_cliente", segments)
 
     # Each member's shares add up to 1, so all shares of a segment add up to its number of members.
     mean = F.col("mass") / F.sum("mass").over(Window.partitionBy("cluster"))
