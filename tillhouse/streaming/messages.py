@@ -1,6 +1,7 @@
 """Sale events as JSON messages: publishing them, decoding them, and keeping those that cannot be decoded."""
 
 import logging
+import secrets
 from collections.abc import Collection
 from datetime import UTC, datetime, timedelta
 
@@ -31,6 +32,8 @@ _READ_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+# A key that no sender can know.
+_SEAL = f"sello_{secrets.token_hex(12)}"
 
 
 def encode_events(sendings: DataFrame) -> DataFrame:
@@ -60,22 +63,23 @@ def _decode(messages: DataFrame, fields: Collection[str]) -> DataFrame:
     """Add ``evento_ts`` and the struct ``evento``, which is null unless ``valor`` is one whole JSON object.
 
     ``from_json`` alone gives the same answer for ``{}`` as for rubbish, and ignores whatever follows an
-    object. Parsing the value inside an envelope tells these apart in the same pass: the envelope closes
-    properly, around a single event, only if the value is well formed.
+    object. Parsing the value inside an envelope tells these apart in the same pass: a single event is followed
+    by the seal only if the value is well formed. A value that closes the envelope itself cannot supply the
+    seal, nor open the envelope again.
     """
     event = StructType([field for field in EVENT_JSON if field.name in {*fields, "timestamp"}])
-    envelope = StructType().add("events", ArrayType(event)).add("closed", "boolean").add("fault", "string")
-    as_list = F.concat(F.lit("["), F.col("valor").cast("string"), F.lit("]"))
-    text = F.concat(F.lit('{"events":'), as_list, F.lit(',"closed":true}'))
+    envelope = StructType().add(_SEAL, ArrayType(event.add(_SEAL, "boolean"))).add("fault", "string")
+    value, contents = F.col("valor").cast("string"), F.col("sobre")[_SEAL]
+    text = F.concat(F.lit(f'{{"{_SEAL}":['), value, F.lit(f',{{"{_SEAL}":true}}]}}'))
     opened = evaluate_once(messages, {"sobre": F.from_json(text, envelope, _READ_OPTIONS)})
     # The parser steps over a field that it cannot use, at times even over broken syntax inside it. The few
     # messages with such a fault are therefore read a second time, for their syntax alone.
     well_formed = (
-        F.col("sobre.closed")
-        & (F.size("sobre.events") == 1)
-        & (F.col("sobre.fault").isNull() | (F.json_array_length(as_list) == 1))
+        (F.size(contents) == 2)
+        & F.get(contents, 1)[_SEAL]
+        & (F.col("sobre.fault").isNull() | (F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1))
     )
-    decoded = opened.withColumn("evento", F.when(well_formed, F.get("sobre.events", 0))).drop("sobre")
+    decoded = opened.withColumn("evento", F.when(well_formed, F.get(contents, 0).dropFields(_SEAL))).drop("sobre")
     return evaluate_once(decoded, {"evento_ts": parse_instant(F.col("evento.timestamp"))})
 
 
