@@ -3,7 +3,7 @@
 import json
 import os
 import signal
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -149,6 +149,15 @@ def test_hostile_messages_stop_nothing(spark):
     ]
 
 
+def test_a_message_cannot_break_out_of_the_parsers_envelope(spark):
+    # Made up for the test: attempts to close the envelope early, or to close it and open it again.
+    event = '{"timestamp":"2025-04-01T12:00:00Z","total_gtq":9}'
+    endings = ['],"closed":true} rubbish', "]}", ",{}]}", '],"x":[', '],"x":[{}', ',{}],"x":[{}', f'],"events":[{event}']
+    messages = frame(spark, MESSAGES, [(0, n, at(0), (event + end).encode()) for n, end in enumerate(endings)])
+    assert tuples(dead_letters(messages), "motivo") == [("malformed",)] * len(endings)
+    assert set(tuples(parse_events(messages), "total_gtq", "evento_ts")) == {(None, None)}
+
+
 def test_a_damaged_message_is_decoded_exactly_when_a_strict_parser_accepts_it(spark):
     def strict(text: str) -> bool:
         try:
@@ -217,6 +226,23 @@ def test_a_late_event_counts_only_in_its_windows_that_are_still_open(spark, runn
     assert live.query.lastProgress.stateOperators[0].numRowsTotal == 3
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize(
+    ("name", "column", "offsets"),
+    [
+        ("stream_dedup_events", "evento_ts", [0]),
+        ("stream_closed_windows", "ventana_inicio", [-20, -10, 0]),
+        ("stream_late_event_drop", "ventana_inicio", [-20, -10, 0]),
+    ],
+)
+def test_a_till_with_a_reset_clock_is_not_late_in_the_first_delivery(spark, tmp_path_factory, name, column, offsets):
+    times = [datetime(*parts, tzinfo=UTC) for parts in ((1901, 1, 1), (1969, 12, 31, 18), (1970, 1, 1))]
+    sendings = [sending(number, evento_ts=time) for number, time in enumerate([*times, at(0)])]
+    result = all_jobs()[name](spark, add_rows(tmp_path_factory.mktemp(name), TILL_EVENTS, sendings))
+    early = result.where(F.year(column) < 2000)
+    assert tuples(early, column) == [(time + timedelta(seconds=offset),) for time in times for offset in offsets]
+
+
 def test_a_backfill_counts_exactly_the_events_that_missed_a_window(spark, runner):
     next_hour = [
         sending(n, second, recibido_ts=at(3600))

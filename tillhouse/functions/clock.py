@@ -33,6 +33,11 @@ def interval(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds"
 
 
+def shifted(instant: Column | str, by: timedelta) -> Column:
+    """An instant moved by elapsed time. Adding an interval would follow the session's clock changes instead."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros(by))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from one instant to another."""
     return F.unix_micros(end) - F.unix_micros(start)

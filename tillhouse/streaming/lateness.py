@@ -7,14 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import interval, period_start
+from tillhouse.functions.clock import period_start, shifted
 from tillhouse.operators.frames import where_present
 from tillhouse.registry import job
 from tillhouse.schemas import EVENT_COLUMNS
 from tillhouse.sources.datasets import TILL_EVENTS
 from tillhouse.sources.replay import Replay
 from tillhouse.streaming.runner import LiveTable, StreamRunner, batch_tag, dropped_as_late
-from tillhouse.streaming.windows import LATENESS_LIMIT, MEASURED, Windowing, window_kpis
+from tillhouse.streaming.windows import LATENESS_LIMIT, MEASURED, Windowing, window_kpis, with_watermark
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +32,9 @@ def remove_retries(
     """
     table = runner.table("eventos_unicos", ["lote"]).create_if_missing(events.select("*", batch_tag(0)))
     new_events = (
-        where_present(events, "evento_ts")
-        .withWatermark("evento_ts", interval(lateness))
+        with_watermark(events, lateness)
         .withColumn("visto", F.current_timestamp())
-        .groupBy(*events.columns)
+        .groupBy("reloj", *events.columns)
         .agg(F.min("visto").alias("visto"))
         .where(F.col("visto") == F.current_timestamp())
     )
@@ -48,9 +47,8 @@ def remove_retries(
 
 def first_of_each_id(events: DataFrame, lateness: timedelta = LATENESS_LIMIT) -> DataFrame:
     """One streaming event per transaction id within the limit, for tills that stamp each retry afresh."""
-    identified = where_present(events, "evento_ts", "id_transaccion")
-    watched = identified.withWatermark("evento_ts", interval(lateness))
-    return watched.dropDuplicatesWithinWatermark(["id_transaccion"])
+    watched = with_watermark(where_present(events, "id_transaccion"), lateness)
+    return watched.dropDuplicatesWithinWatermark(["id_transaccion"]).drop("reloj")
 
 
 @job
@@ -92,7 +90,7 @@ class LateReport:
 def backfill_closed_windows(replay: Replay, runner: StreamRunner) -> tuple[DataFrame, LateReport]:
     """Record closed windows one delivery at a time, counting the events that each brings too late."""
     report, watermark = LateReport(), None
-    first_window_end = period_start("evento_ts", CLOSING.slide) + CLOSING.slide
+    first_window_end = shifted(period_start("evento_ts", CLOSING.slide), CLOSING.slide + CLOSING.lead)
     for _ in replay:
         too_late = first_window_end <= F.lit(watermark).cast("timestamp")
         events = replay.stream.observe("late", F.count_if(too_late).alias("events"))

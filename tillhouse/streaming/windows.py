@@ -7,17 +7,27 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import interval
+from tillhouse.functions.clock import interval, shifted
 from tillhouse.functions.money import Total, amount_parts
 from tillhouse.operators.frames import where_present
 
 # How far behind the latest event another may be, in the jobs that set a limit.
 LATENESS_LIMIT = timedelta(seconds=20)
 
+# Spark's watermarks start at the epoch and refuse anything earlier, such as the time of a till whose clock was
+# reset. They are therefore set on a copy of the event time that runs two thousand years ahead.
+WATERMARK_LEAD = timedelta(days=730_485)
+
 # The event fields that the KPIs are measured on.
 MEASURED = ("id_transaccion", "unidades", "total_gtq")
 
 
+def with_watermark(events: DataFrame, lateness: timedelta, lead: timedelta = WATERMARK_LEAD) -> DataFrame:
+    """The events that have an ``evento_ts``, with a watermark on the added column ``reloj``."""
+    timed = where_present(events, "evento_ts").withColumn("reloj", shifted("evento_ts", lead))
+    return timed.withWatermark("reloj", interval(lateness))
+
+
 @dataclass(frozen=True)
 class Windowing:
     """Half-open windows of ``size`` that start every ``slide`` from the epoch.
@@ -35,18 +45,23 @@ class Windowing:
         """Windows that do not overlap."""
         return cls(size, size, lateness)
 
+    @property
+    def lead(self) -> timedelta:
+        """How far the watermark runs ahead of real time: whole slides, so that the windows stay in place."""
+        return timedelta(0) if self.lateness is None else WATERMARK_LEAD // self.slide * self.slide
+
     def aggregate(self, events: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
         """One row per window and group. Events without ``evento_ts`` count nowhere."""
-        timed = where_present(events, "evento_ts")
-        if self.lateness is not None:
-            timed = timed.withWatermark("evento_ts", interval(self.lateness))
-        window = F.window("evento_ts", interval(self.size), interval(self.slide))
+        if self.lateness is None:
+            timed = where_present(events, "evento_ts").withColumn("reloj", F.col("evento_ts"))
+        else:
+            timed = with_watermark(events, self.lateness, self.lead)
+        window = F.window("reloj", interval(self.size), interval(self.slide))
+        start, end = (shifted(f"window.{bound}", -self.lead) for bound in ("start", "end"))
         return (
             timed.groupBy(window, *keys)
             .agg(*measures)
-            .select(
-                F.col("window.start").alias("ventana_inicio"), F.col("window.end").alias("ventana_fin"), "*"
-            )
+            .select(start.alias("ventana_inicio"), end.alias("ventana_fin"), "*")
             .drop("window")
         )
 
