@@ -1,9 +1,12 @@
 """What the tills really put into their messages. The event parser silently turns surprises into nulls."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType
 
+from tillhouse.operators.frames import evaluate_once
 from tillhouse.registry import job
 from tillhouse.schemas import EVENT_JSON
 from tillhouse.sources.datasets import TOPIC_MESSAGES
@@ -20,29 +23,52 @@ _ACCEPTED_KINDS = {
 
 
 def audit_fields(messages: DataFrame) -> DataFrame:
-    """Each top-level key and kind of value in the messages: how often and when it came, and a verdict.
+    """Each top-level key, kind of value and verdict in the messages, with how often and when it came.
+
+    ``estado`` is the first of these that applies:
 
-    ``estado`` is ``unknown_key``, ``wrong_type`` or ``expected``; a JSON null is expected under any known
-    key.
+    * ``unreadable``: the message's values cannot be unpacked, as when a nested object repeats a key. All its
+      keys are then counted under the kind ``unknown``.
+    * ``repeated_key``: the message has the key more than once, and the parser takes only the last value.
+    * ``unknown_key`` or ``wrong_type``. A JSON null is of the right type under any known key.
+    * ``out_of_range``: a number of the right kind that the field's type cannot hold.
+    * ``expected``.
     """
-    fields = F.from_json(F.col("valor").cast("string"), "map<string, variant>")
+    text = F.col("valor").cast("string")
+    bare_keys = F.transform(F.json_object_keys(text), lambda key: F.struct(key.alias("key"), F.lit(None).cast("variant").alias("value")))
+    entries = F.coalesce(F.map_entries(F.from_json(text, "map<string, variant>")), bare_keys)
+    objects = evaluate_once(json_objects(messages), {"campos": entries})
+    objects = evaluate_once(objects, {"claves": F.sort_array(F.col("campos.key"))})
+    repeats = F.filter("claves", lambda key, place: key == F.get("claves", place + 1))
+
     spark_type = F.substring_index(F.substring_index(F.schema_of_variant("dato"), "<", 1), "(", 1)
+    return (
+        evaluate_once(objects, {"repetidas": F.array_distinct(repeats)})
+        .select("kafka_ts", "repetidas", F.inline("campos").alias("clave", "dato"))
+        .withColumn("tipo", F.coalesce(F.lower(spark_type), F.lit("unknown")))
+        .replace(_KINDS, subset="tipo")
+        .groupBy("clave", "tipo", _verdict().alias("estado"))
+        .agg(F.count("*").alias("veces"), F.min("kafka_ts").alias("desde"), F.max("kafka_ts").alias("hasta"))
+        .select("clave", "tipo", "veces", "desde", "hasta", "estado")
+    )
+
+
+def _verdict() -> Column:
+    def typed(kind: DataType) -> Column:
+        return F.col("clave").isin([field.name for field in EVENT_JSON if field.dataType == kind])
+
     accepted = [
         f"{field.name}:{kind}" for field in EVENT_JSON for kind in (*_ACCEPTED_KINDS[field.dataType], "null")
     ]
-    verdict = (
-        F.when(~F.col("clave").isin(EVENT_JSON.names), "unknown_key")
-        .when(F.concat_ws(":", "clave", "tipo").isin(accepted), "expected")
-        .otherwise("wrong_type")
-    )
+    number = F.try_variant_get("dato", "$", "double")
     return (
-        json_objects(messages)
-        .select("kafka_ts", F.explode(fields).alias("clave", "dato"))
-        .withColumn("tipo", F.lower(spark_type))
-        .replace(_KINDS, subset="tipo")
-        .groupBy("clave", "tipo")
-        .agg(F.count("*").alias("veces"), F.min("kafka_ts").alias("desde"), F.max("kafka_ts").alias("hasta"))
-        .withColumn("estado", verdict)
+        F.when(F.col("dato").isNull(), "unreadable")
+        .when(F.array_contains("repetidas", F.col("clave")), "repeated_key")
+        .when(~F.col("clave").isin(EVENT_JSON.names), "unknown_key")
+        .when(~F.concat_ws(":", "clave", "tipo").isin(accepted), "wrong_type")
+        .when(typed(IntegerType()) & ~number.between(-(2**31), 2**31 - 1), "out_of_range")
+        .when(typed(DoubleType()) & (F.abs(number) == math.inf), "out_of_range")
+        .otherwise("expected")
     )
 
 

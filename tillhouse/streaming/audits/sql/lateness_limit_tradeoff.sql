@@ -1,6 +1,6 @@
 WITH events AS (
     SELECT *, max(evento_ts) OVER (ORDER BY time_bucket(INTERVAL 10 SECOND, recibido_ts)
-                                   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING) AS visto
+                                   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 20 SECOND PRECEDING) AS visto
     FROM eventos_caja
 ),
 judged AS (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import micros, micros_between, period_number, period_start
 from tillhouse.functions.money import cents, from_cents
-from tillhouse.operators.frames import null_safe_join, where_present
+from tillhouse.operators.frames import null_safe_join, union_all, where_present
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.operators.quantiles import exact_percentiles
 from tillhouse.registry import job
@@ -107,8 +107,9 @@ def cost_of_limits(
 ) -> DataFrame:
     """For each candidate lateness limit, the events that would miss some or all of their sliding windows.
 
-    The job is taken to refresh every ten seconds, and to hold each event against the latest event time that
-    earlier refreshes have seen. Events are first reduced to one row per refresh and window slide.
+    The job is taken to refresh every ten seconds. Spark refuses an event by the watermark of the refresh before,
+    which in turn comes from the latest event time of those before it. Events are first reduced to one row per
+    refresh and window slide.
     """
     panes = materialize(
         where_present(sendings, "evento_ts")
@@ -122,7 +123,8 @@ def cost_of_limits(
             F.max("evento_ts").alias("ultimo"),
         )
     )
-    refreshes = panes.groupBy("lote").agg(F.max("ultimo").alias("ultimo"))
+    watermarks = panes.select((F.col("lote") + 1).alias("lote"), "ultimo")
+    refreshes = union_all([watermarks, panes.select("lote")]).groupBy("lote").agg(F.max("ultimo").alias("ultimo"))
     clocks = OrderedGroups.of(refreshes, [], ["lote"]).max_before("visto", F.col("ultimo")).rows()
     overdue = micros_between("inicio", "visto") - F.col("limite_s").cast("long") * 1_000_000
 
