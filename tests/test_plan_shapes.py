@@ -4,13 +4,14 @@ import re
 
 from pyspark.sql import DataFrame
 
+from tests.support import add_rows, raw_sale, sending, tuples
 from tillhouse.plans.lakehouse.gold import BY_CHANNEL, TOP_PRODUCTS
 from tillhouse.plans.lakehouse.silver import clean_sales, load_silver, silver_table
 from tillhouse.plans.quality.master_data import product_name_matching
 from tillhouse.plans.quality.reconciliation import batch_stream_reconciliation
 from tillhouse.plans.reports.customers import channel_transitions
 from tillhouse.plans.reports.revenue import sales_cube
-from tillhouse.sources.datasets import RAW_EXPORT, TOPIC_MESSAGES
+from tillhouse.sources.datasets import RAW_EXPORT, TILL_EVENTS, TOPIC_MESSAGES
 from tillhouse.streaming.kpis import KPI_COUNTRY, kpi_events
 
 
@@ -54,6 +55,14 @@ def test_reconciliation_shuffles_each_side_by_id_once(spark, tables):
     )
 
 
+def test_reconciliation_narrows_the_export_before_it_shuffles_and_still_sees_every_copy(spark, tmp_path):
+    days = {1: ["2025-04-01"], 2: ["2025-03-01", " 2025-04-01"], 3: ["2025-03-01"]}
+    add_rows(tmp_path, RAW_EXPORT, [raw_sale(n, fecha_compra=day) for n, own in days.items() for day in own])
+    result = batch_stream_reconciliation(spark, add_rows(tmp_path, TILL_EVENTS, [sending(1), sending(2)]))
+    assert re.search(r"WindowGroupLimit [^\n]* Partial((?!Exchange).)*BroadcastHashJoin [^\n]* LeftSemi", plan_of(result), re.S)
+    assert tuples(result, "estado", "ventas") == [("match", 1), ("stream_only", 1)]
+
+
 def test_null_filters_reach_the_scan(spark, tables):
     assert "PushedFilters: [IsNotNull(id_cliente), IsNotNull(canal_venta)]" in plan_of(
         channel_transitions(spark, tables["sf0.001"])

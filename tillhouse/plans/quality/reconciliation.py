@@ -9,6 +9,7 @@ from tillhouse.operators.frames import where_present
 from tillhouse.operators.ranking import keep_first
 from tillhouse.plans.lakehouse.silver import clean_sales
 from tillhouse.registry import job
+from tillhouse.scratch import materialize
 from tillhouse.sources.datasets import RAW_EXPORT, TILL_EVENTS
 
 
@@ -53,7 +54,19 @@ def reconcile(sales: DataFrame, sendings: DataFrame) -> DataFrame:
     return summary.withColumn("cubierto", covered_by_both).where("cubierto").drop("cubierto")
 
 
+def sales_of_live_days(raw: DataFrame, sendings: DataFrame) -> DataFrame:
+    """The clean sales of those ids of a raw export that have any row on a day of the live feed.
+
+    The export may span years, so it is narrowed before it is parsed or shuffled. All rows of such an id are
+    cleaned, because the one that stays may be dated on another day.
+    """
+    days = materialize(sendings.select(utc_date("evento_ts").cast("string").alias("dia")).distinct())
+    on_those_days = raw.join(days, F.trim(F.col("fecha_compra").cast("string")) == F.col("dia"), "left_semi")
+    return clean_sales(raw.join(materialize(on_those_days.select("id_transaccion")), "id_transaccion", "left_semi"))
+
+
 @job
 def batch_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether the nightly export and the tills tell the same story on the days that both cover."""
-    return reconcile(clean_sales(RAW_EXPORT.read(spark, data_dir)), TILL_EVENTS.read(spark, data_dir))
+    sendings = TILL_EVENTS.read(spark, data_dir)
+    return reconcile(sales_of_live_days(RAW_EXPORT.read(spark, data_dir), sendings), sendings)
