@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -53,22 +54,37 @@ class Folder:
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def move_over(self, target: Folder) -> None:
+        """Put this file in the place of another in one step, where the file system has such a step."""
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            # HDFS replaces a file only if asked through its newer interface.
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self.file_system.getUri(), self.file_system.getConf())
+            context.rename(self.hadoop_path, target.hadoop_path, options)
+
     def read_note(self, name: str) -> str | None:
-        """The text of a small file in this folder, or ``None`` if there is no such file."""
-        note = self / name
-        if not note.exists():
+        """The latest text of a note in this folder, or ``None`` if there is no such note."""
+        editions = self._editions(name)
+        if not editions:
             return None
-        stream = note.file_system.open(note.hadoop_path)
+        stream = self.file_system.open((self / editions[-1]).hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
         finally:
             stream.close()
 
     def write_note(self, name: str, text: str) -> None:
-        """Write a small text file into this folder."""
-        note = self / name
-        stream = note.file_system.create(note.hadoop_path, True)
+        """Add a numbered edition of a small text file. A crash leaves the earlier edition in force."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        stream = self.file_system.create(draft.hadoop_path, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
+        draft.move_to(self / f"{name}.{len(self._editions(name)):06d}")
+
+    def _editions(self, name: str) -> list[str]:
+        found = self.file_system.globStatus((self / f"{name}*").hadoop_path) or []
+        return sorted(entry.getPath().getName() for entry in found)

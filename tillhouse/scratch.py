@@ -26,9 +26,13 @@ def shared_root(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
-    """A new, empty folder. It is removed when the enclosing ``scratch_scope`` or the application ends."""
-    folder = (Folder(spark, shared_root(spark)) / f"tillhouse-{uuid.uuid4().hex}").create()
+def scratch_folder(spark: SparkSession, beside: Folder | None = None) -> Folder:
+    """A new, empty folder. It is removed when the enclosing ``scratch_scope`` or the application ends.
+
+    It lies in the shared folder, or hidden ``beside`` the files of another, from where they can be replaced.
+    """
+    name = f"tillhouse-{uuid.uuid4().hex}"
+    folder = (beside / f"_{name}" if beside else Folder(spark, shared_root(spark)) / name).create()
     scope = _made_in_scope.get()
     if scope is None:
         folder.file_system.deleteOnExit(folder.hadoop_path)

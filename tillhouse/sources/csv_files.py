@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.folders import Folder
 from tillhouse.functions.cells import cell_value, split_cells
-from tillhouse.scratch import materialize, materialize_and_measure
+from tillhouse.operators.frames import union_all
+from tillhouse.scratch import materialize, materialize_and_measure, scratch_folder, scratch_scope
 
 # Commas between cells, doubled quotes inside quoted cells, and no trimming.
 _DIALECT = {
@@ -26,24 +28,32 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_HEADER_BYTES_PER_BROADCAST = 32 << 20
 
 
 @dataclass(frozen=True)
 class CsvFiles:
     """A set of UTF-8 CSV files, each with its own header. No cell spans lines.
 
-    ``headers`` has one stored row per file: ``archivo``, ``linea_cabecera`` and the header's ``nombres``.
+    ``headers`` has one stored row per file: ``archivo``, ``linea_cabecera``, the header's text ``cabecera`` and
+    its ``nombres``. They are broadcast to the lines, in as many ``shares`` as keep each broadcast small, so no
+    text is ever shuffled.
     """
 
     lines: DataFrame
     headers: DataFrame
+    shares: int
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> CsvFiles:
-        """The files at a path (a file, a folder or a pattern), or those in a ``.parquet`` table of lines."""
+    def open(cls, spark: SparkSession, path: str, numbered: bool = False) -> CsvFiles:
+        """The files at a path (a file, a folder or a pattern), or those in a ``.parquet`` table of lines.
+
+        The lines of real files are ``numbered`` only on request, for an audit, as that takes a copy of them.
+        """
         if path.endswith(".parquet"):
             return cls.from_lines(spark.read.schema(schemas.FILE_LINES).parquet(path))
-        return cls.from_text(with_origin(spark.read.text(path, recursiveFileLookup=True)))
+        text = with_origin(spark.read.text(path, recursiveFileLookup=True))
+        return cls.from_lines(number_lines(text)) if numbered else cls.from_text(text)
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> CsvFiles:
@@ -56,31 +66,28 @@ class CsvFiles:
             lines.groupBy("archivo").agg(F.min("linea").alias("linea")), F.max("linea")
         )
         early = lines.where(F.col("linea") <= latest_start)
-        return cls(lines, _as_headers(early.join(starts, ["archivo", "linea"], "left_semi")))
+        return cls(lines, *_store_headers(early.join(starts, ["archivo", "linea"], "left_semi")))
 
     @classmethod
     def from_text(cls, text: DataFrame) -> CsvFiles:
-        """Files from the rows of ``with_origin``, their lines numbered without bringing a file together.
+        """Files from the rows of ``with_origin``, parsed where they lie. All line numbers are null.
 
-        A task reads a block in order, so its lines get consecutive serial numbers, and the sizes of the
-        blocks before it give the offset. Serial numbers hold for one scan only, so the lines are stored
-        first.
+        A header is the first line of its file's first block. Later scans know it by its text, so any further
+        lines with that text are counted and put back.
         """
-        scanned = materialize(text.withColumn("serie", F.monotonically_increasing_id()))
-        blocks = scanned.groupBy("archivo", "bloque").agg(
-            F.count("*").alias("lineas"), F.max("serie").alias("ultima")
-        )
-        lines_so_far = F.sum("lineas").over(Window.partitionBy("archivo").orderBy("bloque"))
-        offsets = materialize(blocks.withColumn("ajuste", lines_so_far - F.col("ultima")))
-        lines = scanned.join(offsets, ["archivo", "bloque"]).withColumn(
-            "linea", F.col("serie") + F.col("ajuste")
-        )
-        first_lines = lines.where((F.col("bloque") == 0) & (F.col("linea") == 1))
-        return cls(lines.select(*schemas.FILE_LINES.names), _as_headers(first_lines))
+        opening = text.where(F.col("bloque") == 0).withColumn("serie", F.monotonically_increasing_id())
+        unnumbered = F.lit(None).cast("long").alias("linea")
+        headers, shares = _store_headers(opening.groupBy("archivo").agg(unnumbered, F.min_by("texto", "serie").alias("texto")))
+        lines = _with_headers(text, headers.select("archivo", "cabecera"), shares)
+        is_header = F.col("texto") == F.col("cabecera")
+        repeats = lines.where(is_header).groupBy("archivo", "texto").count().where(F.col("count") > 1)
+        put_back = repeats.withColumn("copia", F.explode(F.sequence(F.lit(2), "count")))
+        body = union_all(rows.select("archivo", unnumbered, "texto") for rows in (lines.where(~is_header), put_back))
+        return cls(body, headers, shares)
 
     def where(self, condition: Column) -> CsvFiles:
         """The files whose ``archivo`` meets a condition."""
-        return CsvFiles(self.lines.where(condition), self.headers.where(condition))
+        return CsvFiles(self.lines.where(condition), self.headers.where(condition), self.shares)
 
     def body(self) -> DataFrame:
         """Every line after a header, with its ``celdas`` and the header's ``nombres``."""
@@ -100,8 +107,9 @@ class CsvFiles:
         return self._after(layouts).where(F.col("texto") != "").select(*values, "archivo")
 
     def _after(self, headers: DataFrame) -> DataFrame:
-        lines = self.lines.join(headers, "archivo").where(F.col("linea") > F.col("linea_cabecera"))
-        return lines.withColumn("celdas", split_cells("texto"))
+        lines = _with_headers(self.lines, headers, self.shares)
+        below = F.col("linea").isNull() | (F.col("linea") > F.col("linea_cabecera"))
+        return lines.where(below).withColumn("celdas", split_cells("texto"))
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -113,9 +121,35 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def _as_headers(first_lines: DataFrame) -> DataFrame:
-    names = split_cells("texto").alias("nombres")
-    return materialize(first_lines.select("archivo", F.col("linea").alias("linea_cabecera"), names))
+def number_lines(text: DataFrame) -> DataFrame:
+    """A table of lines from the rows of ``with_origin``, numbered without bringing a file together.
+
+    A task reads a block in order, so its lines get consecutive serial numbers, and the sizes of the blocks
+    before it give the offset. Serial numbers hold for one scan only, so the lines are stored first.
+    """
+    scanned = materialize(text.withColumn("serie", F.monotonically_increasing_id()))
+    blocks = scanned.groupBy("archivo", "bloque").agg(
+        F.count("*").alias("lineas"), F.max("serie").alias("ultima")
+    )
+    lines_so_far = F.sum("lineas").over(Window.partitionBy("archivo").orderBy("bloque"))
+    offsets = materialize(blocks.withColumn("ajuste", lines_so_far - F.col("ultima")))
+    lines = scanned.join(offsets, ["archivo", "bloque"]).withColumn("linea", F.col("serie") + F.col("ajuste"))
+    return lines.select(*schemas.FILE_LINES.names)
+
+
+def _store_headers(first_lines: DataFrame) -> tuple[DataFrame, int]:
+    """The ``headers`` and ``shares`` of the files that have these first lines."""
+    headers = first_lines.withColumnsRenamed({"linea": "linea_cabecera", "texto": "cabecera"})
+    size = F.sum(F.octet_length("archivo") + F.octet_length("cabecera"))
+    stored, (total,) = materialize_and_measure(headers.withColumn("nombres", split_cells("cabecera")), size)
+    return stored, 1 + (total or 0) // _HEADER_BYTES_PER_BROADCAST
+
+
+def _with_headers(lines: DataFrame, headers: DataFrame, shares: int) -> DataFrame:
+    if shares == 1:
+        return lines.join(F.broadcast(headers), "archivo")
+    own = [F.pmod(F.xxhash64("archivo"), F.lit(shares)) == share for share in range(shares)]
+    return union_all(lines.where(files).join(F.broadcast(headers.where(files)), "archivo") for files in own)
 
 
 def read_uniform_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
@@ -127,8 +161,16 @@ def read_uniform_csv(spark: SparkSession, path: str, infer_types: bool = False)
 
 
 def write_report(rows: DataFrame, path: str) -> None:
-    """Write an aggregate that has been narrowed to one partition as one CSV file with a header."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+    """Write an aggregate that has been narrowed to one partition as a folder's one CSV file.
+
+    The file takes the place of the earlier one only when it is complete.
+    """
+    folder = Folder(rows.sparkSession, path)
+    with scratch_scope():
+        draft = scratch_folder(rows.sparkSession, beside=folder) / "rows"
+        rows.write.options(**_DIALECT).csv(draft.path)
+        (name,) = (name for name in draft.names() if name.endswith(".csv"))
+        (draft / name).move_over(folder / f"{folder.hadoop_path.getName()}.csv")
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
