@@ -1,5 +1,10 @@
 """The commands, end to end on small inputs."""
 
+import subprocess
+import sys
+from pathlib import Path
+
+import tillhouse
 from tests.support import add_rows, at, raw_sale, sending, tuples, write_sales_csv
 from tillhouse.cli import main
 from tillhouse.registry import all_jobs
@@ -46,7 +51,16 @@ def test_publish_then_consume_and_watch(runner, tmp_path):
     assert main(["publish", "--events", events, "--limit", "3", *topic]) == 0
     assert main(["consume", "--warehouse", runner.warehouse.root.path, *live]) == 0
     assert tuples(KpiConsumer(runner).table(KPI_COUNTRY).read()) == [(at(0), "Norte", 3, 60.0)]
-    assert main(["watch", *live]) == 0
+    # The console sink prints from the JVM, so the command runs in a process of its own.
+    command = [sys.executable, "-m", "tillhouse", "watch", *live]
+    home = Path(tillhouse.__file__).parent.parent
+    printed = subprocess.run(command, cwd=home, capture_output=True, text=True, check=True, timeout=300).stdout
+    cells = [[cell.strip() for cell in line.split("|")[1:-1]] for line in printed.splitlines() if "|2025" in line]
+    assert sorted(cells) == [
+        ["2025-04-01 12:00:00", "2025-04-01 12:01:00", "3", "60.0", "20.0", "6"],
+        ["2025-04-01 12:00:00", "Despensa", "3", "60.0"],
+        ["2025-04-01 12:00:00", "Norte", "3", "60.0"],
+    ]
 
 
 def test_relay_into_a_tidy_consumer_with_a_lateness_limit(runner, tmp_path):

@@ -96,7 +96,7 @@ def _relay(options: argparse.Namespace) -> None:
 def _consume(options: argparse.Namespace) -> None:
     """Keep the global, country and category KPI tables up to date from a topic."""
     runner = _runner(options)
-    messages = _topic(options).subscribe(runner.warehouse, options.start)
+    messages = _topic(options).subscribe(runner.warehouse, options.start, "consumidor")
     KpiConsumer(runner, _windowing(options), options.tidy).run(messages, options.monitor)
 
 

@@ -1,11 +1,12 @@
 """Message topics. Jobs see the same four columns whether a topic is kept in Kafka or in a folder."""
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
@@ -23,10 +24,11 @@ class Topic(Protocol):
     def send(self, messages: DataFrame) -> None:
         """Write each ``valor``, without a key, and return when all are stored."""
 
-    def subscribe(self, warehouse: Warehouse, start: Start = "earliest") -> DataFrame:
+    def subscribe(self, warehouse: Warehouse, start: Start = "earliest", consumer: str = "") -> DataFrame:
         """The stream of ``particion``, ``posicion``, ``kafka_ts`` and ``valor`` for a warehouse's consumers.
 
-        ``start`` matters on the first run only; after that a consumer resumes from its checkpoint.
+        ``start`` matters on the first run only; after that a consumer resumes from its checkpoint. Consumers
+        that ask for the same start share it, unless each gives its own name as ``consumer``.
         """
 
 
@@ -47,7 +49,7 @@ class KafkaTopic:
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.options}
         messages.select(F.col("valor").alias("value")).write.format("kafka").options(**options).save()
 
-    def subscribe(self, warehouse: Warehouse, start: Start = "earliest") -> DataFrame:
+    def subscribe(self, warehouse: Warehouse, start: Start = "earliest", consumer: str = "") -> DataFrame:
         return self.as_messages(
             warehouse.spark.readStream.format("kafka").options(**self.read_options(start)).load()
         )
@@ -93,20 +95,30 @@ class FolderTopic:
         """The messages stored so far."""
         return spark.read.schema(schemas.MESSAGES).parquet(self.path)
 
-    def subscribe(self, warehouse: Warehouse, start: Start = "earliest") -> DataFrame:
+    def subscribe(self, warehouse: Warehouse, start: Start = "earliest", consumer: str = "") -> DataFrame:
         folder = Folder(warehouse.spark, self.path)
         messages = stream_parquet(folder if folder.exists() else folder.create(), schemas.MESSAGES)
-        backlog = self._backlog(warehouse, start)
+        backlog = self._backlog(warehouse, start, consumer or str(start))
         if backlog.never_filled():
             return messages
         fresh = F.col("omitida").isNull() | (F.col("posicion") > F.col("omitida"))
-        return messages.join(backlog.read(), "particion", "left").where(fresh).drop("omitida")
+        judged = _with_file(messages).join(backlog.read(), ["archivo", "particion"], "left")
+        return judged.where(fresh).select(*schemas.MESSAGES.names)
 
-    def _backlog(self, warehouse: Warehouse, start: Start) -> Table:
-        """The last position to skip in each partition, settled when the warehouse first subscribes."""
-        backlog = warehouse.table("checkpoints/backlog")
+    def _backlog(self, warehouse: Warehouse, start: Start, consumer: str) -> Table:
+        """The last position to skip in each partition of the files that a consumer found when it first came.
+
+        Senders choose the positions, so files that are added later are read whatever positions they hold.
+        """
+        subscription = hashlib.sha256(f"{self.path.rstrip('/')}\n{consumer}".encode()).hexdigest()[:16]
+        backlog = warehouse.table(f"subscriptions/{subscription}")
         if start != "earliest" and not backlog.exists():
-            stored = self.read(warehouse.spark)
-            waiting = stored if start == "latest" else stored.where(F.col("kafka_ts") < start)
-            backlog.replace(waiting.groupBy("particion").agg(F.max("posicion").alias("omitida")))
-        return backlog.create_if_missing("particion long, omitida long")
+            stored = _with_file(self.read(warehouse.spark))
+            waiting = F.lit(True) if start == "latest" else F.col("kafka_ts") < start
+            ends = stored.groupBy("archivo", "particion").agg(F.max(F.when(waiting, F.col("posicion"))).alias("omitida"))
+            backlog.replace(ends.withColumn("omitida", F.max("omitida").over(Window.partitionBy("particion"))))
+        return backlog.create_if_missing("archivo string, particion long, omitida long")
+
+
+def _with_file(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("archivo", F.col("_metadata.file_name"))

@@ -173,6 +173,6 @@ def stream_start_at_latest(
     """Skip the backlog and report what is consumed after it. By default the consumer joins at half time."""
     runner = StreamRunner.once(spark, out_dir)
     topic = FolderTopic(TOPIC_MESSAGES.path(data_dir))
-    messages = topic.subscribe(runner.warehouse, start or halfway_stamp(topic.read(spark)))
+    messages = topic.subscribe(runner.warehouse, start or halfway_stamp(topic.read(spark)), "consumo")
     consumed = consumption_by_partition(messages)
     return runner.upsert("consumo", consumed, ["particion"], in_one_piece()).result()
