@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import period_number
@@ -17,19 +17,22 @@ from tillhouse.streaming.windows import LATENESS_LIMIT
 _PURCHASE = ("id_cliente", "sucursal", "producto", "total_gtq")
 _CHARGE = ("id_transaccion", "evento_ts", *_PURCHASE)
 _GROUP = (*_PURCHASE, "periodo")
+_GRID = ("filas", "columnas")
 _PAIR_COLUMNS = (
     "id_primera long, ts_primera timestamp, id_segunda long, ts_segunda timestamp, "
     "id_cliente long, sucursal string, producto string, total_gtq double, lote long"
 )
 
 
-def matching_charges(charges: DataFrame, within: timedelta) -> DataFrame:
+def matching_charges(charges: DataFrame, within: timedelta, tile: int = 512) -> DataFrame:
     """Pairs of distinct charges for an equal purchase, at most ``within`` apart, of which one is ``nuevo``.
 
     A later charge is first joined to the other ids of its group, and only then to those ids' charges. A till
-    that sends one id over and over therefore costs no comparisons of that id with itself.
+    that sends one id over and over therefore costs no comparisons of that id with itself. Where it
+    mints a new id each time, the group is cut into tiles of about ``tile`` ids by ``tile`` charges, which are
+    spread over the cluster.
     """
-    suspects = _suspects(charges, within)
+    suspects = _suspects(charges, within, tile)
     earlier = suspects.withColumnsRenamed(
         {"id_transaccion": "id_primera", "evento_ts": "ts_primera", "nuevo": "primera_nueva"}
     )
@@ -37,8 +40,16 @@ def matching_charges(charges: DataFrame, within: timedelta) -> DataFrame:
         {"id_transaccion": "id_segunda", "evento_ts": "ts_segunda", "nuevo": "segunda_nueva"}
     )
     first_at, second_at = F.col("ts_primera"), F.col("ts_segunda")
+    ids = earlier.select(*_GROUP, *_GRID, "id_primera").distinct()
+    rows = ids.withColumn("fila", _one_of("filas", "id_primera")).withColumn("columna", _each_of("columnas"))
+    columns = later.withColumn("columna", _one_of("columnas", "id_segunda", "ts_segunda"))
+    cell = [*_GROUP, *_GRID, "fila", "columna"]
+    # A tile is small for the pairs that it makes, so its tasks are not merged by size.
+    tasks = int(charges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        later.join(earlier.select(*_GROUP, "id_primera").distinct(), list(_GROUP))
+        columns.withColumn("fila", _each_of("filas"))
+        .repartition(tasks, *cell)
+        .join(rows, cell)
         .where(F.col("id_primera") != F.col("id_segunda"))
         .join(earlier, [*_GROUP, "id_primera"])
         .where(second_at.between(first_at, first_at + within))
@@ -48,7 +59,15 @@ def matching_charges(charges: DataFrame, within: timedelta) -> DataFrame:
     )
 
 
-def _suspects(charges: DataFrame, within: timedelta) -> DataFrame:
+def _one_of(count: str, *identity: str) -> Column:
+    return F.pmod(F.xxhash64(*identity), F.col(count)) + 1
+
+
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(1), count))
+
+
+def _suspects(charges: DataFrame, within: timedelta, tile: int) -> DataFrame:
     """Each charge in its own period and the next, wherever an equal purchase there has another id.
 
     Grouping by period spreads a busy card over many tasks, and leaves very few charges to be paired.
@@ -57,7 +76,10 @@ def _suspects(charges: DataFrame, within: timedelta) -> DataFrame:
     placed = charges.withColumn("periodo", F.explode(F.array(period, period + 1)))
     several_ids = (F.min("id_transaccion") < F.max("id_transaccion")).alias("varios")
     contested = materialize(placed.groupBy(*_GROUP).agg(several_ids).where("varios"))
-    return materialize(placed.join(contested, list(_GROUP), "left_semi"))
+    suspects = materialize(placed.join(contested, list(_GROUP), "left_semi"))
+    sizes = [F.count_distinct("id_transaccion"), F.count("*")]
+    grids = [F.ceil(size / tile).alias(name) for size, name in zip(sizes, _GRID, strict=True)]
+    return suspects.join(materialize(suspects.groupBy(*_GROUP).agg(*grids)), list(_GROUP))
 
 
 def watch_double_charges(
@@ -71,7 +93,8 @@ def watch_double_charges(
     A join of two streams would put every charge into the state store, and could not merge a storm of retries
     before its shuffle. Instead each micro-batch is joined to itself and to a table of the charges that are
     still young enough to match; older ones are forgotten. Two such tables take turns, so that a batch that is
-    replayed finds the one it started from.
+    replayed finds the one it started from. Charges that come more than ``lateness`` behind the latest can no
+    longer be matched, and are kept in the table ``quarantine/cobros_tardios``.
     """
     charges = (
         where_present(events, *_CHARGE)
@@ -82,10 +105,13 @@ def watch_double_charges(
         runner.table(f"cobros_recientes_{turn}", in_one_piece()).create_if_missing(charges) for turn in (0, 1)
     ]
     pairs = runner.table("cobros_dobles", ["lote"]).create_if_missing(_PAIR_COLUMNS)
+    unmatched = runner.warehouse.table("quarantine/cobros_tardios", ["lote"])
 
     def take_in(batch: DataFrame, number: int) -> None:
         remembered = recent[(number + 1) % 2].read()
         too_late = F.col("evento_ts") < remembered.agg(F.max("evento_ts") - lateness).scalar()
+        if number:
+            unmatched.replace_partitions(batch.where(too_late).select(*_CHARGE, batch_tag(number)))
         arrived = union_all([remembered, batch.where(~too_late.eqNullSafe(True))])
         known = materialize(arrived.groupBy(*_CHARGE).agg(F.bool_and("nuevo").alias("nuevo")))
         pairs.replace_partitions(matching_charges(known, within).select("*", batch_tag(number)))
