@@ -40,6 +40,19 @@ def test_a_merge_can_empty_quarters_and_spares_the_others(spark, warehouse):
     assert files_in(last_quarter) == untouched
 
 
+def test_an_older_change_in_a_later_merge_cannot_undo_a_void(spark, warehouse):
+    def units_after(*changes):
+        merge_changes(table, frame(spark, SALE_CHANGES, changes))
+        return tuples(table.read(), "id_transaccion", "unidades")
+
+    table = store_sales(frame(spark, SALES, [sale(1), sale(2)]), warehouse)
+    assert units_after(change(1, 1, 5, anulada=True), change(2, 2, 5, unidades=9)) == [(2, 9)]
+    assert units_after(change(3, 1, 4), change(4, 2, 4, unidades=3)) == [(2, 9)]
+    assert units_after(change(5, 1, 5, unidades=4)) == [(1, 4), (2, 9)]
+    table = store_sales(frame(spark, SALES, [sale(2)]), warehouse)
+    assert units_after(change(4, 2, 4, unidades=3)) == [(2, 3)]
+
+
 def test_reprocessing_replaces_one_quarter_only(spark, warehouse):
     table = store_sales(frame(spark, SALES, ONE_PER_QUARTER), warehouse)
     before = files_in(Path(table.location()))

@@ -3,13 +3,15 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import at, files_in, frame, settings, tuples
+from tillhouse.folders import Folder
 from tillhouse.schemas import MESSAGES
 from tillhouse.scratch import (
     CHECKPOINT_SETTING,
@@ -18,8 +20,10 @@ from tillhouse.scratch import (
     scratch_scope,
     shared_root,
 )
-from tillhouse.sources.csv_files import CsvFiles, read_uniform_csv
+from tillhouse.sources import csv_files
+from tillhouse.sources.csv_files import CsvFiles, read_uniform_csv, write_report
 from tillhouse.sources.datasets import TILL_EVENTS
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.tables import Warehouse, by_id_range, in_one_piece
 from tillhouse.sources.topics import KafkaTopic
 
@@ -63,18 +67,11 @@ def test_tasks_that_die_halfway_and_are_retried_leave_no_trace(spark, warehouse)
 
     table = warehouse.table("t", by_id_range("k", ids_per_range=4000))
     assert table.replace(rows(0)) == 10_000
-    table.upsert(rows(5000), ["k"])
-    assert tuples(table.read()) == [(key, "v") for key in range(15_000)]
-
-
-def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
-    table = warehouse.table("t", by_id_range("k", ids_per_range=10))
-    table.upsert(frame(spark, KEYED, [(1, "a"), (2, "b"), (11, "c")]), ["k"])
-    other = files_in(Path(table.location(), "tramo=1"))
-    for _ in range(2):
-        assert table.upsert(frame(spark, KEYED, [(2, None), (3, "d")]), ["k"]) == ["tramo=0"]
-        assert tuples(table.read()) == [(1, "a"), (2, None), (3, "d"), (11, "c")]
-    assert files_in(Path(table.location(), "tramo=1")) == other
+    table.insert_missing(rows(5000), ["k"])
+    keyed = KeyedTable(warehouse, "keyed", ["k"], by_id_range("k", ids_per_range=4000))
+    for start in (0, 5000):
+        keyed.upsert(rows(start))
+    assert tuples(table.read()) == tuples(keyed.read()) == [(key, "v") for key in range(15_000)]
 
 
 def test_insert_missing_never_changes_a_stored_row(spark, warehouse):
@@ -91,6 +88,21 @@ def test_append_widens_the_table(spark, warehouse):
     assert tuples(table.read()) == [(1, "a", None), (2, None, 7)]
 
 
+def test_a_crash_while_widening_never_exposes_an_older_version(spark, warehouse, monkeypatch):
+    table = warehouse.table("t")
+    for count in (1, 5):
+        table.replace(spark.range(count))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(Folder, "move_to", Mock(side_effect=OSError("made up for the test: the job died")))
+        table.append(frame(spark, "id long, extra int", [(9, 9)]))
+    assert tuples(table.read()) == [(n,) for n in range(5)]
+
+    (note,) = Path(table.location()).glob("_schema*")
+    note.write_text("")
+    with pytest.raises(ValueError, match="Expecting value"):
+        table.read()
+
+
 def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
     table = warehouse.table("t", by_id_range("id", ids_per_range=50))
     table.append(spark.range(100, numPartitions=10))
@@ -146,7 +158,8 @@ def test_csv_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_pat
     lines = ["n,texto", *(f'{n},"línea, {n}"' if n % 50 else "" for n in range(2, 3000)), "n,texto"]
     (tmp_path / "grande.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        files = CsvFiles.open(spark, str(tmp_path))
+        files = CsvFiles.open(spark, str(tmp_path), numbered=True)
+        assert tuples(CsvFiles.open(spark, str(tmp_path)).rows({"n": "n"})) == tuples(files.rows({"n": "n"}))
     assert tuples(files.lines, "linea", "texto") == list(enumerate(lines, start=1))
     assert files.rows({"n": "n"}).count() == sum(map(bool, lines)) - 1
 
@@ -158,6 +171,31 @@ def test_csv_cells_are_matched_by_each_files_own_header(spark, tmp_path):
     assert tuples(rows, "a", "b") == [("1", ' x, "y" '), ("2", None), ("3", None), ("4", "z")]
 
 
+@pytest.mark.parametrize("bytes_per_broadcast", [1 << 20, 400])
+def test_real_csv_files_are_neither_copied_nor_shuffled(spark, tmp_path, monkeypatch, bytes_per_broadcast):
+    monkeypatch.setattr(csv_files, "_HEADER_BYTES_PER_BROADCAST", bytes_per_broadcast)
+    for number in range(8):
+        (tmp_path / f"{number}.csv").write_text("n\n" + "".join(f"{n * 7919**3}\n" for n in range(20_000)))
+    scratch = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = files_in(scratch)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        files = CsvFiles.open(spark, str(tmp_path))
+        rows = files.rows({"n": "n"})
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == 160_000 and (files.shares > 1) == (bytes_per_broadcast == 400)
+    assert sum(path.stat().st_size for path, _ in files_in(scratch) - before) < 10_000
+
+
+def test_a_failed_export_keeps_the_earlier_file_and_a_good_one_replaces_it(spark, tmp_path):
+    folder, rows = tmp_path / "informe", spark.range(1, numPartitions=1)
+    write_report(rows, str(folder))
+    with pytest.raises(Exception, match="boom"):
+        write_report(rows.select(F.raise_error("boom").cast("int").alias("id")), str(folder))
+    assert [path.read_text() for path in folder.rglob("*.csv")] == ["id\n0\n"]
+    write_report(rows.withColumn("id", F.lit(7)), str(folder))
+    assert [path.read_text() for path in folder.rglob("*.csv")] == ["id\n7\n"]
+
+
 def test_uniform_csv_can_have_its_types_inferred(spark, tmp_path):
     (tmp_path / "uno.csv").write_text("n,dia,precio\n1,2024-01-31,2.5\n")
     assert tuples(read_uniform_csv(spark, str(tmp_path), infer_types=True)) == [(1, date(2024, 1, 31), 2.5)]
@@ -171,3 +209,43 @@ def test_kafka_records_and_start_positions_are_translated(spark):
     assert tuples(messages) == [(2, 40, at(0), b"{}")]
     assert topic.read_options("latest")["startingOffsets"] == "latest"
     assert topic.read_options(at(0))["startingTimestamp"] == "1743508800000"
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """What each writer is told, in place of connectors that are not installed. Nothing is written."""
+    told = []
+
+    def start(writer: DataFrameWriter, rows: DataFrame) -> None:
+        own, java = {"columns": rows.columns}, Mock()
+        java.option.side_effect = lambda key, value: own.update({key: value}) or java
+        for name in ("format", "mode", "partitionBy", "save"):
+            getattr(java, name).side_effect = lambda *given, name=name: own.update({name: [*map(str, given)]}) or java
+        writer._df, writer._spark, writer._jwrite = rows, rows.sparkSession, java
+        told.append(own)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", start)
+    return told
+
+
+def test_kafka_is_sent_only_values_with_the_topics_options(spark, writes):
+    topic = KafkaTopic("broker.invalid:9092", "ventas", options={"kafka.acks": "all"})
+    topic.send(frame(spark, MESSAGES, [(0, 0, at(0), b"{}")]))
+    wanted = {"kafka.bootstrap.servers": "broker.invalid:9092", "topic": "ventas", "kafka.acks": "all"}
+    assert writes == [{"columns": ["value"], "format": ["kafka"], "save": [], **wanted}]
+
+
+def test_a_delta_table_is_overwritten_in_place_with_its_schema(spark, tmp_path, writes):
+    Warehouse(spark, str(tmp_path), "delta").table("t", by_id_range("k")).create_if_missing(KEYED)
+    assert writes == [
+        {
+            "columns": ["k", "v", "tramo"],
+            "format": ["delta"],
+            "partitionBy": ["List(tramo)"],
+            "mode": ["overwrite"],
+            "save": [str(tmp_path / "t")],
+            "mergeSchema": "true",
+            "overwriteSchema": "true",
+            "partitionOverwriteMode": "static",
+        }
+    ]

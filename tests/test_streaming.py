@@ -29,7 +29,7 @@ from tillhouse.sources.datasets import CHANGES, STORE_LIST, TILL_EVENTS, TOPIC_M
 from tillhouse.sources.replay import Replay
 from tillhouse.sources.tables import by_day
 from tillhouse.streaming.consumer import KpiConsumer
-from tillhouse.streaming.double_charges import stream_double_charges
+from tillhouse.streaming.double_charges import matching_charges, stream_double_charges
 from tillhouse.streaming.kpis import KPI_COUNTRY, KPI_GLOBAL, maintain_category_dashboard
 from tillhouse.streaming.lateness import (
     backfill_closed_windows,
@@ -213,6 +213,44 @@ def test_starting_at_latest_skips_the_backlog_once_and_not_again(spark, runner):
     assert tuples(consumed, "posicion") == [(3,), (4,), (5,)]
 
 
+def test_all_that_is_published_after_a_latest_start_arrives_and_other_consumers_are_unaffected(spark, runner):
+    topic = sales_topic(runner.warehouse)
+    for ids in ([100, 101, 102], [1, 2, 3, 200]):
+        publish(frame(spark, SENDINGS, map(sending, ids)), topic)
+        consumed = runner.append("nuevos", topic.subscribe(runner.warehouse, "latest")).result()
+    assert tuples(consumed, "posicion") == [(1,), (2,), (3,), (200,)]
+    assert runner.append("todos", topic.subscribe(runner.warehouse)).result().count() == 7
+    assert runner.append("otro", topic.subscribe(runner.warehouse, "latest", "otro")).result().isEmpty()
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bronze_schema_evolution",
+        "stream_publish_and_consume",
+        "stream_restart_recovery",
+        "stream_kpi_upsert",
+        "stream_late_event_drop",
+        "stream_apply_corrections",
+    ],
+)
+def test_a_backfill_keeps_its_tables_and_a_second_run_counts_nothing_twice(spark, tables, tmp_path_factory, name):
+    out_dir = tmp_path_factory.mktemp(name)
+    for _ in range(2):
+        result = all_jobs()[name](spark, tables["awkward"], str(out_dir))
+    assert_matches_sql(result, expected_sql(name), tables["awkward"])
+    assert any(str(out_dir) in path for path in result.inputFiles())
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("name", ["stream_kpi_global", "stream_kpi_country", "stream_kpi_category"])
+def test_kpis_come_by_window_and_then_from_the_greatest_revenue_down(spark, tables, name):
+    rows = records(all_jobs()[name](spark, tables["sf0.01"]))
+    order = [(row["ventana_inicio"], row["ingresos_gtq"] is None, -(row["ingresos_gtq"] or 0)) for row in rows]
+    assert len(rows) > 1000 and order == sorted(order)
+
+
 def test_a_late_event_counts_only_in_its_windows_that_are_still_open(spark, runner, tmp_path):
     dropped = 0
     for delivery in ([sending(1, 5), sending(2, 40)], [sending(3, 6)], [sending(4, 1000)]):
@@ -295,6 +333,20 @@ def test_a_till_that_restamps_one_id_endlessly_is_paired_only_with_other_ids(spa
     assert stream_double_charges(spark, data_dir).count() == 120_001
 
 
+def test_a_till_that_mints_an_id_for_every_retry_is_paired_in_many_tasks(spark):
+    charges = frame(spark, SENDINGS, [sending(n, n / 100) for n in range(300)]).withColumn("nuevo", F.lit(True))
+    pairs = matching_charges(charges, timedelta(minutes=1), tile=32)
+    loads = [load for _, load in tuples(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == pairs.distinct().count() == 300 * 299 // 2 and max(loads) < sum(loads) / 3
+
+
+def test_a_charge_that_is_too_late_to_be_matched_is_set_aside(spark, warehouse, tmp_path):
+    for delivery in ([sending(1, 500)], [sending(2, 479), sending(3, 480)]):
+        pairs = stream_double_charges(spark, add_rows(tmp_path, TILL_EVENTS, delivery), warehouse.root.path)
+    assert tuples(pairs, "id_primera", "id_segunda") == [(3, 1)]
+    assert tuples(warehouse.table("quarantine/cobros_tardios").read(), "id_transaccion") == [(2,)]
+
+
 def test_renaming_a_store_keeps_its_running_figures(spark, tmp_path):
     for number, name in enumerate(["Centro", "Plaza"]):
         events = TILL_EVENTS.stream(spark, add_rows(tmp_path, TILL_EVENTS, [sending(number)]))
@@ -325,9 +377,8 @@ def test_landing_files_are_loaded_once_across_restarts(runner, tmp_path):
 def test_the_failure_of_one_output_ends_the_consumer(spark, tables, warehouse):
     consumer = KpiConsumer(StreamRunner(warehouse, timedelta(seconds=10)))
     blocked = Path(consumer.table(KPI_COUNTRY).create_if_missing("ventana_inicio timestamp").location())
-    # Made up for the test: a stored partition that is not Parquet at all.
-    (blocked / "dia=2025-04-01").mkdir()
-    (blocked / "dia=2025-04-01" / "part.parquet").write_text("rubbish")
+    # Made up for the test: a file where the writer needs a folder.
+    (blocked / "_temporary").write_text("rubbish")
     with pytest.raises(StreamingQueryException):
         consumer.run(TOPIC_MESSAGES.stream(spark, tables["awkward"]))
     assert not spark.streams.active

@@ -54,7 +54,7 @@ def period_start(instant: str, length: timedelta) -> Column:
     return F.timestamp_micros(period_number(instant, length) * micros(length))
 
 
-def utc_date(instant: str) -> Column:
+def utc_date(instant: Column | str) -> Column:
     """The UTC calendar day of an instant."""
     return F.date_from_unix_date(period_number(instant, timedelta(days=1)).cast("int"))
 

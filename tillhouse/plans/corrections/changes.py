@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import from_cents, line_cents
 from tillhouse.operators.ranking import keep_first
+from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.tables import Warehouse, by_id_range
 
 CHANGE_ORDER = ("cambio_ts", "id_cambio")
 
@@ -31,6 +33,11 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return keep_first(usable_changes(changes), ["id_transaccion"], [F.desc(name) for name in CHANGE_ORDER])
 
 
+def change_ledger(warehouse: Warehouse, name: str) -> KeyedTable:
+    """A table that keeps each sale's most recent change, in whatever order they are upserted."""
+    return KeyedTable(warehouse, name, ["id_transaccion"], by_id_range("id_transaccion"), CHANGE_ORDER)
+
+
 def restated_values() -> list[Column]:
     """The date and total that a sale has after a change; both null after a void."""
     standing = ~F.col("anulada")

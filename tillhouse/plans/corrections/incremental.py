@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import quarter_columns
 from tillhouse.functions.money import from_cents, line_cents
-from tillhouse.plans.corrections.changes import CHANGE_ORDER, winning_changes
+from tillhouse.plans.corrections.changes import CHANGE_ORDER, change_ledger, winning_changes
 from tillhouse.registry import job
 from tillhouse.scratch import materialize
 from tillhouse.sources.datasets import ARCHIVE, CHANGES
-from tillhouse.sources.tables import Warehouse, by_id_range
+from tillhouse.sources.tables import Warehouse
 
 _GROUP = ("anio", "trimestre", "categoria")
 
@@ -40,15 +40,14 @@ class QuarterlySummary:
     def __init__(self, archive: DataFrame, warehouse: Warehouse) -> None:
         self.archive = archive
         self.table = warehouse.table("gold/resumen_trimestral")
-        self.ledger = warehouse.table("gold/resumen_trimestral_ajustes", by_id_range("id_transaccion"))
+        self.ledger = change_ledger(warehouse, "gold/resumen_trimestral_ajustes")
 
     def build(self) -> None:
         """Start afresh from the summary of the archive. This is the only time that it is aggregated."""
         totals = self.archive.withColumns(quarter_columns()).groupBy(*_GROUP).agg(
             F.count("*").alias("ventas_antes"), F.sum(line_cents()).alias("centavos_antes")
         )
-        if self.ledger.exists():
-            self.ledger.replace(self.ledger.read().limit(0))
+        self.ledger.clear()
         self.table.replace(_uncorrected(totals))
 
     def refresh(self, changes: DataFrame) -> None:
@@ -61,7 +60,7 @@ class QuarterlySummary:
         archived = self.archive.join(winners, "id_transaccion", "left_semi").select(
             "id_transaccion", _entry(-1).alias("baja")
         )
-        self.ledger.upsert(winners.join(archived, "id_transaccion", "left"), ["id_transaccion"], CHANGE_ORDER)
+        self.ledger.upsert(winners.join(archived, "id_transaccion", "left"))
 
         entries = (
             self.ledger.read().select(F.inline(F.array("baja", "alta"))).where(F.col("ventas").isNotNull())

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import quarter_columns
 from tillhouse.functions.money import from_cents, line_cents
-from tillhouse.plans.corrections.changes import CHANGE_ORDER, unusable_changes, winning_changes
+from tillhouse.plans.corrections.changes import CHANGE_ORDER, change_ledger, unusable_changes, winning_changes
 from tillhouse.registry import job
 from tillhouse.scratch import materialize
 from tillhouse.sources.datasets import ARCHIVE, CATALOGUE, CHANGES
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.tables import Table, Warehouse
 
 
@@ -16,16 +17,28 @@ def store_sales(sales: DataFrame, warehouse: Warehouse) -> Table:
     """Store sales by calendar year and quarter, replacing any that were stored before."""
     table = warehouse.table("silver/ventas", partition_by=quarter_columns())
     table.replace(sales)
+    _merged_so_far(table).clear()
     return table
 
 
+def _merged_so_far(table: Table) -> KeyedTable:
+    """When each sale of a table was last changed or voided; kept out of sight inside the table's folder."""
+    return change_ledger(Warehouse(table.spark, table.folder.path, table.file_format), "_cambios")
+
+
 def merge_changes(table: Table, changes: DataFrame) -> None:
     """Delete, replace or insert sales as their winning changes say. Merging again changes nothing.
 
-    Columns that only the changes have, such as the reason, are added to the table. The table does not
-    remember when a sale was changed, so a later merge must not bring only older changes of that sale.
+    Columns that only the changes have, such as the reason, are added to the table. A change that is older
+    than one from an earlier merge has no effect, so it cannot bring a voided sale back.
     """
-    winners = materialize(winning_changes(changes))
+    offered, stamp = materialize(winning_changes(changes)), F.struct(*CHANGE_ORDER)
+    ledger = _merged_so_far(table).create_if_missing(offered.select("id_transaccion", *CHANGE_ORDER))
+    merged = ledger.matching(offered, ["id_transaccion"]).select("id_transaccion", stamp.alias("fundido"))
+    superseded = (stamp < F.col("fundido")).eqNullSafe(True)
+    winners = materialize(offered.join(merged, "id_transaccion", "left").where(~superseded).drop("fundido"))
+    ledger.upsert(winners.select("id_transaccion", *CHANGE_ORDER))
+
     restated = winners.where(~F.col("anulada")).drop("anulada", *CHANGE_ORDER)
     outdated = table.read().join(winners, "id_transaccion", "left_semi")
     quarters = table.partitions_of(outdated.unionByName(restated, allowMissingColumns=True))

@@ -113,9 +113,12 @@ def column_fill(table: Table) -> DataFrame:
 
 
 @job
-def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_schema_evolution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load files whose headers gain columns into one table; tell when each column came and how full it is."""
     files = CsvFiles.from_lines(CSV_DELIVERIES.read(spark, data_dir))
-    table = Warehouse(spark).table("bronze/ventas_completas")
+    table = Warehouse(spark, out_dir).table("bronze/ventas_completas")
+    if table.exists():
+        # Like any ingest, a further run loads all the files anew.
+        table.replace(table.read().limit(0))
     append_widening(files, table)
     return header_names(files).join(column_fill(table), "columna")

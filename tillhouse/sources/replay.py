@@ -5,8 +5,9 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 
+from tillhouse.folders import Folder
 from tillhouse.functions.clock import period_number
-from tillhouse.scratch import scratch_folder
+from tillhouse.scratch import scratch_folder, scratch_scope
 
 _DELIVERY = "entrega"
 
@@ -17,20 +18,26 @@ class Replay:
     Watermarks move between micro-batches, so a job with a lateness limit reproduces the past only if the rows
     reach it in the same instalments. The rows are written once, in parallel, into one folder per delivery,
     and iterating moves the folders one by one into the folder that ``stream`` watches.
+
+    A ``home`` keeps all that between runs. A replay that finds it filled goes on with the deliveries that are
+    still waiting there, so a job that is run again sees no row twice.
     """
 
-    def __init__(self, rows: DataFrame, delivery_number: Column) -> None:
-        home = scratch_folder(rows.sparkSession)
+    def __init__(self, rows: DataFrame, delivery_number: Column, home: Folder | None = None) -> None:
+        home = home or scratch_folder(rows.sparkSession)
         self._waiting, self._arrived = home / "waiting", (home / "arrived").create()
-        numbered = rows.withColumn(_DELIVERY, delivery_number.cast("long"))
-        numbered.write.partitionBy(_DELIVERY).parquet(self._waiting.path)
+        if not self._waiting.exists():
+            with scratch_scope():
+                draft = scratch_folder(rows.sparkSession, beside=home) / "rows"
+                rows.withColumn(_DELIVERY, delivery_number.cast("long")).write.partitionBy(_DELIVERY).parquet(draft.path)
+                draft.move_to(self._waiting)
         reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._arrived.path)
 
     @classmethod
-    def hourly(cls, rows: DataFrame, arrival: str = "recibido_ts") -> "Replay":
+    def hourly(cls, rows: DataFrame, home: Folder | None = None, arrival: str = "recibido_ts") -> "Replay":
         """One delivery per UTC clock hour of arrival."""
-        return cls(rows, period_number(arrival, timedelta(hours=1)))
+        return cls(rows, period_number(arrival, timedelta(hours=1)), home)
 
     def deliver(self, number: int) -> None:
         """Let the stream see the rows of one delivery, if there are any."""

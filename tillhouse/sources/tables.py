@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import json
+import operator
 import re
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from tillhouse.folders import Folder
-from tillhouse.functions.clock import period_number, utc_date
+from tillhouse.functions.clock import utc_date
 from tillhouse.operators.frames import cached, empty_frame, null_safe_join
-from tillhouse.operators.ranking import keep_first
 from tillhouse.scratch import scratch_folder
 
 # Either columns of the table, or named expressions that are computed on writing and hidden on reading.
@@ -23,6 +23,7 @@ Partitioning = Sequence[str] | Mapping[str, Column]
 
 _VERSION_NAME = re.compile(r"v[0-9]{9}")
 _SCHEMA_NOTE = "_schema.json"
+_MOST_RANGES = 32
 
 
 def by_day(instant: str) -> Partitioning:
@@ -30,9 +31,10 @@ def by_day(instant: str) -> Partitioning:
     return {"dia": utc_date(instant)}
 
 
-def by_hour(instant: str) -> Partitioning:
-    """One partition per hour, numbered from the epoch, for tables of which a day is too much to rewrite."""
-    return {"hora": period_number(instant, timedelta(hours=1))}
+def since(instant: str, micros: int) -> Column:
+    """For a table partitioned ``by_day``: a condition that skips all before a time, given from the epoch."""
+    start = F.timestamp_micros(F.lit(micros))
+    return (F.col("dia") >= utc_date(start)) & (F.col(instant) >= start)
 
 
 def by_id_range(key: str, ids_per_range: int = 1 << 24, partitions: int = 4096) -> Partitioning:
@@ -45,6 +47,23 @@ def in_one_piece() -> Partitioning:
     return {"parte": F.lit(0)}
 
 
+def bounds_of(rows: DataFrame, key: str, partition_by: Mapping[str, Column]) -> Column:
+    """A condition for a scan to skip every partition and file that cannot hold the rows' values of a key.
+
+    The key is an id or an instant, never null, and decides the one partition column. Each partition gets
+    bounds of its own, so that a straggler does not stretch them over all of history.
+    """
+    ((name, partition),) = partition_by.items()
+    instants = rows.schema[key].dataType == TimestampType()
+    number, value = (F.unix_micros(key), F.timestamp_micros) if instants else (F.col(key), F.lit)
+    found = rows.groupBy(partition).agg(F.min(number), F.max(number)).collect()
+    ranges = sorted((low, high) for _, low, high in found)
+    if len(ranges) > _MOST_RANGES:
+        ranges = [(ranges[0][0], max(high for _, high in ranges))]
+    inside = (F.col(key).between(value(F.lit(low)), value(F.lit(high))) for low, high in ranges)
+    return F.col(name).isin([row[0] for row in found]) & reduce(operator.or_, inside, F.lit(False))
+
+
 class Table:
     """A table in a folder of Parquet files, or of any other file format that Spark writes.
 
@@ -78,10 +97,12 @@ class Table:
         current = self.location()
         return [version.path for version in self._versions() if version.path < current]
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or only those in partitions named as by ``partitions_of``."""
+    def read(self, partitions: Sequence[str] | None = None, where: Column | None = None) -> DataFrame:
+        """All rows, or those in ``partitions`` named as by ``partitions_of``. ``where`` sees hidden columns."""
         version, schema = self._current()
         rows = self._scan(version, schema)
+        if where is not None:
+            rows = rows.where(where)
         if partitions is not None:
             rows = rows.where(self._partition_name().isin(list(partitions)))
         return rows.select(*(f"`{name}`" for name in schema.names if name not in self._derived))
@@ -133,30 +154,13 @@ class Table:
         """Replace a table that is ``in_one_piece`` in place, so that triggers do not pile up versions."""
         self.replace_partitions(rows, ["parte=0"])
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> list[str]:
-        """Insert rows, one per key, in place of stored rows with that key; return the partitions rewritten.
-
-        With ``newest_by``, a stored row stays if it is greater in those columns. The table must be
-        partitioned by its keys. Repeating an upsert changes nothing.
-        """
-        if self.never_filled():
-            return self.replace_partitions(rows)
-        with cached(rows):
-            touched = self.partitions_of(rows)
-            if not touched:
-                return []
-            stored = self.read(touched).withColumn("_stored", F.lit(True))
-            both = stored.unionByName(rows.withColumn("_stored", F.lit(False)), allowMissingColumns=True)
-            merged = keep_first(both, keys, [*map(F.desc, newest_by), "_stored"])
-            return self.replace_partitions(merged.drop("_stored"))
-
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows, one per key, whose key is new. The table must be partitioned by its keys."""
+        """Add the rows, one per key, whose key is new. The table must be partitioned by the first key."""
         if self.never_filled():
             self.append(rows)
             return
         with cached(rows):
-            stored = self.read(self.partitions_of(rows)).select(*keys)
+            stored = self.read(where=bounds_of(rows, keys[0], self._derived)).select(*keys)
             self.append(null_safe_join(rows, stored, keys, "left_anti"))
 
     def _partition_name(self) -> Column:
@@ -178,7 +182,7 @@ class Table:
 
     def _newest(self) -> tuple[Folder, StructType] | None:
         for version in reversed(self._versions()):
-            if note := version.read_note(_SCHEMA_NOTE):
+            if (note := version.read_note(_SCHEMA_NOTE)) is not None:
                 return version, StructType.fromJson(json.loads(note))
         return None
 

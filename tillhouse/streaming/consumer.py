@@ -11,7 +11,8 @@ from tillhouse.operators.ranking import leaderboard
 from tillhouse.plans.lakehouse.silver import tidy_text
 from tillhouse.registry import job
 from tillhouse.sources.datasets import TOPIC_MESSAGES
-from tillhouse.sources.tables import Table, Warehouse, by_day
+from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.tables import Warehouse, by_day, since
 from tillhouse.streaming.kpis import KPI_VIEWS, WINDOW, KpiView, kpi_events
 from tillhouse.streaming.runner import REFRESH_INTERVAL, StreamRunner
 from tillhouse.streaming.windows import SLIDING, Windowing, window_kpis
@@ -41,9 +42,10 @@ class KpiConsumer:
         self.runner = runner
         self.windowing = windowing
         self.tidy = tidy
+        self._oldest_shown: dict[str, int] = {}
 
-    def table(self, view: KpiView) -> Table:
-        return self.runner.table(f"consumidor/{view.name}", by_day(WINDOW))
+    def table(self, view: KpiView) -> KeyedTable:
+        return self.runner.keyed_table(f"consumidor/{view.name}", [WINDOW, *view.keys], by_day(WINDOW))
 
     def start(self, messages: DataFrame, on_refresh: Callable[[], None] | None = None) -> StreamingQuery:
         """Start consuming. ``on_refresh`` is called after each trigger, once all three tables are current."""
@@ -58,13 +60,13 @@ class KpiConsumer:
             own = rows.where(F.col("kpi") == _label(view))
             return own.withColumnRenamed("grupo", _label(view)).select(*view.columns)
 
-        def take_in(changed: DataFrame, _: int) -> None:
+        def take_in(changed: DataFrame, number: int) -> None:
             with cached(changed):
                 # One job advances the state; the three writers then share its output.
                 changed.count()
                 side_by_side(
                     changed.sparkSession,
-                    lambda view: self.table(view).upsert(rows_of(view, changed), [WINDOW, *view.keys]),
+                    lambda view: self.table(view).upsert(rows_of(view, changed), number),
                     KPI_VIEWS,
                 )
             if on_refresh:
@@ -84,16 +86,23 @@ class KpiConsumer:
         return rows.select("kpi", WINDOW, "grupo", "transacciones", "ingresos_gtq")
 
     def board(self, view: KpiView) -> DataFrame:
-        """The rows of a table that the console shows: the newest windows, which are the ones still moving."""
-        return leaderboard(
-            self.table(view).read(), view.order(newest_first=True), view.console_rows, "puesto"
-        )
+        """The rows of a table that the console shows: the newest windows, which are the ones still moving.
+
+        A full board only ever moves on, so nothing older than the last one is read.
+        """
+        oldest = self._oldest_shown.get(view.name)
+        recent = self.table(view).read(None if oldest is None else since(WINDOW, oldest))
+        return leaderboard(recent, view.order(newest_first=True), view.console_rows, "puesto")
 
     def show(self) -> None:
         """Print the three boards, untruncated."""
         for view in KPI_VIEWS:
-            print(view.name)
-            self.board(view).show(view.console_rows, truncate=False)
+            with cached(self.board(view)) as board:
+                rows, oldest = board.agg(F.count("*"), F.min(F.unix_micros(WINDOW))).first()
+                print(view.name)
+                board.show(view.console_rows, truncate=False)
+            if rows == view.console_rows:
+                self._oldest_shown[view.name] = oldest
 
 
 def watch(

@@ -5,15 +5,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import micros, micros_between
-from tillhouse.functions.money import cents, from_cents
+from tillhouse.functions.clock import micros, micros_between, period_number
+from tillhouse.functions.money import Total, cents, from_cents
 from tillhouse.functions.sketches import customer_sketch
 from tillhouse.functions.text import title_case
 from tillhouse.operators.frames import cached, where_present
 from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.operators.ranking import keep_first
 from tillhouse.registry import job
+from tillhouse.scratch import materialize_and_measure
 from tillhouse.sources.datasets import TILL_EVENTS
-from tillhouse.sources.tables import by_day, by_hour, by_id_range
+from tillhouse.sources.tables import by_day, by_id_range, since
 from tillhouse.streaming.runner import LiveTable, StreamRunner, batch_tag
 from tillhouse.streaming.windows import Windowing
 
@@ -21,30 +23,30 @@ SESSION_GAP = timedelta(minutes=5)
 AUDIENCE_WINDOWS = Windowing(size=timedelta(minutes=5), slide=timedelta(minutes=1))
 
 
-def session_pieces(
-    events: DataFrame, gap: timedelta = SESSION_GAP, lateness: timedelta | None = None
-) -> DataFrame:
+def session_pieces(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each customer's events summed up per clock period as long as the session gap.
 
     Events of one period always belong to one session, so pieces are an ordinary aggregate that merges before
-    the shuffle and absorbs late events. ``stitch_sessions`` turns them into sessions.
+    the shuffle. ``stitch_sessions`` turns them into sessions.
     """
-    pieces = Windowing.tumbling(gap, lateness).aggregate(
-        where_present(events, "id_cliente"),
-        ["id_cliente"],
-        F.min("evento_ts").alias("inicio"),
-        F.max("evento_ts").alias("fin"),
-        F.count("*").alias("eventos"),
-        F.count("id_transaccion").alias("transacciones"),
-        F.sum(cents("total_gtq")).alias("centavos"),
+    return (
+        where_present(events, "id_cliente", "evento_ts")
+        .groupBy("id_cliente", period_number("evento_ts", gap).alias("periodo"))
+        .agg(
+            F.min("evento_ts").alias("inicio"),
+            F.max("evento_ts").alias("fin"),
+            F.count("*").alias("eventos"),
+            F.count("id_transaccion").alias("transacciones"),
+            Total.of("total_gtq").amount().alias("ingresos_gtq"),
+        )
+        .drop("periodo")
     )
-    return pieces.drop("ventana_fin")
 
 
 def stitch_sessions(pieces: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Join each customer's stored pieces wherever they are no more than ``gap`` apart."""
+    """Join each customer's pieces or sessions wherever they overlap or are no more than ``gap`` apart."""
     in_time = Window.partitionBy("id_cliente").orderBy("inicio")
-    pause = micros_between(F.lag("fin").over(in_time), "inicio")
+    pause = micros_between(F.max("fin").over(in_time.rowsBetween(Window.unboundedPreceding, -1)), "inicio")
     return (
         pieces.withColumn("corta", pause > micros(gap))
         .withColumn("sesion", F.count_if("corta").over(in_time))
@@ -54,20 +56,37 @@ def stitch_sessions(pieces: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
             F.max("fin").alias("fin"),
             F.sum("eventos").alias("eventos"),
             F.sum("transacciones").alias("transacciones"),
-            from_cents(F.sum("centavos")).alias("ingresos_gtq"),
+            Total.of("ingresos_gtq").amount().alias("ingresos_gtq"),
         )
         .drop("sesion")
     )
 
 
+def track_sessions(events: DataFrame, runner: StreamRunner, gap: timedelta = SESSION_GAP) -> LiveTable:
+    """Start keeping a table of sessions, which is all the state there is, however late an event may come.
+
+    Each micro-batch is stitched to those sessions of its customers that end late enough to be touched. One
+    that a late event extends backwards, or joins to the one before, loses its row.
+    """
+    keys = ["id_cliente", "inicio"]
+    sessions = runner.keyed_table("sesiones", keys, by_day("fin")).create_if_missing(session_pieces(events, gap))
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        pieces, (began,) = materialize_and_measure(session_pieces(batch, gap), F.min(F.unix_micros("inicio")))
+        within_reach = F.lit(False) if began is None else since("fin", began - micros(gap))
+        stored = sessions.matching(pieces, ["id_cliente"], before=number, where=within_reach)
+        stitched = stitch_sessions(stored.unionByName(pieces), gap).withColumn("absorbida", F.lit(False))
+        both = stitched.unionByName(stored.withColumn("absorbida", F.lit(True)))
+        sessions.upsert(keep_first(both, keys, ["absorbida"]), number, deleted="absorbida")
+
+    needed = events.select("id_cliente", "evento_ts", "id_transaccion", "total_gtq")
+    return LiveTable(runner.each_batch("sesiones", needed, take_in), sessions)
+
+
 @job
 def stream_customer_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group each customer's live events into shopping sessions, which a pause of over five minutes ends."""
-    pieces, runner = session_pieces(TILL_EVENTS.stream(spark, data_dir)), StreamRunner.once(spark, out_dir)
-    live = runner.upsert(
-        "tramos_de_sesion", pieces, ["id_cliente", "ventana_inicio"], by_hour("ventana_inicio")
-    )
-    return stitch_sessions(live.result())
+    return track_sessions(TILL_EVENTS.stream(spark, data_dir), StreamRunner.once(spark, out_dir)).result()
 
 
 def live_audience(events: DataFrame, windowing: Windowing = AUDIENCE_WINDOWS) -> DataFrame:
@@ -95,14 +114,12 @@ def announce_milestones(sendings: DataFrame, runner: StreamRunner, step_cents: i
 
     Micro-batches must come in order of arrival. Each customer's spend and its highest point so far are kept
     in a table rather than in per-key state, so that the running sum of one card can be shared by many tasks.
-    A balance also remembers what it was before the batch that last changed it, in case that is replayed.
     """
     spending = where_present(sendings, "id_cliente", "total_gtq").select(
         "id_envio", "id_cliente", "recibido_ts", cents("total_gtq").alias("centavos")
     )
-    standing = "struct<gastado: double, pico: double>"
-    balances = runner.table("saldos", by_id_range("id_cliente"))
-    balances.create_if_missing(f"id_cliente long, antes {standing}, ahora {standing}, lote long")
+    balances = runner.keyed_table("saldos", ["id_cliente"], by_id_range("id_cliente"))
+    balances.create_if_missing("id_cliente long, centavos double, maximo double")
     milestones = runner.table("hitos", ["lote"]).create_if_missing(
         "id_envio long, id_cliente long, recibido_ts timestamp, nivel long, acumulado_gtq double, lote long"
     )
@@ -111,14 +128,7 @@ def announce_milestones(sendings: DataFrame, runner: StreamRunner, step_cents: i
         return F.floor(F.greatest(spent, F.lit(0)) / step_cents)
 
     def take_in(batch: DataFrame, number: int) -> None:
-        opening = (
-            balances.read()
-            .join(batch.select("id_cliente").distinct(), "id_cliente", "left_semi")
-            .select(
-                "id_cliente",
-                F.when(F.col("lote") == number, F.col("antes")).otherwise(F.col("ahora")).alias("antes"),
-            )
-        )
+        opening = balances.matching(batch, ["id_cliente"], before=number)
         with cached(_running_spend(batch, opening)) as steps:
             reached = where_present(steps, "id_envio").where(level("gastado") > level("pico"))
             milestones.replace_partitions(
@@ -131,13 +141,10 @@ def announce_milestones(sendings: DataFrame, runner: StreamRunner, step_cents: i
                     batch_tag(number),
                 )
             )
-            closing = F.struct(
-                F.sum("centavos").alias("gastado"), F.max(F.greatest("gastado", "pico")).alias("pico")
+            closing = steps.groupBy("id_cliente").agg(
+                F.sum("centavos").alias("centavos"), F.max(F.greatest("gastado", "pico", "maximo")).alias("maximo")
             )
-            closed = steps.groupBy("id_cliente").agg(
-                F.max("antes").alias("antes"), closing.alias("ahora"), batch_tag(number)
-            )
-            balances.upsert(closed, ["id_cliente"])
+            balances.upsert(closing, number)
 
     return LiveTable(runner.each_batch("hitos", spending, take_in), milestones)
 
@@ -147,13 +154,11 @@ def _running_spend(spending: DataFrame, opening: DataFrame) -> DataFrame:
 
     A customer's opening balance enters as one more row, which has no time and so comes first.
     """
-    entries = spending.unionByName(
-        opening.withColumn("centavos", F.col("antes.gastado")), allowMissingColumns=True
-    )
+    entries = spending.unionByName(opening, allowMissingColumns=True)
     return (
         OrderedGroups.of(entries, ["id_cliente"], ["recibido_ts", "id_envio"])
         .running_sum("gastado", F.col("centavos"))
-        .max_before("pico", F.greatest("gastado", "antes.pico"))
+        .max_before("pico", F.greatest("gastado", "maximo"))
         .rows()
     )
 

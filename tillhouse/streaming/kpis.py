@@ -1,6 +1,6 @@
 """Live KPI tables over sliding windows, in which late and repeated events all count.
 
-Aggregates run in update mode and are upserted into tables by day, so the cost of a trigger follows the
+Aggregates run in update mode and are upserted into tables, so the cost of a trigger follows the
 windows that changed and not the age of the job. Sorting is left to whoever reads.
 """
 
@@ -16,9 +16,10 @@ from tillhouse.operators.frames import where_present
 from tillhouse.operators.ranking import keep_first, leaderboard
 from tillhouse.registry import job
 from tillhouse.sources.datasets import TILL_EVENTS, TOPIC_MESSAGES
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.replay import Replay
-from tillhouse.sources.tables import Table, by_day, in_one_piece
-from tillhouse.streaming.messages import halfway_stamp, parse_events, publish, sales_topic
+from tillhouse.sources.tables import by_day, in_one_piece
+from tillhouse.streaming.messages import halfway_stamp, parse_events, relay, sales_topic
 from tillhouse.streaming.runner import LiveTable, StreamRunner
 from tillhouse.streaming.windows import MEASURED, SLIDING, Windowing, window_kpis
 
@@ -105,28 +106,29 @@ def stream_kpi_category(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 @job
-def stream_publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_publish_and_consume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the live path end to end: subscribe, publish the till events, and keep KPIs from the messages."""
-    runner = StreamRunner.once(spark)
+    runner = StreamRunner.once(spark, out_dir)
     topic = sales_topic(runner.warehouse)
     messages = topic.subscribe(runner.warehouse)
-    publish(TILL_EVENTS.read(spark, data_dir), topic)
+    runner.supervise([relay(TILL_EVENTS.stream(spark, data_dir), topic, runner)])
     return KPI_GLOBAL.maintain(messages, runner).result().orderBy(*KPI_GLOBAL.order())
 
 
 @job
-def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_restart_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rehearse an outage: stop the global KPIs halfway through the topic, then resume from the checkpoint.
 
     Each window shows its final figures, and the transactions that it had when the job stopped.
     """
-    messages, runner = TOPIC_MESSAGES.read(spark, data_dir), StreamRunner.once(spark)
-    replay = Replay(messages, F.col("kafka_ts") >= halfway_stamp(messages))
+    messages, runner = TOPIC_MESSAGES.read(spark, data_dir), StreamRunner.once(spark, out_dir)
+    replay = Replay(messages, F.col("kafka_ts") >= halfway_stamp(messages), runner.replay_home(KPI_GLOBAL.name))
     at_the_stop = runner.table("KPI_Global_antes")
 
-    replay.deliver(0)
-    before = KPI_GLOBAL.maintain(replay.stream, runner).result()
-    at_the_stop.replace(before.select(WINDOW, F.col("transacciones").alias("antes")))
+    if not at_the_stop.exists():
+        replay.deliver(0)
+        before = KPI_GLOBAL.maintain(replay.stream, runner).result()
+        at_the_stop.replace(before.select(WINDOW, F.col("transacciones").alias("antes")))
     replay.deliver(1)
     after = KPI_GLOBAL.maintain(replay.stream, runner).result()
     return after.join(at_the_stop.read(), WINDOW, "left").select(
@@ -145,13 +147,13 @@ def maintain_leading_categories(
     """Start keeping each window's best category.
 
     A refund can hand the lead to a category that had no new event, so leaders are chosen again from the
-    stored figures of the days that changed.
+    stored figures of the windows that changed.
     """
     kpis = KPI_CATEGORY.compute(kpi_events(messages, "categoria"), windowing)
-    leaders = runner.table("categoria_lider", by_day(WINDOW)).create_if_missing(kpis)
+    leaders = runner.keyed_table("categoria_lider", [WINDOW], by_day(WINDOW)).create_if_missing(kpis)
 
-    def choose_again(candidates: Table, days: list[str]) -> None:
-        leaders.replace_partitions(leading_categories(candidates.read(days)))
+    def choose_again(candidates: KeyedTable, revision: int) -> None:
+        leaders.upsert(leading_categories(candidates.affected_by(revision, [WINDOW])), revision)
 
     live = runner.upsert(
         "categoria_lider_candidatas", kpis, [WINDOW, "categoria"], by_day(WINDOW), choose_again
@@ -202,19 +204,20 @@ def maintain_category_dashboard(
     """Start keeping category KPIs, with the number of hours of arrival that changed them and the last one.
 
     The stream keeps each hour's contribution apart, so that its state stays a few numbers per row. The
-    dashboard adds the contributions up again on the days that changed.
+    dashboard adds the contributions up again for the rows that changed.
     """
     arrivals = sendings.withColumn("entrega", period_start("recibido_ts", timedelta(hours=1)))
     by_hour = window_kpis(arrivals, ["categoria", "entrega"], windowing).select(
         *KPI_CATEGORY.columns, "entrega"
     )
-    dashboard = runner.table("tablero_categorias", by_day(WINDOW)).create_if_missing(_add_up_hours(by_hour))
+    keys = [WINDOW, "categoria"]
+    dashboard = runner.keyed_table("tablero_categorias", keys, by_day(WINDOW))
+    dashboard.create_if_missing(_add_up_hours(by_hour))
 
-    def refresh(contributions: Table, days: list[str]) -> None:
-        dashboard.replace_partitions(_add_up_hours(contributions.read(days)))
+    def refresh(contributions: KeyedTable, revision: int) -> None:
+        dashboard.upsert(_add_up_hours(contributions.affected_by(revision, keys)), revision)
 
-    keys = [WINDOW, "categoria", "entrega"]
-    live = runner.upsert("tablero_categorias_por_hora", by_hour, keys, by_day(WINDOW), refresh)
+    live = runner.upsert("tablero_categorias_por_hora", by_hour, [*keys, "entrega"], by_day(WINDOW), refresh)
     return LiveTable(live.query, dashboard)
 
 
@@ -228,10 +231,11 @@ def _add_up_hours(contributions: DataFrame) -> DataFrame:
 
 
 @job
-def stream_kpi_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kpi_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Feed the category dashboard hour by hour, upserting only the windows that each delivery touches."""
     sendings = TILL_EVENTS.read(spark, data_dir).select("recibido_ts", "evento_ts", "categoria", *MEASURED)
-    replay, runner = Replay.hourly(sendings), StreamRunner.once(spark)
+    runner = StreamRunner.once(spark, out_dir)
+    replay = Replay.hourly(sendings, runner.replay_home("tablero_categorias"))
     for _ in replay:
         dashboard = maintain_category_dashboard(replay.stream, runner).result()
     return dashboard

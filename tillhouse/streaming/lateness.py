@@ -104,10 +104,12 @@ def backfill_closed_windows(replay: Replay, runner: StreamRunner) -> tuple[DataF
 
 
 @job
-def stream_late_event_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_event_drop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Feed the windows hour by hour under the lateness limit, and report what came too late to count."""
     sendings = TILL_EVENTS.read(spark, data_dir).select("recibido_ts", "evento_ts", *MEASURED)
-    windows, late = backfill_closed_windows(Replay.hourly(sendings), StreamRunner.once(spark))
+    runner = StreamRunner.once(spark, out_dir)
+    replay = Replay.hourly(sendings, runner.replay_home("ventanas_cerradas"))
+    windows, late = backfill_closed_windows(replay, runner)
     level = logging.WARNING if late.events else logging.INFO
     log.log(level, "%d events missed a window; %d window updates were dropped", late.events, late.updates)
     return windows.drop("ventana_fin")

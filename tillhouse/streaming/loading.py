@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import utc_date
 from tillhouse.operators.ranking import keep_first
-from tillhouse.plans.corrections.changes import CHANGE_ORDER, restated_values, winning_changes
+from tillhouse.plans.corrections.changes import change_ledger, restated_values, winning_changes
 from tillhouse.plans.lakehouse.bronze import sale_lines
 from tillhouse.plans.lakehouse.silver import tidy_text, with_total_and_calendar
 from tillhouse.registry import job
@@ -79,22 +79,24 @@ def latest_corrections(changes: DataFrame) -> DataFrame:
 
 def track_corrections(changes: DataFrame, runner: StreamRunner) -> LiveTable:
     """Start keeping each sale's latest correction from changes that arrive out of order and repeatedly."""
-    table = runner.table("ultimo_cambio", by_id_range("id_transaccion"))
+    table = change_ledger(runner.warehouse, "live/ultimo_cambio")
     table.create_if_missing(latest_corrections(changes))
 
-    def take_in(batch: DataFrame, _: int) -> None:
-        table.upsert(latest_corrections(batch), ["id_transaccion"], newest_by=CHANGE_ORDER)
+    def take_in(batch: DataFrame, number: int) -> None:
+        table.upsert(latest_corrections(batch), number)
 
     return LiveTable(runner.each_batch("ultimo_cambio", changes, take_in), table)
 
 
 @job
-def stream_apply_corrections(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+def stream_apply_corrections(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Feed the table of latest corrections with the changes in order of arrival, in several deliveries."""
-    changes, runner = CHANGES.read(spark, data_dir), StreamRunner.once(spark)
+    changes, runner = CHANGES.read(spark, data_dir), StreamRunner.once(spark, out_dir)
     first, last = changes.agg(F.min("id_cambio"), F.max("id_cambio")).first()
     ranges = F.width_bucket("id_cambio", F.lit(first or 0), F.lit(last or 0) + 1.0, deliveries)
-    replay = Replay(changes, F.coalesce(ranges, F.lit(1)))
+    replay = Replay(changes, F.coalesce(ranges, F.lit(1)), runner.replay_home("ultimo_cambio"))
     for _ in replay:
         latest = track_corrections(replay.stream, runner).result()
     return latest

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.folders import Folder
 from tillhouse.functions.clock import interval
 from tillhouse.scratch import scratch_scope
 from tillhouse.session import is_local
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.tables import Partitioning, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,7 +33,7 @@ class LiveTable:
     """A table and the query that keeps it up to date."""
 
     query: StreamingQuery
-    table: Table
+    table: Table | KeyedTable
 
     def result(self) -> DataFrame:
         """Wait for the query to end, raising its error if it failed, and read the table."""
@@ -59,6 +61,14 @@ class StreamRunner:
         """A table in the part of the warehouse that streams write."""
         return self.warehouse.table(f"live/{name}", partition_by)
 
+    def keyed_table(self, name: str, keys: Sequence[str], partition_by: Partitioning) -> KeyedTable:
+        """A table there that takes upserts."""
+        return KeyedTable(self.warehouse, f"live/{name}", keys, partition_by)
+
+    def replay_home(self, name: str) -> Folder:
+        """Where a backfill of the query ``name`` keeps its deliveries."""
+        return self.warehouse.root / "replays" / name
+
     def append(self, name: str, rows: DataFrame) -> LiveTable:
         """Add each row to the table ``name`` exactly once. An aggregate's row is added when it is final."""
         table = self.table(name).create_if_missing(rows)
@@ -71,18 +81,18 @@ class StreamRunner:
         totals: DataFrame,
         keys: Sequence[str],
         partition_by: Partitioning,
-        then: Callable[[Table, list[str]], None] | None = None,
+        then: Callable[[KeyedTable, int], None] | None = None,
     ) -> LiveTable:
-        """Keep the table ``name`` equal to a streaming aggregate, writing only where a trigger changes it.
+        """Keep the table ``name`` equal to a streaming aggregate, writing only the rows that a trigger changes.
 
-        ``then`` receives the table and the partitions that changed, to refresh whatever is derived from them.
+        ``then`` receives the table and the revision just written, to refresh whatever is derived from it.
         """
-        table = self.table(name, partition_by).create_if_missing(totals)
+        table = self.keyed_table(name, keys, partition_by).create_if_missing(totals)
 
-        def take_in(changed: DataFrame, _: int) -> None:
-            touched = table.upsert(changed, keys)
-            if then and touched:
-                then(table, touched)
+        def take_in(changed: DataFrame, number: int) -> None:
+            table.upsert(changed, number)
+            if then:
+                then(table, number)
 
         return LiveTable(self.each_batch(name, totals, take_in), table)
 

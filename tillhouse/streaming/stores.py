@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import micros, micros_between, period_number
+from tillhouse.functions.clock import micros, micros_between, period_number, shifted
 from tillhouse.functions.money import cents, from_cents
 from tillhouse.registry import job
 from tillhouse.scratch import materialize_and_measure
 from tillhouse.sources.datasets import STORE_LIST, TILL_EVENTS
-from tillhouse.sources.tables import Table, by_day, in_one_piece
+from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.tables import by_day, in_one_piece
 from tillhouse.streaming.runner import LiveTable, StreamRunner
 from tillhouse.streaming.windows import Windowing, window_kpis
 
@@ -39,30 +40,33 @@ def stream_store_minute_revenue(spark: SparkSession, data_dir: str, out_dir: str
     return runner.upsert("minutos_por_sucursal", minutes, ["minuto", "sucursal"], by_day("minuto")).result()
 
 
-def revenue_spikes(minutes: DataFrame, history: int = 10, factor: int = 2) -> DataFrame:
-    """Minutes in which a country took over ``factor`` times its mean of the ``history`` minutes before."""
+def judge_minutes(minutes: DataFrame, history: int = 10, factor: int = 2) -> DataFrame:
+    """Each minute of a country; it is ``normal`` unless it took over ``factor`` times the mean of its history."""
     preceding = (
         Window.partitionBy("pais").orderBy(period_number("minuto", _MINUTE)).rangeBetween(-history, -1)
     )
-    return (
-        minutes.withColumn("previos", F.sum("centavos").over(preceding))
-        .where((F.col("previos") > 0) & (F.col("centavos") * history > F.col("previos") * factor))
-        .select(
-            "pais",
-            "minuto",
-            from_cents("centavos").alias("ingresos_gtq"),
-            (F.col("previos") / (100 * history)).alias("base_gtq"),
-        )
+    spike = (F.col("previos") > 0) & (F.col("centavos") * history > F.col("previos") * factor)
+    return minutes.withColumn("previos", F.sum("centavos").over(preceding)).select(
+        "pais",
+        "minuto",
+        from_cents("centavos").alias("ingresos_gtq"),
+        (F.col("previos") / (100 * history)).alias("base_gtq"),
+        (~spike.eqNullSafe(True)).alias("normal"),
     )
 
 
 def watch_spikes(
-    events: DataFrame, stores: DataFrame, runner: StreamRunner, lateness: timedelta | None = None
+    events: DataFrame,
+    stores: DataFrame,
+    runner: StreamRunner,
+    lateness: timedelta | None = None,
+    history: int = 10,
+    factor: int = 2,
 ) -> LiveTable:
     """Start keeping spike alerts.
 
-    The stream keeps revenue per country and minute. Alerts are derived anew from that small table after each
-    trigger, because a late event can undo one as well as cause one.
+    The stream keeps revenue per country and minute. A late event can undo an alert as well as cause one, so
+    each trigger judges the minutes that it changed anew, and those that have them in their ``history``.
     """
     located = events.drop("pais").withColumn("codigo", F.trim("sucursal")).join(stores, "codigo")
     minutes = (
@@ -70,14 +74,19 @@ def watch_spikes(
         .aggregate(located, ["pais"], F.sum(cents("total_gtq")).alias("centavos"))
         .select("pais", F.col("ventana_inicio").alias("minuto"), "centavos")
     )
-    alerts = runner.table("alertas_pico", in_one_piece()).create_if_missing(revenue_spikes(minutes))
+    keys = ["minuto", "pais"]
+    alerts = runner.keyed_table("alertas_pico", keys, by_day("minuto"))
+    alerts.create_if_missing(judge_minutes(minutes).drop("normal"))
 
-    def review(stored: Table, _: list[str]) -> None:
-        alerts.rewrite(revenue_spikes(stored.read()))
+    def review(stored: KeyedTable, revision: int) -> None:
+        def around_changes(first_offset: int) -> DataFrame:
+            moves = [shifted("minuto", offset * _MINUTE) for offset in range(first_offset, history + 1)]
+            return stored.changes(revision).select(F.explode(F.array(*moves)).alias("minuto"), "pais")
 
-    return LiveTable(
-        runner.upsert("minutos_por_pais", minutes, ["pais", "minuto"], by_day("minuto"), review).query, alerts
-    )
+        judged = judge_minutes(stored.matching(around_changes(-history), keys), history, factor)
+        alerts.upsert(judged.join(around_changes(0), keys, "left_semi"), revision, deleted="normal")
+
+    return LiveTable(runner.upsert("minutos_por_pais", minutes, keys, by_day("minuto"), review).query, alerts)
 
 
 @job
@@ -101,11 +110,11 @@ def watch_silences(
     code, instant = F.col("sucursal").alias("codigo"), F.col("recibido_ts")
     last_heard = runner.table("ultima_senal", in_one_piece())
     last_heard.create_if_missing(sendings.select(code, instant.alias("ultima")))
-    alerts = runner.table("alertas_silencio", by_day("desde")).create_if_missing(
+    alerts = runner.keyed_table("alertas_silencio", ["desde", "codigo"], by_day("desde")).create_if_missing(
         sendings.select(code, instant.alias("desde"), instant.alias("hasta"), F.lit(True).alias("en_curso"))
     )
 
-    def review(batch: DataFrame, _: int) -> None:
+    def review(batch: DataFrame, number: int) -> None:
         # No silence fits inside a period as long as the limit, so its first and last arrival stand for all.
         spells, (began, now) = materialize_and_measure(
             batch.groupBy(F.trim("sucursal").alias("codigo"), period_number("recibido_ts", limit))
@@ -129,7 +138,7 @@ def watch_silences(
             F.coalesce(resumed, F.timestamp_micros(F.lit(now))).alias("hasta"),
             resumed.isNull().alias("en_curso"),
         )
-        alerts.upsert(pauses.where(micros_between("desde", "hasta") > micros(limit)), ["codigo", "desde"])
+        alerts.upsert(pauses.where(micros_between("desde", "hasta") > micros(limit)), number)
         last_heard.rewrite(timeline.groupBy("codigo").agg(F.max("ultima").alias("ultima")))
 
     return LiveTable(
