@@ -83,6 +83,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         datasets.CHANGES: _changes,
         datasets.TILL_EVENTS: _sendings,
         datasets.TOPIC_MESSAGES: _messages,
+        datasets.REVIEWED_EVENTS: _reviews,
     }
     for dataset, build in builders.items():
         rows = build(random)
@@ -240,6 +241,13 @@ def _sendings(random: Random) -> list[dict]:
     return [row | {"id_envio": number} for number, row in enumerate(rows + rows[:30])]
 
 
+def _reviews(random: Random) -> list[dict]:
+    return [
+        row | {"fecha_revision": date(2025, 4, random.randint(1, 28)), "fraude": random.choice([True, False, None])}
+        for row in _sendings(random)
+    ]
+
+
 def _messages(random: Random) -> list[dict]:
     events = [
         row | {"timestamp": row["evento_ts"] and row["evento_ts"].isoformat()}

@@ -1,6 +1,7 @@
 """Models beat their baselines on held-out sales, never see those sales, and cope with next to no data."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -14,8 +15,8 @@ from tillhouse.plans.models.recommendations import product_recommendations, reco
 from tillhouse.plans.models.repurchase import backtest_repurchase, repurchase_prediction
 from tillhouse.plans.models.segments import customer_segments, segment_customers
 from tillhouse.schemas import PRODUCTS, SALES
-from tillhouse.sources.datasets import ARCHIVE, CATALOGUE, STORE_LIST, TILL_EVENTS
-from tillhouse.streaming.fraud import unusual_sale_scores
+from tillhouse.sources.datasets import ARCHIVE, CATALOGUE, REVIEWED_EVENTS, STORE_LIST, TILL_EVENTS
+from tillhouse.streaming.fraud import SCORES, unusual_sale_scores
 
 MODEL_JOBS = [
     category_imputation,
@@ -213,7 +214,7 @@ def test_categories_of_unseen_and_misspelt_products_come_from_their_spelling(spa
     assert predicted["§"] in answers.values()
 
 
-def test_each_kind_of_oddity_raises_the_score_and_is_named(spark, tmp_path):
+def test_each_kind_of_oddity_raises_the_score_and_is_named(spark, runner, tmp_path):
     regular = [sale(n, precio_unitario_gtq=10 + n % 3 / 10) for n in range(200)]
     elsewhere = [
         sale(1000 + n, id_cliente=8, sucursal="Puerto", canal_venta="Web", metodo_pago="Vale")
@@ -228,10 +229,44 @@ def test_each_kind_of_oddity_raises_the_score_and_is_named(spark, tmp_path):
         "producto": {"producto": "Yate"},
     }
     add_rows(tmp_path, ARCHIVE, regular + elsewhere)
+    add_rows(tmp_path, REVIEWED_EVENTS, [])
     add_rows(tmp_path, STORE_LIST, [("N1", "Norte", "Centro"), ("N2", "Norte", "Puerto")])
     data_dir = add_rows(
         tmp_path, TILL_EVENTS, [sending(n, **odd) for n, odd in enumerate([{}, *oddities.values()])]
     )
-    (_, ordinary, _), *odd = tuples(unusual_sale_scores(spark, data_dir), "id_envio", "puntuacion", "motivo")
+    unusual_sale_scores(spark, data_dir, runner.warehouse.root.path)
+    (_, ordinary, _), *odd = tuples(runner.table(SCORES).read(), "id_envio", "puntuacion", "motivo")
     assert [reason for *_, reason in odd] == list(oddities)
     assert min(score for _, score, _ in odd) > ordinary + 2
+
+
+def test_frauds_of_the_last_two_weeks_score_highest_whatever_their_verdicts(spark, tables, tmp_path):
+    reviews = records(REVIEWED_EVENTS.read(spark, tables["sf0.1"]))
+    first_day = max(row["fecha_revision"] for row in reviews) - timedelta(days=13)
+    hidden = {row["id_envio"] for row in reviews if row["fecha_revision"] >= first_day and row["fraude"] is not None}
+    scores = unusual_sale_scores(spark, tables["sf0.1"]).where("origen = 'reviewed'")
+    tested = pd.DataFrame([row for row in records(scores) if row["id_envio"] in hidden])
+    frauds, ranks = tested.fraude.sum(), tested.puntuacion.rank()
+    area = (ranks[tested.fraude].sum() - frauds * (frauds + 1) / 2) / frauds / (len(tested) - frauds)
+    assert area >= 0.85 and tested.nlargest(frauds, "puntuacion").fraude.mean() >= 0.4
+
+    for dataset in (ARCHIVE, STORE_LIST):
+        Path(dataset.path(str(tmp_path))).symlink_to(dataset.path(tables["sf0.1"]))
+    add_rows(tmp_path, TILL_EVENTS, [])
+    flipped = [row | {"fraude": not row["fraude"]} if row["id_envio"] in hidden else row for row in reviews]
+    again = unusual_sale_scores(spark, add_rows(tmp_path, REVIEWED_EVENTS, flipped))
+    assert tuples(again, "id_envio", "puntuacion") == tuples(scores, "id_envio", "puntuacion")
+
+
+def test_a_store_channel_or_payment_never_seen_raises_the_score_of_any_customer(spark, tables, tmp_path):
+    for dataset in (ARCHIVE, STORE_LIST, REVIEWED_EVENTS):
+        Path(dataset.path(str(tmp_path))).symlink_to(dataset.path(tables["sf0.01"]))
+    stores = STORE_LIST.read(spark, tables["sf0.01"]).withColumnRenamed("nombre", "sucursal")
+    archived = records(ARCHIVE.read(spark, tables["sf0.01"]).dropna().join(stores, ["pais", "sucursal"]).limit(20))
+    known = [row | {"id_cliente": own} for row in archived for own in (row["id_cliente"], archived[0]["id_cliente"], -1, None)]
+    variants = [{}, {"sucursal": "nueva"}, {"canal_venta": "nuevo"}, {"metodo_pago": "nuevo"}]
+    events = [row | {"sucursal": f" {row['codigo']}"} | variant for row in known for variant in variants]
+    data_dir = add_rows(tmp_path, TILL_EVENTS, [sending(number) | row for number, row in enumerate(events)])
+    live = tuples(unusual_sale_scores(spark, data_dir).where("origen = 'live'"), "id_envio", "puntuacion")
+    scores = np.array(live)[:, 1].reshape(-1, len(variants))
+    assert (scores[:, 1:] > scores[:, :1]).all()

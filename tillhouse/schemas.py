@@ -61,6 +61,7 @@ SALE_CHANGES = _schema(
 FILE_LINES = _schema({"archivo": StringType(), "linea": LongType(), "texto": StringType()})
 
 SENDINGS = _schema({"id_envio": LongType(), "recibido_ts": TimestampType()} | _EVENT)
+REVIEWS = _schema({"id_envio": LongType(), "fecha_revision": DateType()} | _EVENT | {"fraude": BooleanType()})
 EVENT_JSON = _schema({"id_transaccion": LongType(), "timestamp": StringType()} | _EVENT_BODY)
 MESSAGES = _schema(
     {"particion": LongType(), "posicion": LongType(), "kafka_ts": TimestampType(), "valor": BinaryType()}

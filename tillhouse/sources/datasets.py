@@ -42,6 +42,7 @@ CSV_DELIVERIES = Dataset("ventas_csv", schemas.FILE_LINES)
 ARCHIVE = Dataset("ventas_historial", schemas.SALES)
 CHANGES = Dataset("ventas_cambios", schemas.SALE_CHANGES)
 TILL_EVENTS = Dataset("eventos_caja", schemas.SENDINGS)
+REVIEWED_EVENTS = Dataset("eventos_revisados", schemas.REVIEWS)
 TOPIC_MESSAGES = Dataset("mensajes_topico", schemas.MESSAGES)
 CATALOGUE = Dataset("catalogo_productos", schemas.PRODUCTS)
 STORE_LIST = Dataset("sucursales", schemas.STORES)

@@ -1,173 +1,55 @@
 """Scoring live sales by how little they resemble the archive, to order the queue for fraud review."""
 
-from __future__ import annotations
-
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import salted_lookup, where_present
+from tillhouse.operators.frames import union_all
+from tillhouse.plans.models.norms import SaleNorms
+from tillhouse.plans.models.suspicion import SuspicionModel
 from tillhouse.registry import job
 from tillhouse.scratch import materialize
-from tillhouse.sources.datasets import ARCHIVE, STORE_LIST, TILL_EVENTS
-from tillhouse.sources.tables import Table, Warehouse
+from tillhouse.sources.datasets import ARCHIVE, REVIEWED_EVENTS, STORE_LIST, TILL_EVENTS
 from tillhouse.streaming.runner import LiveTable, StreamRunner, batch_tag
 
-# Each measured column, and the least spread of its logarithm that is believed for any product.
-_MEASURES = {"precio": ("precio_unitario_gtq", 0.05), "unidades": ("unidades", 0.5)}
-# The interquartile range of a normal distribution, in standard deviations.
-_NORMAL_IQR = 1.349
-# Every customer is treated as if they had also made this many purchases like the average customer.
-_PRIOR_SALES = 5
-# Surprise, in nats, of a product that was never sold and of a price or quantity that is not positive.
-_NEVER_SOLD = 3.0
-_IMPOSSIBLE = 10.0
-
-
-def _habits() -> dict[str, Column]:
-    """A sale's store, channel and payment method, each labelled with its kind; null where it is not known."""
-    values = {
-        "sucursal": F.concat("pais", F.lit("/"), "sucursal"),
-        "canal": F.col("canal_venta"),
-        "pago": F.col("metodo_pago"),
-    }
-    return {kind: F.concat(F.lit(f"{kind}:"), F.lower(F.trim(value))) for kind, value in values.items()}
-
-
-def _product_key() -> Column:
-    return F.lower(F.trim("producto")).alias("articulo")
-
-
-@dataclass(frozen=True)
-class SaleNorms:
-    """What is normal: each product's price and quantity, each customer's stores, channels and payments."""
-
-    products: Table
-    customers: Table
-
-    @classmethod
-    def stored_in(cls, warehouse: Warehouse) -> SaleNorms:
-        return cls(warehouse.table("models/normas_producto"), warehouse.table("models/habitos_cliente"))
-
-    def learn(self, sales: DataFrame) -> None:
-        """Replace the norms. Quartiles describe the products, so past errors do not widen what is normal."""
-        self.products.replace(
-            sales.groupBy(_product_key()).agg(
-                *(
-                    F.percentile_approx(F.log(column), [0.25, 0.5, 0.75], 1000).alias(f"cuartiles_{name}")
-                    for name, (column, _) in _MEASURES.items()
-                )
-            )
-        )
-        uses = materialize(
-            where_present(sales, "id_cliente")
-            .select("id_cliente", F.explode(F.array(*_habits().values())).alias("habito"))
-            .groupBy("id_cliente", "habito")
-            .agg(F.count("*").alias("usos"))
-        )
-        sale_count = F.sum("usos") / len(_habits())
-        popularity = materialize(
-            uses.groupBy("habito").agg(F.sum("usos").alias("usos")).select(
-                "habito", (F.col("usos") / uses.agg(sale_count).scalar()).alias("cuota")
-            )
-        )
-        # How many sales an average customer would need to show a habit as often as this customer has.
-        equivalent = F.when(F.col("habito").isNotNull(), F.struct("habito", F.col("usos") / F.col("cuota")))
-        self.customers.replace(
-            uses.join(popularity, "habito", "left")
-            .groupBy("id_cliente")
-            .agg(sale_count.alias("compras"), F.map_from_entries(F.collect_list(equivalent)).alias("habitos"))
-        )
-
-    def score(self, sendings: DataFrame, stores: DataFrame) -> DataFrame:
-        """Each sending with its surprise on every count, their sum and the main reason.
-
-        Surprises are negative log-likelihood ratios, so they add up; 0 is entirely ordinary. The store list
-        translates the codes that tills send into the names that the archive uses.
-        """
-        located = (
-            sendings.withColumn("codigo", F.trim("sucursal"))
-            .drop("pais", "sucursal")
-            .join(stores.withColumnRenamed("nombre", "sucursal"), "codigo", "left")
-        )
-        parts = {kind: f"rareza_{kind}" for kind in ("producto", *_MEASURES, *_habits())}
-        judged = self._against_product(self._against_customer(located)).fillna(0.0, list(parts.values()))
-        total = sum(map(F.col, parts.values()))
-        reasons = [
-            F.struct(F.col(part).alias("rareza"), F.lit(kind).alias("motivo")) for kind, part in parts.items()
-        ]
-        return judged.select(
-            "id_envio",
-            "id_transaccion",
-            "id_cliente",
-            F.col("codigo").alias("sucursal"),
-            "producto",
-            "total_gtq",
-            total.alias("puntuacion"),
-            F.when(total > 0, F.greatest(*reasons)["motivo"]).alias("motivo"),
-            *parts.values(),
-        )
-
-    def _against_customer(self, sales: DataFrame) -> DataFrame:
-        """Add the surprise of store, channel and payment, worked out once per customer and combination."""
-        choices = F.struct("id_cliente", *(habit.alias(kind) for kind, habit in _habits().items()))
-        visits = sales.withColumn("visita", choices)
-        surprises = (
-            visits.select("id_cliente", "visita")
-            .distinct()
-            .join(self.customers.read(), "id_cliente")
-            .select(
-                "visita",
-                *(_out_of_habit(F.col("visita")[kind]).alias(f"rareza_{kind}") for kind in _habits()),
-            )
-        )
-        return salted_lookup(visits, surprises, "visita", spread_by="id_envio")
-
-    def _against_product(self, sales: DataFrame) -> DataFrame:
-        """Add the surprise of the product itself, its price and its quantity."""
-        never_sold = F.col("cuartiles_precio").isNull() & F.col("producto").isNotNull()
-        return (
-            sales.select("*", _product_key())
-            .join(self.products.read(), "articulo", "left")
-            .withColumn("rareza_producto", F.when(never_sold, _NEVER_SOLD))
-            .withColumns({f"rareza_{name}": _off_the_norm(name) for name in _MEASURES})
-        )
-
-    def watch(self, sendings: DataFrame, stores: DataFrame, runner: StreamRunner) -> LiveTable:
-        """Start scoring a stream. Each micro-batch uses the norms that are stored at that moment."""
-        scores = runner.table("ventas_inusuales", ["lote"])
-
-        def scored(batch: DataFrame, number: int) -> DataFrame:
-            return self.score(batch, stores).select("*", batch_tag(number))
+SCORES = "ventas_inusuales"
 
-        def store(batch: DataFrame, number: int) -> None:
-            scores.replace_partitions(scored(batch, number))
 
-        scores.create_if_missing(scored(sendings, 0))
-        return LiveTable(runner.each_batch("ventas_inusuales", sendings, store), scores)
+def watch_unusual_sales(sendings: DataFrame, stores: DataFrame, runner: StreamRunner) -> LiveTable:
+    """Start storing each sending's score, its main reason and its surprise on every count.
 
+    Each micro-batch uses the norms and weights that the warehouse holds at that moment.
+    """
+    norms, model = SaleNorms.stored_in(runner.warehouse), SuspicionModel.stored_in(runner.warehouse)
+    scores = runner.table(SCORES, ["lote"])
 
-def _off_the_norm(name: str) -> Column:
-    """Surprise of a price or quantity under a heavy-tailed (Student's t, 4 degrees) law for its logarithm."""
-    column, least_spread = _MEASURES[name]
-    low, median, high = (F.col(f"cuartiles_{name}")[place] for place in range(3))
-    deviation = (F.log(column) - median) / F.greatest((high - low) / _NORMAL_IQR, F.lit(least_spread))
-    return F.when(F.col(column) <= 0, _IMPOSSIBLE).otherwise(2.5 * F.log1p(deviation**2 / 4))
+    def scored(batch: DataFrame, number: int) -> DataFrame:
+        return model.score(norms.surprises(batch, stores)).select("*", batch_tag(number))
 
+    def store(batch: DataFrame, number: int) -> None:
+        scores.replace_partitions(scored(batch, number))
 
-def _out_of_habit(habit: Column) -> Column:
-    """How much less likely a choice is for this customer than for the average; 0 if it is more likely."""
-    shown = F.coalesce(F.try_element_at("habitos", habit), F.lit(0.0))
-    odds = (F.col("compras") + _PRIOR_SALES) / (shown + _PRIOR_SALES)
-    return F.when(habit.isNotNull(), F.log(F.greatest(odds, F.lit(1.0))))
+    scores.create_if_missing(scored(sendings, 0))
+    return LiveTable(runner.each_batch(SCORES, sendings, store), scores)
 
 
 @job
-def unusual_sale_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn normal prices, quantities and customer habits from the archive, and score every live event."""
+def unusual_sale_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_days: int = 14
+) -> DataFrame:
+    """Learn what is normal from the archive and what matters from the auditors, and score every event.
+
+    The verdicts of the last ``test_days`` of reviews are not learnt from, so their scores show how well the
+    model does.
+    """
     runner = StreamRunner.once(spark, out_dir)
-    norms = SaleNorms.stored_in(runner.warehouse)
+    norms, model = SaleNorms.stored_in(runner.warehouse), SuspicionModel.stored_in(runner.warehouse)
+    stores = STORE_LIST.read(spark, data_dir)
     norms.learn(ARCHIVE.read(spark, data_dir))
-    live = norms.watch(TILL_EVENTS.stream(spark, data_dir), STORE_LIST.read(spark, data_dir), runner)
-    return live.result().drop("lote")
+    reviews = materialize(norms.surprises(REVIEWED_EVENTS.read(spark, data_dir), stores))
+    last_learnt = reviews.agg(F.date_sub(F.max("fecha_revision"), test_days)).scalar()
+    model.learn(reviews.where(F.col("fecha_revision") <= last_learnt))
+
+    live = watch_unusual_sales(TILL_EVENTS.stream(spark, data_dir), stores, runner).result()
+    scored = {"live": live, "reviewed": model.score(reviews)}
+    both = union_all(rows.withColumn("origen", F.lit(origin)) for origin, rows in scored.items())
+    return both.select("origen", "id_envio", "puntuacion", "fraude")
