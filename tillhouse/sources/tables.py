@@ -107,9 +107,13 @@ class Table:
             rows = rows.where(self._partition_name().isin(list(partitions)))
         return rows.select(*(f"`{name}`" for name in schema.names if name not in self._derived))
 
+    def partition_of_row(self) -> Column:
+        """The name of the partition that a row belongs in, such as ``anio=2024/trimestre=1``."""
+        return self._partition_name(self._derived)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The names of the partitions that rows belong in, such as ``anio=2024/trimestre=1``."""
-        names = rows.withColumns(self._derived).select(self._partition_name()).distinct()
+        """The names of the partitions that rows belong in."""
+        names = rows.select(self.partition_of_row()).distinct()
         return sorted(name for (name,) in names.collect())
 
     def create_if_missing(self, columns: DataFrame | str) -> Table:
@@ -163,9 +167,9 @@ class Table:
             stored = self.read(where=bounds_of(rows, keys[0], self._derived)).select(*keys)
             self.append(null_safe_join(rows, stored, keys, "left_anti"))
 
-    def _partition_name(self) -> Column:
-        levels = [F.concat(F.lit(f"{name}="), F.col(name)) for name in self.partition_columns]
-        return F.concat_ws("/", *levels)
+    def _partition_name(self, computed: Mapping[str, Column] | None = None) -> Column:
+        values = {name: F.col(name) for name in self.partition_columns} | dict(computed or {})
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.withColumns(self._derived).write
