@@ -263,7 +263,8 @@ def test_a_store_channel_or_payment_never_seen_raises_the_score_of_any_customer(
         Path(dataset.path(str(tmp_path))).symlink_to(dataset.path(tables["sf0.01"]))
     stores = STORE_LIST.read(spark, tables["sf0.01"]).withColumnRenamed("nombre", "sucursal")
     archived = records(ARCHIVE.read(spark, tables["sf0.01"]).dropna().join(stores, ["pais", "sucursal"]).limit(20))
-    known = [row | {"id_cliente": own} for row in archived for own in (row["id_cliente"], archived[0]["id_cliente"], -1, None)]
+    strangers = [archived[0]["id_cliente"], -1, None]
+    known = [row | {"id_cliente": customer} for row in archived for customer in (row["id_cliente"], *strangers)]
     variants = [{}, {"sucursal": "nueva"}, {"canal_venta": "nuevo"}, {"metodo_pago": "nuevo"}]
     events = [row | {"sucursal": f" {row['codigo']}"} | variant for row in known for variant in variants]
     data_dir = add_rows(tmp_path, TILL_EVENTS, [sending(number) | row for number, row in enumerate(events)])

@@ -59,7 +59,8 @@ def test_reconciliation_narrows_the_export_before_it_shuffles_and_still_sees_eve
     days = {1: ["2025-04-01"], 2: ["2025-03-01", " 2025-04-01"], 3: ["2025-03-01"]}
     add_rows(tmp_path, RAW_EXPORT, [raw_sale(n, fecha_compra=day) for n, own in days.items() for day in own])
     result = batch_stream_reconciliation(spark, add_rows(tmp_path, TILL_EVENTS, [sending(1), sending(2)]))
-    assert re.search(r"WindowGroupLimit [^\n]* Partial((?!Exchange).)*BroadcastHashJoin [^\n]* LeftSemi", plan_of(result), re.S)
+    narrowed_first = r"WindowGroupLimit [^\n]* Partial((?!Exchange).)*BroadcastHashJoin [^\n]* LeftSemi"
+    assert re.search(narrowed_first, plan_of(result), re.DOTALL)
     assert tuples(result, "estado", "ventas") == [("match", 1), ("stream_only", 1)]
 
 

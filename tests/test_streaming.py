@@ -152,7 +152,8 @@ def test_hostile_messages_stop_nothing(spark):
 def test_a_message_cannot_break_out_of_the_parsers_envelope(spark):
     # Made up for the test: attempts to close the envelope early, or to close it and open it again.
     event = '{"timestamp":"2025-04-01T12:00:00Z","total_gtq":9}'
-    endings = ['],"closed":true} rubbish', "]}", ",{}]}", '],"x":[', '],"x":[{}', ',{}],"x":[{}', f'],"events":[{event}']
+    endings = ['],"closed":true} rubbish', "]}", ",{}]}", '],"x":[', '],"x":[{}', ',{}],"x":[{}']
+    endings.append(f'],"events":[{event}')
     messages = frame(spark, MESSAGES, [(0, n, at(0), (event + end).encode()) for n, end in enumerate(endings)])
     assert tuples(dead_letters(messages), "motivo") == [("malformed",)] * len(endings)
     assert set(tuples(parse_events(messages), "total_gtq", "evento_ts")) == {(None, None)}

@@ -68,7 +68,8 @@ def _k_means(points: DataFrame, dimensions: int, count: int, seed: int) -> DataF
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """An MLlib vector. No built-in function makes a sparse one, but the JSON reader does from its stored form."""
-    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
     return F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0]
 
 

@@ -44,7 +44,8 @@ class SuspicionModel:
         stretches = [stretch for name in SURPRISE_COLUMNS for stretch in _stretches(name)]
         weights = [1.0] * len(stretches)
         if len(verdicts) == 2:
-            training = cases.repartition(1 + size // _ROWS_PER_TASK, *cases.columns).sortWithinPartitions(*cases.columns)
+            tasks = 1 + size // _ROWS_PER_TASK
+            training = cases.repartition(tasks, *cases.columns).sortWithinPartitions(*cases.columns)
             none_negative = Matrices.dense(1, len(stretches), [0.0] * len(stretches))
             learner = LogisticRegression(
                 weightCol="count", regParam=1e-3, maxIter=25, lowerBoundsOnCoefficients=none_negative

@@ -77,7 +77,8 @@ class CsvFiles:
         """
         opening = text.where(F.col("bloque") == 0).withColumn("serie", F.monotonically_increasing_id())
         unnumbered = F.lit(None).cast("long").alias("linea")
-        headers, shares = _store_headers(opening.groupBy("archivo").agg(unnumbered, F.min_by("texto", "serie").alias("texto")))
+        first_lines = opening.groupBy("archivo").agg(unnumbered, F.min_by("texto", "serie").alias("texto"))
+        headers, shares = _store_headers(first_lines)
         lines = _with_headers(text, headers.select("archivo", "cabecera"), shares)
         is_header = F.col("texto") == F.col("cabecera")
         repeats = lines.where(is_header).groupBy("archivo", "texto").count().where(F.col("count") > 1)

@@ -29,7 +29,8 @@ class Replay:
         if not self._waiting.exists():
             with scratch_scope():
                 draft = scratch_folder(rows.sparkSession, beside=home) / "rows"
-                rows.withColumn(_DELIVERY, delivery_number.cast("long")).write.partitionBy(_DELIVERY).parquet(draft.path)
+                numbered = rows.withColumn(_DELIVERY, delivery_number.cast("long"))
+                numbered.write.partitionBy(_DELIVERY).parquet(draft.path)
                 draft.move_to(self._waiting)
         reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._arrived.path)

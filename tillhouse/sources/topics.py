@@ -115,7 +115,8 @@ class FolderTopic:
         if start != "earliest" and not backlog.exists():
             stored = _with_file(self.read(warehouse.spark))
             waiting = F.lit(True) if start == "latest" else F.col("kafka_ts") < start
-            ends = stored.groupBy("archivo", "particion").agg(F.max(F.when(waiting, F.col("posicion"))).alias("omitida"))
+            last_waiting = F.max(F.when(waiting, F.col("posicion"))).alias("omitida")
+            ends = stored.groupBy("archivo", "particion").agg(last_waiting)
             backlog.replace(ends.withColumn("omitida", F.max("omitida").over(Window.partitionBy("particion"))))
         return backlog.create_if_missing("archivo string, particion long, omitida long")
 

@@ -35,7 +35,8 @@ def audit_fields(messages: DataFrame) -> DataFrame:
     * ``expected``.
     """
     text = F.col("valor").cast("string")
-    bare_keys = F.transform(F.json_object_keys(text), lambda key: F.struct(key.alias("key"), F.lit(None).cast("variant").alias("value")))
+    no_value = F.lit(None).cast("variant").alias("value")
+    bare_keys = F.transform(F.json_object_keys(text), lambda key: F.struct(key.alias("key"), no_value))
     entries = F.coalesce(F.map_entries(F.from_json(text, "map<string, variant>")), bare_keys)
     objects = evaluate_once(json_objects(messages), {"campos": entries})
     objects = evaluate_once(objects, {"claves": F.sort_array(F.col("campos.key"))})

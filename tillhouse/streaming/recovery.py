@@ -45,8 +45,8 @@ class CorrectableKpis:
 
     def dead_letters(self) -> DataFrame:
         """All stored dead letters, and whether each has been ``recuperado``."""
-        marked = self.letters.read().join(self.marks.read().withColumn("recuperado", F.lit(True)), list(_LETTER), "left")
-        return marked.fillna(False, "recuperado")
+        marks = self.marks.read().withColumn("recuperado", F.lit(True))
+        return self.letters.read().join(marks, list(_LETTER), "left").fillna(False, "recuperado")
 
     def replay(self) -> None:
         """Count the recoverable letters at the time of their stamp. Only windows with a new one are written."""
