@@ -116,7 +116,9 @@ def _repeated_spans(corpus: Corpus, rule: Minimisers, keep_first: bool) -> DataF
 def _heads(finder: RepeatFinder, rule: Minimisers, keys: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
     words = Words.of(texts)
     chosen, heads, _, _ = rule.select(words)
-    yield finder.announce(occurrences(heads, keys.to_numpy()[words.owners[chosen]], words.positions(chosen)))
+    # The chosen hashes are all small, and would crowd into the first buckets unless scattered again.
+    owners = keys.to_numpy()[words.owners[chosen]]
+    yield finder.announce(occurrences(mix(heads), owners, words.positions(chosen)))
 
 
 def _positions(heads: np.ndarray) -> pa.RecordBatch:
