@@ -22,8 +22,8 @@ ODD_TEXTS = [
     "one",
     "  two  words\n",
     "It's   they'll\n\n\ndon't 'S 1234567 x2 ...!!\t\ttab \n end ",
-    "no break   thin  　 wide\u0085 next\x1c \x1f unit   line",
-    "naïve Ünïcödé straße İstanbul é 日本語のテキスト 😀👩‍👩‍👧 𝒳 \x00 nul",
+    "no\u00a0break \u00a0 thin\u2009 \u3000 wide\u0085 next\x1c \x1f unit \u2028 line",
+    "naïve Ünïcödé straße İstanbul e\u0301 日本語のテキスト 😀👩\u200d👩\u200d👧 𝒳 \x00 nul",
     "<|endoftext|> <unk> <s> ▁marker Āā",
     "x" * 5000 + " " + "ab" * 40,
 ]
@@ -35,6 +35,12 @@ def prose(seed: int, count: int, vocabulary: int = 5000) -> list[str]:
     return [f"w{chance.randrange(vocabulary)}" for _ in range(count)]
 
 
+def noise(count: int) -> list[str]:
+    """Texts that are dense with contractions and all kinds of white space."""
+    chance = random.Random(0)
+    return ["".join(chance.choices("   \n\t\r'stlldaae1.é日\xa0\u2003\x1c😀", k=80)) for _ in range(count)]
+
+
 def patchwork(seed: int, documents: int, longest_patch: int, vocabulary: int = 5000) -> list[str]:
     """Texts stitched from overlapping extracts of a few sources, stutters and words of their own."""
     chance, texts = random.Random(seed), []

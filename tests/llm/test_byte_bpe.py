@@ -2,13 +2,12 @@
 
 import base64
 import hashlib
-import random
 from pathlib import Path
 
 import pytest
 import tiktoken
 
-from tests.llm.corpora import ODD_TEXTS, documents, prose, supplied_rows
+from tests.llm.corpora import ODD_TEXTS, documents, noise, prose, supplied_rows
 from tests.support import frame, records, tuples
 from tillhouse.llm.byte_bpe import SPLIT_PATTERN, ByteVocabulary, byte_bpe_round_trip, decode, encode, round_trip
 from tillhouse.llm.support.inputs import tokenizer_file
@@ -31,9 +30,7 @@ def independent_encoder(name, pattern=SPLIT_PATTERN):
     ],
 )
 def test_ids_are_those_of_byte_level_bpe_and_decode_to_the_text(spark, name, pattern):
-    chance = random.Random(0)
-    noise = ["".join(chance.choices("   \n\t\r'stlldaae1.é日  \x1c😀", k=80)) for _ in range(300)]
-    texts = [*ODD_TEXTS, *noise, " ".join(prose(0, 600_000))]
+    texts = [*ODD_TEXTS, *noise(300), " ".join(prose(0, 600_000))]
     vocabulary, expected = ByteVocabulary.from_file(tokenizer_file(name), pattern), independent_encoder(name, pattern)
     rows = records(decode(encode(documents(spark, texts), vocabulary), vocabulary))
     assert len(rows) == len(texts)

@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import DOCS, ODD_TEXTS, documents, patchwork, prose, supplied_rows
+from tests.llm.corpora import DOCS, ODD_TEXTS, documents, noise, patchwork, prose, supplied_rows
 from tests.support import frame, grouped, records, tuples
 from tillhouse.llm.packing import (
     DEFAULT_TOKENIZER,
@@ -60,7 +60,7 @@ def test_the_longest_pieces_are_placed_first(spark):
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_every_id_lies_in_exactly_one_piece(spark, name):
-    texts = [*ODD_TEXTS, *patchwork(0, 60, 40), " ".join(prose(1, 50_000)), "a" + " a" * 62]
+    texts = [*ODD_TEXTS, *noise(300), *patchwork(0, 60, 40), " ".join(prose(1, 50_000)), "a" + " a" * 62]
     expected = token_ids(texts, name)
     cut = cut_pieces(documents(spark, texts), tokenizer_file(name), 64, group_bytes=50_000)
     pieces = records(place_pieces(cut, 64))

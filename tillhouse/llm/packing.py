@@ -4,7 +4,6 @@ A document is cut only where it is longer than a sequence. The pieces are dealt
 bounded size, and each group is packed by itself, so the work is parallel and every sequence mixes sources.
 """
 
-import json
 import math
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -16,11 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
-from tokenizers import Tokenizer
 
-from tillhouse.llm.support.arrays import binary_runs, list_runs, offsets_of, owners_of
-from tillhouse.llm.support.chunks import ChunkCache
+from tillhouse.llm.support.arrays import binary_runs, offsets_of, owners_of
 from tillhouse.llm.support.corpus import Corpus
+from tillhouse.llm.support.encoder import Encoder
 from tillhouse.llm.support.inputs import read_table, tokenizer_file
 from tillhouse.llm.support.tasks import map_slices, ship_library, utf8
 
@@ -119,41 +117,7 @@ def assemble_sequences(placed: DataFrame, length: int = SEQUENCE_LENGTH, pad_id:
     )
 
 
-class _Encoder:
-    """A tokenizer of the ``tokenizers`` library. If no token can span words, it sees each word only once."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache = ChunkCache(self._encode_each, pa.list_(pa.int32()))
-        self._by_word = _splits_at_white_space(json.loads(definition))
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._by_word:
-            return self._cache.concatenated(texts)
-        return pa.concat_arrays([self._encode_each([text or b""]) for text in texts.to_pylist()])
-
-    def _encode_each(self, texts: list[bytes]) -> pa.ListArray:
-        strings = [text.decode("utf-8", "replace") for text in texts]
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
-        return list_runs(np.array(encoding.ids, np.int32), offsets_of(counts))
-
-
-def _splits_at_white_space(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space", True)
-        and all(token["special"] for token in definition.get("added_tokens", []))
-    )
-
-
-_encoder_of_worker = lru_cache(maxsize=1)(_Encoder)
+_encoder_of_worker = lru_cache(maxsize=1)(Encoder)
 
 
 def _pieces(

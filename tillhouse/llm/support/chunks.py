@@ -35,18 +35,19 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class ChunkCache:
-    """Remembers what ``compute`` makes of chunks, and starts afresh when that outgrows ``max_bytes``."""
+    """Remembers what ``compute`` makes of chunks. Beyond ``max_bytes``, it forgets the less used half."""
 
     def __init__(
         self, compute: Callable[[list[bytes]], pa.Array], kind: pa.DataType, max_bytes: int = 32 << 20
     ) -> None:
-        self._compute, self._kind, self._max_bytes = compute, kind, max_bytes
-        self._forget()
+        self._compute, self._max_bytes = compute, max_bytes
+        self._chunks, self._values = pa.array([], pa.large_binary()), pa.array([], kind)
+        self._uses = np.zeros(0, np.float32)
 
     def values(self, chunks: pa.Array, batch: int = 1 << 14) -> pa.Array:
         """The value of each chunk. New ones reach ``compute`` once, in ascending order, ``batch`` a call."""
-        if self._chunks.nbytes + self._values.nbytes > self._max_bytes:
-            self._forget()
+        while len(self._chunks) and self._chunks.nbytes + self._values.nbytes > self._max_bytes:
+            self._forget_half()
         encoded = chunks.dictionary_encode()
         matches = pc.index_in(self._chunks, value_set=encoded.dictionary).fill_null(-1).to_numpy()
         known = np.flatnonzero(matches >= 0)
@@ -60,6 +61,8 @@ class ChunkCache:
         computed = [self._compute(fresh[at : at + batch].to_pylist()) for at in range(0, len(fresh), batch)]
         self._chunks = pa.concat_arrays([self._chunks, fresh])
         self._values = pa.concat_arrays([self._values, *computed])
+        self._uses = np.pad(self._uses, (0, len(fresh)))
+        self._uses[slots] += 1
         return self._values.take(slots).take(encoded.indices)
 
     def concatenated(self, texts: pa.Array) -> pa.ListArray:
@@ -68,5 +71,8 @@ class ChunkCache:
         lists = self.values(chunks)
         return list_runs(lists.values, lists.offsets.to_numpy()[offsets])
 
-    def _forget(self) -> None:
-        self._chunks, self._values = pa.array([], pa.large_binary()), pa.array([], self._kind)
+    def _forget_half(self) -> None:
+        kept = np.sort(np.argsort(self._uses, kind="stable")[(len(self._uses) + 1) // 2 :])
+        self._chunks, self._values = self._chunks.take(kept), self._values.take(kept)
+        # Past uses fade, so that the cache follows a corpus whose language changes.
+        self._uses = self._uses[kept] * 0.75
