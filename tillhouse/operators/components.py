@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import salted_lookup
 from tillhouse.scratch import materialize
 
 
@@ -30,9 +31,9 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's children to its own least parent, if it has one."""
+    """Hand each node's children to its own least parent, if it has one. A node may have very many children."""
     grandparents = _least_parents(edges).withColumnRenamed("child", "parent")
-    return edges.join(grandparents, "parent", "left").select(
+    return salted_lookup(edges, grandparents, "parent", spread_by="child").select(
         "child", F.coalesce("least", "parent").alias("parent")
     )
 
