@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpora import DOCS, ODD_TEXTS, assert_job_matches_sql, documents, prose, words_of, write_table
 from tests.support import frame, tuples
-from tillhouse.llm.jaccard_join import drop_near_duplicates, link_near_duplicates, near_duplicate_groups
+from tillhouse.llm.jaccard_join import drop_near_duplicates, join, link_near_duplicates, near_duplicate_groups
 
 RESULT = ("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -49,7 +49,10 @@ def families(seed, count, length, vocabulary):
 def test_no_link_is_lost_or_invented(spark, width, percent, length, vocabulary, tile):
     texts = families(percent + tile, 250, length, vocabulary) + ODD_TEXTS + ODD_TEXTS
     linked = link_near_duplicates(documents(spark, texts), width, percent, tile)
-    assert tuples(linked, *RESULT) == all_pairs(texts, width, percent)
+    expected = all_pairs(texts, width, percent)
+    assert tuples(linked, *RESULT) == expected
+    grouped = link_near_duplicates(documents(spark, texts), width, percent, tile, count_links=False)
+    assert tuples(grouped.drop("text")) == [row[:3] for row in expected]
 
 
 def test_the_threshold_is_inclusive_and_links_are_transitive(spark):
@@ -70,6 +73,20 @@ def test_large_families_of_exact_and_near_copies_keep_all_their_links(spark):
     assert tuples(linked.groupBy("component_id", "n_links").count()) == [(0, 2999, 3000), (3000, 2999, 3000)]
 
 
+def test_a_connected_family_costs_comparisons_in_proportion_to_its_size(spark, monkeypatch):
+    compared, compare = spark.sparkContext.accumulator(0), join.compare_tiles
+
+    def counting(similarity, lefts, rights):
+        compared.add(len(lefts))
+        return compare(similarity, lefts, rights)
+
+    monkeypatch.setattr(join, "compare_tiles", counting)
+    common = " ".join(prose(2, 60))
+    docs = documents(spark, [f"{common} end{number}" for number in range(2000)])
+    assert tuples(drop_near_duplicates(docs, tile=10), "doc_id") == [(0,)]
+    assert 199 <= compared.value < 250
+
+
 def test_very_long_texts_are_compared_whole(spark):
     start, ends = prose(3, 300_000, 10**6), [prose(seed, 60_000, 10**6) for seed in (4, 5)]
     texts = [" ".join(start + ends[0]), " ".join(start + ends[1]), " ".join(start[9:] + ends[1])]

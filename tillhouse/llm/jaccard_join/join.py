@@ -6,8 +6,10 @@ expanded into members and verified.
 
 Large families of copies never become pairs of rows. Equal sets are merged first. Near copies are cut into
 tiles, Spark pairs only the tiles whose prefixes meet, and each such pair reports one row per linked member.
+Where links need not be counted, the tiles of a family that is known to be connected are not paired at all.
 """
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +19,15 @@ from tillhouse.llm.jaccard_join.shingles import Similarity, ordered_sets, set_si
 from tillhouse.llm.jaccard_join.tiles import FINDINGS, TILES, compare_tiles, cut_tiles
 from tillhouse.llm.support.corpus import Corpus, distil
 from tillhouse.llm.support.inputs import read_table
-from tillhouse.llm.support.tasks import annotate, map_slices, utf8
+from tillhouse.llm.support.tasks import SLICE_BYTES, annotate, map_slices, utf8
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import salted_lookup
 from tillhouse.scratch import materialize
 
 
-def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, tile: int = 1024) -> DataFrame:
+def link_near_duplicates(
+    docs: DataFrame, width: int = 5, percent: int = 80, tile: int = 1024, count_links: bool = True
+) -> DataFrame:
     """Link the documents whose sets of shingles share at least ``percent`` of their union.
 
     A shingle is ``width`` consecutive words, with A to Z lowered, or all the words of a shorter text. A null
@@ -31,12 +35,13 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, til
 
     * ``n_shingles``: the size of the document's set;
     * ``component_id``: the least ``doc_id`` that links lead to, its own included (null only if all are);
-    * ``n_links``: how many other documents it links to directly.
+    * ``n_links``: how many other documents it links to directly. Counting takes one matrix product for each
+      two tiles of a family of near copies; without ``count_links``, such a family costs only its size.
 
     ``tile`` bounds the sets that a task compares at once, and has no effect on the result.
     """
     corpus = Corpus.of(docs)
-    linked = distil(docs.sparkSession, partial(_linked_documents, corpus, Similarity(width, percent), tile))
+    linked = _Join(Similarity(width, percent), tile).linked_documents(corpus, count_links)
     if corpus.keys_are_ids:
         linked = linked.withColumn("component_id", F.col("component"))
     else:
@@ -47,63 +52,112 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, til
         sized.join(linked, "key", "left"),
         n_shingles=F.col("n_shingles"),
         component_id=F.coalesce("component_id", "doc_id"),
-        n_links=F.coalesce("links", F.lit(0)),
+        **({"n_links": F.zeroifnull("links")} if count_links else {}),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, tile: int = 1024) -> DataFrame:
     """Keep exactly one row, with the least id, of each component that ``link_near_duplicates`` finds."""
     corpus = Corpus.of(docs)
-    linked = distil(docs.sparkSession, partial(_linked_documents, corpus, Similarity(width, percent), tile))
+    linked = _Join(Similarity(width, percent), tile).linked_documents(corpus, count_links=False)
     return corpus.restore(corpus.rows.join(linked.where(F.col("key") != F.col("component")), "key", "anti"))
 
 
-def _linked_documents(corpus: Corpus, similarity: Similarity, tile: int) -> DataFrame:
-    """The ``key``, ``component`` (least key) and number of ``links`` of every document that has a link."""
-    # A set with a shingle that no other document has is equal to no other set.
-    all_shared = F.octet_length("shingles") == 8 * F.col("size")
-    identity = F.when(all_shared, F.sha2("shingles", 256)).otherwise(F.col("key").cast("string"))
-    sets = materialize(ordered_sets(corpus, similarity).withColumn("identity", identity))
-    members = materialize(
-        sets.groupBy("identity", "anchor", "size", "prefix").agg(
-            F.min("key").alias("key"), F.count("*").alias("copies"), F.any_value("shingles").alias("shingles")
+@dataclass(frozen=True)
+class _Join:
+    similarity: Similarity
+    tile: int
+
+    def linked_documents(self, corpus: Corpus, count_links: bool) -> DataFrame:
+        """The ``key``, ``component`` (least key) and, if counted, ``links`` of all documents that may have one."""
+        return distil(corpus.rows.sparkSession, partial(self._link, corpus, count_links))
+
+    def _link(self, corpus: Corpus, count_links: bool) -> DataFrame:
+        # A set with a shingle that no other document has is equal to no other set.
+        all_shared = F.octet_length("shingles") == 8 * F.col("size")
+        identity = F.when(all_shared, F.sha2("shingles", 256)).otherwise(F.col("key").cast("string"))
+        sets = materialize(ordered_sets(corpus, self.similarity).withColumn("identity", identity))
+        members = materialize(
+            sets.groupBy("identity", "anchor", "size", "prefix").agg(
+                F.min("key").alias("key"), F.count("*").alias("copies"), F.any_value("shingles").alias("shingles")
+            )
         )
-    )
 
-    order = ["anchor", "size", "prefix", "key"]
-    in_order = members.select(*order, "copies", "shingles").repartitionByRange(*order).sortWithinPartitions(*order)
-    tiles = materialize(map_slices(in_order, partial(cut_tiles, similarity, tile), TILES))
-    findings = materialize(map_slices(_tile_pairs(tiles, similarity), partial(compare_tiles, similarity), FINDINGS))
-
-    edges = findings.where(F.col("key") != F.col("root")).select("key", "root").distinct().toDF("a", "b")
-    components = connected_components(members.select(F.col("key").alias("node")), edges).toDF("key", "component")
-    outward = findings.groupBy("key").agg(F.sum("links").alias("links"))
-    links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    per_set = members.join(components, "key").join(outward, "key", "left")
-    per_set = per_set.select("identity", "component", links.alias("links"))
-    per_document = salted_lookup(sets.select("key", "identity"), per_set, "identity", "key")
-    return per_document.where(F.col("links") > 0).select("key", "component", "links")
-
-
-def _tile_pairs(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The contents of each two tiles that share a probe and have sizes close enough, and of each by itself."""
-    probes = tiles.select(F.explode("probes").alias("probe"), "tile", "smallest", "largest")
-    close = (100 * F.col("largest") >= similarity.percent * F.col("other_smallest")) & (
-        100 * F.col("other_largest") >= similarity.percent * F.col("smallest")
-    )
-    pairs = (
-        probes.join(probes.toDF("probe", "other", "other_smallest", "other_largest"), "probe")
-        .where((F.col("tile") < F.col("other")) & close)
-        .select("tile", "other")
-        .distinct()
-    )
-    contents = tiles.select("tile", "content")
-    paired = pairs.join(contents, "tile").join(contents.toDF("other", "other_content"), "other")
-    alone = tiles.where(F.col("members") > 1).select("tile", "content")
-    # Compressed tiles are small for the work they hold, so their tasks are not merged by size.
-    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = paired.unionByName(alone, allowMissingColumns=True).repartition(tasks, "tile", "other")
-    return spread.select("content", "other_content")
+        families = _no_families(members) if count_links else self._large_families(members)
+        tiles = self._tiles(members, families)
+        findings = self._findings(tiles, self._pairs_across_families(tiles))
+        components = _components(members, findings.select("key", "root").union(families))
+        per_set = members.join(components, "key").select("identity", "component", "key", "copies")
+        if count_links:
+            outward = findings.groupBy("key").agg(F.sum("links").alias("links"))
+            per_set = per_set.join(outward, "key").withColumn("links", F.col("links") + F.col("copies") - 1)
+        per_set = per_set.drop("key", "copies")
+        return salted_lookup(sets.select("key", "identity"), per_set, "identity", "key").drop("identity")
+
+    def _large_families(self, members: DataFrame) -> DataFrame:
+        """The ``key`` and ``family`` of sets that fill tiles by themselves and are easily shown to be connected.
+
+        Each of their tiles is compared only with the first tile that has one of its probes.
+        """
+        fills_tiles = (F.count("*") > self.tile) | (8 * F.sum("size") > SLICE_BYTES)
+
+        def in_large_groups(rows: DataFrame, by: str) -> DataFrame:
+            large = rows.groupBy(by).agg(fills_tiles.alias("large")).where("large")
+            return rows.join(materialize(large), by, "semi")
+
+        crowd = in_large_groups(members, "anchor")
+        if crowd.isEmpty():
+            return _no_families(members)
+        tiles = self._tiles(crowd, _no_families(members))
+        probes = tiles.select(F.explode("probes").alias("probe"), "tile")
+        firsts = probes.groupBy("probe").agg(F.min("tile").alias("other"))
+        pairs = salted_lookup(probes, firsts, "probe", "tile").where(F.col("tile") != F.col("other"))
+        components = _components(crowd, self._findings(tiles, pairs).select("key", "root"))
+        sized = materialize(crowd.select("key", "size").join(components, "key"))
+        return in_large_groups(sized, "component").select("key", F.col("component").alias("family"))
+
+    def _tiles(self, members: DataFrame, families: DataFrame) -> DataFrame:
+        order = ["family", "anchor", "size", "prefix", "key"]
+        sets = members.join(families, "key", "left").select("shingles", *order, "copies")
+        in_order = sets.repartitionByRange(*order).sortWithinPartitions(*order)
+        return materialize(map_slices(in_order, partial(cut_tiles, self.similarity, self.tile), TILES))
+
+    def _pairs_across_families(self, tiles: DataFrame) -> DataFrame:
+        """Each ``tile`` and ``other`` that share a probe and have sizes close enough, unless of one family.
+
+        A tile first meets the other families at its probes, and only then their tiles.
+        """
+        family = F.coalesce("family", "tile").alias("family")
+        probes = tiles.select(F.explode("probes").alias("probe"), family, "tile", "smallest", "largest")
+        others = probes.toDF("probe", "other_family", "other", "other_smallest", "other_largest")
+        return (
+            probes.join(others.select("probe", "other_family").distinct(), "probe")
+            .where(F.col("family") < F.col("other_family"))
+            .join(others, ["probe", "other_family"])
+            .where(100 * F.col("largest") >= self.similarity.percent * F.col("other_smallest"))
+            .where(100 * F.col("other_largest") >= self.similarity.percent * F.col("smallest"))
+        )
+
+    def _findings(self, tiles: DataFrame, pairs: DataFrame) -> DataFrame:
+        """What each tile found by itself, and what comparing some pairs of them adds."""
+        contents = tiles.select("tile", "content")
+        paired = pairs.select("tile", "other").distinct().join(contents, "tile")
+        paired = paired.join(contents.toDF("other", "other_content"), "other")
+        # Compressed tiles are small for the work they hold, so their tasks are not merged by size.
+        tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = paired.repartition(tasks, "tile", "other").select("content", "other_content")
+        across = map_slices(spread, partial(compare_tiles, self.similarity), FINDINGS)
+        found = across.union(tiles.select(F.inline("findings")))
+        return materialize(found.groupBy("key", "root").agg(F.sum("links").alias("links")))
+
+
+def _no_families(members: DataFrame) -> DataFrame:
+    return members.select("key", F.col("key").alias("family")).limit(0)
+
+
+def _components(members: DataFrame, ties: DataFrame) -> DataFrame:
+    edges = ties.toDF("a", "b").where(F.col("a") != F.col("b"))
+    return connected_components(members.select(F.col("key").alias("node")), edges).toDF("key", "component")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

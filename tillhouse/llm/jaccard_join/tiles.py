@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
 from tillhouse.llm.jaccard_join.shingles import Similarity
-from tillhouse.llm.support.arrays import flat_bytes, offsets_of, owners_of, run_offsets
+from tillhouse.llm.support.arrays import flat_bytes, list_runs, offsets_of, owners_of, run_offsets
 
-TILES = "tile long, members long, smallest long, largest long, probes array<long>, content binary"
-# The sets, with their copies, that one pair of tiles links to `key`, and the least key that it connects it to.
+# How many documents a comparison links to the set ``key``, and a key that it is connected to.
 FINDINGS = "key long, links long, root long"
+TILES = (
+    "tile long, family long, smallest long, largest long, probes array<long>, content binary, "
+    "findings array<struct<key: long, links: long, root: long>>"
+)
 
-_COLUMNS_AT_ONCE = 2048
+_CELLS_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -24,6 +28,7 @@ class Tile:
     """Members with their shared shingles, as ``codes`` into the tile's ascending ``vocabulary``.
 
     Consecutive members of one size and prefix form a group; ``group_offsets`` says where each one starts.
+    ``roots`` has, for each member, the one with the least key that links within the tile connect it to.
     """
 
     keys: np.ndarray
@@ -33,6 +38,7 @@ class Tile:
     group_offsets: np.ndarray
     vocabulary: np.ndarray
     codes: np.ndarray
+    roots: np.ndarray
 
     def to_bytes(self) -> bytes:
         arrays = [getattr(self, field.name) for field in fields(self)]
@@ -56,44 +62,50 @@ class Tile:
         return self.entries(firsts, similarity.prefix_lengths(self.sizes, np.diff(self.offsets))[firsts])
 
 
-def cut_tiles(similarity: Similarity, capacity: int, *columns: pa.Array) -> Iterator[pa.RecordBatch]:
-    """Cut sets, sorted by anchor, size and prefix, into ``TILES`` of one anchor and ``capacity`` members.
+def cut_tiles(
+    similarity: Similarity, capacity: int, shingles: pa.Array, families: pa.Array, *columns: pa.Array
+) -> Iterator[pa.RecordBatch]:
+    """Cut sorted sets into ``TILES`` of one family, one anchor and ``capacity`` members, and link those inside.
 
     The ``probes`` of a tile are the shingles in the prefixes of its groups.
     """
-    anchors, sizes, prefixes, keys, copies = (column.to_numpy() for column in columns[:-1])
-    data, byte_offsets = flat_bytes(columns[-1])
+    anchors, sizes, prefixes, keys, copies = (column.to_numpy() for column in columns)
+    data, byte_offsets = flat_bytes(shingles)
     names, offsets = data.view("<i8"), byte_offsets // 8
-    families = run_offsets(anchors)
-    bounds = run_offsets(anchors, (np.arange(len(keys)) - families[owners_of(families)]) // capacity)
+    kin = run_offsets(families.dictionary_encode("encode").indices.to_numpy(), anchors)
+    bounds = run_offsets(owners_of(kin), (np.arange(len(keys)) - kin[owners_of(kin)]) // capacity)
 
-    probes, contents = [], []
-    for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-        own = slice(start, end)
+    probes, contents, links, roots = [], [], np.zeros_like(keys), keys.copy()
+    for start, end in pairwise(bounds):
+        own, members = slice(start, end), end - start
         vocabulary, codes = np.unique(names[offsets[start] : offsets[end]], return_inverse=True)
-        groups = run_offsets(sizes[own], prefixes[own])
-        own_offsets = offsets[start : end + 1] - offsets[start]
-        tile = Tile(keys[own], copies[own], sizes[own], own_offsets, groups, vocabulary, codes)
+        own_offsets, groups = offsets[start : end + 1] - offsets[start], run_offsets(sizes[own], prefixes[own])
+        tile = Tile(keys[own], copies[own], sizes[own], own_offsets, groups, vocabulary, codes, np.arange(members))
+        if members > 1:
+            ones, others = _linked_members(similarity, tile, tile)
+            tile = replace(tile, roots=_least_connected(tile.keys, ones, others))
+            links[own], roots[own] = _link_counts(tile.copies, ones, others), tile.keys[tile.roots]
         probes.append(vocabulary[np.unique(tile.group_prefixes(similarity)[1])])
         contents.append(tile.to_bytes())
+    findings = pa.StructArray.from_arrays([keys, links, roots], ["key", "links", "root"])
     yield pa.record_batch(
         {
             "tile": keys[bounds[:-1]],
-            "members": np.diff(bounds),
+            "family": families.take(bounds[:-1]),
             "smallest": sizes[bounds[:-1]],
             "largest": sizes[bounds[1:] - 1],
             "probes": pa.array(probes, pa.list_(pa.int64())),
             "content": pa.array(contents, pa.binary()),
+            "findings": list_runs(findings, bounds),
         }
     )
 
 
 def compare_tiles(similarity: Similarity, lefts: pa.Array, rights: pa.Array) -> Iterator[pa.RecordBatch]:
-    """The ``FINDINGS`` for pairs of tiles. Where the right one is null, the left is compared with itself."""
+    """The ``FINDINGS`` for pairs of different tiles."""
     found, rows = [], 0
-    for done, (left, right) in enumerate(zip(lefts.to_pylist(), rights.to_pylist(), strict=True), start=1):
-        one = Tile.from_bytes(left)
-        found.append(_findings(similarity, one, one if right is None else Tile.from_bytes(right)))
+    for done, pair in enumerate(zip(lefts.to_pylist(), rights.to_pylist(), strict=True), start=1):
+        found.append(_findings(similarity, *map(Tile.from_bytes, pair)))
         rows += found[-1].shape[1]
         if done == len(lefts) or rows >= 1 << 16:
             yield pa.record_batch(list(np.concatenate(found, axis=1)), ["key", "links", "root"])
@@ -101,16 +113,18 @@ def compare_tiles(similarity: Similarity, lefts: pa.Array, rights: pa.Array) ->
 
 
 def _findings(similarity: Similarity, left: Tile, right: Tile) -> np.ndarray:
+    """Members are already tied to their roots, so only roots are connected here."""
     ones, others = _linked_members(similarity, left, right)
-    keys, copies = left.keys, left.copies
-    if right is not left:
-        keys, copies = np.append(keys, right.keys), np.append(copies, right.copies)
-        others = others + len(left.keys)
-    links = np.bincount(ones, copies[others], len(keys)) + np.bincount(others, copies[ones], len(keys))
-    by_key = np.argsort(keys)
-    ranks = np.argsort(by_key)
-    roots = keys[by_key[_least_connected(len(keys), ranks[ones], ranks[others])[ranks]]]
-    return np.stack([keys, links.astype(np.int64), roots])[:, links > 0]
+    others, keys = others + len(left.keys), np.append(left.keys, right.keys)
+    links = _link_counts(np.append(left.copies, right.copies), ones, others)
+    own_roots = np.append(left.roots, right.roots + len(left.keys))
+    roots = keys[_least_connected(keys, own_roots[ones], own_roots[others])]
+    return np.stack([keys, links, roots])[:, (links > 0) | (roots != keys)]
+
+
+def _link_counts(copies: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    both_ways = np.bincount(ones, copies[others], len(copies)) + np.bincount(others, copies[ones], len(copies))
+    return both_ways.astype(np.int64)
 
 
 def _linked_members(similarity: Similarity, left: Tile, right: Tile) -> tuple[np.ndarray, np.ndarray]:
@@ -142,24 +156,27 @@ def _overlaps(left: tuple, right: tuple, codes: int) -> np.ndarray:
     column_of, width = np.where(common, np.cumsum(common) - 1, -1), int(common.sum())
     sides = [(rows, column_of[entries]) for rows, entries in (left, right)]
     overlap = np.zeros([rows[-1] + 1 for rows, _ in sides], np.int64)
-    for start in range(0, width, _COLUMNS_AT_ONCE):
+    step = _CELLS_AT_ONCE // max(overlap.shape)
+    for start in range(0, width, step):
         matrices = []
         for rows, columns in sides:
-            matrix = np.zeros((rows[-1] + 1, min(_COLUMNS_AT_ONCE, width - start)), np.float32)
-            inside = (columns >= start) & (columns < start + _COLUMNS_AT_ONCE)
+            matrix = np.zeros((rows[-1] + 1, min(step, width - start)), np.float32)
+            inside = (columns >= start) & (columns < start + step)
             matrix[rows[inside], columns[inside] - start] = 1
             matrices.append(matrix)
         overlap += (matrices[0] @ matrices[1].T).astype(np.int64)
     return overlap
 
 
-def _least_connected(nodes: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each node, the least node that the links connect it to."""
-    roots = np.arange(nodes)
+def _least_connected(keys: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each member, the one with the least key that the links connect it to."""
+    by_key = np.argsort(keys)
+    ranks = np.argsort(by_key)
+    roots, ones, others = np.arange(len(keys)), ranks[ones], ranks[others]
     while len(ones):
         np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
         while not np.array_equal(jumped := roots[roots], roots):
             roots = jumped
         apart = roots[ones] != roots[others]
         ones, others = roots[ones[apart]], roots[others[apart]]
-    return roots
+    return by_key[roots[ranks]]
