@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, covered_words, patchwork, supplied_rows, words_of, write_table
 from tests.support import files_in, frame, records, tuples
+from tillhouse.llm.__main__ import main
 from tillhouse.llm.byte_bpe import ByteVocabulary, round_trip
 from tillhouse.llm.jaccard_join import link_near_duplicates
 from tillhouse.llm.language import fit_language_model, identify_languages
@@ -65,6 +66,11 @@ def test_packing_takes_every_awkward_row(spark, tables):
     assert corpus_pipeline.pack_sequences(spark, docs, tables["sf0.001"]).where("start = 0").count() == docs.count()
 
 
+def test_a_job_can_be_run_from_the_command_line(spark, tables, tmp_path):
+    main(["document_fingerprints", "--data", tables["sf0.001"], "--out", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(supplied_rows(tables["sf0.001"]))
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     write_table(tmp_path, "labels", "doc_id long, quality int, toxic int", [])
     assert corpus_pipeline.run(spark, write_table(tmp_path, "documents", DOCUMENTS, [])).isEmpty()

@@ -17,7 +17,7 @@ def rolled(text, gram, window):
     if not text:
         return []
     tokens = re.findall("[0-9A-Za-z\xc0-\U0010ffff]{1,16}", text) or [text]
-    codes = [xxhash.xxh64_intdigest(token.encode(), seed=42) >> 32 for token in tokens]
+    codes = [xxhash.xxh64_intdigest(token.encode(), seed=42) >> 33 for token in tokens]
     hashes, current = [], 0
     for place, code in enumerate(codes):
         leaving = codes[place - gram] if place >= gram else 0

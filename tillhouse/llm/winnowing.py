@@ -1,21 +1,24 @@
 """Document fingerprints by winnowing (Schleimer, Wilkerson and Aiken, 2003), in built-in functions only.
 
-Every ``gram`` consecutive tokens get a Karp-Rabin hash, and of every ``window`` consecutive hashes the least
+Every ``gram`` consecutive tokens get a rolling Karp-Rabin hash, and of every ``window`` consecutive hashes the least
 is kept, the rightmost on a tie. Two texts that share ``gram + window - 1`` tokens in a row are therefore sure
 to share a kept hash, and its positions tell where. Fingerprinting is a projection: it shuffles nothing.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.support.inputs import read_table
+
 # Runs of letters or digits. Long ones are cut, so that scripts written without spaces have tokens too.
 _TOKEN = r"[0-9A-Za-z\x{C0}-\x{10FFFF}]{1,16}+"
 _PRIME = 4294967291
 _BASE = 1000003
 _POSITIONS = 1 << 31
+# Appending to an array copies it, so the hash is rolled through a text in laps of this many grams.
+_LAP = 16
 
 
 def winnow(text: Column, gram: int = 4, window: int = 8) -> Column:
@@ -27,9 +30,11 @@ def winnow(text: Column, gram: int = 4, window: int = 8) -> Column:
     """
     if gram < 1 or window < 1:
         raise ValueError("grams and windows are at least 1 long")
-    hashes = _let(_let(_token_hashes(text), lambda tokens: _rolling_hashes(tokens, gram)), _window_minima(window))
+    hashes = _let(_token_hashes(text), lambda tokens: _rolling_hashes(tokens, gram))
+    # With its reversed position below it, the least of several equal hashes is the rightmost.
+    placed = F.transform(hashes, lambda hashed, position: hashed * _POSITIONS + (_POSITIONS - 1 - position))
     entries = F.transform(
-        hashes,
+        _let(placed, lambda grams: _window_minima(grams, window)),
         lambda packed: F.struct(
             F.shiftright(packed, 31).alias("hash"),
             (_POSITIONS - 1 - packed % _POSITIONS).cast("int").alias("position"),
@@ -76,35 +81,35 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _token_hashes(text: Column) -> Column:
     found = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
     tokens = _let(found, lambda some: F.when(F.size(some) > 0, some).otherwise(F.array(text)))
-    return F.transform(tokens, lambda token: F.shiftrightunsigned(F.xxhash64(token), 32))
-
-
-def _roll(hashed: Column, token: Column) -> Column:
-    return (hashed * _BASE + token) % _PRIME
+    return F.transform(tokens, lambda token: F.shiftrightunsigned(F.xxhash64(token), 33))
 
 
 def _rolling_hashes(tokens: Column, gram: int) -> Column:
-    """Each gram's hash above its reversed position, so that the least of several is also the rightmost.
+    """The hash of each gram, made from that of the one before by taking one token out and one in."""
+    leaving_weight, last = pow(_BASE, gram, _PRIME), F.greatest(F.size(tokens) - gram, F.lit(0))
 
-    Arrays have no running fold, so the rolling polynomial is written out for each position.
-    """
+    def roll(hashes: Column, start: Column) -> Column:
+        rolled = F.element_at(hashes, -1) * _BASE + tokens[start + (gram - 1)] - tokens[start - 1] * leaving_weight
+        return F.concat(hashes, F.array(F.pmod(rolled, F.lit(_PRIME))))
+
+    def lap(first: Column) -> Column:
+        places = F.sequence(first, F.least(first + gram, F.size(tokens)) - 1)
+        opening = F.aggregate(places, F.lit(0).cast("long"), lambda so_far, at: (so_far * _BASE + tokens[at]) % _PRIME)
+        others = F.slice(F.sequence(first, F.least(first + (_LAP - 1), last)), 2, _LAP)
+        return F.aggregate(others, F.array(opening), roll)
 
-    def packed(start: Column) -> Column:
-        hashed = reduce(_roll, [tokens[start], *(tokens[start + ahead] for ahead in range(1, gram))])
-        return hashed * _POSITIONS + (_POSITIONS - 1 - start)
+    return F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(_LAP)), lap))
 
-    whole = F.aggregate(tokens, F.lit(0).cast("long"), _roll) * _POSITIONS + (_POSITIONS - 1)
-    every_gram = F.transform(F.sequence(F.lit(0), F.size(tokens) - gram), packed)
-    return F.when(F.size(tokens) >= gram, every_gram).otherwise(F.array(whole))
 
+def _window_minima(grams: Column, window: int) -> Column:
+    def least(start: Column) -> Column:
+        rest = [grams[start + ahead] for ahead in range(1, window)]
+        return F.least(grams[start], *rest) if rest else grams[start]
 
-def _window_minima(window: int) -> Callable[[Column], Column]:
-    def select(grams: Column) -> Column:
-        def least(start: Column) -> Column:
-            rest = [grams[start + ahead] for ahead in range(1, window)]
-            return F.least(grams[start], *rest) if rest else grams[start]
+    minima = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(grams) - window), least))
+    return F.when(F.size(grams) >= window, minima).otherwise(F.array(F.array_min(grams)))
 
-        minima = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(grams) - window), least))
-        return F.when(F.size(grams) >= window, minima).otherwise(F.array(F.array_min(grams)))
 
-    return select
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document, which is sure to show any eleven tokens that it shares with another."""
+    return fingerprint_documents(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
