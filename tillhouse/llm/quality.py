@@ -123,9 +123,11 @@ def _draw(
 
     with scratch_scope():
         tolerable = F.col(weight) >= -_REFERENCE_FEATURES * math.log(tolerance)
-        entries = weighed.where(F.col(weight).isNotNull()).select(weight, lot.alias("lot"), F.lit(0).alias("urn"))
+        entries = weighed.where(F.col(weight).isNotNull()).select(
+            weight, lot.alias("lot"), F.monotonically_increasing_id().alias("entry"), F.lit(0).alias("urn")
+        )
         entries, (entered, good) = materialize_and_measure(entries, F.count("*"), F.count_if(tolerable))
-        ranked = OrderedGroups.of(entries.drop(weight), ["urn"], ["lot"]).row_number("rank").rows()
+        ranked = OrderedGroups.of(entries.drop(weight), ["urn"], ["lot", "entry"]).row_number("rank").rows()
         last = ranked.where(F.col("rank") == (good if k is None else min(k, entered))).first()
     return weighed, F.coalesce(lot <= last["lot"], F.lit(False)) if last else F.lit(False)
 

@@ -70,7 +70,8 @@ def _safe_names(names: Sequence[str]) -> list[str]:
 def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store the rows that ``build`` returns, and free all the disk that it took to get them.
 
-    Shuffle files go as soon as the step that wrote them has stored its table, and those tables at the end.
+    Shuffle files go as soon as the step that wrote them has stored its table, and those tables at the end. The
+    session's setting for the former is switched on meanwhile.
     """
     path = (scratch_folder(spark) / "rows").path
     cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
