@@ -98,7 +98,7 @@ class KeyedTable:
         flag, extra = (F.col(deleted), [deleted]) if deleted else (F.lit(False), [])
         self.create_if_missing(rows.drop(*extra))
         if revision is None:
-            revision = self._versions.read(where=F.col(_TIER) <= 1).agg(F.max(_REVISION) + 1).first()[0] or 0
+            revision = _after_the_latest(self._tier(0)) or _after_the_latest(self._versions.read())
         stamped = _stamped(rows, revision, flag).drop(*extra)
         full_tiers = next(n for n in count() if not revision or revision % _REVISIONS_PER_MERGE ** (n + 1))
         if full_tiers:
@@ -128,5 +128,9 @@ class KeyedTable:
         return keep_first(versions, self.keys, self._order).where(~F.col(_DELETED)).drop(_REVISION, _DELETED)
 
 
+def _after_the_latest(versions: DataFrame) -> int:
+    return versions.agg(F.max(_REVISION) + 1).first()[0] or 0
+
+
 def _stamped(rows: DataFrame, revision: int, deleted: Column) -> DataFrame:
     return rows.withColumns({_REVISION: F.lit(revision).cast("long"), _DELETED: deleted, _TIER: F.lit(0)})

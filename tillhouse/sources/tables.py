@@ -6,7 +6,7 @@ import json
 import operator
 import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType, TimestampType
 
 from tillhouse.folders import Folder
 from tillhouse.functions.clock import utc_date
-from tillhouse.operators.frames import cached, empty_frame, null_safe_join
+from tillhouse.operators.frames import cached, empty_frame, null_safe_join, side_by_side
 from tillhouse.scratch import scratch_folder
 
 # Either columns of the table, or named expressions that are computed on writing and hidden on reading.
@@ -150,8 +150,7 @@ class Table:
         watched = rows.withColumns(self._derived).observe(observation, names)
         self._writer(watched).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(version.path)
         written = set(observation.get["partitions"])
-        for name in set(partitions) - written:
-            self._empty_partition(version, name)
+        side_by_side(self.spark, partial(self._empty_partition, version), sorted(set(partitions) - written))
         return sorted(written)
 
     def rewrite(self, rows: DataFrame) -> None:
