@@ -13,13 +13,14 @@ from tests.llm.corpora import (
     prose,
     supplied_rows,
 )
-from tests.support import frame, settings, tuples
+from tests.support import frame, tuples
 from tillhouse.llm.suffix_dedup import (
     Minimisers,
     remove_repeated_passages,
     repeated_passage_removal,
     without_repeated_passages,
 )
+from tillhouse.llm.support.corpus import Corpus
 from tillhouse.llm.support.words import Words
 
 
@@ -42,12 +43,13 @@ def test_exactly_the_words_in_repeated_passages_go(spark, length, head, vocabula
     assert tuples(result, "doc_id", "n_repeated") == list(enumerate(map(len, covered_words(texts, length))))
 
 
-def test_matches_are_found_across_the_cuts_of_the_suffix_array(spark):
+@pytest.mark.parametrize(("count", "buckets"), [(60, 7), (600, 7), (12_000, 1)])
+def test_matches_are_found_across_buckets_and_stretches(spark, monkeypatch, count, buckets):
+    monkeypatch.setattr(Corpus, "buckets", buckets)
     passage = prose(1, 8)
-    texts = [" ".join(prose(seed, 6, 2) + passage + prose(-seed - 999, 6, 2)) for seed in range(300)]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        result = remove_repeated_passages(documents(spark, texts), 14, 4)
-    assert_cut(result, texts, covered_words(texts, 14, keep_first=True))
+    texts = [" ".join(prose(seed, 9, 2) + passage + prose(seed + count, 9, 2)) for seed in range(count)]
+    result = remove_repeated_passages(documents(spark, texts), 16, 4)
+    assert_cut(result, texts, covered_words(texts, 16, keep_first=True))
 
 
 def test_a_passage_at_the_far_end_of_a_very_long_text_is_found(spark):

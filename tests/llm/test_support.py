@@ -1,5 +1,7 @@
 """Splitting, hashing, caching and shuffling, on which all the operators rest."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,11 +15,11 @@ from tillhouse.llm.support.arrays import mix
 from tillhouse.llm.support.chunks import ChunkCache, split_chunks
 from tillhouse.llm.support.corpus import Corpus
 from tillhouse.llm.support.exchange import PACKETS, Exchange
-from tillhouse.llm.support.repeats import OCCURRENCE, RepeatFinder, occurrences, route_by_key
+from tillhouse.llm.support.repeats import LATER, OCCURRENCE, RepeatFinder, occurrences, route_by_key
 from tillhouse.llm.support.tasks import map_slices, slices
 from tillhouse.llm.support.words import Words
 
-TEXTS = st.lists(st.none() | st.text(" \t\nabé\x00  \u0085à日", max_size=60), max_size=6)
+TEXTS = st.lists(st.none() | st.text(" \t\nabé\x00\u00a0\u2003\u0085à日", max_size=60), max_size=6)
 
 
 @settings(deadline=None, database=None)
@@ -73,6 +75,22 @@ def test_records_of_one_route_meet_whole_however_many_hops_it_takes(spark, fan_o
     assert tuples(counts) == [(key, 400) for key in range(50)]
 
 
+def test_repeats_are_settled_at_every_hop_and_none_is_lost(spark):
+    exchange = replace(RepeatFinder(27).by_name, fan_out=3)
+
+    def send(ids):
+        for key in ids.to_pylist():
+            yield exchange.send(occurrences(mix(np.array([7, 1000 + key])), key, np.arange(2)))
+
+    def tally(records):
+        hot = records["state"][records["position"] == 0]
+        return pa.record_batch([[len(records)], [int((hot != LATER).sum())]], ["records", "undecided"])
+
+    packets = map_slices(spark.range(600), send, PACKETS)
+    records, undecided = np.sum(tuples(exchange.receive(packets, tally, "records long, undecided long")), axis=0)
+    assert records == 1200 and 1 <= undecided <= 3
+
+
 def test_a_name_that_every_document_has_swamps_no_bucket():
     finder = RepeatFinder(16)
     packets = finder.announce(occurrences(np.full(16000, 7), np.arange(16000), np.zeros(16000)))

@@ -5,7 +5,7 @@ Only suffixes that start at a minimiser are kept: in every window of ``min_words
 windows hold a kept suffix at the same offset, and no repeat is missed.
 
 1. Suffixes whose head occurs nowhere else match nothing and are set aside.
-2. The rest are sorted across the cluster, each with the words before and after its head.
+2. The rest are dealt into buckets by their heads and sorted there, each with the words around its head.
 3. Neighbours are compared, and matches are extended to the right and to the left until they fill a window.
 """
 
@@ -18,19 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.support.arrays import binary_runs, flat_bytes, list_runs, mix, owners_of, run_offsets
+from tillhouse.llm.support.arrays import list_runs, mix, owners_of, run_offsets
 from tillhouse.llm.support.corpus import Corpus, distil
-from tillhouse.llm.support.exchange import PACKETS
+from tillhouse.llm.support.exchange import PACKETS, Exchange, make_records
 from tillhouse.llm.support.inputs import read_table
-from tillhouse.llm.support.repeats import ALONE, LATER, RepeatFinder, mark_repeats, occurrences
+from tillhouse.llm.support.repeats import ALONE, LATER, OCCURRENCE, RepeatFinder, mark_repeats, occurrences
 from tillhouse.llm.support.spans import SPANS, covered_spans, cut_spans
 from tillhouse.llm.support.tasks import map_slices, utf8
 from tillhouse.llm.support.words import Words, chain
 
-# A suffix is the minimiser of the windows that start `nearest` to `farthest` words before it. `after` and
-# `before` hold 32-bit hashes of the other words of those windows, going away from the head.
-_SUFFIXES = "head long, after binary, before binary, key long, position int, nearest int, farthest int"
-_SUFFIXES_PER_BATCH = 1 << 13
+_SUFFIXES_AT_ONCE = 1 << 14
+# A head with more suffixes than this in one batch is crowded: they spread over all buckets instead of meeting.
+_CROWD = 16
 
 
 @dataclass(frozen=True)
@@ -49,6 +48,15 @@ class Minimisers:
         """The words of a window that lie outside its head."""
         return self.min_words - self.head_words
 
+    @property
+    def suffix(self) -> np.dtype:
+        """An occurrence of a head, as the minimiser of the windows that start ``nearest`` to ``farthest`` before.
+
+        ``after`` and ``before`` hold 32-bit hashes of the other words of those windows, going away from the head.
+        """
+        sides = [(side, "<u4", (self.reach,)) for side in ("after", "before")]
+        return np.dtype([*OCCURRENCE.descr, ("nearest", "<i4"), ("farthest", "<i4"), *sides])
+
     def select(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The chosen words, their heads' hashes, and how near and how far before them their windows start."""
         heads, windows = words.gram_hashes(self.head_words), words.gram_starts(self.min_words)
@@ -59,7 +67,8 @@ class Minimisers:
         choices = least[windows].astype(np.uint32).astype(np.int64)
         runs = run_offsets(choices)
         chosen = choices[runs[:-1]]
-        return chosen, heads[chosen], chosen - windows[runs[1:] - 1], chosen - windows[runs[:-1]]
+        # The chosen hashes are all small, and would crowd into the first buckets unless scattered again.
+        return chosen, mix(heads[chosen]), chosen - windows[runs[1:] - 1], chosen - windows[runs[:-1]]
 
 
 def remove_repeated_passages(
@@ -102,13 +111,11 @@ def _repeated_spans(corpus: Corpus, rule: Minimisers, keep_first: bool) -> DataF
     finder = RepeatFinder(corpus.buckets)
     shared_heads = finder.store_repeated(map_slices(corpus.texts(), partial(_heads, finder, rule), PACKETS))
     positions = finder.per_document(shared_heads, _positions, "key long, positions array<int>")
-    candidates = corpus.rows.join(positions, "key").select("key", utf8(), "positions")
+    candidates = corpus.rows.join(positions, "key").select("key", utf8(), "positions").sortWithinPartitions("key")
 
-    # Sorting by range, down to the position, spreads even one passage's suffixes over many tasks.
-    order = ["head", "after", "before", "key", "position"]
-    suffixes = map_slices(candidates, partial(_suffixes, rule), _SUFFIXES)
-    suffix_array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    matches = finder.store_repeated(map_slices(suffix_array, partial(_matches, finder, rule), PACKETS))
+    by_head = Exchange(rule.suffix, _route_by_head, corpus.buckets, combine=partial(mark_repeats, above=_CROWD))
+    suffixes = map_slices(candidates, partial(_suffixes, by_head, rule), PACKETS)
+    matches = finder.store_repeated(by_head.receive(suffixes, partial(_sort_and_compare, finder), PACKETS))
     schema = f"key long, repeated_spans {SPANS}, removed_spans {SPANS}"
     return finder.per_document(matches, partial(_cover, rule.min_words, keep_first), schema)
 
@@ -116,9 +123,7 @@ def _repeated_spans(corpus: Corpus, rule: Minimisers, keep_first: bool) -> DataF
 def _heads(finder: RepeatFinder, rule: Minimisers, keys: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
     words = Words.of(texts)
     chosen, heads, _, _ = rule.select(words)
-    # The chosen hashes are all small, and would crowd into the first buckets unless scattered again.
-    owners = keys.to_numpy()[words.owners[chosen]]
-    yield finder.announce(occurrences(mix(heads), owners, words.positions(chosen)))
+    yield finder.announce(occurrences(heads, keys.to_numpy()[words.owners[chosen]], words.positions(chosen)))
 
 
 def _positions(heads: np.ndarray) -> pa.RecordBatch:
@@ -127,56 +132,63 @@ def _positions(heads: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"key": heads["key"][documents[:-1]], "positions": positions})
 
 
+def _route_by_head(suffixes: np.ndarray) -> np.ndarray:
+    """Of a crowd, only the first goes to the head's own bucket, and tells it that there are others elsewhere."""
+    anywhere = chain(mix(suffixes["key"]), mix(suffixes["position"]))
+    return np.where(suffixes["state"] == LATER, anywhere, suffixes["name"])
+
+
 def _suffixes(
-    rule: Minimisers, keys: pa.Array, texts: pa.Array, positions: pa.ListArray
+    by_head: Exchange, rule: Minimisers, keys: pa.Array, texts: pa.Array, positions: pa.ListArray
 ) -> Iterator[pa.RecordBatch]:
     words = Words.of(texts)
     selected = rule.select(words)
     shared = words.offsets[positions.value_parent_indices().to_numpy()] + positions.flatten().to_numpy()
     wanted = np.searchsorted(selected[0], shared)
     codes, steps = words.hashes.astype(np.uint32), np.arange(rule.reach)
-    for start in range(0, len(wanted), _SUFFIXES_PER_BATCH):
-        chosen, heads, nearest, farthest = (c[wanted[start : start + _SUFFIXES_PER_BATCH]] for c in selected)
+    for start in range(0, len(wanted), _SUFFIXES_AT_ONCE):
+        chosen, heads, nearest, farthest = (own[wanted[start : start + _SUFFIXES_AT_ONCE]] for own in selected)
         after = codes.take(chosen[:, None] + rule.head_words + steps, mode="clip")
         before = codes.take(chosen[:, None] - 1 - steps, mode="clip")
-        each_row = np.arange(len(chosen) + 1)
-        yield pa.record_batch(
-            {
-                "head": heads.view(np.int64),
-                "after": binary_runs(after * (steps < rule.reach - nearest[:, None]), each_row),
-                "before": binary_runs(before * (steps < farthest[:, None]), each_row),
-                "key": keys.to_numpy()[words.owners[chosen]],
-                "position": words.positions(chosen).astype(np.int32),
-                "nearest": nearest.astype(np.int32),
-                "farthest": farthest.astype(np.int32),
-            }
+        suffixes = make_records(
+            rule.suffix,
+            name=heads,
+            key=keys.to_numpy()[words.owners[chosen]],
+            position=words.positions(chosen),
+            nearest=nearest,
+            farthest=farthest,
+            after=after * (steps < rule.reach - nearest[:, None]),
+            before=before * (steps < farthest[:, None]),
         )
+        yield by_head.send(suffixes)
 
 
-def _matches(
-    finder: RepeatFinder, rule: Minimisers, heads: pa.Array, after: pa.Array, before: pa.Array, *places: pa.Array
-) -> Iterator[pa.RecordBatch]:
+def _sort_and_compare(finder: RepeatFinder, suffixes: np.ndarray) -> pa.RecordBatch:
+    order = np.lexsort([suffixes[field] for field in ("position", "key", "name")])
+    stretches = np.array_split(order, 1 + len(suffixes) // _SUFFIXES_AT_ONCE)
+    return finder.announce(np.concatenate([_matches(suffixes.take(stretch)) for stretch in stretches]))
+
+
+def _matches(suffixes: np.ndarray) -> np.ndarray:
     """The repeated windows around one stretch of the suffix array.
 
-    The first and the last head may go on in other stretches, so their windows are passed on even if they are
+    A crowded head, the first and the last may go on elsewhere. Their windows are passed on even if they are
     alone here, under a hash of their words by which they find each other.
     """
-    heads = heads.to_numpy().view(np.uint64)
-    keys, positions, nearest, farthest = (column.to_numpy() for column in places)
-    after, before = (flat_bytes(side)[0].view("<u4").reshape(len(heads), -1) for side in (after, before))
-    head_numbers = owners_of(run_offsets(heads))
-
-    leads = np.arange(rule.reach + 1)
-    suffix, lead = np.nonzero((nearest[:, None] <= leads) & (leads <= farthest[:, None]))
-    to_the_left, to_the_right = (suffix, lead), (suffix, rule.reach - lead)
+    heads, after, before = suffixes["name"], suffixes["after"], suffixes["before"]
+    head_numbers, reach = owners_of(run_offsets(heads)), after.shape[1]
+
+    leads = np.arange(reach + 1)
+    suffix, lead = np.nonzero((suffixes["nearest"][:, None] <= leads) & (leads <= suffixes["farthest"][:, None]))
+    leftwards, rightwards = (suffix, lead), (suffix, reach - lead)
     left, right = _match_classes(head_numbers, before), _match_classes(head_numbers, after)
-    classes = (lead * len(heads) + left[to_the_left]) * len(heads) + right[to_the_right]
-    windows = mark_repeats(occurrences(classes, keys[suffix], positions[suffix] - lead))
+    classes = (lead * len(heads) + left[leftwards]) * len(heads) + right[rightwards]
+    windows = mark_repeats(occurrences(classes, suffixes["key"][suffix], suffixes["position"][suffix] - lead))
 
-    names = chain(chain(_running_hashes(before)[to_the_left], heads[suffix]), _running_hashes(after)[to_the_right])
+    names = chain(chain(_running_hashes(before)[leftwards], heads[suffix]), _running_hashes(after)[rightwards])
     windows["name"] = np.where(windows["state"] == LATER, 0, names)
-    at_an_end = np.isin(head_numbers[suffix], head_numbers[[0, -1]])
-    yield finder.announce(windows.compress(at_an_end | (windows["state"] != ALONE)))
+    unfinished = np.isin(head_numbers, [*head_numbers[[0, -1]], *np.unique(head_numbers[suffixes["state"] != ALONE])])
+    return windows.compress(unfinished[suffix] | (windows["state"] != ALONE))
 
 
 def _match_classes(head_numbers: np.ndarray, side: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from tillhouse.llm.support.tasks import ship_library
 
 PACKETS = "bucket long, packet binary"
 
-_RECORDS_WORTH_A_CODE_PER_PLANE = 128
+_RECORDS_WORTH_A_CODE_PER_PLANE = 256
 
 
 @dataclass(frozen=True)
@@ -26,13 +26,15 @@ class Exchange:
     """Deals records into buckets by the 64-bit hashes that ``route`` gives them.
 
     A batch is never split more than ``fan_out`` ways, so packets stay large however many buckets there are.
-    Beyond that number, packets go to a range of buckets first and are dealt again from there.
+    Beyond that number, packets go to a range of buckets first and are dealt again from there. Before
+    each deal, ``combine`` may mark the records that are at hand, so that most of a hot key take another route.
     """
 
     record: np.dtype
     route: Callable[[np.ndarray], np.ndarray]
     buckets: int
     fan_out: int = 1024
+    combine: Callable[[np.ndarray], np.ndarray] | None = None
 
     def send(self, records: np.ndarray) -> pa.RecordBatch:
         """Inside a task: the packets for some records."""
@@ -78,6 +80,7 @@ class Exchange:
         return widths
 
     def _deal(self, records: np.ndarray, width: int) -> pa.RecordBatch:
+        records = self.combine(records) if self.combine else records
         routes = self.route(records)
         ranges = ((routes >> 32) * self.buckets >> 32) // width
         tagged = np.sort(ranges << 32 | np.arange(len(records), dtype=np.uint64))

@@ -21,12 +21,12 @@ def occurrences(names: np.ndarray, keys: np.ndarray, positions: np.ndarray) -> n
     return make_records(OCCURRENCE, name=names, key=keys, position=positions)
 
 
-def mark_repeats(records: np.ndarray) -> np.ndarray:
-    """Among occurrences of one name, mark the earliest by key and position ``FIRST`` and the rest ``LATER``."""
+def mark_repeats(records: np.ndarray, above: int = 1) -> np.ndarray:
+    """Where a name occurs ``above`` so many times, mark the earliest occurrence ``FIRST`` and the rest ``LATER``."""
     undecided = np.flatnonzero(records["state"] != LATER)
     by_name = undecided[np.argsort(records["name"][undecided])]
     sizes = np.diff(run_offsets(records["name"][by_name]))
-    shared, sizes = by_name[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    shared, sizes = by_name[np.repeat(sizes > above, sizes)], sizes[sizes > above]
     if len(shared):
         starts, earliest = np.cumsum(sizes) - sizes, np.ones(len(shared), bool)
         for field in ("key", "position"):
@@ -59,7 +59,7 @@ class RepeatFinder:
 
     @property
     def by_name(self) -> Exchange:
-        return Exchange(OCCURRENCE, _route_by_name, self.buckets)
+        return Exchange(OCCURRENCE, _route_by_name, self.buckets, combine=mark_repeats)
 
     @property
     def by_document(self) -> Exchange:
@@ -67,7 +67,7 @@ class RepeatFinder:
 
     def announce(self, records: np.ndarray) -> pa.RecordBatch:
         """Inside a task: packets for ``store_repeated``."""
-        return self.by_name.send(mark_repeats(records))
+        return self.by_name.send(records)
 
     def store_repeated(self, announced: DataFrame) -> DataFrame:
         """Store the occurrences whose name was announced more than once, as packets for ``per_document``."""
