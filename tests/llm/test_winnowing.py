@@ -16,7 +16,7 @@ PRIME, BASE = 4294967291, 1000003
 def rolled(text, gram, window):
     if not text:
         return []
-    tokens = re.findall("[0-9A-Za-z\xc0-\U0010ffff]{1,16}", text) or [text]
+    tokens = re.findall("[0-9A-Za-z\xc0-\u0dff]{1,16}|[\u0e00-\U0010ffff]", text) or [text]
     codes = [xxhash.xxh64_intdigest(token.encode(), seed=42) >> 33 for token in tokens]
     hashes, current = [], 0
     for place, code in enumerate(codes):
@@ -55,6 +55,12 @@ def test_likeness_follows_the_share_of_common_text(spark):
     assert scores == [1, pytest.approx(0.6, abs=0.05), 0, 0, 1]
 
 
+def test_an_insertion_barely_changes_a_text_without_spaces(spark):
+    text = "".join(chr(0x4E00 + number * 37 % 5000) for number in range(1000))
+    pair = frame(spark, "a string, b string", [(text, "新" + text)])
+    assert pair.select(likeness(winnow(pair.a), winnow(pair.b))).first()[0] > 0.98
+
+
 def test_a_fingerprint_can_be_written_as_text(spark):
     texts = [None, " ".join(prose(1, 30))]
     written = documents(spark, texts).select("doc_id", as_text(winnow(F.col("text"))))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.support.inputs import read_table
 
-# Runs of letters or digits. Long ones are cut, so that scripts written without spaces have tokens too.
-_TOKEN = r"[0-9A-Za-z\x{C0}-\x{10FFFF}]{1,16}+"
+# A word, or up to 16 letters of one. From Thai on, many scripts have no spaces, so each character is a token.
+_TOKEN = r"[0-9A-Za-z\x{C0}-\x{DFF}]{1,16}+|[\x{E00}-\x{10FFFF}]"
 _PRIME = 4294967291
 _BASE = 1000003
 _POSITIONS = 1 << 31
@@ -24,7 +24,7 @@ _LAP = 16
 def winnow(text: Column, gram: int = 4, window: int = 8) -> Column:
     """The kept hashes of a text in order, as ``array<struct<hash, position>>``; positions count tokens from 0.
 
-    White space and ASCII punctuation are ignored, unless the text has nothing else: then it is one token. A
+    ASCII white space and punctuation are ignored, unless the text has nothing else: then it is one token. A
     text with fewer tokens than a gram is one gram, and one with fewer grams than a window is one window, so
     only a null or empty text has an empty fingerprint.
     """
