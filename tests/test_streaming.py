@@ -334,11 +334,13 @@ def test_a_till_that_restamps_one_id_endlessly_is_paired_only_with_other_ids(spa
     assert stream_double_charges(spark, data_dir).count() == 120_001
 
 
-def test_a_till_that_mints_an_id_for_every_retry_is_paired_in_many_tasks(spark):
-    charges = frame(spark, SENDINGS, [sending(n, n / 100) for n in range(300)]).withColumn("nuevo", F.lit(True))
+@pytest.mark.parametrize(("ids", "expected"), [(300, 300 * 299 // 2), (2, 150 * 150)])
+def test_a_storm_of_retries_under_different_ids_is_paired_in_many_tasks(spark, ids, expected):
+    storm = [sending(n, n / 100, id_transaccion=n % ids) for n in range(300)]
+    charges = frame(spark, SENDINGS, storm).withColumn("nuevo", F.lit(True))
     pairs = matching_charges(charges, timedelta(minutes=1), tile=32)
     loads = [load for _, load in tuples(pairs.groupBy(F.spark_partition_id()).count())]
-    assert sum(loads) == pairs.distinct().count() == 300 * 299 // 2 and max(loads) < sum(loads) / 3
+    assert sum(loads) == pairs.distinct().count() == expected and max(loads) < sum(loads) / 3
 
 
 def test_a_charge_that_is_too_late_to_be_matched_is_set_aside(spark, warehouse, tmp_path):

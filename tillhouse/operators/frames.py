@@ -38,15 +38,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, salts: int = 1024
+    rows: DataFrame, table: DataFrame, key: str | Sequence[str], spread_by: str, salts: int = 1024
 ) -> DataFrame:
     """Left-join rows with a hot key to a table that has one row per key and is too large to broadcast.
 
     Rows are salted by a hash of ``spread_by``, and a row of the table is copied only for the salts in use.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    keys = [key] if isinstance(key, str) else list(key)
+    copies = salted.select(*keys, "_salt").distinct().join(table, keys)
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import period_number
-from tillhouse.operators.frames import union_all, where_present
+from tillhouse.operators.frames import salted_lookup, union_all, where_present
 from tillhouse.registry import job
 from tillhouse.scratch import materialize
 from tillhouse.sources.datasets import TILL_EVENTS
@@ -17,7 +17,6 @@ from tillhouse.streaming.windows import LATENESS_LIMIT
 _PURCHASE = ("id_cliente", "sucursal", "producto", "total_gtq")
 _CHARGE = ("id_transaccion", "evento_ts", *_PURCHASE)
 _GROUP = (*_PURCHASE, "periodo")
-_GRID = ("filas", "columnas")
 _PAIR_COLUMNS = (
     "id_primera long, ts_primera timestamp, id_segunda long, ts_segunda timestamp, "
     "id_cliente long, sucursal string, producto string, total_gtq double, lote long"
@@ -27,31 +26,32 @@ _PAIR_COLUMNS = (
 def matching_charges(charges: DataFrame, within: timedelta, tile: int = 512) -> DataFrame:
     """Pairs of distinct charges for an equal purchase, at most ``within`` apart, of which one is ``nuevo``.
 
-    A later charge is first joined to the other ids of its group, and only then to those ids' charges. A till
-    that sends one id over and over therefore costs no comparisons of that id with itself. Where it
-    mints a new id each time, the group is cut into tiles of about ``tile`` ids by ``tile`` charges, which are
-    spread over the cluster.
+    Charges are gathered into bundles of one id, and only bundles of different ids are unfolded. A till that
+    sends one id over and over therefore costs no comparisons of that id with itself. Where it mints a new id
+    each time, the group is cut into squares of about ``tile`` by ``tile`` bundles, spread over the cluster.
     """
-    suspects = _suspects(charges, within, tile)
-    earlier = suspects.withColumnsRenamed(
-        {"id_transaccion": "id_primera", "evento_ts": "ts_primera", "nuevo": "primera_nueva"}
-    )
-    later = suspects.where(F.col("periodo") == period_number("evento_ts", within)).withColumnsRenamed(
-        {"id_transaccion": "id_segunda", "evento_ts": "ts_segunda", "nuevo": "segunda_nueva"}
-    )
+    bundles = _bundles(_suspects(charges, within), tile)
+
+    def side(role: str, own_axis: str, other_axis: str) -> DataFrame:
+        return bundles.select(
+            *_GROUP,
+            *(F.col(name).alias(f"{name}_{role}") for name in ("id", "haz", "cobros")),
+            _one_of("lado", "id", "haz").alias(own_axis),
+            F.explode(F.sequence(F.lit(1), "lado")).alias(other_axis),
+        )
+
+    # Squares and bundles are small for the pairs that they make, so their tasks are not sized by bytes.
+    tasks, square = int(charges.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*_GROUP, "fila", "columna"]
     first_at, second_at = F.col("ts_primera"), F.col("ts_segunda")
-    ids = earlier.select(*_GROUP, *_GRID, "id_primera").distinct()
-    rows = ids.withColumn("fila", _one_of("filas", "id_primera")).withColumn("columna", _each_of("columnas"))
-    columns = later.withColumn("columna", _one_of("columnas", "id_segunda", "ts_segunda"))
-    cell = [*_GROUP, *_GRID, "fila", "columna"]
-    # A tile is small for the pairs that it makes, so its tasks are not merged by size.
-    tasks = int(charges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        columns.withColumn("fila", _each_of("filas"))
-        .repartition(tasks, *cell)
-        .join(rows, cell)
+        side("primera", "fila", "columna")
+        .repartition(tasks, *square)
+        .join(side("segunda", "columna", "fila").hint("shuffle_hash"), square)
         .where(F.col("id_primera") != F.col("id_segunda"))
-        .join(earlier, [*_GROUP, "id_primera"])
+        .repartition(tasks, "id_primera", "haz_primera", "id_segunda", "haz_segunda")
+        .select("*", F.inline("cobros_segunda").alias("ts_segunda", "segunda_nueva"))
+        .where(F.col("periodo") == period_number("ts_segunda", within))
+        .select("*", F.inline("cobros_primera").alias("ts_primera", "primera_nueva"))
         .where(second_at.between(first_at, first_at + within))
         .where((first_at < second_at) | (F.col("id_primera") < F.col("id_segunda")))
         .where(F.col("primera_nueva") | F.col("segunda_nueva"))
@@ -63,11 +63,19 @@ def _one_of(count: str, *identity: str) -> Column:
     return F.pmod(F.xxhash64(*identity), F.col(count)) + 1
 
 
-def _each_of(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(1), count))
+def _bundles(suspects: DataFrame, tile: int) -> DataFrame:
+    """About ``tile`` ``cobros`` of one ``id`` per row, and how many squares make the ``lado`` of their group."""
+    charges, own = suspects.withColumnRenamed("id_transaccion", "id"), [*_GROUP, "id"]
+    per_id = materialize(charges.groupBy(*own).agg(F.ceil(F.count("*") / tile).alias("haces")))
+    grids = per_id.groupBy(*_GROUP).agg(F.ceil(F.sum("haces") / tile).alias("lado"))
+    return materialize(
+        charges.join(salted_lookup(per_id, grids, _GROUP, spread_by="id"), own)
+        .groupBy(*own, "lado", _one_of("haces", "evento_ts").alias("haz"))
+        .agg(F.collect_list(F.struct("evento_ts", "nuevo")).alias("cobros"))
+    )
 
 
-def _suspects(charges: DataFrame, within: timedelta, tile: int) -> DataFrame:
+def _suspects(charges: DataFrame, within: timedelta) -> DataFrame:
     """Each charge in its own period and the next, wherever an equal purchase there has another id.
 
     Grouping by period spreads a busy card over many tasks, and leaves very few charges to be paired.
@@ -76,10 +84,7 @@ def _suspects(charges: DataFrame, within: timedelta, tile: int) -> DataFrame:
     placed = charges.withColumn("periodo", F.explode(F.array(period, period + 1)))
     several_ids = (F.min("id_transaccion") < F.max("id_transaccion")).alias("varios")
     contested = materialize(placed.groupBy(*_GROUP).agg(several_ids).where("varios"))
-    suspects = materialize(placed.join(contested, list(_GROUP), "left_semi"))
-    sizes = [F.count_distinct("id_transaccion"), F.count("*")]
-    grids = [F.ceil(size / tile).alias(name) for size, name in zip(sizes, _GRID, strict=True)]
-    return suspects.join(materialize(suspects.groupBy(*_GROUP).agg(*grids)), list(_GROUP))
+    return materialize(placed.join(contested, list(_GROUP), "left_semi"))
 
 
 def watch_double_charges(
