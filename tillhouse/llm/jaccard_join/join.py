@@ -60,7 +60,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, til
     """Keep exactly one row, with the least id, of each component that ``link_near_duplicates`` finds."""
     corpus = Corpus.of(docs)
     linked = _Join(Similarity(width, percent), tile).linked_documents(corpus, count_links=False)
-    return corpus.restore(corpus.rows.join(linked.where(F.col("key") != F.col("component")), "key", "anti"))
+    return corpus.restore(corpus.join(linked.where(F.col("key") != F.col("component")), "anti"))
 
 
 @dataclass(frozen=True)

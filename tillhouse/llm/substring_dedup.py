@@ -35,7 +35,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, shortest: int = 8
     """
     corpus = Corpus.of(docs)
     spans = distil(docs.sparkSession, partial(_repeated_spans, corpus, doubling_lengths(window, shortest)))
-    cut = cut_spans(corpus.rows.join(spans, "key", "left"))
+    cut = cut_spans(corpus.join(spans, "left"))
     return corpus.restore(cut, **{name: F.col(name) for name in ("n_words", "n_removed", "removed_spans")})
 
 

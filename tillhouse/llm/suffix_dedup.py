@@ -104,14 +104,14 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame
 
 def _cut(corpus: Corpus, rule: Minimisers, keep_first: bool) -> DataFrame:
     spans = distil(corpus.rows.sparkSession, partial(_repeated_spans, corpus, rule, keep_first))
-    return cut_spans(corpus.rows.join(spans, "key", "left"))
+    return cut_spans(corpus.join(spans, "left"))
 
 
 def _repeated_spans(corpus: Corpus, rule: Minimisers, keep_first: bool) -> DataFrame:
     finder = RepeatFinder(corpus.buckets)
     shared_heads = finder.store_repeated(map_slices(corpus.texts(), partial(_heads, finder, rule), PACKETS))
     positions = finder.per_document(shared_heads, _positions, "key long, positions array<int>")
-    candidates = corpus.rows.join(positions, "key").select("key", utf8(), "positions").sortWithinPartitions("key")
+    candidates = corpus.join(positions).select("key", utf8(), "positions").sortWithinPartitions("key")
 
     by_head = Exchange(rule.suffix, _route_by_head, corpus.buckets, combine=partial(mark_repeats, above=_CROWD))
     suffixes = map_slices(candidates, partial(_suffixes, by_head, rule), PACKETS)

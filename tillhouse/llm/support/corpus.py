@@ -56,6 +56,13 @@ class Corpus:
         """Keys and UTF-8 bytes, in an order that a retried task finds again."""
         return self.rows.select("key", utf8().alias("text")).sortWithinPartitions("key")
 
+    def join(self, findings: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows beside findings by ``key``. These grow with the corpus, so they are never broadcast.
+
+        They are small beside their texts, though, so they are hashed, and no text has to be sorted.
+        """
+        return self.rows.join(findings.hint("shuffle_hash"), "key", how)
+
     def restore(self, rows: DataFrame, **results: Column) -> DataFrame:
         """Give rows that derive from ``self.rows`` their first column names again, followed by results."""
         own = zip(_safe_names(self.names), self.names, strict=True)

@@ -62,6 +62,8 @@ def slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.Recor
         count = min(max(fitting, 1), SLICE_ROWS)
         yield batch.slice(start, count)
         start += count
+    # A worker outlives its task, and NumPy cannot use the memory that Arrow would keep for later.
+    pa.default_memory_pool().release_unused()
 
 
 def map_slices(
