@@ -20,7 +20,7 @@ from tillhouse.llm.support.arrays import binary_runs, offsets_of, owners_of
 from tillhouse.llm.support.corpus import Corpus
 from tillhouse.llm.support.encoder import Encoder
 from tillhouse.llm.support.inputs import read_table, tokenizer_file
-from tillhouse.llm.support.tasks import map_slices, ship_library, utf8
+from tillhouse.llm.support.tasks import map_slices, prepare_workers, utf8
 
 SEQUENCE_LENGTH = 2048
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -100,7 +100,7 @@ def place_pieces(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
         bare = group.drop_columns(["key", "group"])
         return bare.append_column("sequence_id", sequences).append_column("offset", pa.array(placed[:, 1]))
 
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     return pieces.groupBy("group").applyInArrow(first_fit_decreasing, schema)
 
 

@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
 from tillhouse.llm.support.arrays import run_offsets
-from tillhouse.llm.support.tasks import ship_library
+from tillhouse.llm.support.tasks import prepare_workers
 
 PACKETS = "bucket long, packet binary"
 
@@ -42,7 +42,7 @@ class Exchange:
 
     def grouped(self, packets: DataFrame) -> GroupedData:
         """The packets, grouped by the bucket that all their records belong to."""
-        ship_library(packets.sparkSession)
+        prepare_workers(packets.sparkSession)
         for width in self._range_widths()[1:]:
             packets = self._apply(packets.groupBy("bucket"), lambda rs, w=width: self._deal(rs, w), PACKETS)
         return packets.groupBy("bucket")

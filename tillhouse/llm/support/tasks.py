@@ -22,11 +22,24 @@ from tillhouse.scratch import scratch_folder
 SLICE_BYTES = 3 << 20
 SLICE_ROWS = 1 << 13
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this package, and batches of one slice unless the session names another size.
+
+    Spark's own 64 MB would be held several times over, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        # A batch is closed by the row that overfills it.
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 7 // 8)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Put this package on the executors' Python path, once per application."""
     context, package = spark.sparkContext, Path(tillhouse.__file__).parent
     with _shipping:
@@ -62,6 +75,12 @@ def slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.Recor
         count = min(max(fitting, 1), SLICE_ROWS)
         yield batch.slice(start, count)
         start += count
+
+
+def _task_slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[list[pa.Array]]:
+    """The columns of each slice of a task's input."""
+    for batch in batches:
+        yield from (part.columns for part in slices(batch, limit))
     # A worker outlives its task, and NumPy cannot use the memory that Arrow would keep for later.
     pa.default_memory_pool().release_unused()
 
@@ -75,11 +94,10 @@ def map_slices(
     """The batches that ``transform`` yields when it is given the columns of each slice of the rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, limit):
-                yield from transform(*part.columns)
+        for columns in _task_slices(batches, limit):
+            yield from transform(*columns)
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -94,13 +112,12 @@ def annotate(
     arrow_fields = list(to_arrow_type(fields))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(pa.RecordBatch.from_struct_array(batch), limit):
-                results = zip(compute(*part.columns), arrow_fields, strict=True)
-                arrays = [pa.array(values, field.type) for values, field in results]
-                yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+        for columns in _task_slices(map(pa.RecordBatch.from_struct_array, batches), limit):
+            results = zip(compute(*columns), arrow_fields, strict=True)
+            arrays = [pa.array(values, field.type) for values, field in results]
+            yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     holder = f"_results_{uuid.uuid4().hex}"
     # Catalyst copies a function into every filter on its result, but not through a generator.
     computed = rows.withColumn(holder, F.explode(F.array(F.arrow_udf(run, fields)(F.struct(*inputs)))))
@@ -123,13 +140,12 @@ def sum_counts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size, np.int64)
-        for batch in batches:
-            for part in slices(batch, limit):
-                totals += count(*part.columns)
+        for columns in _task_slices(batches, limit):
+            totals += count(*columns)
         used = np.flatnonzero(totals)
         yield pa.record_batch({"counter": used, "total": totals[used]})
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     partial = rows.mapInArrow(run, "counter long, total long")
     summed = partial.groupBy("counter").agg(F.sum("total").alias("total")).toArrow()
     counters = np.zeros(size, np.int64)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tillhouse.llm.support.inputs import read_table
-from tillhouse.llm.support.tasks import ship_library
+from tillhouse.llm.support.tasks import prepare_workers
 from tillhouse.operators.ranking import keep_first, top_per_group
 
 _BOUNDS_AT_ONCE = 1 << 21
@@ -84,7 +84,7 @@ def top_inner_products(
     def search(block: pa.Table, questions: pa.Table) -> pa.Table:
         return _search_tile(block, questions, k, bits)
 
-    ship_library(spark)
+    prepare_workers(spark)
     tiles = stored.groupBy(*tile).cogroup(asked.groupBy(*tile))
     winners = tiles.applyInArrow(search, f"query_id long, vec_id long, score {kind}")
     ranked = top_per_group(winners, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
