@@ -47,6 +47,11 @@ def test_compact_quarters_are_spared_and_a_faulty_copy_replaces_nothing(spark, w
     assert {path.parent.name for path, _ in before ^ files_in(Path(table.location()))} == {"trimestre=1"}
 
 
+def test_a_table_without_partitions_is_not_compacted_in_place(warehouse):
+    with pytest.raises(ValueError, match="not a partitioned table"):
+        compact_partitions(warehouse.table("t"))
+
+
 def test_an_interrupted_or_repeated_replay_counts_each_letter_once(spark, runner, tmp_path, monkeypatch):
     kpis = CorrectableKpis(runner)
     # Made up for the test: a whole sale, one without a time, rubbish, and later one with an unusable time.

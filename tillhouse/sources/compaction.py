@@ -27,6 +27,8 @@ def compact_partitions(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> i
     Their rows are first copied and the copy is checked against the table. Only then is it written over those
     partitions, by a job that swaps files when all its tasks have succeeded. Other partitions are not touched.
     """
+    if not table.partition_columns or table.file_format == "delta":
+        raise ValueError(f"{table.folder.path} is not a partitioned table of plain files; use Table.compact")
     layout = files_by_partition(table).withColumn("debidos", F.ceil(F.col("bytes") / target_bytes)).collect()
     wanted = {row.particion: row.debidos for row in layout if row.archivos > row.debidos}
     if not wanted:

@@ -171,9 +171,13 @@ def write_report(rows: DataFrame, path: str) -> None:
         draft = scratch_folder(rows.sparkSession, beside=folder) / "rows"
         rows.write.options(**_DIALECT).csv(draft.path)
         (name,) = (name for name in draft.names() if name.endswith(".csv"))
-        (draft / name).move_over(folder / f"{folder.hadoop_path.getName()}.csv")
+        (draft / name).move_over(_report_file(folder))
+
+
+def _report_file(folder: Folder) -> Folder:
+    return folder / f"{folder.hadoop_path.getName()}.csv"
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``write_report`` wrote."""
-    return spark.read.options(**_DIALECT, multiLine=True).csv(path, schema=schema)
+    return spark.read.options(**_DIALECT, multiLine=True).csv(_report_file(Folder(spark, path)).path, schema=schema)
