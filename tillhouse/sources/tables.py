@@ -70,15 +70,22 @@ class Table:
     Spark's own overwrite empties the folder before it writes, so a failed job would lose the table. Instead
     ``replace`` writes a new numbered subfolder and notes the schema there last; readers use the newest
     subfolder that has the note. Older ones are left for a retention policy: see ``superseded``.
-    A table has one writer at a time.
+    A table has one writer at a time. ``made`` gathers the subfolders that this run has written.
     """
 
-    def __init__(self, folder: Folder, partition_by: Partitioning = (), file_format: str = "parquet") -> None:
+    def __init__(
+        self,
+        folder: Folder,
+        partition_by: Partitioning = (),
+        file_format: str = "parquet",
+        made: set[str] | None = None,
+    ) -> None:
         self.folder = folder
         self.spark = folder.spark
         self.file_format = file_format
         self.partition_columns = list(partition_by)
         self._derived = dict(partition_by) if isinstance(partition_by, Mapping) else {}
+        self._made = set() if made is None else made
 
     def exists(self) -> bool:
         return self._newest() is not None
@@ -97,6 +104,14 @@ class Table:
         current = self.location()
         return [version.path for version in self._versions() if version.path < current]
 
+    def discard_own_versions(self) -> list[str]:
+        """Remove the versions that this run wrote and then superseded. Name all others but the current one."""
+        current = self.location()
+        for version in self._versions():
+            if version.path in self._made and version.path != current:
+                version.file_system.delete(version.hadoop_path, True)
+        return [version.path for version in self._versions() if version.path != current]
+
     def read(self, partitions: Sequence[str] | None = None, where: Column | None = None) -> DataFrame:
         """All rows, or those in ``partitions`` named as by ``partitions_of``. ``where`` sees hidden columns."""
         version, schema = self._current()
@@ -204,6 +219,7 @@ class Table:
 
     def _write_version(self, rows: DataFrame, version: Folder) -> None:
         self._writer(rows).save(version.path)
+        self._made.add(version.path)
         self._note_schema(version, rows.withColumns(self._derived).schema)
 
     def _widen(self, rows: DataFrame) -> Folder:
@@ -258,8 +274,9 @@ class Warehouse:
         self.spark = spark
         self.root = scratch_folder(spark) if root is None else Folder(spark, root).create()
         self.file_format = file_format
+        self._made: set[str] = set()
 
     def table(self, name: str, partition_by: Partitioning = ()) -> Table:
         """The table at a path below the root; writers must name its partitioning."""
         kind = DeltaLakeTable if self.file_format == "delta" else Table
-        return kind(self.root / name, partition_by, self.file_format)
+        return kind(self.root / name, partition_by, self.file_format, self._made)
