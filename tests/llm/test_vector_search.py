@@ -7,12 +7,10 @@ import pytest
 
 from tests.llm.corpora import assert_job_matches_sql, write_table
 from tests.support import frame, tuples
-from tillhouse.llm.vector_search import (
-    ApproximationFile,
-    nearest_embeddings,
-    read_until_certain,
-    top_inner_products,
-)
+from tillhouse.llm.support.tasks import prepare_workers
+from tillhouse.llm.vector_search import nearest_embeddings, top_inner_products
+from tillhouse.llm.vector_search.blocks import ApproximationFile, read_until_certain
+from tillhouse.llm.vector_search.search import Search
 
 WHOLE = "vec_id long, embedding array<long>"
 
@@ -45,6 +43,28 @@ def test_the_cells_bound_every_score_and_spare_nearly_all_exact_reads():
     assert len(read) < 100 and (np.diff(lower[read]) >= 0).all()
 
 
+def test_a_query_skips_most_blocks_even_if_a_third_of_the_vectors_are_its_copies(spark):
+    matrix = np.random.default_rng(0).integers(-200, 200, (6000, 16))
+    matrix[::3] = 2 * matrix[0]
+    vectors = frame(spark, WHOLE, list(enumerate(matrix.tolist())))
+    queries = vectors.where("vec_id % 50 = 0").withColumnRenamed("vec_id", "query_id")
+    prepare_workers(spark)
+    search = Search(k=3, bits=6, block_values=1600, kind="long")
+    blocked, blocks = search.in_blocks(vectors, 16)
+    visits = search.visits(search.scans(blocked, blocks, queries, batches=2))
+    counts = [count for _, count in tuples(visits.groupBy("query_id").count())]
+    assert blocks > 40 and len(counts) == 120 and max(counts) < blocks / 2
+
+
+def test_other_columns_are_ignored_and_an_empty_side_gives_nothing(spark):
+    names = ["block", "copy", "limit", "query_id", "rank", "score"]
+    vectors = frame(spark, WHOLE, [(0, [1]), (1, [2])]).selectExpr("*", *(f"'mine' AS `{name}`" for name in names))
+    longer = frame(spark, WHOLE, [(7, [3, 9])])
+    assert tuples(top_inner_products(vectors, longer)) == [(7, 1, 1, 6), (7, 2, 0, 3)]
+    assert top_inner_products(vectors.limit(0), vectors).isEmpty()
+    assert top_inner_products(vectors, vectors.limit(0)).isEmpty()
+
+
 def test_odd_embeddings_have_defined_results(spark):
     rows = [(0, [2, 1]), (1, [3]), (1, [3]), (1, [4]), (2, []), (3, None), (4, [1, None]), (None, [9, 9])]
     vectors = frame(spark, WHOLE, [*rows, (5, [2**62, 2**62]), (6, [2**61, 1])])
