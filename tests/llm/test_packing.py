@@ -86,6 +86,11 @@ def test_sequences_are_assembled_and_padded_with_repeated_rows_kept(spark):
     assert sequence["token_ids"] == as_bytes([*2 * token_ids(["a b"])[0], 1, 77, 77])
 
 
+def test_a_sequence_of_a_power_of_two_tokens_is_not_padded(spark):
+    placed = pack_documents(documents(spark, ["a b c"]), tokenizer_file(DEFAULT_TOKENIZER))
+    assert tuples(assemble_sequences(placed), "piece_lengths", "token_ids") == [([4], as_bytes(*token_ids(["a b c"])))]
+
+
 def test_the_job_packs_the_supplied_documents_with_little_padding(spark, tables):
     rows = supplied_rows(tables["sf0.01"])
     expected = dict(zip((row["doc_id"] for row in rows), token_ids(row["text"] for row in rows), strict=True))

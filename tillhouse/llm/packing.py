@@ -105,15 +105,22 @@ def place_pieces(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame, length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``doc_ids`` and ``piece_lengths`` in order, and its padded ``token_ids``."""
+    """One row per sequence: its ``doc_ids`` and ``piece_lengths`` in order, and its ``token_ids``.
+
+    These are padded to ``length``, unless their number is a power of two: such a sequence can be batched with
+    others of its own length as it is.
+    """
     piece = F.struct("offset", "doc_id", "length", "token_ids")
-    sequences = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    sequences = placed.groupBy("sequence_id").agg(
+        F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").cast("int").alias("tokens")
+    )
+    padded = F.when(F.bit_count("tokens") == 1, F.col("tokens")).otherwise(length)
     ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return sequences.select(
         "sequence_id",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("piece_lengths"),
-        F.rpad(ids, 4 * length, F.lit(pad_id.to_bytes(4, "little"))).alias("token_ids"),
+        F.rpad(ids, 4 * padded, F.lit(pad_id.to_bytes(4, "little"))).alias("token_ids"),
     )
 
 
