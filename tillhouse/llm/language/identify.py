@@ -87,8 +87,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.4) -> DataFrame:
     """The rows, unchanged, whose text is in one of the model's languages with at least ``least_score``.
 
-    A text in two known languages divides its probability between them, so the default lies below a half. A model
-    that knows no language can reject only the texts that have no letter.
+    A text in two known languages divides its probability between them, so the default lies below a half. Since
+    probabilities add up to 1, a model of fewer than three languages then rejects only texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
