@@ -117,6 +117,18 @@ def test_the_forecast_does_not_see_the_test_days(spark, tables):
     assert [row[-1] for row in after] == pytest.approx([row[-1] for row in before])
 
 
+def test_the_forecast_forgets_fast_only_where_earlier_periods_reward_it(spark):
+    def mean_forecast(units):
+        start = date(2022, 1, 1)
+        sales = [sale(day, fecha_compra=start + timedelta(day), unidades=units(day)) for day in range(728)]
+        return backtest_forecast(frame(spark, SALES, sales)).toPandas().pronostico.mean()
+
+    # A steady rise calls for the shortest half-life; the next one would give 1674.44.
+    assert mean_forecast(lambda day: 1000 + day) == pytest.approx(1681.22, abs=0.01)
+    # Four good and four bad weeks in turn call for the longest; the one before would give 982.61.
+    assert mean_forecast(lambda day: 1100 if day // 28 % 2 else 900) == pytest.approx(990.87, abs=0.01)
+
+
 def test_recommendations_are_new_products_and_beat_the_best_sellers(spark, tables, archive):
     result = product_recommendations(spark, tables["sf0.1"]).toPandas().sort_values(["id_cliente", "puesto"])
     catalogue = set(CATALOGUE.read(spark, tables["sf0.1"]).toPandas().producto)

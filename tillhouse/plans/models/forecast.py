@@ -1,10 +1,13 @@
 """A top-down forecast of daily units.
 
 The series of one country and category is too noisy to show its own rhythm. The whole chain's demand is
-forecast instead, as a recent level times calendar effects, and shared out in long-run proportions.
+forecast instead, as a recent level times calendar effects, and shared out in long-run proportions. How fast
+the level and the proportions forget is chosen by trial forecasts that all end before the test days.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.calendar import fill_days
@@ -16,38 +19,65 @@ from tillhouse.sources.datasets import ARCHIVE
 
 SERIES = ("pais", "categoria")
 
-_LEVEL_HALF_LIFE_DAYS = 14
-_SHARE_HALF_LIFE_DAYS = 120
+# The half-lives that are tried, in days. Without enough history for a trial, the first is taken.
+_LEVEL_HALF_LIVES = (7, 14, 28, 56, 112)
+_SHARE_HALF_LIVES = (30, 60, 120, 240, 480)
+_TRIAL_PERIODS = 12
 # A calendar effect starts from this many imagined ordinary days, so that rare days of the month stay near 1.
 _PRIOR_DAYS = 5
 
-
-def _fading(half_life: int) -> Column:
-    return F.pow(0.5, F.col("edad") / half_life)
+# One forecast: it knows the days whose age is at least `corte`, and forgets them with the half-life `vida`.
+_TRIAL = ("corte", "vida")
 
 
-def _chain_forecast(history: DataFrame, today: Column, horizon: int) -> DataFrame:
-    """The whole chain's expected units on each of the last ``horizon`` days. It handles one row per day."""
-    totals = history.groupBy(F.lit("cadena").alias("serie"), "fecha_compra").agg(
-        F.sum("unidades").alias("unidades")
+def _with_trials(rows: DataFrame, cuts: Sequence[int], half_lives: Sequence[int], horizon: int) -> DataFrame:
+    """The rows once per forecast, up to the last day that it predicts; known days have a weight ``peso``."""
+    age = F.col("edad") - F.col("corte")
+    return (
+        rows.withColumn("corte", F.explode(F.lit(list(cuts))))
+        .where(age >= -horizon)
+        .withColumn("vida", F.explode(F.lit(list(half_lives))))
+        .withColumn("peso", F.when(age >= 0, F.pow(0.5, age / F.col("vida"))))
     )
-    days = with_age(fill_days(totals, ["serie"], "fecha_compra", (F.col("fecha_compra"), today)), today)
-    known, all_days = F.col("edad") >= horizon, Window.partitionBy("serie")
-    days = days.withColumn("esperado", F.avg(F.when(known, F.col("unidades"))).over(all_days))
+
+
+def _chain_forecasts(days: DataFrame) -> DataFrame:
+    """The whole chain's real and expected units on each predicted day. It handles one row per trial and day."""
+    known, trial = F.col("peso").isNotNull(), Window.partitionBy(*_TRIAL)
+    days = days.withColumn("esperado", F.avg(F.when(known, F.col("unidades"))).over(trial))
 
     # Weekends first, then paydays: each effect explains part of what the one before left over.
     for kind_of_day in (F.weekday("fecha_compra"), F.dayofmonth("fecha_compra")):
-        alike = Window.partitionBy("serie", kind_of_day)
+        alike = Window.partitionBy(*_TRIAL, kind_of_day)
         ratio = F.when(known, F.col("unidades") / F.col("esperado"))
         observed = F.coalesce(F.sum(ratio).over(alike), F.lit(0))
         effect = (observed + _PRIOR_DAYS) / (F.count(ratio).over(alike) + _PRIOR_DAYS)
         days = days.withColumn("esperado", F.col("esperado") * effect)
 
-    recent = F.when(known, _fading(_LEVEL_HALF_LIFE_DAYS))
-    level = F.try_divide(
-        F.sum(recent * F.col("unidades")).over(all_days), F.sum(recent * F.col("esperado")).over(all_days)
+    sold, expected = (F.sum(F.col("peso") * F.col(name)).over(trial) for name in ("unidades", "esperado"))
+    return days.withColumn("esperado", F.col("esperado") * F.try_divide(sold, expected)).where(~known)
+
+
+def _share_forecasts(daily: DataFrame) -> DataFrame:
+    """Each series' share ``cuota`` of the chain, with its real and expected part of the predicted days' units."""
+    series = daily.groupBy(*_TRIAL, *SERIES).agg(
+        F.sum(F.col("peso") * F.col("unidades")).alias("pasado"),
+        F.sum(F.when(F.col("peso").isNull(), F.col("unidades")).otherwise(0)).alias("unidades"),
     )
-    return days.withColumn("total", F.col("esperado") * level).where(~known).select("edad", "total")
+    chain = series.groupBy(*_TRIAL).agg(F.sum("pasado").alias("todo"), F.sum("unidades").alias("total"))
+    share = F.try_divide(F.zeroifnull("pasado"), "todo")
+    return series.join(chain, list(_TRIAL)).withColumns({"cuota": share, "esperado": share * F.col("total")})
+
+
+def _tuned(
+    forecasts: Callable[[DataFrame], DataFrame], rows: DataFrame, half_lives: Sequence[int], horizon: int
+) -> DataFrame:
+    """The forecast of the last ``horizon`` days, with the half-life that erred least in the periods before."""
+    cuts = range(2 * horizon, (_TRIAL_PERIODS + 2) * horizon, horizon)
+    trials = forecasts(_with_trials(rows, cuts, half_lives, horizon))
+    errors = trials.groupBy("vida").agg(F.sum((F.col("esperado") - F.col("unidades")) ** 2).alias("error"))
+    best = errors.orderBy(F.round("error", 6), "vida").first()
+    return forecasts(_with_trials(rows, [horizon], [best["vida"] if best else half_lives[0]], horizon))
 
 
 def backtest_forecast(sales: DataFrame, horizon: int = 28) -> DataFrame:
@@ -59,20 +89,25 @@ def backtest_forecast(sales: DataFrame, horizon: int = 28) -> DataFrame:
     by_day = where_present(sales, *SERIES).groupBy(*SERIES, "fecha_compra")
     daily = materialize(with_age(by_day.agg(F.sum("unidades").alias("unidades")), today))
     history = daily.where(F.col("edad") >= horizon)
+    totals = history.groupBy(F.lit("cadena").alias("serie"), "fecha_compra").agg(F.sum("unidades").alias("unidades"))
+    days = with_age(fill_days(totals, ["serie"], "fecha_compra", (F.col("fecha_compra"), today)), today)
+
+    chain = _tuned(_chain_forecasts, days, _LEVEL_HALF_LIVES, horizon).select("edad", "esperado")
+    shares = _tuned(_share_forecasts, history, _SHARE_HALF_LIVES, horizon).select(*SERIES, "cuota")
     recent_mean = F.sum(F.when(F.col("edad") < 2 * horizon, F.col("unidades")).otherwise(0)) / horizon
-    weight = F.sum(F.col("unidades") * _fading(_SHARE_HALF_LIFE_DAYS))
-    series = history.groupBy(*SERIES).agg(recent_mean.alias("referencia"), weight.alias("peso"))
-    share = F.try_divide("peso", history.agg(weight).scalar())
     return (
-        series.withColumn("edad", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
-        .join(_chain_forecast(history, today, horizon), "edad")
+        history.groupBy(*SERIES)
+        .agg(recent_mean.alias("referencia"))
+        .join(shares, list(SERIES))
+        .withColumn("edad", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
+        .join(chain, "edad")
         .join(daily, [*SERIES, "edad"], "left")
         .select(
             *SERIES,
             F.date_sub(today, "edad").alias("fecha"),
             F.coalesce("unidades", F.lit(0)).alias("unidades_reales"),
             "referencia",
-            F.coalesce(F.col("total") * share, F.lit(0.0)).alias("pronostico"),
+            F.coalesce(F.col("esperado") * F.col("cuota"), F.lit(0.0)).alias("pronostico"),
         )
     )
 
