@@ -162,3 +162,11 @@ def test_components_follow_long_chains_and_hubs(spark):
     for row in records(found):
         members[row["component"]].add(row["node"])
     assert members == {min(part): set(part) for part in (chain, star, ring, *([n] for n in alone))}
+
+
+@pytest.mark.parametrize("hub", [-1, 5000], ids=["least", "greatest"])
+def test_a_hub_joins_all_its_leaves_even_if_links_repeat(spark, hub):
+    leaves = spark.range(5000).toDF("node")
+    links = leaves.select(F.col("node").alias("a"), F.lit(hub).cast("long").alias("b"))
+    found = connected_components(leaves, links.union(links))
+    assert tuples(found.groupBy("component").count()) == [(min(hub, 0), 5000)]

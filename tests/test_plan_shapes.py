@@ -2,9 +2,11 @@
 
 import re
 
+import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import add_rows, raw_sale, sending, tuples
+from tests.support import add_rows, raw_sale, sending, settings, tuples
+from tillhouse.operators.components import large_star, small_star
 from tillhouse.plans.lakehouse.gold import BY_CHANNEL, TOP_PRODUCTS
 from tillhouse.plans.lakehouse.silver import clean_sales, load_silver, silver_table
 from tillhouse.plans.quality.master_data import product_name_matching
@@ -74,3 +76,11 @@ def test_name_matching_is_an_equi_join(spark, tables):
     assert not re.search(
         "CartesianProduct|NestedLoop", plan_of(product_name_matching(spark, tables["sf0.001"]))
     )
+
+
+@pytest.mark.parametrize("step", [large_star, small_star])
+def test_the_links_of_a_node_are_salted_or_aggregated_before_they_are_shuffled(spark, step):
+    edges = spark.range(100).selectExpr("100 + id % 3 AS child", "id % 7 AS parent")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffles = re.findall(r"Exchange (.*)\n(.*)", plan_of(step(edges)))
+    assert shuffles and all("_salt" in keys or "HashAggregate" in source for keys, source in shuffles)

@@ -21,7 +21,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     edges = materialize(links.select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent")))
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(small_star(materialize(large_star(edges))))
     parents = edges.withColumnRenamed("child", "node")
     return nodes.join(parents, "node", "left").select("node", F.coalesce("parent", "node").alias("component"))
 
@@ -30,18 +30,17 @@ def _least_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("child").agg(F.min("parent").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's children to its own least parent, if it has one. A node may have very many children."""
     grandparents = _least_parents(edges).withColumnRenamed("child", "parent")
-    return salted_lookup(edges, grandparents, "parent", spread_by="child").select(
-        "child", F.coalesce("least", "parent").alias("parent")
-    )
+    rewired = salted_lookup(edges, grandparents, "parent", spread_by="child")
+    return rewired.select("child", F.coalesce("least", "parent").alias("parent")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Leave each node only its least parent, which also adopts the others."""
+def small_star(edges: DataFrame) -> DataFrame:
+    """Leave each node only its least parent, which also adopts the others. A node may have very many parents."""
     adopted = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))
-    rewired = edges.join(_least_parents(edges), "child")
+    rewired = salted_lookup(edges, _least_parents(edges), "child", spread_by="parent")
     return rewired.select(adopted.alias("child"), F.col("least").alias("parent")).distinct()
 
 
