@@ -71,7 +71,9 @@ class Corpus:
 
 
 def _safe_names(names: Sequence[str]) -> list[str]:
-    return [name if name in ("doc_id", "text") else f"other_{place}" for place, name in enumerate(names)]
+    """``doc_id`` and ``text`` are found in any case, as Spark finds columns; an exact spelling comes first."""
+    folded = [name if name.lower() in names else name.lower() for name in names]
+    return [name if name in ("doc_id", "text") else f"other_{place}" for place, name in enumerate(folded)]
 
 
 def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
