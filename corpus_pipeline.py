@@ -17,10 +17,12 @@ from tillhouse.llm.language import fit_language_model, keep_identified
 from tillhouse.llm.packing import DEFAULT_TOKENIZER, pack_documents
 from tillhouse.llm.quality import fit_importance_model, keep_resampled, trusted_documents
 from tillhouse.llm.suffix_dedup import without_repeated_passages
-from tillhouse.llm.support.inputs import read_table, tokenizer_file
+from tillhouse.llm.support.inputs import describe_table, read_table, tokenizer_file
 from tillhouse.scratch import scratch_folder, scratch_scope
 from tillhouse.session import build_session
 
+_INPUTS_NOTE = "_inputs"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that have no letter or are in none of the languages that the documents declare."""
@@ -63,8 +65,9 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
     Each stage's table goes to a new folder of its name in ``out_dir``, or else in a scratch folder. A stage
     that an earlier run completed there is not run again, so a job that was interrupted can be resumed.
+    Resuming is refused if the input tables lie elsewhere or have changed in size since.
     """
-    tables = Folder(spark, out_dir).create() if out_dir else scratch_folder(spark)
+    tables = _claim(Folder(spark, out_dir), sf_dir) if out_dir else scratch_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if not (tables / name).exists():
@@ -76,6 +79,17 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     return docs
 
 
+def _claim(tables: Folder, sf_dir: str) -> Folder:
+    """Note in the output folder which inputs its stages come from, unless it already belongs to others."""
+    inputs = "\n".join(describe_table(tables.spark, sf_dir, name) for name in ("documents", "labels"))
+    noted = tables.create().read_note(_INPUTS_NOTE)
+    if noted is None:
+        tables.write_note(_INPUTS_NOTE, inputs)
+    elif noted != inputs:
+        raise ValueError(f"choose a new output folder; {tables.path} holds the stages of other inputs:\n{noted}")
+    return tables
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")

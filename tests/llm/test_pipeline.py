@@ -61,6 +61,14 @@ def test_a_stage_returns_just_the_columns_that_it_was_given(spark, tables, name,
     assert all(row[column] == "mine" for row in rows for column in INNER_NAMES + RESULT_NAMES)
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("name", ["windows", "passages", "links"])
+def test_a_deduplicator_finds_its_columns_in_any_case_and_keeps_their_spelling(spark, name):
+    docs = frame(spark, "doc_id long, text string", list(enumerate(patchwork(0, 10, 150))))
+    result = OPERATORS[name](docs.toDF("DOC_ID", "Text"))
+    assert result.columns[:2] == ["DOC_ID", "Text"] and len(records(result)) == docs.count()
+
+
 def test_packing_takes_every_awkward_row(spark, tables):
     docs = awkward_documents(spark, empty=False)
     assert corpus_pipeline.pack_sequences(spark, docs, tables["sf0.001"]).where("start = 0").count() == docs.count()
@@ -76,6 +84,20 @@ def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_table(tmp_path, "documents", DOCUMENTS, [])).isEmpty()
 
 
+def test_a_run_is_not_resumed_on_other_inputs(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", lambda spark, docs, sf_dir: docs)])
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    for name in ("documents", "labels"):
+        spark.range(3).write.parquet(f"{data}/{name}.parquet")
+    assert corpus_pipeline.run(spark, data, out).count() == corpus_pipeline.run(spark, f"{data}/", out).count() == 3
+
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.run(spark, tables["sf0.001"], out)
+    spark.range(1).write.mode("append").parquet(f"{data}/documents.parquet")
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.run(spark, data, out)
+
+
 def test_each_stage_takes_effect_and_a_finished_one_is_not_repeated(spark, tables, tmp_path):
     packed = tuples(corpus_pipeline.run(spark, tables["sf0.01"], str(tmp_path)))
     known, good, distinct, cut = (

@@ -4,12 +4,23 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.folders import Folder
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` of a data folder, with all its columns."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def describe_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A line that changes when a table is another one, or grows or shrinks. No rows are read to make it."""
+    table = Folder(spark, data_dir) / f"{name}.parquet"
+    status = table.file_system.getFileStatus(table.hadoop_path)
+    content = table.file_system.getContentSummary(table.hadoop_path)
+    size = f"{content.getFileCount()} files, {content.getLength()} bytes"
+    return f"{status.getPath().toString()}: {size}"
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
