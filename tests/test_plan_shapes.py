@@ -4,16 +4,18 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tests.support import add_rows, raw_sale, sending, settings, tuples
+from tests.support import add_rows, assert_matches_sql, raw_sale, sale, sending, settings, tuples
 from tillhouse.operators.components import large_star, small_star
 from tillhouse.plans.lakehouse.gold import BY_CHANNEL, TOP_PRODUCTS
 from tillhouse.plans.lakehouse.silver import clean_sales, load_silver, silver_table
 from tillhouse.plans.quality.master_data import product_name_matching
 from tillhouse.plans.quality.reconciliation import batch_stream_reconciliation
 from tillhouse.plans.reports.customers import channel_transitions
-from tillhouse.plans.reports.revenue import sales_cube
-from tillhouse.sources.datasets import RAW_EXPORT, TILL_EVENTS, TOPIC_MESSAGES
+from tillhouse.plans.reports.revenue import cube_sales, sales_cube
+from tillhouse.registry import expected_sql
+from tillhouse.sources.datasets import ARCHIVE, RAW_EXPORT, TILL_EVENTS, TOPIC_MESSAGES
 from tillhouse.streaming.kpis import KPI_COUNTRY, kpi_events
 
 
@@ -48,6 +50,25 @@ def test_the_cube_multiplies_rows_only_after_customers_have_been_shuffled(spark,
     assert "id_cliente" not in shuffle
 
 
+@pytest.mark.parametrize("count", [5_000_000, 50_000_000])
+def test_the_cube_gives_a_task_no_more_customers_as_the_sales_grow(spark, count):
+    columns = {name: F.lit(value) for name, value in sale(1).items()} | {"id_cliente": F.col("id")}
+    plan = plan_of(cube_sales(spark.range(count).withColumns(columns)))
+    tasks, origin = re.search(r"Exchange hashpartitioning\(id_cliente#\w+, (\d+)\), (\w+)", plan).groups()
+    assert count / int(tasks) < 150_000
+    assert origin == "REPARTITION_BY_NUM", "adaptive execution would merge the tasks again"
+
+
+def test_the_cube_counts_a_customer_once_however_many_tasks_share_the_sales(spark, tmp_path):
+    sales = [
+        sale(n, id_cliente=n % 7 or None, pais=["Norte", "Sur", None][n % 3], categoria=["Despensa", None][n % 2])
+        for n in range(60)
+    ]
+    data_dir = add_rows(tmp_path, ARCHIVE, sales)
+    cube = cube_sales(ARCHIVE.read(spark, data_dir), sales_per_task=2)
+    assert_matches_sql(cube, expected_sql("sales_cube"), data_dir)
+
+
 def test_reconciliation_shuffles_each_side_by_id_once(spark, tables):
     assert (
         plan_of(batch_stream_reconciliation(spark, tables["sf0.001"])).count(

@@ -13,6 +13,7 @@ from tillhouse.registry import job
 from tillhouse.sources.datasets import ARCHIVE
 
 CUBE_DIMENSIONS = ("pais", "categoria", "canal_venta", "anio")
+CUBE_SALES_PER_TASK = 1 << 17
 
 
 def totals_by(sales: DataFrame, *keys: Column | str) -> DataFrame:
@@ -34,13 +35,17 @@ def sale_month() -> Column:
     return F.trunc("fecha_compra", "month").alias("mes")
 
 
-def cube_sales(sales: DataFrame) -> DataFrame:
+def cube_sales(sales: DataFrame, sales_per_task: int = CUBE_SALES_PER_TASK) -> DataFrame:
     """All subtotals over the cube's dimensions. Each bit of ``nivel`` marks a dimension that is summed over.
 
     ``DataFrame.cube`` with a distinct count would shuffle every sale sixteen times. Instead the sales are
     reduced to one row per customer and cell, and those rows are brought together by customer: each task can
     then count its own customers at all levels, and the counts of different tasks simply add up.
+
+    A task holds up to sixteen groups for each row that it reads. Spark would size it by the bytes read alone,
+    and it would spill, so the sales are counted first to give every ``sales_per_task`` of them a task.
     """
+    tasks = max(-(-sales.count() // sales_per_task), sales.sparkSession.sparkContext.defaultParallelism)
     measures = ("transacciones", "unidades_vendidas", "centavos")
     sums = [F.sum(name).alias(name) for name in measures]
     cells = totals_by(sales.withColumn("anio", F.year("fecha_compra")), "id_cliente", *CUBE_DIMENSIONS)
@@ -49,7 +54,7 @@ def cube_sales(sales: DataFrame) -> DataFrame:
         for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
     }
     return (
-        cells.repartition("id_cliente")
+        cells.repartition(tasks, "id_cliente")
         .withColumn("nivel", F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS))))))
         .withColumns(kept)
         .groupBy("id_cliente", "nivel", *CUBE_DIMENSIONS)
