@@ -6,7 +6,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import add_rows, assert_matches_sql, at, files_in, frame, records, sale, tuples
+from tests.support import add_rows, assert_matches_sql, at, files_in, frame, records, sale, settings, tuples
+from tillhouse.functions.clock import quarter_columns
 from tillhouse.plans.corrections.maintenance import as_daily_loads, sales_table_compaction
 from tillhouse.plans.corrections.stored_sales import store_sales
 from tillhouse.schemas import SALES
@@ -15,6 +16,7 @@ from tillhouse.sources.compaction import compact_partitions
 from tillhouse.sources.datasets import ARCHIVE, TOPIC_MESSAGES
 from tillhouse.streaming.recovery import CorrectableKpis
 
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 QUARTERS_SQL = """
 SELECT year(fecha_compra) AS anio, quarter(fecha_compra) AS trimestre, count(*) AS transacciones,
        count(DISTINCT fecha_compra) AS dias,
@@ -47,6 +49,35 @@ def test_compact_quarters_are_spared_and_a_faulty_copy_replaces_nothing(spark, w
     assert {path.parent.name for path, _ in before ^ files_in(Path(table.location()))} == {"trimestre=1"}
 
 
+@pytest.fixture
+def two_daily_files(spark, warehouse):
+    sales = [sale(day, fecha_compra=date(2024, 1, day)) for day in (1, 2)]
+    return store_sales(as_daily_loads(frame(spark, SALES, sales)), warehouse)
+
+
+def test_compaction_writes_a_file_without_sorting_its_rows_in_memory(spark, two_daily_files, monkeypatch):
+    replace, stored = two_daily_files.replace_partitions, spark.read.parquet(two_daily_files.location())
+
+    def explain_and_replace(rows):
+        write = "EXPLAIN INSERT INTO {stored} SELECT * FROM {rows}"
+        (plan,) = spark.sql(write, stored=stored, rows=rows.withColumns(quarter_columns())).first()
+        assert "WriteFiles" in plan and "Sort [" not in plan
+        assert int(spark.conf.get(OPEN_WRITERS)) > 1, "a task that opens its last writer falls back to sorting"
+        return replace(rows)
+
+    monkeypatch.setattr(two_daily_files, "replace_partitions", explain_and_replace)
+    assert compact_partitions(two_daily_files) > 0
+    assert tuples(two_daily_files.read(), "id_transaccion") == [(1,), (2,)]
+
+
+def test_a_failed_compaction_leaves_the_session_as_it_was(spark, two_daily_files, monkeypatch):
+    monkeypatch.setattr(two_daily_files, "replace_partitions", Mock(side_effect=OSError("made up for the test")))
+    with settings(spark, {OPEN_WRITERS: "1"}):
+        with pytest.raises(OSError, match="made up"):
+            compact_partitions(two_daily_files)
+        assert spark.conf.get(OPEN_WRITERS) == "1"
+
+
 def test_a_table_without_partitions_is_not_compacted_in_place(warehouse):
     with pytest.raises(ValueError, match="not a partitioned table"):
         compact_partitions(warehouse.table("t"))

@@ -1,9 +1,11 @@
 """Merging the small files of a partitioned table, one partition at a time and without changing a row."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.scratch import materialize, scratch_scope
@@ -13,6 +15,8 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 << 20
 
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def files_by_partition(table: Table) -> DataFrame:
     """The name, number of data files and ``bytes`` of each ``particion``, from the listing alone."""
@@ -39,12 +43,28 @@ def compact_partitions(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> i
         copy = materialize(original)
         if _checksum(copy) != _checksum(original):
             raise OSError(f"the copy of {table.folder.path} differs from it; nothing was replaced")
-        table.replace_partitions(_one_task_per_file(table, copy, wanted))
+        with _unsorted_writes(table.spark):
+            table.replace_partitions(_one_task_per_file(table, copy, wanted))
     freed = sum(row.bytes for row in layout) - files_by_partition(table).agg(F.sum("bytes")).first()[0]
     log.info("compacted %d partitions of %s and freed %d bytes", len(wanted), table.folder.path, freed)
     return freed
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task whose rows all lie in one partition stream them into its file, for the length of the block.
+
+    By default Spark first sorts a task's rows by partition, which holds the whole file in memory, uncompressed.
+    Given a number of open writers, it sorts only once a task has opened that many, so two are enough.
+    """
+    earlier = spark.conf.get(_OPEN_WRITERS)
+    spark.conf.set(_OPEN_WRITERS, max(int(earlier), 2))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_WRITERS, earlier)
+
+
 def _checksum(rows: DataFrame) -> tuple:
     row_hash = F.xxhash64(F.to_json(F.struct("*")))
     return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))).first())
