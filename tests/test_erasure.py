@@ -1,13 +1,17 @@
 """Erasure takes the ids of lapsed customers out of every stored file, and nothing else."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import files_in, frame, raw_sale, records, sale, tuples
+from tests.support import files_in, frame, raw_sale, records, sale, settings, tuples
+from tillhouse.operators.frames import salted_lookup
+from tillhouse.plans.corrections import erasure
 from tillhouse.plans.corrections.erasure import customer_tables, erase_lapsed_customers, store_layers
 from tillhouse.plans.lakehouse.gold import BY_COUNTRY, GLOBAL_KPIS
 from tillhouse.plans.lakehouse.publishing import GoldLayer
@@ -76,3 +80,77 @@ def test_a_later_run_completes_an_erasure_and_names_what_it_may_not_remove(spark
     assert tuples(erase_lapsed_customers(later), "filas_cambiadas", "clientes") == [(0, 2), (0, 2), (3, 2)]
     assert tuples(GoldLayer(later).read(GLOBAL_KPIS), "clientes_unicos") == [(2,)]
     assert first_bronze in caplog.text and files_in(Path(first_bronze))
+
+
+def test_a_table_is_read_once_to_find_the_lapsed_and_once_to_rewrite_it(spark, stocked, monkeypatch):
+    reads, read = [], Table.read
+
+    def noting(table, *args):
+        reads.append(Path(table.folder.path).name)
+        return read(table, *args)
+
+    monkeypatch.setattr(Table, "read", noting)
+    monkeypatch.setattr(GoldLayer, "publish", Mock())
+    erase_lapsed_customers(stocked).collect()
+    assert Counter(reads) == dict.fromkeys(customer_tables(stocked), 2)
+
+
+def test_quarters_are_rewritten_without_a_sort_and_the_setting_is_restored(spark, stocked, monkeypatch):
+    setting, allowed, replace_partitions = "spark.sql.maxConcurrentOutputFileWriters", [], Table.replace_partitions
+
+    def noting(table, rows):
+        allowed.append(int(spark.conf.get(setting)) > len(table.partitions_of(rows)))
+        return replace_partitions(table, rows)
+
+    monkeypatch.setattr(Table, "replace_partitions", noting)
+    erase_lapsed_customers(stocked)
+    assert allowed == [True, True] and spark.conf.get(setting) == "0"
+
+
+def test_the_report_equals_a_recount_of_tables_with_nulls_and_repeats(spark, warehouse):
+    """Customer 5 has only an undated archived sale and stays; 6 also has a bad line, and goes."""
+    old = date(2022, 2, 2)
+    days = [(1, old), (1, date(2024, 4, 1)), (3, old), (3, date(2023, 8, 8)), (None, old), (5, None), (6, None)]
+    archive = [sale(n, id_cliente=card, fecha_compra=day) for n, (card, day) in enumerate(days)]
+    raw = [raw_sale(None, id_cliente=3, fecha_compra="2024-01-01"), raw_sale(None, id_cliente=4)]
+    raw += [raw_sale(20, id_cliente=6, unidades=None), raw_sale(21, id_cliente=None, fecha_compra="2023-01-01")]
+    store_layers(frame(spark, SALES, archive * 2), frame(spark, RAW_SALES, raw * 2), warehouse)
+
+    report = erase_lapsed_customers(warehouse)
+    assert tuples(report) == [
+        ("ventas_historial", 14, 6, 4, 2),
+        ("ventas_limpias", 2, 1, 1, 0),
+        ("ventas_raw", 8, 6, 3, 0),
+    ]
+    assert tuples(report, "tabla", "filas", "clientes") == sorted(
+        (name, *table.read().agg(F.count("*"), F.count_distinct("id_cliente")).first())
+        for name, table in customer_tables(warehouse).items()
+    )
+
+
+@pytest.mark.parametrize("card", [1, 3, None], ids=["active", "lapsed", "anonymous"])
+def test_a_customer_with_most_of_the_sales_is_shared_by_the_tasks(spark, warehouse, monkeypatch, card):
+    archive = [sale(n, id_cliente=card if n % 4 else n, fecha_compra=date(2023, 1, 1)) for n in range(4000)]
+    store_layers(frame(spark, SALES, archive), frame(spark, RAW_SALES, [raw_sale(1, id_cliente=1)]), warehouse)
+    loads = []
+
+    def weighing(*args, **options):
+        found = salted_lookup(*args, **options)
+        loads.extend(Counter(task for task, *_ in found.select(F.spark_partition_id(), "*").collect()).values())
+        return found
+
+    monkeypatch.setattr(erasure, "salted_lookup", weighing)
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, shuffled):
+        report = erase_lapsed_customers(warehouse)
+    assert sum(loads) == 4000 and max(loads) < 1000
+    assert tuples(report, "filas_cambiadas")[-1] == (4000 if card == 3 else 1000,)
+
+
+def test_a_rewrite_that_misses_ids_is_not_reported_as_an_erasure(spark, stocked, monkeypatch):
+    def overlooking(rows, lapsed, *args, **options):
+        return salted_lookup(rows, lapsed.where("id_cliente != 4"), *args, **options)
+
+    monkeypatch.setattr(erasure, "salted_lookup", overlooking)
+    with pytest.raises(RuntimeError, match="erased 2 ids from .*ventas_raw instead of 3"):
+        erase_lapsed_customers(stocked)

@@ -37,6 +37,15 @@ def test_salted_lookup_is_a_left_join(spark):
     assert tuples(salted_lookup(rows, table, "key", spread_by="n")) == tuples(rows.join(table, "key", "left"))
 
 
+@pytest.mark.parametrize("hot_keys", [[], [1], [1, 7, 11, 999]])
+def test_salted_lookup_reads_the_rows_once_when_it_is_told_the_hot_keys(spark, hot_keys):
+    rows = spark.range(200).selectExpr("id AS n", "array(1, 1, NULL, id)[int(id % 4)] AS key")
+    table = frame(spark, "key long, label string", [(1, "hot"), (7, "rare"), (999, "unused"), (None, "never")])
+    found = salted_lookup(rows, table, "key", spread_by="n", salts=4, hot=F.col("key").isin(hot_keys))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Range") == 1
+    assert tuples(found) == tuples(rows.join(table, "key", "left"))
+
+
 def test_ordered_groups_carry_results_across_the_slices_of_a_hot_group(spark):
     random = Random(1)
     rows = [

@@ -1,5 +1,6 @@
 """Compacting the sales table and replaying dead letters change what they must, once."""
 
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -12,7 +13,7 @@ from tillhouse.plans.corrections.maintenance import as_daily_loads, sales_table_
 from tillhouse.plans.corrections.stored_sales import store_sales
 from tillhouse.schemas import SALES
 from tillhouse.sources import compaction
-from tillhouse.sources.compaction import compact_partitions
+from tillhouse.sources.compaction import compact_partitions, unsorted_writes
 from tillhouse.sources.datasets import ARCHIVE, TOPIC_MESSAGES
 from tillhouse.streaming.recovery import CorrectableKpis
 
@@ -36,6 +37,14 @@ def test_compaction_reaches_the_target_size_and_keeps_every_row(spark, tables, w
     assert all(path.stat().st_size <= 2 * target for path, _ in files_in(Path(stored.location())))
 
 
+def test_overlapping_unsorted_writes_leave_the_setting_as_it_was(spark):
+    earlier, first = spark.conf.get(OPEN_WRITERS), ExitStack()
+    first.enter_context(unsorted_writes(spark, 8))
+    with unsorted_writes(spark, 8):
+        first.close()
+    assert spark.conf.get(OPEN_WRITERS) == earlier
+
+
 def test_compact_quarters_are_spared_and_a_faulty_copy_replaces_nothing(spark, warehouse, monkeypatch):
     days = [date(2024, 1, 1), date(2024, 1, 2), date(2024, 5, 1)]
     table = store_sales(as_daily_loads(frame(spark, SALES, [sale(1, fecha_compra=d) for d in days])), warehouse)

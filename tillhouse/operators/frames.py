@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 
+SALTS = 1024
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows with the given columns. Unlike ``createDataFrame``, this never starts a Python worker."""
@@ -38,15 +40,27 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: str | Sequence[str], spread_by: str, salts: int = 1024
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    spread_by: str,
+    salts: int = SALTS,
+    hot: Column | None = None,
 ) -> DataFrame:
     """Left-join rows with a hot key to a table that has one row per key and is too large to broadcast.
 
     Rows are salted by a hash of ``spread_by``, and a row of the table is copied only for the salts in use.
+    Finding those takes a second pass over the rows, unless ``hot``, a condition on the key alone, says which keys
+    need spreading. Then only they are salted, and copied for every salt.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(salts))
     keys = [key] if isinstance(key, str) else list(key)
-    copies = salted.select(*keys, "_salt").distinct().join(table, keys)
+    if hot is None:
+        salted = rows.withColumn("_salt", salt)
+        copies = salted.select(*keys, "_salt").distinct().join(table, keys)
+    else:
+        salted = rows.withColumn("_salt", F.when(hot, salt).otherwise(0))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 

@@ -15,6 +15,9 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 << 20
 
+# For ``unsorted_writes`` to a table divided by quarter. Each open file has buffers, so their number is limited.
+OPEN_QUARTERS = 32
+
 _OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
@@ -43,7 +46,7 @@ def compact_partitions(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> i
         copy = materialize(original)
         if _checksum(copy) != _checksum(original):
             raise OSError(f"the copy of {table.folder.path} differs from it; nothing was replaced")
-        with _unsorted_writes(table.spark):
+        with unsorted_writes(table.spark):
             table.replace_partitions(_one_task_per_file(table, copy, wanted))
     freed = sum(row.bytes for row in layout) - files_by_partition(table).agg(F.sum("bytes")).first()[0]
     log.info("compacted %d partitions of %s and freed %d bytes", len(wanted), table.folder.path, freed)
@@ -51,14 +54,17 @@ def compact_partitions(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> i
 
 
 @contextmanager
-def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
-    """Let a task whose rows all lie in one partition stream them into its file, for the length of the block.
+def unsorted_writes(spark: SparkSession, partitions: int = 1) -> Iterator[None]:
+    """Let a task whose rows lie in so many partitions stream them into their files, for the length of the block.
 
-    By default Spark first sorts a task's rows by partition, which holds the whole file in memory, uncompressed.
-    Given a number of open writers, it sorts only once a task has opened that many, so two are enough.
+    By default Spark first sorts a task's rows by partition, which holds them all in memory, uncompressed.
+    Given a number of open writers, it sorts only once a task has opened that many, so one more is allowed.
     """
     earlier = spark.conf.get(_OPEN_WRITERS)
-    spark.conf.set(_OPEN_WRITERS, max(int(earlier), 2))
+    if int(earlier) > partitions:
+        yield
+        return
+    spark.conf.set(_OPEN_WRITERS, partitions + 1)
     try:
         yield
     finally:
