Shuffle only rows whose id repeats in silver_load_audit

Symptom: silver_load_audit shuffled 158 MB to load a 27 MB export.
Evidence: All of it is the deduplication window, which moved 2,384,739 whole rows although only 67,929 ids come more than once.
Fix: The load counts the ids alone and puts the repeated ones in Spark's Bloom filter, which never exceeds 8 MB. Rows that pass it are deduplicated as before; the others stream straight into the silver files. Other silver loads keep their plan unless they ask for screen_ids.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 575 -> 538 s, shuffle 1.63 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.71 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 2152 -> 2078 s, shuffle 9.74 -> 1.28 GB, spill 6.87 -> 1.01 GB, read 2.21 -> 4.18 GB, longest task 41 -> 37 s, peak JVM execution memory of a task 1141 -> 1040 MB; with hot keys, at 1 GB of input CPU 538 -> 581 s, shuffle 1.60 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.70 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -11,6 +11,7 @@ from tillhouse.functions.money import line_total
 from tillhouse.functions.text import parse_date, parse_id, parse_price, parse_units, title_case
 from tillhouse.operators.frames import evaluate_once
 from tillhouse.operators.ranking import keep_first
+from tillhouse.operators.repeats import may_repeat
 from tillhouse.registry import job
 from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.sources.datasets import RAW_EXPORT
@@ -61,30 +62,41 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return judged.where(F.col("motivo").isNotNull())
 
 
+def _typed_id(raw: DataFrame, name: str) -> Column:
+    return parse_id(F.trim(name)) if raw.schema[name].dataType == StringType() else F.col(name).cast("long")
+
+
 def normalise(raw: DataFrame) -> DataFrame:
     """Every raw row, valid or not, tidied and typed. Columns may come as text or already typed."""
-    ids = {
-        name: parse_id(F.trim(name))
-        if raw.schema[name].dataType == StringType()
-        else F.col(name).cast("long")
-        for name in ("id_transaccion", "id_cliente")
-    }
+    ids = {name: _typed_id(raw, name) for name in ("id_transaccion", "id_cliente")}
     return tidy_text(_with_parsed(raw)).withColumns(ids).select(*SALE_COLUMNS)
 
 
+def id_may_repeat(raw: DataFrame) -> Column:
+    """A condition on normalised rows that fails only if no other raw row has their id. The ids are read right away."""
+    return may_repeat(raw.select(_typed_id(raw, "id_transaccion").alias("id_transaccion")), "id_transaccion")
+
+
 def with_total_and_calendar(sales: DataFrame) -> DataFrame:
     """Add the line total and the year, quarter and month of the sale."""
     return sales.withColumns({"total_gtq": line_total(), **quarter_columns(), "mes": F.month("fecha_compra")})
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, screen_ids: bool = False) -> DataFrame:
     """The silver rows for raw sale lines.
 
     Validation comes before deduplication, so a broken copy never displaces a good one. Of the valid copies
     of an id the least one stays, which makes the result independent of input order. Null ids are one group.
+
+    ``screen_ids`` gives the same rows but shuffles only those whose id may repeat. It reads ``raw`` twice, and its
+    ids once more, so it suits a stored table with few copies.
     """
     valid = normalise(raw).where(first_fault().isNull())
-    return with_total_and_calendar(keep_first(valid, ["id_transaccion"]))
+    if not screen_ids:
+        return with_total_and_calendar(keep_first(valid, ["id_transaccion"]))
+    contested = id_may_repeat(raw)
+    winners = keep_first(valid.where(contested), ["id_transaccion"])
+    return with_total_and_calendar(valid.where(~contested).unionByName(winners))
 
 
 def silver_table(warehouse: Warehouse) -> Table:
@@ -100,10 +112,12 @@ def load_silver(sales: DataFrame, warehouse: Warehouse) -> int:
     return count
 
 
-def warehouse_with_silver(spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
+def warehouse_with_silver(
+    spark: SparkSession, data_dir: str, out_dir: str | None, screen_ids: bool = False
+) -> Warehouse:
     """A warehouse whose silver table has just been loaded from the raw export, which serves as its bronze."""
     warehouse = Warehouse(spark, out_dir)
-    load_silver(clean_sales(RAW_EXPORT.read(spark, data_dir)), warehouse)
+    load_silver(clean_sales(RAW_EXPORT.read(spark, data_dir), screen_ids), warehouse)
     return warehouse
 
 

@@ -15,6 +15,7 @@ from tillhouse.plans.lakehouse.silver import (
 )
 from tillhouse.registry import job
 from tillhouse.schemas import SALE_COLUMNS
+from tillhouse.sources.compaction import OPEN_QUARTERS, unsorted_writes
 from tillhouse.sources.datasets import RAW_EXPORT
 from tillhouse.sources.tables import Warehouse
 
@@ -50,7 +51,8 @@ def account_for_load(raw: DataFrame, silver: DataFrame) -> DataFrame:
 @job
 def silver_load_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load silver, then account for every raw row against what was really stored."""
-    silver = silver_table(warehouse_with_silver(spark, data_dir, out_dir)).read()
+    with unsorted_writes(spark, OPEN_QUARTERS):
+        silver = silver_table(warehouse_with_silver(spark, data_dir, out_dir, screen_ids=True)).read()
     return account_for_load(RAW_EXPORT.read(spark, data_dir), silver)
 
 
