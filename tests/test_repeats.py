@@ -9,7 +9,7 @@ from tests.support import add_rows, assert_matches_sql, frame, raw_sale, setting
 from tillhouse.operators.repeats import may_repeat
 from tillhouse.plans.lakehouse import silver
 from tillhouse.plans.lakehouse.silver import clean_sales, load_silver
-from tillhouse.plans.quality.cleaning import silver_load_audit
+from tillhouse.plans.quality.cleaning import conflicting_copies, duplicate_id_conflicts, silver_load_audit
 from tillhouse.registry import expected_sql
 from tillhouse.schemas import RAW_SALES, SALE_COLUMNS
 from tillhouse.sources.datasets import RAW_EXPORT
@@ -95,3 +95,21 @@ def test_screening_keeps_one_row_of_each_id_if_none_or_all_repeat(spark, ids):
 def test_ids_that_come_as_text_are_screened_by_their_value(spark):
     raw = frame(spark, TEXT_SALES, [raw_sale(n, id_cliente="7") for n in ["7", " 07", "8", "siete", None]])
     assert tuples(clean_sales(raw, screen_ids=True), "id_transaccion") == [(None,), (7,), (8,)]
+
+
+def test_conflicts_are_sought_only_among_repeated_ids(spark, few_resent):
+    conflicts = duplicate_id_conflicts(spark, few_resent)
+    assert 20 <= wide_rows_shuffled(conflicts) < 100
+    assert tuples(conflicts) == [(n, 2, 2, 2, 20.0, 30.0) for n in range(10)]
+
+
+@FILTER_SIZES
+def test_screening_finds_every_conflict_among_nulls_and_repeats(spark, jumbled, bits):
+    with settings(spark, {MOST_BITS: bits}):
+        assert_matches_sql(duplicate_id_conflicts(spark, jumbled), expected_sql("duplicate_id_conflicts"), jumbled)
+
+
+def test_two_spellings_of_an_id_can_conflict_and_unreadable_ids_cannot(spark):
+    units = {"7": "1", " 07": "2", "8": "3", "siete": "4", None: "5"}
+    raw = frame(spark, TEXT_SALES, [raw_sale(n, id_cliente="7", unidades=count) for n, count in units.items()])
+    assert tuples(conflicting_copies(raw)) == [(7, 2, 2, 2, 10.0, 20.0)]

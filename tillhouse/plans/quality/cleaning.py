Skip ids that come once in duplicate_id_conflicts

Symptom: duplicate_id_conflicts shuffled 212 MB to find 11,236 conflicts in a 27 MB export.
Evidence: Every row was parsed and shuffled whole to group its versions (168 MB), then again by id (44 MB), although an id that comes once cannot conflict.
Fix: The ids are counted alone first, and a Bloom filter of the repeated ones, at most 8 MB, drops the other rows at the scan. Both groupings are unchanged, so results stay exact and a hot id is still spread over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 431 -> 250 s, shuffle 2.19 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.34 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 638 -> 268 MB; at 6 GB of input CPU 1845 -> 626 s, shuffle 13.13 -> 1.51 GB, spill 8.27 -> 1.01 GB, read 1.62 -> 2.02 GB, longest task 54 -> 13 s, peak JVM execution memory of a task 1409 -> 1040 MB; with hot keys, at 1 GB of input CPU 391 -> 220 s, shuffle 2.18 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.34 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 638 -> 268 MB.

@@ -8,6 +8,7 @@ from tillhouse.operators.frames import null_safe_join, where_present
 from tillhouse.plans.lakehouse.silver import (
     clean_sales,
     first_fault,
+    id_may_repeat,
     normalise,
     rejected_rows,
     silver_table,
@@ -57,8 +58,12 @@ def silver_load_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def conflicting_copies(raw: DataFrame) -> DataFrame:
-    """The ids whose valid copies still differ after cleaning, with the range of totals at stake."""
-    versions = normalise(raw).where(F.col("id_transaccion").isNotNull()).groupBy(*SALE_COLUMNS).count()
+    """The ids whose valid copies still differ after cleaning, with the range of totals at stake.
+
+    An id that comes once cannot conflict, so the ids are counted first and few such rows are cleaned or shuffled.
+    """
+    copies = normalise(raw).where(F.col("id_transaccion").isNotNull() & id_may_repeat(raw))
+    versions = copies.groupBy(*SALE_COLUMNS).count()
     valid = first_fault().isNull()
     return (
         versions.withColumn("total", F.when(valid, line_total()))
